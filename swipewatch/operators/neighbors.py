@@ -60,12 +60,19 @@ def nearest_neighbors(points: DataFrame, k: int, approximate: bool = False, bloc
     shards = _pieces_per_cell(visits, block_rows, "shards")
 
     task = ["cell", "block", "shard"]
-    visitors = visits.join(blocks, "cell").join(shards, "cell").withColumn("shard", _piece("shards"))
-    candidates = _without_surplus_copies(members, k).join(shards, "cell")
+    visitors = (
+        visits.join(blocks, "cell")
+        .join(shards, "cell")
+        .select(*visits.columns, _every_piece("blocks").alias("block"), _piece("shards").alias("shard"))
+    )
+    candidates = (
+        _without_surplus_copies(members, k)
+        .join(shards, "cell")
+        .select("id", "vector", "cell", "block", _every_piece("shards").alias("shard"))
+    )
     found = (
-        visitors.withColumn("block", _every_piece("blocks"))
-        .groupBy(*task)
-        .cogroup(candidates.withColumn("shard", _every_piece("shards")).groupBy(*task))
+        visitors.groupBy(*task)
+        .cogroup(candidates.groupBy(*task))
         .applyInArrow(
             lambda guests, block: distances.closest_in_block(guests, block, k),
             "id bigint, neighbor_id bigint, distance double",
