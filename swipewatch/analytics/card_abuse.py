@@ -82,7 +82,8 @@ def probed_cash_outs(transactions: DataFrame, within: int = clock.HOUR) -> DataF
     )
     is_probe, last_probe = F.col("is_probe"), F.col(PREVIOUS)
     sums = {"probe_count": Trailing(F.lit(1), within)}
-    windows = trailing_sums(rows, sums, key=["card_id"], ties=["is_probe", "id"], counted=is_probe)
+    probe = F.when(is_probe, F.struct("time_seconds", "id"))
+    windows = trailing_sums(rows, sums, probe, key=["card_id"], ties=["is_probe", "id"], counted=is_probe)
     return windows.where(~is_probe & (F.col("probe_count") > 0)).select(
         "id",
         "card_id",

@@ -13,13 +13,16 @@ from swipewatch.functions import clock, money, outcomes
 from swipewatch.functions.outcomes import CELLS, or_zero
 from swipewatch.operators import distribution
 from swipewatch.operators.curves import SWEEP_GRID
-from swipewatch.operators.lookup import lookup_join
+from swipewatch.operators.lookup import Lookup
 from swipewatch.policy import DEFAULT_COSTS, DEFAULT_THRESHOLD, Costs
+from swipewatch.session import concurrently
+from swipewatch.sources.workspace import materialize
 
 DEFAULT_MODEL = "RF_class_weight"
 LOGISTIC_PREFIX = "LR"
 ELEVATED_FRAUD_RATE = Fraction(3, 1000)
 
+_SETTING = ("model", "fn_cost", "fp_cost")
 # An upper bound on one model's sweep held as a single row.
 _CURVE_BYTES = 128 * SWEEP_GRID.points
 # Lets a logarithm that lies on a bin edge, but was computed a few bits short, stay in the upper bin.
@@ -38,24 +41,20 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_priced_curve(settings: DataFrame, sweeps: DataFrame, spread_by: str) -> DataFrame:
-    """Add the model's ``curve``, its ``costs`` at the row's prices and the step of the ``cheapest`` point."""
-    point = F.struct("threshold", "precision", "recall", "f1", *CELLS)
+def _priced_curves(requests: DataFrame, sweeps: DataFrame) -> DataFrame:
+    """Per distinct ``_SETTING``: the model's ``curve``, its ``costs`` at those prices and the ``cheapest`` step."""
+    settings = requests.select(*_SETTING).distinct().withColumn("prices", F.struct("fn_cost", "fp_cost"))
+    point = F.struct("threshold", "precision", "recall", "f1", "fn", "fp")
     per_model = sweeps.groupBy("model").agg(F.sort_array(F.collect_list(point)).alias("curve"))
     costs = F.transform("curve", lambda point: point["fn"] * F.col("fn_cost") + point["fp"] * F.col("fp_cost"))
     return (
-        lookup_join(settings, per_model, ["model"], spread_by=spread_by, how="inner", row_bytes=_CURVE_BYTES)
+        Lookup.measured(per_model, ["model"], _CURVE_BYTES)
+        .attach(settings, spread_by="prices", how="inner")
         .withColumn("costs", costs)
         .withColumn("cheapest", (F.array_position("costs", F.array_min("costs")) - 1).cast("int"))
     )
 
 
-def _nearest_step(threshold: Column) -> Column:
-    """The step whose shown threshold lies nearest; the lower one on an exact tie."""
-    below = F.greatest(F.lit(0), F.least(SWEEP_GRID.step_reached(threshold), F.lit(SWEEP_GRID.points - 2)))
-    return below + (SWEEP_GRID.shown(below) + SWEEP_GRID.shown(below + 1) < threshold * 2).cast("int")
-
-
 def _review_rate_pct() -> Column:
     return or_zero(F.try_divide(outcomes.queue_size() * 100, outcomes.row_total()))
 
@@ -65,18 +64,21 @@ def threshold_readout(requests: DataFrame, sweeps: DataFrame) -> DataFrame:
 
     Savings are measured against catching nothing. Requests for a model without a sweep are left out.
     """
-    curve, cheapest = F.col("curve"), F.col("cheapest")
-    chosen = _with_priced_curve(with_defaults(requests), sweeps, "request_id").select(
-        "request_id",
-        "model",
-        "fn_cost",
-        "fp_cost",
-        curve[_nearest_step(F.col("threshold"))].alias("point"),
-        curve[cheapest]["threshold"].alias("min_cost_threshold"),
-        F.col("costs")[cheapest].alias("min_cost"),
-    )
+    requests, cheapest = with_defaults(requests), F.col("cheapest")
+
+    def optima() -> Lookup:
+        points = _priced_curves(requests, sweeps).select(
+            *_SETTING,
+            F.col("curve")[cheapest]["threshold"].alias("min_cost_threshold"),
+            F.col("costs")[cheapest].alias("min_cost"),
+        )
+        return Lookup.measured(materialize(points), _SETTING)
+
+    answers = requests.withColumn("threshold", SWEEP_GRID.nearest_shown(F.col("threshold")))
+    for lookup in concurrently(sweeps.sparkSession, optima, lambda: Lookup.measured(sweeps, ["model", "threshold"])):
+        answers = lookup.attach(answers, spread_by="request_id", how="inner")
     cost = outcomes.total_cost(F.col("fn_cost"), F.col("fp_cost"))
-    return chosen.select("*", "point.*").select(
+    return answers.select(
         "request_id",
         "model",
         F.col("threshold").alias("snapped_threshold"),
@@ -95,13 +97,12 @@ def threshold_readout(requests: DataFrame, sweeps: DataFrame) -> DataFrame:
 
 def cost_curves(requests: DataFrame, sweeps: DataFrame) -> DataFrame:
     """The whole sweep, priced anew, for each distinct model and cost setting that was requested."""
-    settings = with_defaults(requests).select("model", "fn_cost", "fp_cost").distinct()
-    priced = _with_priced_curve(settings.withColumn("prices", F.struct("fn_cost", "fp_cost")), sweeps, "prices")
     return (
-        priced.select(*settings.columns, "cheapest", F.posexplode("curve").alias("step", "point"))
+        _priced_curves(with_defaults(requests), sweeps)
+        .select(*_SETTING, "cheapest", F.posexplode("curve").alias("step", "point"))
         .select("*", "point.*")
         .select(
-            *settings.columns,
+            *_SETTING,
             "threshold",
             "precision",
             "recall",

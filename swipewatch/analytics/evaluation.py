@@ -22,9 +22,13 @@ _SUMMATION_SLACK = 1e-12
 
 
 def scored_rows(scores: DataFrame, transactions: DataFrame) -> DataFrame:
-    """A score log matched to its transactions, without failed scores, retried writes and unknown ids."""
+    """A score log matched to its transactions, without failed scores, retried writes and unknown ids.
+
+    A log covers only the latest part of the history, so its lowest id lets the scan skip everything older.
+    """
     logged = scores.where(F.col("fraud_prob").isNotNull()).select(F.col("txn_id").alias("id"), "model", "fraud_prob")
-    return logged.distinct().join(transactions.select("id", "class", "amount", "time_seconds"), "id")
+    recent = transactions.where(F.col("id") >= scores.agg(F.min("txn_id")).scalar())
+    return logged.distinct().join(recent.select("id", "class", "amount", "time_seconds"), "id")
 
 
 def held_out(predictions: DataFrame, model: str = "saved_model") -> DataFrame:

@@ -1,29 +1,34 @@
 """Parsing and validation of raw CSV exports.
 
 Exports differ in column order, quoting and extra columns, and bad lines must be reported by number. Spark's CSV
-source gives neither a layout per file nor line numbers, so exports are handled as *lines*: ``file_name``,
-``line_no`` and ``line_text``, with the header in line 1. Lines are parsed where they lie; however long a file is,
-it is never gathered in one task.
+source gives neither a layout per file nor line numbers, so its parser is applied to *lines* instead: ``file_name``,
+``line_no`` and ``line_text``, with the header in line 1. However long a file is, it is never gathered in one task.
 """
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock, validity
 from swipewatch.functions.outcomes import class_counts
-from swipewatch.operators.lookup import lookup_join
+from swipewatch.operators.balance import spread
+from swipewatch.operators.lookup import Lookup
+from swipewatch.session import concurrently
 from swipewatch.sources.tables import COMPONENTS
 from swipewatch.sources.workspace import materialize
 
-# The required columns of an export, as spelled in its header, and the names they are stored under.
-EXPORT_COLUMNS = {
+# The declared schema of an export: each required header name and the double column that it is read into.
+EXPORT_SCHEMA = {
     "Time": "time_seconds",
     "Amount": "amount",
     "Class": "class",
     **{name.upper(): name for name in COMPONENTS},
 }
+ALL_COLUMNS = tuple(EXPORT_SCHEMA.values())
+CHECKED_COLUMNS = ALL_COLUMNS[:3]
 
 LOADED = "loaded"
 MISSING_COLUMNS = "missing_columns"
@@ -31,10 +36,12 @@ MISSING_COLUMNS = "missing_columns"
 _RFC_4180 = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 # Spark's cast also takes "NaN", "1d" or "0x1p3". Given only these characters, it takes just decimal notation.
 _NUMBER_CHARACTERS = r"0-9eE+\-. "
+# An upper bound on the positions and missing names of one header.
+_LAYOUT_BYTES = 32 * len(EXPORT_SCHEMA)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at a path or pattern as lines. Large files are read in parallel splits and never shuffled."""
+    """The CSV files at a path or pattern as lines. Large files are read in parallel splits and never shuffled."""
     split = ["file_name", "split_start"]
     text = materialize(
         spark.read.text(path).select(
@@ -47,66 +54,85 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = text.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = materialize(splits.select(*split, (last_line - F.col("last_serial")).alias("shift")))
-    numbered = _join_per_file(text, shifts, split, spread_by="serial")
+    numbered = Lookup.measured(shifts, split).attach(text, spread_by="serial")
     return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
 
 
-def _join_per_file(
-    rows: DataFrame, facts: DataFrame, on: list[str], spread_by: str = "line_no", how: str = "left"
-) -> DataFrame:
-    """Attach facts about files to their lines, sized by the longest file name plus a layout's worth of fields."""
-    count, longest_name = facts.agg(F.count("*"), F.max(F.octet_length("file_name"))).first()
-    row_bytes = (longest_name or 0) + 8 * len(EXPORT_COLUMNS)
-    return lookup_join(rows, facts, on, spread_by=spread_by, how=how, lookup_rows=count, row_bytes=row_bytes)
-
-
 def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add ``fields``: the first ``width`` fields of the line as text, null where the line is shorter."""
     names = [f"field_{number}" for number in range(width)]
     record = F.from_csv("line_text", ", ".join(f"{name} string" for name in names), _RFC_4180)
     # Behind a generator, the line is parsed once instead of once more for every filter that is pushed down.
-    return lines.select("*", F.inline(F.array(record))).select(*lines.columns, F.array(*names).alias("fields"))
+    split = lines.select("*", F.inline(F.array(record)))
+    return split.selectExpr(*lines.columns, f"array({', '.join(names)}) AS fields")
 
 
-def _number(text: Column, plain_line: Column) -> Column:
-    value = F.when(plain_line | ~text.rlike(f"[^{_NUMBER_CHARACTERS}]"), text.try_cast("double"))
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+@dataclass(frozen=True)
+class Exports:
+    """Lines that know their file's header: the ``positions`` of the required columns, and which are ``missing``.
 
+    ``width`` is the most fields that any header has.
+    """
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_data``, the ``missing`` header names of the line's file, and every export column as a double.
+    lines: DataFrame
+    width: int
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> "Exports":
+        """Read each file's header. Columns are found by their exact names, in any order."""
+
+        def read_headers() -> tuple[Lookup, int]:
+            headers = materialize(lines.where(F.col("line_no") == 1))
+            width = headers.agg(F.max(F.size(F.split("line_text", ",")))).first()[0] or 1
+            positions = F.transform(required, lambda name: (F.array_position("fields", name) - 1).cast("int"))
+            layouts = _with_fields(headers, width).select(
+                "file_name", positions.alias("positions"), F.array_except(required, "fields").alias("missing")
+            )
+            return Lookup.measured(layouts, ["file_name"], _LAYOUT_BYTES), width
+
+        required = _header_names()
+        (layouts, width), even = concurrently(
+            lines.sparkSession, read_headers, lambda: spread(lines, "file_name", "line_no")
+        )
+        located = layouts.attach(even, spread_by="line_no").withColumns(
+            {"missing": F.coalesce("missing", required), "is_data": (F.col("line_no") > 1) & (F.col("line_text") != "")}
+        )
+        return cls(located, width)
+
+    def accepted(self, checks: DataFrame) -> "Exports":
+        """Only the data lines of the files that ``file_checks`` accepted."""
+        names = Lookup.measured(checks.where("accepted").select("file_name"), ["file_name"])
+        return replace(self, lines=names.attach(self.lines.where("is_data"), spread_by="line_no", how="inner"))
+
+    def with_values(self, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
+        """The lines with ``ALL_COLUMNS`` or just the ``CHECKED_COLUMNS``, by name and as the array ``values``.
+
+        A field that is absent or no finite number is null.
+        """
+
+        def text_at(position: Column) -> Column:
+            text = F.get("fields", position)
+            return F.when(F.col("plain") | ~text.rlike(f"[^{_NUMBER_CHARACTERS}]"), text)
+
+        plain = F.col("line_text").rlike(rf'\A[{_NUMBER_CHARACTERS},"]*+\z')
+        numbers = F.transform(F.slice("positions", 1, len(columns)), text_at).try_cast("array<double>")
+        finite = F.transform(numbers, lambda number: F.when(F.abs(number) < math.inf, number))
+        return (
+            _with_fields(self.lines.withColumn("plain", plain), self.width)
+            .select(*self.lines.columns, finite.alias("values"))
+            .selectExpr("*", *[f"values[{index}] AS {name}" for index, name in enumerate(columns)])
+        )
 
-    Columns are found by exact name in the file's own header. A field that is absent or no finite number is null.
-    """
-    headers = lines.where(F.col("line_no") == 1)
-    (width,) = headers.agg(F.max(F.size(F.split("line_text", ",")))).first()
-    required = F.lit(list(EXPORT_COLUMNS))
-    layouts = _with_fields(headers, width or 1).select(
-        "file_name",
-        F.transform(required, lambda name: (F.array_position("fields", name) - 1).cast("int")).alias("positions"),
-        F.array_except(required, "fields").alias("missing"),
-    )
-    is_data = (F.col("line_no") > 1) & (F.col("line_text") != "")
-    located = _with_fields(_join_per_file(lines, layouts, ["file_name"]), width or 1).withColumns(
-        {"is_data": is_data, "plain": ~F.col("line_text").rlike(f'[^{_NUMBER_CHARACTERS},"]')}
-    )
-    return located.select(
-        *lines.columns,
-        "is_data",
-        F.coalesce("missing", required).alias("missing"),
-        *[
-            _number(F.get("fields", F.col("positions")[index]), F.col("plain")).alias(name)
-            for index, name in enumerate(EXPORT_COLUMNS.values())
-        ],
-    )
 
+def _header_names() -> Column:
+    return F.split(F.lit(",".join(EXPORT_SCHEMA)), ",")
 
-def file_checks(parsed: DataFrame) -> DataFrame:
+
+def file_checks(exports: Exports) -> DataFrame:
     """Per file: its faults, whether it is ``accepted``, its classes and amounts, and the ``reason`` to reject it."""
-    is_data = F.col("is_data")
-    rules = {"bad_time": validity.valid_time(), "bad_amount": validity.valid_amount(), "bad_class": validity.valid_class()}
+    is_data, rules = F.col("is_data"), validity.rules()
     checks = (
-        parsed.withColumns({name: F.when(is_data, F.col(name)) for name in ("amount", "class")})
+        exports.with_values(CHECKED_COLUMNS)
         .groupBy("file_name", "missing")
         .agg(
             F.count_if(is_data).alias("data_lines"),
@@ -135,34 +161,35 @@ def file_checks(parsed: DataFrame) -> DataFrame:
     )
 
 
-def file_null_counts(parsed: DataFrame) -> DataFrame:
+def file_null_counts(exports: Exports) -> DataFrame:
     """Per file and required column that its header names: the data lines, and those in which it is null."""
-    is_data = F.col("is_data")
-    counts = parsed.groupBy("file_name", "missing").agg(
-        F.count_if(is_data).alias("data_lines"),
-        F.array(*[F.count_if(is_data & F.isnull(name)) for name in EXPORT_COLUMNS.values()]).alias("nulls"),
-    )
-    per_column = F.explode(F.map_from_arrays(F.lit(list(EXPORT_COLUMNS)), "nulls")).alias("column_name", "null_count")
+    is_data, index = F.col("is_data"), F.col("index")
     return (
-        counts.select("file_name", "missing", "data_lines", per_column)
-        .where(~F.array_contains("missing", F.col("column_name")))
-        .select("file_name", "column_name", "data_lines", "null_count")
+        exports.with_values()
+        .select("file_name", is_data, "positions", F.posexplode_outer("values").alias("index", "x"))
+        .where(F.col("positions")[index] >= 0)
+        .groupBy("file_name", index)
+        .agg(F.count_if(is_data).alias("data_lines"), F.count_if(is_data & F.isnull("x")).alias("null_count"))
+        .select("file_name", _header_names()[index].alias("column_name"), "data_lines", "null_count")
     )
 
 
-def accepted_lines(parsed: DataFrame, checks: DataFrame) -> DataFrame:
-    """The data lines of the files that ``file_checks`` accepted."""
-    accepted = checks.where("accepted").select("file_name")
-    return _join_per_file(parsed.where("is_data"), accepted, ["file_name"], how="inner")
-
-
-def with_status(parsed: DataFrame) -> DataFrame:
-    """The data lines with their ``status``: ``LOADED``, or the first reason to set the line aside."""
+def judged_lines(exports: Exports, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
+    """The data lines with their values and a ``status``: ``LOADED``, or the first reason to set the line aside."""
     status = F.coalesce(F.when(F.size("missing") > 0, MISSING_COLUMNS), validity.fault(), F.lit(LOADED))
-    return parsed.where("is_data").withColumn("status", status)
+    # The generator keeps a filter on the status from being pushed down, where it would convert the fields again.
+    return exports.with_values(columns).where("is_data").withColumn("status", F.explode(F.array(status)))
 
 
 def processed(sound_lines: DataFrame) -> DataFrame:
-    """Sound lines as processed transactions, with hour and day added."""
+    """Sound lines with all their values as processed transactions, with hour and day added."""
     typed = sound_lines.withColumns({**clock.time_parts(), "class": F.col("class").cast("int")})
-    return typed.select("file_name", "line_no", "time_seconds", "hour_of_day", "day", "amount", "class", *COMPONENTS)
+    return typed.selectExpr("file_name", "line_no", "time_seconds", "hour_of_day", "day", "amount", "class", *COMPONENTS)
+
+
+def with_line_ids(rows: DataFrame) -> DataFrame:
+    """Add ``id``: the row's line number if all files were one, in the order of their names. Only files are sorted."""
+    lengths = rows.groupBy("file_name").agg(F.max("line_no").alias("lines"))
+    earlier_lines = F.sum("lines").over(Window.orderBy("file_name")) - F.col("lines")
+    offsets = Lookup.measured(materialize(lengths.select("file_name", earlier_lines.alias("id"))), ["file_name"])
+    return offsets.attach(rows, spread_by="line_no").withColumn("id", F.col("id") + F.col("line_no"))

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock, money
-from swipewatch.functions.rounding import WIDE_INTEGER, nearest_integer, ratio
+from swipewatch.functions.rounding import WIDE_INTEGER, nearest_integer, product_ratio
 from swipewatch.operators import distribution
-from swipewatch.operators.lookup import lookup_join
-from swipewatch.operators.ordering import assign_ranges, number_rows
+from swipewatch.operators.balance import spread
+from swipewatch.operators.lookup import Lookup
+from swipewatch.operators.ordering import number_rows
+from swipewatch.operators.slicing import bucketize
 from swipewatch.operators.trailing import PREVIOUS, Trailing, trailing_row_sum, trailing_sums
 from swipewatch.policy import HIGH_AMOUNT_RANK
+from swipewatch.session import concurrently
 from swipewatch.sources.workspace import materialize
 
 AMOUNT_FEATURES = ("amount_log", "amount_zscore", "amount_percentile", "amount_bucket")
@@ -42,23 +45,30 @@ COMPARED_FEATURES = (
 )
 
 
-def amount_zscore(transactions: DataFrame) -> Column:
-    """Sample standard deviations from the table's mean amount; null when the deviation is zero or undefined.
+def amount_zscore(amount_counts: DataFrame) -> Column:
+    """Sample standard deviations from the mean of the counted amounts; null when the deviation is zero or undefined.
 
     Both moments come from exact integer sums, so no partitioning can change them.
     """
-    wide = money.cents().cast(WIDE_INTEGER)
-    count, total, squares = transactions.agg(F.count("*"), F.sum(money.cents()), F.sum(wide * wide)).first()
-    spread = count * int(squares) - total * total if count else 0
-    if spread == 0:
+    cents, rows = F.col("cents").cast(WIDE_INTEGER), F.col("rows")
+    count, total, squares = amount_counts.agg(F.sum(rows), F.sum(rows * cents), F.sum(rows * cents * cents)).first()
+    scatter = count * int(squares) - int(total) ** 2 if count else 0
+    if scatter == 0:
         return F.lit(None).cast("double")
-    return (money.cents() - total / count) / math.sqrt(spread / (count * (count - 1)))
+    return (money.cents() - int(total) / count) / math.sqrt(scatter / (count * (count - 1)))
 
 
-def _attach_levels(rows: DataFrame, levels: DataFrame, source: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def _amount_lookup(amount_counts: DataFrame, *figures: Column, group: Sequence[str] = ()) -> Lookup:
+    """Figures on the rank of each counted amount, to be looked up by ``group`` and ``cents``."""
+    keys = [*group, "cents"]
+    levels = distribution.rank_amounts(amount_counts, group)
+    return Lookup(levels.select(*keys, *figures), keys, amount_counts.count())
+
+
+def _attach_by_amount(rows: DataFrame, lookup: Lookup, source: DataFrame) -> DataFrame:
     """Join per-amount figures to ``rows``, which have the same amounts as the more cheaply read ``source``."""
     keyed, sample = (frame.withColumn("cents", money.cents()) for frame in (rows, source))
-    return lookup_join(keyed, materialize(levels), [*group, "cents"], spread_by="id", sample_from=sample).drop("cents")
+    return lookup.attach(keyed, spread_by="id", sample_from=sample).drop("cents")
 
 
 def _window_sums(rows: Column, cents: Column) -> dict[str, Trailing]:
@@ -77,14 +87,10 @@ def _window_features() -> dict[str, Column]:
         "txn_count_last_24hr": F.col("rows_24hr") - 1,
         "amount_sum_last_1hr": money.dollars(cents - money.cents()),
         "avg_amount_last_1hr": money.mean_dollars(cents, rows),
-        "amount_vs_1hr_avg": ratio(money.cents().cast(WIDE_INTEGER) * rows, cents, 4),
+        "amount_vs_1hr_avg": product_ratio(money.cents(), rows, cents, 4),
     }
 
 
-def _gap_to_previous() -> Column:
-    return F.col("time_seconds") - F.col(PREVIOUS)["time_seconds"]
-
-
 def _instants(transactions: DataFrame) -> DataFrame:
     """One row per distinct time. A busy stream has far fewer instants than rows."""
     return transactions.groupBy("time_seconds").agg(
@@ -92,54 +98,71 @@ def _instants(transactions: DataFrame) -> DataFrame:
     )
 
 
-def with_window_sums(transactions: DataFrame, instants: DataFrame | None = None) -> DataFrame:
+def _window_lookup(instants: DataFrame) -> Lookup:
+    """Per instant: its window sums, its lowest id and the ``PREVIOUS`` instant."""
+    instants = materialize(instants)
+    count, sums = instants.count(), _window_sums(F.col("rows"), F.col("cents"))
+    windows = trailing_sums(instants, sums, F.col("time_seconds"), row_count=count)
+    return Lookup(windows.drop("rows", "cents"), ["time_seconds"], count)
+
+
+def with_window_sums(transactions: DataFrame, windows: Lookup | None = None) -> DataFrame:
     """Add ``seconds_since_last_txn`` and the raw window sums ``rows_1hr``, ``cents_1hr`` and ``rows_24hr``.
 
     All cards form one stream, and a window holds every row timed in it, ties included. Windows are computed once
     per instant and looked up, so the wide rows are never sorted by time.
     """
-    instants = materialize(_instants(transactions) if instants is None else instants)
-    instant_count = instants.count()
-    sums = _window_sums(F.col("rows"), F.col("cents"))
-    windows = trailing_sums(instants, sums, row_count=instant_count).select(
-        "time_seconds", "first_id", _gap_to_previous().alias("seconds_since_last_txn"), *sums
-    )
-    joined = lookup_join(transactions, windows, ["time_seconds"], spread_by="id", lookup_rows=instant_count)
-    gap = F.when(F.col("id") == F.col("first_id"), F.col("seconds_since_last_txn")).otherwise(0.0)
-    return joined.select(*transactions.columns, gap.alias("seconds_since_last_txn"), *sums)
+    windows = windows or _window_lookup(_instants(transactions))
+    gap = F.when(F.col("id") == F.col("first_id"), F.col("time_seconds") - F.col(PREVIOUS)).otherwise(0.0)
+    joined = windows.attach(transactions, spread_by="id")
+    return joined.withColumn("seconds_since_last_txn", gap).drop("first_id", PREVIOUS)
 
 
-def with_velocity_features(transactions: DataFrame, instants: DataFrame | None = None) -> DataFrame:
-    """Add ``VELOCITY_FEATURES`` over all cards as one stream."""
-    windows = with_window_sums(transactions, instants)
-    return windows.withColumns(_window_features()).select(*transactions.columns, *VELOCITY_FEATURES)
+def _row_features(zscore: Column) -> dict[str, Column]:
+    """Hour, day and the features that follow from a row and its window sums."""
+    return {
+        **clock.time_parts(),
+        "amount_log": money.amount_log(),
+        "amount_zscore": zscore,
+        "amount_bucket": money.amount_bucket(),
+        "is_night": clock.is_night(),
+        "is_business_hours": clock.is_business_hours(),
+        **_window_features(),
+    }
 
 
 def unranked_features(transactions: DataFrame) -> DataFrame:
-    """Add ``hour_of_day``, ``day`` and all ``FEATURES`` but the percentile, which needs the amounts ranked."""
-    return with_velocity_features(transactions).withColumns(
-        {
-            **clock.time_parts(),
-            "amount_log": money.amount_log(),
-            "amount_zscore": amount_zscore(transactions),
-            "amount_bucket": money.amount_bucket(),
-            "is_night": clock.is_night(),
-            "is_business_hours": clock.is_business_hours(),
-        }
+    """Add ``hour_of_day``, ``day``, the window sums and all ``FEATURES`` but the percentile."""
+    windowed, zscore = concurrently(
+        transactions.sparkSession,
+        lambda: with_window_sums(transactions),
+        lambda: amount_zscore(distribution.amount_counts(transactions)),
     )
+    return windowed.withColumns(_row_features(zscore))
 
 
 def transaction_features(transactions: DataFrame) -> DataFrame:
     """The input columns, ``hour_of_day`` and ``day`` after the time, and all twelve ``FEATURES``.
 
-    The percentile is the share of the other rows that have a smaller amount.
+    The percentile is the share of the other rows that have a smaller amount. Only distinct amounts and distinct
+    times are ever sorted; as long as those fit a broadcast, the rows themselves go from scan to result unshuffled.
     """
-    levels = distribution.amount_levels(transactions)
-    percentiles = levels.select("cents", distribution.percent_rank().alias("amount_percentile"))
-    featured = _attach_levels(unranked_features(transactions), percentiles, transactions)
+
+    def amount_figures() -> tuple[Lookup, Column]:
+        counts = materialize(distribution.amount_counts(transactions))
+        return _amount_lookup(counts, distribution.percent_rank().alias("amount_percentile")), amount_zscore(counts)
+
+    (percentiles, zscore), windows, rows = concurrently(
+        transactions.sparkSession,
+        amount_figures,
+        lambda: _window_lookup(_instants(transactions)),
+        lambda: spread(transactions, "id"),
+    )
+    joined = _attach_by_amount(with_window_sums(rows, windows), percentiles, transactions)
     columns = [column for column in transactions.columns if column not in ("hour_of_day", "day")]
     after_time = columns.index("time_seconds") + 1
-    return featured.select(*columns[:after_time], "hour_of_day", "day", *columns[after_time:], *FEATURES)
+    columns[after_time:after_time] = ["hour_of_day", "day"]
+    return joined.withColumns(_row_features(zscore)).select(*columns, *FEATURES)
 
 
 def appended_velocity_features(history: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -153,7 +176,9 @@ def appended_velocity_features(history: DataFrame, arrivals: DataFrame) -> DataF
     in_reach = history.where(time.between(F.lit(first), F.lit(last))).select(columns).union(arrivals.select(columns))
     latest_older = history.where(time < F.lit(first)).agg(F.max(time).alias("time_seconds")).dropna()
     anchor = latest_older.withColumns({"rows": F.lit(0), "cents": F.lit(0)})
-    return with_velocity_features(arrivals, _instants(in_reach).unionByName(anchor, allowMissingColumns=True))
+    windows = _window_lookup(_instants(in_reach).unionByName(anchor, allowMissingColumns=True))
+    featured = with_window_sums(arrivals, windows).withColumns(_window_features())
+    return featured.select(*arrivals.columns, *VELOCITY_FEATURES)
 
 
 def card_velocity_features(transactions: DataFrame) -> DataFrame:
@@ -161,20 +186,20 @@ def card_velocity_features(transactions: DataFrame) -> DataFrame:
 
     Every payment enters twice: once to be counted, and once, after all the counted ones of its time, to ask.
     """
-    has_card, asks = F.col("card_id").isNotNull(), F.col("asks")
+    has_card, asks, time = F.col("card_id").isNotNull(), F.col("asks"), F.col("time_seconds")
     roles = transactions.where(has_card).select(
         "id", "card_id", "time_seconds", "amount", F.explode(F.lit([False, True])).alias("asks")
     )
     windows = trailing_sums(
         roles,
         _window_sums(F.lit(1), money.cents()),
+        F.when(asks, time),
         key=["card_id"],
         ties=["asks", "id"],
         counted=~asks,
-        remembered=asks,
-        row_count=2 * transactions.count(),
+        row_count=transactions.count(),
     )
-    featured = windows.where(asks).withColumns({"seconds_since_last_txn": _gap_to_previous(), **_window_features()})
+    featured = windows.where(asks).withColumns({"seconds_since_last_txn": time - F.col(PREVIOUS), **_window_features()})
     cardless = transactions.where(~has_card).select("id", "card_id")
     return featured.select("id", "card_id", *VELOCITY_FEATURES).unionByName(cardless, allowMissingColumns=True)
 
@@ -185,33 +210,35 @@ def row_window_features(transactions: DataFrame, short_rows: int = 3600, long_ro
     The "1hr" and "24hr" windows are the last ``short_rows`` and ``long_rows`` rows, tied amounts share their mean
     rank, an amount on a tier limit joins the lower tier, and the ratio divides by the mean rounded to cents.
     """
-    numbered = number_rows(transactions.select("id", "time_seconds", "amount"), ["time_seconds", "id"])
+    share = distribution.mean_rank_share().alias("amount_percentile")
+    numbered, shares = concurrently(
+        transactions.sparkSession,
+        lambda: number_rows(transactions.select("id", "time_seconds", "amount"), ["time_seconds", "id"]),
+        lambda: _amount_lookup(materialize(distribution.amount_counts(transactions)), share),
+    )
     position = F.col("position")
     windows = trailing_row_sum(numbered, money.cents(), short_rows, "cents_1hr").withColumns(
         {"rows_1hr": F.least(position, F.lit(short_rows)), "rows_24hr": F.least(position, F.lit(long_rows))}
     )
     mean_cents = nearest_integer(F.col("cents_1hr"), F.col("rows_1hr"))
-    featured = windows.withColumns(
-        _window_features()
-        | {"amount_vs_1hr_avg": ratio(money.cents(), mean_cents, 4), "amount_bucket": money.amount_bucket(True)}
-    )
-    levels = distribution.amount_levels(transactions)
-    shares = levels.select("cents", distribution.mean_rank_share().alias("amount_percentile"))
-    ranked = _attach_levels(featured, shares, transactions)
-    return ranked.select("id", "amount", "amount_percentile", "amount_bucket", *WINDOW_FEATURES)
+    variants = {
+        "amount_vs_1hr_avg": nearest_integer(money.cents() * 10**4, mean_cents) / 10**4,
+        "amount_bucket": money.amount_bucket(right_closed=True),
+    }
+    featured = _attach_by_amount(windows, shares, transactions).withColumns(_window_features() | variants)
+    return featured.select("id", "amount", "amount_percentile", "amount_bucket", *WINDOW_FEATURES)
 
 
 def hourly_amount_percentiles(transactions: DataFrame, top_rank: Fraction = HIGH_AMOUNT_RANK) -> DataFrame:
     """Each amount's percentile among the payments of the same hour of day, all days pooled."""
     hourly = transactions.select("id", clock.hour_of_day().alias("hour_of_day"), "amount")
-    levels = distribution.amount_levels(hourly, ["hour_of_day"]).select(
-        "hour_of_day",
-        "cents",
+    ranks = _amount_lookup(
+        materialize(distribution.amount_counts(hourly, ["hour_of_day"])),
         distribution.percent_rank().alias("hour_percentile"),
         distribution.rank_reaches(top_rank).alias("is_top_5_pct"),
+        group=["hour_of_day"],
     )
-    ranked = _attach_levels(hourly, levels, hourly, ["hour_of_day"])
-    return ranked.select(*hourly.columns, "hour_percentile", "is_top_5_pct")
+    return _attach_by_amount(hourly, ranks, hourly).select(*hourly.columns, "hour_percentile", "is_top_5_pct")
 
 
 def approximate_amount_percentiles(transactions: DataFrame, steps: int = 500) -> DataFrame:
@@ -219,9 +246,11 @@ def approximate_amount_percentiles(transactions: DataFrame, steps: int = 500) ->
 
     One pass sketches the quantiles; the second counts how many of them lie below each amount.
     """
-    rows = transactions.select("id", "amount", money.cents().alias("cents"))
-    quantiles = rows.approxQuantile("cents", [step / steps for step in range(1, steps)], 0.1 / steps)
-    ranked = assign_ranges(rows, ["cents"], [(int(quantile),) for quantile in quantiles], "step")
+    shares = [step / steps for step in range(1, steps)]
+    quantiles = transactions.select(money.cents().alias("cents")).approxQuantile("cents", shares, 0.1 / steps)
+    # Amounts are whole cents, so a fraction of a cent keeps equal quantiles apart and moves no amount.
+    limits = [quantile + share for quantile, share in zip(quantiles, shares)]
+    ranked = bucketize(transactions.select("id", "amount"), {"step": (money.cents(), limits)})
     return ranked.select("id", "amount", (F.col("step") / steps).alias("amount_percentile"))
 
 

@@ -5,12 +5,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.analytics.features import amount_zscore, with_window_sums
+from swipewatch.analytics.features import unranked_features
 from swipewatch.functions import clock, money, outcomes
 from swipewatch.functions.outcomes import is_fraud, is_legit, volume_and_rate
-from swipewatch.functions.rounding import WIDE_INTEGER, percent, round_settled
+from swipewatch.functions.rounding import percent, round_settled
 from swipewatch.operators import distribution, ordering
-from swipewatch.operators.lookup import lookup_join
+from swipewatch.operators.lookup import Lookup
 from swipewatch.policy import DEFAULT_COSTS, HIGH_AMOUNT_RANK, Costs
 
 BURST_SECONDS = 10 * clock.MINUTE
@@ -72,7 +72,7 @@ def night_versus_day(transactions: DataFrame) -> DataFrame:
 def rate_by_local_hour(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """Volume and fraud rate by the hour on the cardholder's clock; ``UNKNOWN_HOUR`` where the offset is not known."""
     rows = transactions.select("id", "card_id", "time_seconds", "amount", "class")
-    located = lookup_join(rows, cards, ["card_id"], spread_by="id")
+    located = Lookup.measured(cards, ["card_id"]).attach(rows, spread_by="id")
     hours = located.groupBy(clock.local_hour(F.col("utc_offset_minutes")).alias("hour")).agg(
         *volume_and_rate(), money.total_amount(is_fraud()).alias("fraud_dollars")
     )
@@ -87,9 +87,9 @@ def rate_by_decile(transactions: DataFrame) -> DataFrame:
     """Fraud in ten groups of equal size by (amount, id). Only the rows near the nine cuts are ever sorted."""
     order, row_count = ["amount", "id"], transactions.count()
     cuts = ordering.keys_at(transactions, order, ordering.tile_ends(row_count, 10)[:-1], row_count)
+    decile = sum((ordering.comes_after(order, cut).cast("int") for cut in cuts), F.lit(1))
     return (
-        ordering.assign_ranges(transactions.select(*order, "class"), order, cuts, "cuts_below")
-        .groupBy((F.col("cuts_below") + 1).alias("amount_decile"))
+        transactions.groupBy(decile.alias("amount_decile"))
         .agg(
             *volume_and_rate(),
             F.min("amount").alias("decile_min"),
@@ -146,10 +146,10 @@ def night_high_amount_rule(transactions: DataFrame, rank: Fraction = HIGH_AMOUNT
 
 def anomaly_rules(transactions: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Precision, recall and cost of six one-line rules on the features, all counted in one aggregation."""
-    zscore = amount_zscore(transactions)
+    zscore = F.col("amount_zscore")
 
     def above_hourly_mean(factor: int) -> Column:
-        return money.cents().cast(WIDE_INTEGER) * F.col("rows_1hr") > F.col("cents_1hr") * factor
+        return money.cents() > F.call_function("div", F.col("cents_1hr") * factor, F.col("rows_1hr"))
 
     rules = {
         "zscore_beyond_3": F.abs(zscore) > 3,
@@ -159,7 +159,7 @@ def anomaly_rules(transactions: DataFrame, costs: Costs = DEFAULT_COSTS) -> Data
         "micro": F.col("amount") < money.MICRO_LIMIT,
         "night": clock.is_night() == 1,
     }
-    flags = with_window_sums(transactions.select("id", "time_seconds", "amount", "class")).select(
+    flags = unranked_features(transactions.select("id", "time_seconds", "amount", "class")).select(
         "class", *[F.coalesce(rule, F.lit(False)).alias(name) for name, rule in rules.items()]
     )
     matrices = [F.struct(F.lit(name).alias("rule"), *outcomes.confusion_counts(F.col(name))) for name in rules]

@@ -33,8 +33,11 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 def domain_checks(rows: DataFrame) -> DataFrame:
     """One row: ``total_rows``, ``valid_rows``, and the rows that break each rule on time, amount and class."""
-    valid = F.count_if(validity.is_valid()).alias("valid_rows")
-    return rows.agg(F.count("*").alias("total_rows"), valid, *validity.violation_counts())
+    return rows.agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(validity.is_valid()).alias("valid_rows"),
+        *[F.count_if(~holds).alias(name) for name, holds in validity.rules().items()],
+    )
 
 
 def load_profile(transactions: DataFrame) -> DataFrame:

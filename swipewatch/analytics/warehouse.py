@@ -1,7 +1,5 @@
 """The rows of the warehouse table: a full load, feed corrections and late verdicts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,45 +16,48 @@ WAREHOUSE_SCHEMA = (
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
-def warehouse_rows(processed: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
-    """Processed transactions in ``WAREHOUSE_SCHEMA``, with serial ids from 1 along the unique ``order`` columns.
+def warehouse_rows(processed: DataFrame) -> DataFrame:
+    """Processed transactions in ``WAREHOUSE_SCHEMA``, with serial ids from 1 in the order of their unique ``id``.
 
-    An input ``id`` is kept as ``source_id``, and amounts are rounded half up to cents. Raises ``DataQualityError``
-    before anything is written if a time, amount or class is null, an amount too large, or a class unknown.
+    That id is kept as ``source_id``, and amounts are rounded half up to cents. Raises ``DataQualityError`` before
+    anything is written if a time, amount or class is null, an amount too large, or a class unknown.
     """
-    values = ["time_seconds", "amount", "class", *COMPONENTS]
-    require_columns(processed, [*order, *values])
-    source_id = F.col("id") if "id" in processed.columns else F.lit(None)
-    rows = processed.select(*order, *values, source_id.cast("long").alias("source_id")).withColumns(
-        {"time_seconds": F.col("time_seconds").cast("double"), "amount": F.col("amount").try_cast("decimal(12,2)")}
+    require_columns(processed, ["id", "time_seconds", "amount", "class", *COMPONENTS])
+    rows = processed.selectExpr(
+        "bigint(id) AS source_id",
+        "double(time_seconds) AS time_seconds",
+        "try_cast(amount AS decimal(12,2)) AS amount",
+        "class",
+        *[f"double({name}) AS {name}" for name in COMPONENTS],
     )
     refused = F.isnull("time_seconds") | F.isnull("amount") | ~validity.valid_class()
     row_count, refused_count = rows.agg(F.count("*"), F.count_if(refused)).first()
     if refused_count:
         raise DataQualityError(f"{refused_count} of {row_count} rows lack a usable time, amount or class")
-    numbered = number_rows(rows, order, "serial", row_count=row_count).withColumns(clock.time_parts())
-    return numbered.select(
-        F.col("serial").alias("id"),
-        "source_id",
-        "time_seconds",
-        "hour_of_day",
-        "day",
-        "amount",
-        F.col("class").cast("int"),
-        *COMPONENTS,
+    numbered = number_rows(rows, ["source_id"], "id", row_count=row_count).withColumns(clock.time_parts())
+    return numbered.selectExpr(
+        "id", "source_id", "time_seconds", "hour_of_day", "day", "amount", "int(class) AS class", *COMPONENTS
     )
 
 
-def checked_messages(feed: DataFrame) -> DataFrame:
-    """Each feed message once, with its ``fault``: null if it is valid. Repeats collapse before the shuffle."""
-    return feed.distinct().withColumn("fault", validity.fault())
+def faulty_messages(feed: DataFrame) -> DataFrame:
+    """Each invalid feed message once, with its ``fault``."""
+    return feed.where(~validity.is_valid()).distinct().withColumn("fault", validity.fault())
+
+
+def new_ids(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ids of the valid feed messages that the table does not have yet."""
+    return feed.where(validity.is_valid()).select("id").distinct().join(current, "id", "left_anti")
 
 
-def feed_changes(current: DataFrame, messages: DataFrame) -> DataFrame:
-    """The rows that valid messages put into the table, with an ``origin`` that a second application keeps."""
-    was_loaded = F.col("origin") != INSERTED
-    matched = messages.select(*TRANSACTION_COLUMNS).join(current.select("id", "origin"), "id", "left")
-    return matched.withColumn("origin", F.when(was_loaded, UPDATED).otherwise(INSERTED))
+def feed_changes(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """The rows that the feed's valid messages put into the table, with an ``origin`` that a second application keeps.
+
+    Repeats of a message collapse before the shuffle, and the join reuses that shuffle.
+    """
+    messages = feed.where(validity.is_valid()).selectExpr(*TRANSACTION_COLUMNS).dropDuplicates(["id"])
+    matched = messages.join(current.select("id", "origin"), "id", "left")
+    return matched.withColumn("origin", F.when(F.col("origin") != INSERTED, UPDATED).otherwise(INSERTED))
 
 
 def latest_verdicts(updates: DataFrame) -> DataFrame:
@@ -65,9 +66,9 @@ def latest_verdicts(updates: DataFrame) -> DataFrame:
     return decided.groupBy(F.col("txn_id").alias("id")).agg(F.max(F.struct("reported_at", "class")).alias("verdict"))
 
 
-def label_changes(current: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows whose verdict beats the one they carry, relabelled. An older verdict never overwrites a newer one."""
+def relabelled(matched: DataFrame) -> DataFrame:
+    """Of stored rows with a ``verdict``, those where it beats the one they carry, with the new class and time."""
     verdict = F.col("verdict")
     wins = F.isnull("reported_at") | (verdict > F.struct("reported_at", "class"))
-    relabelled = {"class": verdict["class"], "reported_at": verdict["reported_at"]}
-    return current.join(verdicts, "id").where(wins).withColumns(relabelled).drop("verdict")
+    won = matched.where(wins).withColumns({"class": verdict["class"], "reported_at": verdict["reported_at"]})
+    return won.drop("verdict")

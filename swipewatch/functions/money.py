@@ -12,8 +12,8 @@ MICRO_LIMIT = BUCKET_LIMITS[0]
 
 
 def cents() -> Column:
-    """The decimal ``amount`` in whole cents."""
-    return (F.col("amount") * 100).cast("long")
+    """The ``amount`` in whole cents. Twelve digits survive the way through a double, which avoids a decimal product."""
+    return F.expr("bigint(rint(double(amount) * 100))")
 
 
 def dollars(whole_cents: Column, precision: int = 20) -> Column:

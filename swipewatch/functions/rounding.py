@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 WIDE_INTEGER = "decimal(38,0)"
 
+# Two numbers below this add up without overflowing 64 bits.
+_SAFE_LONG = 2**62
 # Decimal places of a double that survive the error of summing in any order.
 _TRUSTED_PLACES = 11
 
 
 def nearest_integer(numerator: Column, denominator: Column) -> Column:
     """The quotient of two non-negative integers, rounded half up; null on a zero denominator."""
-    top, bottom = numerator.cast(WIDE_INTEGER), denominator.cast(WIDE_INTEGER)
-    return F.when(denominator != 0, F.call_function("div", top * 2 + bottom, bottom * 2))
+    rounded = F.call_function("div", numerator + F.shiftright(denominator, 1), denominator)
+    return F.when(denominator != 0, rounded)
 
 
 def ratio(numerator: Column, denominator: Column, places: int) -> Column:
@@ -20,6 +22,13 @@ def ratio(numerator: Column, denominator: Column, places: int) -> Column:
     return nearest_integer(numerator.cast(WIDE_INTEGER) * 10**places, denominator) / 10**places
 
 
+def product_ratio(left: Column, right: Column, denominator: Column, places: int) -> Column:
+    """``ratio`` of ``left * right``, for use on every row: wide decimals are slow, so only huge products get them."""
+    fits = left.cast("double") * right < float(_SAFE_LONG // 10**places)
+    narrow = nearest_integer(left * right * 10**places, denominator) / 10**places
+    return F.when(fits, narrow).otherwise(ratio(left.cast(WIDE_INTEGER) * right, denominator, places))
+
+
 def percent(part: Column, whole: Column, places: int) -> Column:
     """``part`` as a percentage of ``whole``, rounded to ``places``; null when ``whole`` is zero."""
     return ratio(part * 100, whole, places)

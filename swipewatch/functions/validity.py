@@ -37,10 +37,6 @@ def fault() -> Column:
     return F.when(~valid_class(), "bad_class").when(~valid_amount(), "bad_amount").when(~valid_time(), "bad_time")
 
 
-def violation_counts() -> list[Column]:
-    """Aggregates: ``bad_time``, ``bad_amount`` and ``bad_class``. One row can count in several."""
-    return [
-        F.count_if(~valid_time()).alias("bad_time"),
-        F.count_if(~valid_amount()).alias("bad_amount"),
-        F.count_if(~valid_class()).alias("bad_class"),
-    ]
+def rules() -> dict[str, Column]:
+    """Each rule, under the name of the fault that breaking it is."""
+    return {"bad_time": valid_time(), "bad_amount": valid_amount(), "bad_class": valid_class()}

@@ -1,6 +1,7 @@
 """Walk-forward testing: each day is scored by a model that saw only the days before it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from swipewatch.functions.outcomes import CELLS, class_counts
 from swipewatch.models import learners
 from swipewatch.models.dataset import ClassCounts
 from swipewatch.models.scaling import Scaling
-from swipewatch.operators.lookup import lookup_join
+from swipewatch.operators.lookup import Lookup
 from swipewatch.policy import DEFAULT_COSTS, Costs
 from swipewatch.session import concurrently
 from swipewatch.sources.tables import COMPONENTS
@@ -23,7 +24,7 @@ def _trainable_days(rows: DataFrame) -> dict[int, ClassCounts]:
     """The days whose earlier days hold both classes, each with the counts of those earlier days."""
     days, seen = {}, ClassCounts()
     for day, frauds, legits in sorted(rows.groupBy("day").agg(*class_counts()).dropna().collect()):
-        if all(seen):
+        if seen.has_both:
             days[day] = seen
         seen = ClassCounts(seen.fraud + frauds, seen.legit + legits)
     return days
@@ -47,17 +48,17 @@ def walk_forward(
     def fit_before(day: int) -> tuple:
         past, counts = rows.where(F.col("time_seconds") < float(day * clock.DAY)), days[day]
         scaling = Scaling.fit(past, inputs)
-        points = past.select("class", scaling.vector().alias("vector"))
+        points = past.select("id", "class", scaling.vector().alias("vector"))
         model = learners.fit(learner, points, counts, learner.class_weights(counts), scaling).stages[-1]
         slopes = (model.coefficients.toArray() / scaling.spreads).tolist()
         return day, counts.total, counts.fraud, model.intercept, list(scaling.centers), slopes
 
-    models = spark.createDataFrame(concurrently(spark, fit_before, days), _MODEL_SCHEMA)
+    models = spark.createDataFrame(concurrently(spark, *[partial(fit_before, day) for day in days]), _MODEL_SCHEMA)
     values = Scaling.identity(inputs).expressions()
     log_odds = " + ".join(["intercept", *[f"slopes[{i}] * ({x} - centers[{i}])" for i, x in enumerate(values)]])
-    scored = lookup_join(
-        rows, models, ["day"], spread_by="id", how="inner", lookup_rows=len(days), row_bytes=16 * len(inputs) + 96
-    ).withColumn("fraud_prob", 1 / (1 + F.exp(-F.expr(log_odds))))
+    lookup = Lookup(models, ["day"], len(days), extra_bytes=16 * len(inputs) + 64)
+    matched = lookup.attach(rows, spread_by="id", how="inner")
+    scored = matched.withColumn("fraud_prob", 1 / (1 + F.exp(-F.expr(log_odds))))
     return (
         performance_by(scored, ["day", "train_rows", "train_fraud"], costs)
         .withColumnsRenamed({"scored_rows": "test_rows", "fraud_count": "test_fraud"})

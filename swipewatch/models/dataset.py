@@ -1,20 +1,18 @@
 """The 39 model inputs, split by time and stored once for all the passes that training makes."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.analytics.features import CLOCK_FEATURES, WINDOW_FEATURES, transaction_features
 from swipewatch.functions.outcomes import class_counts
 from swipewatch.models.scaling import Scaling
 from swipewatch.models.split import TEST, TRAIN, is_among_first, split_name
-from swipewatch.session import task_count
+from swipewatch.session import concurrently
 from swipewatch.sources.tables import COMPONENTS
 from swipewatch.sources.workspace import materialize
 
@@ -30,9 +28,6 @@ MODEL_INPUTS = (
     "seconds_since_last_txn",
 )
 
-# Training launches thousands of short tasks; with fewer rows than this, starting one costs more than running it.
-_MIN_ROWS_PER_PARTITION = 20_000
-
 
 class ClassCounts(NamedTuple):
     """The rows of each class."""
@@ -50,37 +45,57 @@ class ClassCounts(NamedTuple):
         """The rows of both classes."""
         return self.fraud + self.legit
 
+    @property
+    def has_both(self) -> bool:
+        """Whether neither class is absent."""
+        return self.fraud > 0 and self.legit > 0
+
     def __str__(self) -> str:
         return f"{self.total} rows, {self.fraud} fraud ({self.fraud / max(self.total, 1):.3%})"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Dataset:
-    """Rows of ``id``, ``time_seconds``, ``class``, ``split`` and the ``inputs`` as doubles without nulls."""
+    """Rows of ``id``, ``time_seconds``, ``class``, ``split`` and the inputs as doubles without nulls.
+
+    ``scaling`` standardises the inputs by the train rows only.
+    """
 
     rows: DataFrame
-    inputs: tuple[str, ...]
+    scaling: Scaling
+    train_counts: ClassCounts
+    test_counts: ClassCounts
 
     @classmethod
     def from_transactions(cls, transactions: DataFrame) -> "Dataset":
         """Derive the features over all rows, then split."""
-        return cls.from_features(transaction_features(transactions), split_on=transactions)
+        features, is_train = concurrently(
+            transactions.sparkSession, lambda: transaction_features(transactions), lambda: is_among_first(transactions)
+        )
+        return cls.from_features(features, is_train=is_train)
 
     @classmethod
     def from_features(
-        cls, features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, split_on: DataFrame | None = None
+        cls, features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, is_train: Column | None = None
     ) -> "Dataset":
-        """Split a feature table. ``split_on`` may name a table with the same ids and times that is cheaper to read.
-
-        Rows are laid out by id alone. Trees draw their samples by position, so this makes a fit repeatable.
-        """
-        split_on = features if split_on is None else split_on
-        row_count = split_on.count()
-        split = split_name(is_among_first(split_on, row_count=row_count)).alias("split")
-        rows = Scaling.identity(inputs).apply(features.select("id", "time_seconds", "class", split, *inputs))
-        worth_starting = max(2, math.ceil(row_count / _MIN_ROWS_PER_PARTITION))
-        partitions = min(worth_starting, task_count(features.sparkSession, row_count))
-        return cls(materialize(rows.repartition(partitions, "id").sortWithinPartitions("id")), tuple(inputs))
+        """Split a feature table, by default into the first 80% in time and the rest."""
+        split = split_name(is_among_first(features) if is_train is None else is_train)
+        chosen = features.withColumn("split", split).selectExpr("id", "time_seconds", "class", "split", *inputs)
+        rows = materialize(Scaling.identity(inputs).apply(chosen))
+        scaling, tallies = concurrently(
+            rows.sparkSession,
+            lambda: Scaling.fit(rows.where(F.col("split") == TRAIN), inputs),
+            lambda: rows.groupBy("split").agg(*class_counts()).collect(),
+        )
+        counts = {name: ClassCounts(frauds, legits) for name, frauds, legits in tallies}
+        data = cls(rows, scaling, counts.get(TRAIN, ClassCounts()), counts.get(TEST, ClassCounts()))
+        log.info("train: %s; test: %s", data.train_counts, data.test_counts)
+        return data
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The names of the inputs, in the order of a vector."""
+        return self.scaling.inputs
 
     @property
     def train(self) -> DataFrame:
@@ -92,19 +107,6 @@ class Dataset:
         """The held-out rows."""
         return self.rows.where(F.col("split") == TEST)
 
-    @cached_property
-    def counts(self) -> dict[str, ClassCounts]:
-        """The class counts of ``TRAIN`` and ``TEST``."""
-        found = self.rows.groupBy("split").agg(*class_counts()).collect()
-        counts = {TRAIN: ClassCounts(), TEST: ClassCounts()} | {row[0]: ClassCounts(*row[1:]) for row in found}
-        log.info("train: %s; test: %s", counts[TRAIN], counts[TEST])
-        return counts
-
-    @cached_property
-    def scaling(self) -> Scaling:
-        """Standardisation by the train rows only."""
-        return Scaling.fit(self.train, self.inputs)
-
     def train_points(self, scaling: Scaling | None = None) -> DataFrame:
         """The train rows as ``id``, ``class`` and a ``vector`` of the inputs, standardised unless told otherwise."""
         return self.train.select("id", "class", (scaling or self.scaling).vector().alias("vector"))

@@ -14,9 +14,7 @@ from swipewatch.analytics.evaluation import report_from_levels
 from swipewatch.analytics.thresholds import sweep_from_tally
 from swipewatch.models import learners, resampling
 from swipewatch.models.dataset import ClassCounts, Dataset
-from swipewatch.models.learners import Boosting, Forest, Learner, Logistic
-from swipewatch.models.scaling import Scaling
-from swipewatch.models.split import TEST, TRAIN
+from swipewatch.models.learners import Boosting, Forest, Learner, Logistic, Weights
 from swipewatch.operators.curves import score_levels
 from swipewatch.policy import DEFAULT_COSTS, Costs
 from swipewatch.session import concurrently
@@ -68,26 +66,28 @@ class Fitted:
 
 def fit(experiment: Experiment, data: Dataset) -> Fitted:
     """Resample or weight the train rows as the experiment says, and fit. Test rows take no part."""
-    learner, counts = experiment.learner, data.counts[TRAIN]
-    scaling = data.scaling if learner.standardised else Scaling.identity(data.inputs)
+    learner, counts = experiment.learner, data.train_counts
+    scaling = learner.scaling(data)
     started = time.perf_counter()
     points, resampled = _resample(experiment, data.train_points(scaling), counts)
     if resampled != counts:
         log.info("%s resampled train from %s to %s", experiment.label, counts, resampled)
-    weights = learner.class_weights(counts) if experiment.imbalance == CLASS_WEIGHT else learners.EQUAL_WEIGHTS
+    weights = learner.class_weights(counts) if experiment.imbalance == CLASS_WEIGHT else Weights()
     model = learners.fit(learner, points, resampled, weights, scaling)
-    return Fitted(experiment, model, time.perf_counter() - started)
+    seconds = time.perf_counter() - started
+    log.info("%s fitted in %.1f s", experiment.label, seconds)
+    return Fitted(experiment, model, seconds)
 
 
 def _resample(experiment: Experiment, points: DataFrame, counts: ClassCounts) -> tuple[DataFrame, ClassCounts]:
     """The points to fit on and their class counts. A train set of one class cannot be balanced and stays as it is."""
-    if experiment.imbalance == UNDERSAMPLE and all(counts):
+    if experiment.imbalance == UNDERSAMPLE and counts.has_both:
         return materialize(resampling.undersample(points, counts)), ClassCounts(min(counts), min(counts))
     added = resampling.synthetic_count(counts)
     if experiment.imbalance == SMOTE and added:
         synthetic = resampling.synthetic_frauds(points, counts, approximate=experiment.approximate_neighbors)
-        balanced = points.select("class", "vector").union(synthetic.select("class", "vector"))
-        return balanced, ClassCounts(counts.fraud + added, counts.legit)
+        balanced = points.unionByName(synthetic.select(F.col("synthetic_no").alias("id"), "class", "vector"))
+        return materialize(balanced), ClassCounts(counts.fraud + added, counts.legit)
     return points, counts
 
 
@@ -110,7 +110,6 @@ def record(
     ``is_best`` marks the highest PR-AUC, the earliest experiment on ties.
     """
     levels = score_levels(scores, ["model"])
-    results.write_sweeps(sweep_from_tally(levels, costs))
     report = report_from_levels(levels, costs)
     runs = small_table(
         results.spark,
@@ -119,20 +118,23 @@ def record(
         train_time_s=[round(one.seconds, 2) for one in fitted],
         run_order=range(len(fitted)),
     )
-    stored = results.write_log(
+    entries = (
         report.join(runs, "model")
         .withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("pr_auc"), "run_order")) == 1)
         .orderBy("run_order")
         .select(
             F.col("model").alias("label"),
             "imbalance",
-            F.lit(data.counts[TEST].total).cast("long").alias("test_rows"),
-            F.lit(data.counts[TEST].fraud).cast("long").alias("test_fraud"),
+            F.lit(data.test_counts.total).cast("long").alias("test_rows"),
+            F.lit(data.test_counts.fraud).cast("long").alias("test_fraud"),
             *report.columns[1:],
             "train_time_s",
             "is_best",
         )
     )
+    stored, _ = concurrently(
+        results.spark, lambda: results.write_log(entries), lambda: results.write_sweeps(sweep_from_tally(levels, costs))
+    )
     for row in stored.select("label", "pr_auc", "f1_at_05", "f1_optimal", "cost_at_optimal_t", "min_cost").collect():
         log.info("%s: PR-AUC %.4f, F1 %.4f at 0.50 and %.4f at best, cost there $%d, lowest cost $%d", *row)
     return stored
@@ -151,8 +153,7 @@ def compare(
     costs: Costs = DEFAULT_COSTS,
 ) -> DataFrame:
     """Fit the experiments side by side, record them, and save the best model with its metadata."""
-    log.info("fitting %d experiments on %s with %d inputs", len(experiments), data.counts[TRAIN], len(data.scaling.inputs))
-    fitted = concurrently(results.spark, lambda experiment: fit(experiment, data), experiments)
+    fitted = concurrently(results.spark, *[functools.partial(fit, experiment, data) for experiment in experiments])
     stored = record(fitted, held_out_scores(fitted, data), data, results, costs)
     metadata = stored.where("is_best").select(
         F.col("label").alias("best_model"),

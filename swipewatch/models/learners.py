@@ -1,7 +1,8 @@
 """The three kinds of classifier, and the saved form that carries a model's input list and scaling with it."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -11,104 +12,155 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.outcomes import is_fraud
-from swipewatch.models.dataset import ClassCounts
+from swipewatch.models.dataset import ClassCounts, Dataset
 from swipewatch.models.scaling import Scaling
 from swipewatch.policy import SEED
+from swipewatch.session import task_count
+from swipewatch.sources.workspace import materialize
+
+IS_VALIDATION = "is_validation"
 
 # Declares both classes, so that MLlib need not scan for them and a train set that lacks one still fits.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-Weights = tuple[float, float]
-EQUAL_WEIGHTS: Weights = (1.0, 1.0)
+# A fit launches hundreds of short tasks. With fewer rows than these, starting one costs more than running it.
+_MIN_LOGISTIC_TASK_ROWS = 32_000
+_MIN_TREE_TASK_ROWS = 10_000
+
+
+class Weights(NamedTuple):
+    """What one row of each class weighs in the loss."""
+
+    fraud: float = 1.0
+    legit: float = 1.0
 
 
-def balanced_weights(counts: ClassCounts) -> Weights:
-    """The weights of a fraud and of a legit row that give each class half of the total."""
-    return (counts.total / (2 * counts.fraud), counts.total / (2 * counts.legit)) if all(counts) else EQUAL_WEIGHTS
+class Learner(ABC):
+    """A kind of classifier with its settings."""
+
+    @abstractmethod
+    def estimator(self, total_weight: float) -> Estimator:
+        """The unfitted MLlib estimator for examples of that total weight."""
+
+    @abstractmethod
+    def scaling(self, data: Dataset) -> Scaling:
+        """How the inputs are scaled for this learner."""
+
+    @abstractmethod
+    def arrange(self, examples: DataFrame, row_count: int) -> DataFrame:
+        """The examples in the partitions to fit on."""
+
+    def class_weights(self, counts: ClassCounts) -> Weights:
+        """The weights that offset the imbalance: each class gets half of the total."""
+        if not counts.has_both:
+            return Weights()
+        return Weights(counts.total / (2 * counts.fraud), counts.total / (2 * counts.legit))
 
 
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(Learner):
     """Logistic regression: ``c`` times the summed log loss, plus half the squared length of the coefficients."""
 
-    standardised: ClassVar[bool] = True
-
     c: float = 1.0
     max_iterations: int = 1000
 
-    def class_weights(self, counts: ClassCounts) -> Weights:
-        """The weights used under ``class_weight`` handling."""
-        return balanced_weights(counts)
-
     def estimator(self, total_weight: float) -> Estimator:
         """MLlib averages the loss over the total weight, so the penalty is divided by it too."""
         return LogisticRegression(
             regParam=1 / (self.c * total_weight), maxIter=self.max_iterations, standardization=False, tol=1e-7
         )
 
+    def scaling(self, data: Dataset) -> Scaling:
+        """Standardised, so that the penalty treats all inputs alike."""
+        return data.scaling
+
+    def arrange(self, examples: DataFrame, row_count: int) -> DataFrame:
+        """The optimum does not depend on where rows lie, so they stay where they are."""
+        return examples.coalesce(task_count(examples.sparkSession, row_count, _MIN_LOGISTIC_TASK_ROWS))
+
+
+class _Trees(Learner):
+    def scaling(self, data: Dataset) -> Scaling:
+        """Unscaled, as a split does not depend on an input's scale."""
+        return Scaling.identity(data.inputs)
+
+    def arrange(self, examples: DataFrame, row_count: int) -> DataFrame:
+        """Trees draw their samples by position, so a layout by id makes a fit repeatable and safe to recompute."""
+        partitions = task_count(examples.sparkSession, row_count, _MIN_TREE_TASK_ROWS)
+        return materialize(examples.repartition(partitions, "id").sortWithinPartitions("id"))
+
 
 @dataclass(frozen=True)
-class Forest:
-    """A random forest: bootstrap samples, Gini impurity, and the square root of the inputs tried per split."""
+class Forest(_Trees):
+    """A random forest: bootstrap samples, Gini impurity, and the square root of the inputs tried per split.
 
-    standardised: ClassVar[bool] = False
+    Every level of depth is a pass over the data. ``min_leaf_share`` is the least share of the total weight in a leaf.
+    """
 
     trees: int = 200
-    max_depth: int = 10
+    max_depth: int = 8
+    min_leaf_share: float = 0.002
     seed: int = SEED
 
-    def class_weights(self, counts: ClassCounts) -> Weights:
-        """The weights used under ``class_weight`` handling."""
-        return balanced_weights(counts)
-
     def estimator(self, total_weight: float) -> Estimator:
         """An unfitted MLlib forest."""
         return RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.max_depth, featureSubsetStrategy="sqrt", impurity="gini", seed=self.seed
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minWeightFractionPerNode=self.min_leaf_share,
+            featureSubsetStrategy="sqrt",
+            impurity="gini",
+            cacheNodeIds=True,
+            seed=self.seed,
         )
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees with logistic loss."""
+class Boosting(_Trees):
+    """Gradient-boosted trees with logistic loss.
 
-    standardised: ClassVar[bool] = False
+    With ``stop_tolerance``, the examples need ``IS_VALIDATION``, and boosting stops before ``rounds`` as soon as the
+    loss on the validation rows improves by less than that share.
+    """
 
-    trees: int = 300
+    rounds: int = 300
     learning_rate: float = 0.05
     max_depth: int = 6
+    min_leaf_share: float = 0.01
+    stop_tolerance: float | None = None
     seed: int = SEED
 
-    def class_weights(self, counts: ClassCounts) -> Weights:
-        """A legit row weighs 1, and the frauds together weigh as much as all legit rows."""
-        return (counts.legit / counts.fraud, 1.0) if all(counts) else EQUAL_WEIGHTS
-
     def estimator(self, total_weight: float) -> Estimator:
         """Unfitted MLlib boosted trees."""
-        return GBTClassifier(
-            maxIter=self.trees,
+        trees = GBTClassifier(
+            maxIter=self.rounds,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
+            minWeightFractionPerNode=self.min_leaf_share,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
+        if self.stop_tolerance is not None:
+            trees.setParams(validationIndicatorCol=IS_VALIDATION, validationTol=self.stop_tolerance)
+        return trees
 
-
-Learner = Logistic | Forest | Boosting
+    def class_weights(self, counts: ClassCounts) -> Weights:
+        """A legit row weighs 1, and the frauds together weigh as much as all legit rows."""
+        return Weights(fraud=counts.legit / counts.fraud) if counts.has_both else Weights()
 
 
 def fit(learner: Learner, points: DataFrame, counts: ClassCounts, weights: Weights, scaling: Scaling) -> PipelineModel:
-    """Fit on points of ``class`` and a ``vector`` made by ``scaling``. The result scores raw feature rows."""
+    """Fit on points of ``id``, ``class`` and a ``vector`` made by ``scaling``. The result scores raw feature rows."""
     if counts.total == 0:
         raise ValueError("there are no train rows to fit on")
-    fraud_weight, legit_weight = weights
     examples = points.select(
+        *[column for column in points.columns if column in ("id", IS_VALIDATION)],
         array_to_vector("vector").alias("features"),
         F.col("class").cast("double").alias("label", metadata=_BINARY_LABEL),
-        F.when(is_fraud(), fraud_weight).otherwise(legit_weight).alias("weight"),
+        F.when(is_fraud(), weights.fraud).otherwise(weights.legit).alias("weight"),
     )
-    estimator = learner.estimator(counts.fraud * fraud_weight + counts.legit * legit_weight)
-    classifier = estimator.setWeightCol("weight").fit(examples)
+    estimator = learner.estimator(counts.fraud * weights.fraud + counts.legit * weights.legit)
+    classifier = estimator.setWeightCol("weight").fit(learner.arrange(examples, counts.total))
 
     names = [f"{name}_input" for name in scaling.inputs]
     scaled = ", ".join(f"{sql} AS `{name}`" for sql, name in zip(scaling.expressions(), names))
@@ -118,4 +170,5 @@ def fit(learner: Learner, points: DataFrame, counts: ClassCounts, weights: Weigh
 
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``fraud_prob``, unrounded."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("fraud_prob"))
+    scored = model.transform(rows).withColumn("fraud_prob", vector_to_array("probability")[1])
+    return scored.selectExpr(*[f"`{column}`" for column in rows.columns], "fraud_prob")

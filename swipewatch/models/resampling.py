@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions import draws
 from swipewatch.functions.outcomes import is_fraud
 from swipewatch.models.dataset import ClassCounts
-from swipewatch.operators.lookup import lookup_join
+from swipewatch.operators.lookup import Lookup
 from swipewatch.operators.neighbors import nearest_neighbors
 from swipewatch.operators.ordering import number_rows
 from swipewatch.operators.sampling import exact_sample
@@ -51,7 +51,7 @@ def synthetic_frauds(
             F.col("id").alias("base_id"),
             "neighbor_id",
             "vector",
-            "neighbor_vector",
+            F.zip_with("neighbor_vector", "vector", lambda end, start: end - start).alias("step"),
         )
     )
     (dimensions,) = frauds.select(F.size("vector")).first() or (1,)
@@ -61,16 +61,9 @@ def synthetic_frauds(
         .withColumn("segment", draws.choice("synthetic_no", seed, "segment", max(segment_count, 1)))
         .withColumn("gap", draws.uniform("synthetic_no", seed, "gap"))
     )
-    placed = lookup_join(
-        drawn,
-        materialize(segments),
-        ["segment"],
-        spread_by="synthetic_no",
-        how="inner",
-        lookup_rows=segment_count,
-        row_bytes=16 * dimensions + 96,
-    )
-    between = ", ".join(f"vector[{i}] + gap * (neighbor_vector[{i}] - vector[{i}])" for i in range(dimensions))
+    lookup = Lookup(segments, ["segment"], segment_count, extra_bytes=16 * dimensions + 64)
+    placed = lookup.attach(drawn, spread_by="synthetic_no", how="inner")
+    between = ", ".join(f"vector[{i}] + gap * step[{i}]" for i in range(dimensions))
     return placed.selectExpr(
         "synthetic_no", f"{FRAUD} AS class", "base_id", "neighbor_id", "gap", f"array({between}) AS vector"
     )

@@ -26,7 +26,7 @@ class Scaling:
     def fit(cls, train: DataFrame, inputs: Sequence[str]) -> "Scaling":
         """Means and deviations of the train rows. A constant input gets spread 1 and so becomes exactly 0."""
         unscaled = cls.identity(inputs)
-        values = train.select(F.posexplode(unscaled.vector()).alias("index", "x"))
+        values = train.select(F.posexplode_outer(unscaled.vector()).alias("index", "x"))
         constant = F.min("x") == F.max("x")
         moments = values.groupBy("index").agg(
             F.when(constant, F.min("x")).otherwise(F.avg("x")),

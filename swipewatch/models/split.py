@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.outcomes import is_fraud
-from swipewatch.operators.ordering import keys_at, number_rows
+from swipewatch.operators.ordering import comes_after, keys_at, number_rows
 from swipewatch.policy import TRAIN_SHARE
 
 TRAIN, TEST = "train", "test"
@@ -23,9 +23,8 @@ def is_among_first(transactions: DataFrame, share: Fraction = TRAIN_SHARE, row_c
     size = math.floor(share * row_count)
     if size == 0:
         return F.lit(False)
-    ((last_time, last_id),) = keys_at(transactions, TIME_ORDER, [size], row_count)
-    time = F.col("time_seconds")
-    return (time < last_time) | ((time == last_time) & (F.col("id") <= last_id))
+    (last,) = keys_at(transactions, TIME_ORDER, [size], row_count)
+    return ~comes_after(TIME_ORDER, last)
 
 
 def split_name(is_train: Column) -> Column:

@@ -6,15 +6,17 @@ sums over those counts give every matrix at once.
 A *tally* is any table with ``fraud_prob`` and the counts ``fraud`` and ``legit``.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions import outcomes
-from swipewatch.functions.rounding import ratio
-from swipewatch.operators.ordering import accumulate, slice_rows
+from swipewatch.operators.ordering import accumulate
 from swipewatch.policy import DEFAULT_THRESHOLD
 from swipewatch.sources.workspace import materialize
 
@@ -32,22 +34,39 @@ class Grid:
     points: int
     shown_places: int
 
-    def _fraction(self, step: Column) -> tuple[Column, int]:
-        intervals = self.points - 1
-        return step * (self.last - self.first) + self.first * intervals, 100 * intervals
+    def thresholds(self) -> list[Fraction]:
+        """The exact threshold of each step."""
+        spacing = Fraction(self.last - self.first, self.points - 1)
+        return [(self.first + step * spacing) / 100 for step in range(self.points)]
 
-    def shown(self, step: Column) -> Column:
-        """A step's threshold rounded for display. Comparisons never use it."""
-        numerator, denominator = self._fraction(step)
+    def _shown_values(self) -> list[Decimal]:
+        units = [math.floor(exact * 10**self.shown_places + Fraction(1, 2)) for exact in self.thresholds()]
+        return [Decimal(unit).scaleb(-self.shown_places) for unit in units]
+
+    def _decimal_array(self, values: Iterable[Decimal]) -> Column:
         places = self.shown_places
-        return ratio(numerator, F.lit(denominator), places).cast(f"decimal({places + 1},{places})")
+        return F.expr(f"array({', '.join(map(str, values))})").cast(f"array<decimal({places + 1},{places})>")
+
+    def shown(self, step: Column) -> Column:
+        """A step's threshold rounded half up for display. Comparisons never use it."""
+        return self._decimal_array(self._shown_values())[step]
+
+    def nearest_shown(self, threshold: Column) -> Column:
+        """The shown threshold nearest to one that is given to the hundredth; the lower one on an exact tie."""
+        shown = self._shown_values()
+        nearest = [min(shown, key=lambda value: abs(value * 100 - hundredths)) for hundredths in range(101)]
+        return self._decimal_array(nearest)[_clamp(threshold * 100, 100)]
 
     def step_reached(self, score: Column) -> Column:
         """The highest step whose unrounded threshold the score reaches; -1 below the first."""
-        estimate = F.rint((score * 100 - self.first) * (self.points - 1) / (self.last - self.first))
-        nearest = F.greatest(F.lit(0), F.least(estimate, F.lit(self.points - 1))).cast("int")
-        numerator, denominator = self._fraction(nearest)
-        return nearest - (score < numerator / denominator).cast("int")
+        exact = F.expr(f"array({', '.join(f'{float(value)!r}D' for value in self.thresholds())})")
+        last_step = self.points - 1
+        nearest = _clamp(F.rint((score * 100 - self.first) * last_step / (self.last - self.first)), last_step)
+        return nearest - (score < exact[nearest]).cast("int")
+
+
+def _clamp(number: Column, highest: int) -> Column:
+    return F.greatest(F.lit(0), F.least(number, F.lit(highest))).cast("int")
 
 
 SWEEP_GRID = Grid(first=1, last=99, points=200, shown_places=4)
@@ -106,12 +125,7 @@ def ranking_quality(levels: DataFrame, keys: Sequence[str], threshold: float = D
     """
     fraud, legit, flagged = F.col("fraud"), F.col("legit"), outcomes.flagged(threshold)
     descending = levels.withColumn("descending", -F.col("fraud_prob"))
-    ranked = accumulate(
-        slice_rows(descending, [*keys, "descending"]),
-        ["descending"],
-        {"caught": fraud, "queued": fraud + legit},
-        group=keys,
-    )
+    ranked = accumulate(descending, ["descending"], {"caught": fraud, "queued": fraud + legit}, group=keys)
     weighted_precision = F.sum(F.when(fraud > 0, fraud * (F.col("caught") / F.col("queued"))))
     cells = {"tp": (flagged, fraud), "fp": (flagged, legit), "fn": (~flagged, fraud), "tn": (~flagged, legit)}
     return ranked.groupBy(*keys).agg(

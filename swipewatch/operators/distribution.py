@@ -7,22 +7,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.money import cents
-from swipewatch.operators.ordering import SLICE, accumulate
+from swipewatch.operators.ordering import accumulate
 
 
-def amount_levels(rows: DataFrame, group: Sequence[str] = (), measures: Sequence[Column] = ()) -> DataFrame:
-    """One row per ``group`` and distinct amount: ``cents``, its ``rows``, ``rows_below`` and ``group_rows``.
+def amount_counts(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """One row per ``group`` and distinct amount: ``cents`` and its ``rows``."""
+    return rows.groupBy(*group, cents().alias("cents")).agg(F.count("*").alias("rows"))
 
-    ``measures`` are further aggregates per amount. Slices widen with the cube root, as amounts thin out; the
-    range of decimal(12,2) makes at most 10,000 of them, so groups must be few (classes, hours of the day).
+
+def rank_amounts(counts: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """``amount_counts`` as *levels*: with the group's ``rows_below`` each amount, and its ``group_rows``.
+
+    Slices widen with the cube root, as amounts thin out. The range of decimal(12,2) makes at most 10,000 of them
+    per group, so groups must be few (classes, hours of the day).
     """
-    levels = rows.groupBy(*group, cents().alias("cents")).agg(F.count("*").alias("rows"), *measures)
-    sliced = levels.withColumn(SLICE, F.floor(F.cbrt("cents")))
     count = F.col("rows")
-    ranked = accumulate(sliced, ["cents"], {"rows_below": count}, group=group, overall={"group_rows": count})
+    ranked = accumulate(
+        counts,
+        ["cents"],
+        {"rows_below": count},
+        group=group,
+        overall={"group_rows": count},
+        slice_of=F.floor(F.cbrt("cents")),
+    )
     return ranked.withColumn("rows_below", F.col("rows_below") - count)
 
 
+def amount_levels(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """The distinct amounts of ``rows``, counted and ranked."""
+    return rank_amounts(amount_counts(rows, group), group)
+
+
 def percent_rank() -> Column:
     """Of a level: the share of the group's other rows that are smaller; 0 in a group of one."""
     return F.col("rows_below") / F.greatest(F.col("group_rows") - 1, F.lit(1))

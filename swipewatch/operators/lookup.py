@@ -1,8 +1,9 @@
 """Many-to-one joins for a lookup table of any size and for keys of any skew."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.policy import SEED
@@ -16,43 +17,53 @@ _PIECES_PER_TASK = 32
 _SAMPLED_ROWS_PER_PIECE = 20
 
 
-def fits_broadcast(table: DataFrame, row_count: int, row_bytes: int | None = None) -> bool:
-    """Whether a table is within the session's broadcast threshold. Give ``row_bytes`` if widths are not fixed."""
-    row_bytes = 8 * (len(table.columns) + 1) if row_bytes is None else row_bytes
-    return row_count * row_bytes <= broadcast_limit(table.sparkSession)
-
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    *,
-    spread_by: str,
-    how: str = "left",
-    lookup_rows: int | None = None,
-    row_bytes: int | None = None,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Attach to each row the ``lookup`` row with the same ``on`` columns; ``how`` is ``left`` or ``inner``.
-
-    The lookup table is broadcast if its counted size allows. Otherwise the rows of hot keys, null included, are
-    spread over tasks by ``spread_by``, and only the lookup rows of those keys are repeated. Hot keys are found in
-    a sample of ``rows``, or of ``sample_from`` if that has the same keys and is cheaper to read.
+@dataclass(frozen=True)
+class Lookup:
+    """A ``table`` with at most one row per value of the ``on`` columns, and its counted size.
+
+    ``extra_bytes`` must bound what the text and array columns of one row hold. The ``on`` columns must have the same
+    types as in the rows that look them up.
     """
-    on = list(on)
-    if fits_broadcast(lookup, lookup.count() if lookup_rows is None else lookup_rows, row_bytes):
-        return rows.join(F.broadcast(lookup), on, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, on))
-    pieces = F.coalesce(F.col("_pieces"), F.lit(1))
+    table: DataFrame
+    on: Sequence[str]
+    row_count: int
+    extra_bytes: int = 0
+
+    @classmethod
+    def measured(cls, table: DataFrame, on: Sequence[str], array_bytes: int = 0) -> "Lookup":
+        """Count the rows of a table and measure its text; ``array_bytes`` bounds the arrays of one row."""
+        lengths = [F.max(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+        row_count, *longest = table.agg(F.count("*"), *lengths).first()
+        return cls(table, on, row_count, array_bytes + sum(filter(None, longest)))
+
+    def fits_broadcast(self) -> bool:
+        """Whether the table is within the session's ``broadcast_limit``."""
+        row_bytes = 8 * (len(self.table.columns) + 1) + self.extra_bytes
+        return self.row_count * row_bytes <= broadcast_limit(self.table.sparkSession)
+
+    def attach(
+        self, rows: DataFrame, *, spread_by: str, how: str = "left", sample_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Join to each row its lookup row; ``how`` is ``left`` or ``inner``.
+
+        The table is broadcast if its size allows. Otherwise the rows of hot keys, null included, are spread over
+        tasks by ``spread_by``, and only the lookup rows of those keys are repeated. Hot keys are found in a sample
+        of ``rows``, or of ``sample_from`` if that has the same keys and is cheaper to read.
+        """
+        if self.fits_broadcast():
+            return rows.join(F.broadcast(self.table), list(self.on), how)
+
+        hot_keys = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, self.on))
+        pieces = F.coalesce(F.col("_pieces"), F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*on)).join(hot_keys, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("_key_hash", F.xxhash64(*self.on)).join(hot_keys, "_key_hash", "left")
+            return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
 
-    spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+        spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
+        repeated = salted(self.table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return spread.join(repeated, [*self.on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

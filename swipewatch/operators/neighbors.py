@@ -21,6 +21,8 @@ NEIGHBOR_SCHEMA = "id bigint, neighbor_rank int, neighbor_id bigint, distance do
 
 # The cap on cells bounds the centres and the per-cell tables that are broadcast.
 MAX_CELLS = 2**14
+# Sending a point to a cell costs about as much as comparing it with this many points there.
+CELL_POINTS = 512
 _SAMPLED_POINTS_PER_CELL = 64
 _CLUSTERING_PASSES = 4
 
@@ -29,7 +31,9 @@ _CLUSTERING_PASSES = 4
 _APPROXIMATE_SPANS = 1.25
 
 
-def nearest_neighbors(points: DataFrame, k: int, approximate: bool = False, block_rows: int = 8192) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame, k: int, approximate: bool = False, cell_points: int = CELL_POINTS, block_rows: int = 8192
+) -> DataFrame:
     """For each point (``id``, ``vector``), its ``k`` nearest others by Euclidean distance, or all if there are fewer.
 
     The search is exact, with equal distances ranked by lower id. How many cells it can skip depends on how the
@@ -42,7 +46,7 @@ def nearest_neighbors(points: DataFrame, k: int, approximate: bool = False, bloc
     if count < 2:
         return spark.createDataFrame([], NEIGHBOR_SCHEMA)
     reach = min(1.0, _APPROXIMATE_SPANS / math.sqrt(dimensions)) if approximate else 1.0
-    centres = spark.sparkContext.broadcast(_cell_centres(points, count))
+    centres = spark.sparkContext.broadcast(_cell_centres(points, count, cell_points))
 
     placed = materialize(
         points.mapInArrow(
@@ -82,9 +86,9 @@ def nearest_neighbors(points: DataFrame, k: int, approximate: bool = False, bloc
     return found.select("id", rank.alias("neighbor_rank"), "neighbor_id", "distance").where(F.col("neighbor_rank") <= k)
 
 
-def _cell_centres(points: DataFrame, count: int) -> np.ndarray:
+def _cell_centres(points: DataFrame, count: int, cell_points: int) -> np.ndarray:
     """Rough k-means centres. Their quality affects only the amount of work, never an exact result."""
-    cells = max(2, min(MAX_CELLS, math.isqrt(count) // 2))
+    cells = max(2, min(MAX_CELLS, count // cell_points))
     sample = points.sample(fraction=min(1.0, cells * _SAMPLED_POINTS_PER_CELL / count), seed=SEED)
     clustering = KMeans(k=cells, initMode="random", maxIter=_CLUSTERING_PASSES, seed=SEED)
     return np.array(clustering.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters())

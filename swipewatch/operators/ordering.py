@@ -1,79 +1,34 @@
 """Running totals, row numbers and order statistics without an unbounded window partition.
 
 ``Window.orderBy(...)`` sorts a whole table in one task, and ``partitionBy`` only moves the problem to the largest
-key. Here the sort order is cut into slices of about equal size. Windows run per slice, and a small table with one
-row per slice carries in what the earlier slices add up to.
+key. Here the sort order is cut into slices (see ``slicing``). Windows run per slice, and a small table with one row
+per slice carries in what the earlier slices add up to.
 
-Slices are defined by explicit cut points, not by physical partitions, so a task that is run again puts every row
-where it was before. An order that ends in a unique column spreads even one heavily tied value over many slices.
-The input is scanned more than once and must therefore be deterministic; materialize it first if it is costly.
+Order columns are numeric and ascending; group columns may have any type. The input is scanned more than once and
+must therefore be deterministic; materialize it first if it is costly.
 """
 
 import bisect
 import itertools
-import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from swipewatch.policy import SEED
-from swipewatch.session import task_count
-
-SLICE = "_slice"
-
-# The cap on slices bounds the sample of keys that is collected and the carry table that is broadcast.
-MAX_SLICES = 2**15
-_SAMPLED_KEYS_PER_SLICE = 20
-# Slices are hashed to shuffle partitions, so several per task even out the load.
-_SLICES_PER_TASK = 4
-
-Key = tuple
-
-
-def assign_ranges(rows: DataFrame, order: Sequence[str], cuts: Sequence[Key], name: str) -> DataFrame:
-    """Add ``name``: how many of the ascending ``cuts`` lie strictly below the row's ``order`` columns.
-
-    This is a binary search with one projection per step, so it needs no join and stays in generated code.
-    """
-    cut_type = ArrayType(StructType([rows.schema[column] for column in order]).toNullable())
-    key, passed = F.struct(*order), F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        stride = 1 << bit
-        probes = json.dumps([dict(zip(order, cut)) for cut in cuts[stride - 1 :: 2 * stride]], default=str)
-        probe = F.get(F.from_json(F.lit(probes), cut_type), F.shiftright(passed, bit + 1))
-        rows = rows.withColumn(name, passed + F.when(key > probe, stride).otherwise(0))
-    return rows
-
-
-def _nulls_first(key: Key) -> list[tuple]:
-    return [(value is not None, value) for value in key]
-
-
-def sample_cuts(rows: DataFrame, order: Sequence[str], row_count: int | None = None) -> list[Key]:
-    """Ascending keys that cut the rows into slices of about equal size. ``row_count`` may be an estimate."""
-    row_count = rows.count() if row_count is None else row_count
-    slices = min(MAX_SLICES, _SLICES_PER_TASK * task_count(rows.sparkSession, row_count))
-    fraction = min(1.0, slices * _SAMPLED_KEYS_PER_SLICE / max(row_count, 1))
-    sample = sorted(map(tuple, rows.select(*order).sample(fraction=fraction, seed=SEED).collect()), key=_nulls_first)
-    return list(dict.fromkeys(sample[len(sample) * cut // slices] for cut in range(1, slices))) if sample else []
-
-
-def slice_rows(rows: DataFrame, order: Sequence[str], row_count: int | None = None) -> DataFrame:
-    """Add ``SLICE``, a number that never falls along the ascending ``order`` columns."""
-    return assign_ranges(rows, order, sample_cuts(rows, order, row_count), SLICE)
+from swipewatch.operators.slicing import SLICE, assign_slices, sample_cuts
 
 
 def accumulate(
-    sliced: DataFrame,
+    rows: DataFrame,
     order: Sequence[str],
     running: Mapping[str, Column],
     *,
     group: Sequence[str] = (),
     overall: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    row_count: int | None = None,
+    slice_of: Column | None = None,
 ) -> DataFrame:
     """Add window aggregates per ``group`` along ``order``, in one shuffle of the rows.
 
@@ -81,45 +36,67 @@ def accumulate(
     ``overall``   sums over the whole group
     ``previous``  greatest values among the rows strictly before; null if there are none
 
-    ``sliced`` needs a ``SLICE`` column that never falls along ``order`` within a group. Only groups that span
-    several slices enter the broadcast carry table. With slices from ``slice_rows`` over the group and order
-    columns, that is at most two rows per slice however many groups there are.
+    Slices are cut from a sample, for which ``row_count`` may give an estimate of the size. Only the groups that a
+    cut passes through enter the carry table, so it has at most two rows per slice and is safe to broadcast.
+    ``slice_of`` saves the sampling: it must never fall along ``order``, and take few values over all groups.
     """
     overall, previous = overall or {}, previous or {}
-    per_slice = sliced.groupBy(*group, SLICE).agg(
-        *[F.sum(value).alias(name) for name, value in {**running, **overall}.items()],
-        *[F.max(value).alias(name) for name, value in previous.items()],
-    )
-    all_slices = Window.partitionBy(*group)
-    earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slice_key = F.struct(*group, SLICE) if group else F.col(SLICE)
-    carry = per_slice.select(
-        slice_key.alias("_carry_key"),
-        F.count("*").over(all_slices).alias("_spanned"),
-        F.struct(
-            *[F.sum(name).over(earlier_slices).alias(name) for name in running],
-            *[(F.sum(name).over(all_slices) - F.col(name)).alias(name) for name in overall],
-            *[F.max(name).over(earlier_slices).alias(name) for name in previous],
-        ).alias("_carry"),
-    ).where(F.col("_spanned") > 1)
+    if slice_of is None:
+        sliced, divided = _sampled_slices(rows, group, order, row_count)
+    else:
+        sliced = divided = rows.withColumn(SLICE, slice_of)
 
     in_slice = Window.partitionBy(*group, SLICE).orderBy(*order)
-    so_far, whole, before = (
-        in_slice.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing, -1)
-    )
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumns(
         {name: F.sum(value).over(so_far) for name, value in running.items()}
         | {name: F.sum(value).over(whole) for name, value in overall.items()}
         | {name: F.max(value).over(before) for name, value in previous.items()}
     )
-    carried = F.col("_carry")
-    return (
-        local.join(F.broadcast(carry), slice_key == F.col("_carry_key"), "left")
-        .withColumns(
-            {name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in [*running, *overall]}
-            | {name: F.greatest(F.col(name), carried[name]) for name in previous}
-        )
-        .drop(SLICE, "_carry_key", "_spanned", "_carry")
+
+    carry = _carry_table(divided, group, running, overall, previous)
+    carry = carry.toDF(*[f"_carry_{name}" for name in carry.columns])
+    same_slice = F.expr(" AND ".join(f"`{name}` <=> `_carry_{name}`" for name in (*group, SLICE)))
+    totals = {name: F.expr(f"`{name}` + coalesce(`_carry_{name}`, 0)") for name in (*running, *overall)}
+    greatest = {name: F.greatest(name, f"_carry_{name}") for name in previous}
+    return local.join(F.broadcast(carry), same_slice, "left").withColumns(totals | greatest).drop(SLICE, *carry.columns)
+
+
+def _sampled_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], row_count: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``SLICE``, one task per slice; and, unshuffled, those of the groups that a cut may divide."""
+    group_hash = f"hash({', '.join(f'`{name}`' for name in group)})"
+    keys = ([group_hash] if group else []) + [f"`{name}`" for name in order]
+    cuts = sample_cuts(rows, keys, row_count)
+    sliced = divided = assign_slices(rows, keys, cuts)
+    if group:
+        hashes = ", ".join(sorted({str(int(cut[0])) for cut in cuts if len(cut) > 1}))
+        divided = sliced.where(f"{group_hash} IN ({hashes})" if hashes else "false")
+    return sliced.repartitionById(len(cuts) + 1, SLICE), divided
+
+
+def _carry_table(
+    sliced: DataFrame,
+    group: Sequence[str],
+    running: Mapping[str, Column],
+    overall: Mapping[str, Column],
+    previous: Mapping[str, Column],
+) -> DataFrame:
+    """Per group and slice: what the group's other slices add to each aggregate."""
+    per_slice = sliced.groupBy(*group, SLICE).agg(
+        *[F.sum(value).alias(name) for name, value in {**running, **overall}.items()],
+        *[F.max(value).alias(name) for name, value in previous.items()],
+    )
+    in_order = Window.partitionBy(*group).orderBy(SLICE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return per_slice.withColumns(
+        {name: F.sum(name).over(earlier) for name in running}
+        | {name: F.sum(name).over(every) - F.col(name) for name in overall}
+        | {name: F.max(name).over(earlier) for name in previous}
     )
 
 
@@ -133,34 +110,43 @@ def number_rows(
     row_count: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps, and add the group's row count if ``size_name`` is given."""
-    sliced = slice_rows(rows, [*group, *order], row_count)
     overall = {size_name: F.lit(1)} if size_name else None
-    return accumulate(sliced, order, {name: F.lit(1)}, group=group, overall=overall)
+    return accumulate(rows, order, {name: F.lit(1)}, group=group, overall=overall, row_count=row_count)
 
 
-def keys_at(rows: DataFrame, order: Sequence[str], positions: Sequence[int], row_count: int | None = None) -> list[Key]:
+def keys_at(rows: DataFrame, order: Sequence[str], positions: Sequence[int], row_count: int | None = None) -> list[tuple]:
     """The ``order`` values of the rows at the given positions, counted from 1.
 
-    Only the slices that hold one of the positions are sorted. Comparing rows with the returned keys splits a table
-    at exact row counts without shuffling it.
+    Only the slices that hold one of the positions are sorted. Comparing rows with the returned keys (see
+    ``comes_after``) splits a table at exact row counts without shuffling it.
     """
     if not positions:
         return []
     cuts = sample_cuts(rows, order, row_count)
-    sliced = assign_ranges(rows.select(*order), order, cuts, SLICE)
+    sliced = assign_slices(rows.select(*order), order, cuts)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = list(itertools.accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=0))
     homes = [bisect.bisect_left(starts, position) - 1 for position in positions]
     places = [(home, position - starts[home]) for home, position in zip(homes, positions)]
 
-    # A filter on the slice number would be pushed below the search and repeat all its steps; a generator is not.
-    kept = sliced.select(*order, F.explode(F.when(F.col(SLICE).isin(homes), F.array(SLICE))).alias(SLICE))
-    numbered = kept.withColumn("_place", F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)))
+    # The range says nothing new, but unlike the slice number it lets the scan skip files.
+    edges = [-math.inf, *[cut[0] for cut in cuts], math.inf]
+    in_range = F.col(order[0]).between(edges[min(homes)], edges[max(homes) + 1])
+    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    numbered = sliced.where(in_range & F.col(SLICE).isin(homes)).withColumn("_place", place)
     found = numbered.where(F.col("_place").isin([place for _, place in places])).collect()
     keys = {(row[SLICE], row["_place"]): tuple(row[: len(order)]) for row in found}
     return [keys[place] for place in places]
 
 
+def comes_after(order: Sequence[str], key: tuple) -> Column:
+    """Whether a row lies strictly after ``key`` along the ``order`` columns."""
+    column, value = F.col(order[0]), F.lit(key[0])
+    if len(order) == 1:
+        return column > value
+    return (column > value) | ((column == value) & comes_after(order[1:], key[1:]))
+
+
 def tile_ends(row_count: int, tiles: int) -> list[int]:
     """The last position of each non-empty tile. Sizes differ by at most one, larger tiles first."""
     size, larger = divmod(row_count, tiles)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.operators.ordering import accumulate, slice_rows
+from swipewatch.operators.ordering import accumulate
 
 PREVIOUS = "previous"
 
@@ -26,56 +26,42 @@ class Trailing(NamedTuple):
 def trailing_sums(
     rows: DataFrame,
     sums: Mapping[str, Trailing],
+    remembered: Column,
     *,
     key: Sequence[str] = (),
     ties: Sequence[str] = (),
     counted: Column | None = None,
-    remembered: Column | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
-    """Add ``sums`` over each row's window, and the struct ``PREVIOUS``.
+    """Add ``sums`` over each row's window, and ``PREVIOUS``: the greatest ``remembered`` value of any earlier row.
 
     Rows of one ``key`` are ordered by ``time_seconds`` and then by ``ties``. A window of w seconds starts at
-    exactly ``time_seconds - w`` and ends with the row itself; only ``counted`` rows add to it. ``PREVIOUS`` holds
-    ``time_seconds`` and the ``ties`` columns of the last ``remembered`` row before, however long ago.
+    exactly ``time_seconds - w`` and ends with the row itself; only ``counted`` rows add to it. ``row_count`` may
+    give an estimate of the size.
 
     Each counted row adds its value at its own time and takes it back when it leaves the window, so a running sum
-    over these events is the window's content. The sum returns to zero after a key's last event. All keys can
-    therefore share one order, which is cut into equal slices regardless of where keys begin and end.
+    over these events is the window's content. A sliding frame would add up the whole window anew for every row.
     """
     counted = F.lit(True) if counted is None else counted
-    remembered = counted if remembered is None else remembered
     delays = [0, *sorted({trailing.seconds for trailing in sums.values()})]
     delay, time = F.col("_delay"), F.col("time_seconds")
     is_row, event_time = delay == 0, time + delay
-    payload = [column for column in rows.columns if column not in {*key, *ties, "time_seconds"}]
-
-    events = rows.withColumn("_delay", F.explode(F.when(counted, F.lit(delays)).otherwise(F.lit([0])))).select(
-        *key,
-        *ties,
-        *payload,
-        event_time.alias("time_seconds"),
-        # Where the addition rounded up, the row has left the window already at the computed time.
-        F.when(is_row, _ROWS).when(event_time - delay > time, _BEFORE_ROWS).otherwise(_AFTER_ROWS).alias("_phase"),
-        (is_row & remembered).alias("_remembered"),
-        *[
-            F.when(is_row & counted, value).when(delay == seconds, -value).otherwise(0).alias(name)
-            for name, (value, seconds) in sums.items()
-        ],
-    )
-    order = [*key, "time_seconds", "_phase", *ties]
-    event_count = (rows.count() if row_count is None else row_count) * len(delays)
+
+    # Where the addition rounded up, the row has left the window already at the computed time.
+    phase = F.when(is_row, _ROWS).when(event_time - delay > time, _BEFORE_ROWS).otherwise(_AFTER_ROWS)
+    events = rows.withColumn("_delay", F.explode(F.when(counted, F.lit(delays)).otherwise(F.lit([0]))))
     swept = accumulate(
-        slice_rows(events, order, event_count),
-        order,
-        {name: F.col(name) for name in sums},
-        previous={PREVIOUS: F.when(F.col("_remembered"), F.struct(*key, "time_seconds", *ties))},
-    )
-    previous = F.col(PREVIOUS)
-    same_key = F.struct(*[previous[column].alias(column) for column in key]) == F.struct(*key)
-    return swept.where(F.col("_phase") == _ROWS).select(
-        *rows.columns, *sums, F.when(same_key, previous).alias(PREVIOUS)
+        events.withColumns({"_event_time": event_time, "_phase": phase}),
+        ["_event_time", "_phase", *ties],
+        {
+            name: F.when(is_row & counted, value).when(delay == seconds, -value).otherwise(0)
+            for name, (value, seconds) in sums.items()
+        },
+        group=key,
+        previous={PREVIOUS: F.when(is_row, remembered)},
+        row_count=(rows.count() if row_count is None else row_count) * len(delays),
     )
+    return swept.where(is_row).select(*rows.columns, *sums, PREVIOUS)
 
 
 def trailing_row_sum(numbered: DataFrame, value: Column, window_rows: int, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.analytics.exports import with_line_ids
 from swipewatch.models import experiments, learners, split
 from swipewatch.models.dataset import Dataset
 from swipewatch.models.experiments import STANDARD_EXPERIMENTS, Experiment
@@ -78,7 +79,7 @@ class Run:
         ingest.ingest_csv_files(self.spark, self.data_dir, self.folder)
 
     def _load(self) -> None:
-        warehouse.reload_warehouse(self.output("ingest"), self.folder, order=["file_name", "line_no"])
+        warehouse.reload_warehouse(with_line_ids(self.output("ingest")), self.folder)
 
     def _features(self) -> None:
         features.store_features(self.output("load").drop("source_id"), self.folder)

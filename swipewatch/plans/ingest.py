@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.analytics import exports, quality
 from swipewatch.functions.outcomes import class_counts
+from swipewatch.session import concurrently
 from swipewatch.sources import files, storage
 from swipewatch.sources.tables import COMPONENTS, read_table
 from swipewatch.sources.workspace import output_folder
@@ -17,11 +18,11 @@ log = logging.getLogger(__name__)
 _LOGGED_REJECTIONS = 100
 
 
-def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_exports(spark: SparkSession, data_dir: str) -> exports.Exports:
     """The exports of a data folder: its ``csv_lines`` table if it has one, or else its ``*.csv`` files."""
     if files.exists(spark, f"{data_dir}/csv_lines.parquet"):
-        return read_table(spark, data_dir, "csv_lines")
-    return exports.read_lines(spark, f"{data_dir}/*.{{csv,csv.gz}}")
+        return exports.Exports.from_lines(read_table(spark, data_dir, "csv_lines"))
+    return exports.Exports.from_lines(exports.read_lines(spark, f"{data_dir}/*.{{csv,csv.gz}}"))
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,11 +32,11 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None
     cause a warning.
     """
     folder = output_folder(spark, "ingest", output_dir)
-    parsed = exports.parse_lines(export_lines(spark, data_dir))
-    checks = storage.overwrite(exports.file_checks(parsed), f"{folder}/file_checks")
+    raw = read_exports(spark, data_dir)
+    checks = storage.overwrite(exports.file_checks(raw), f"{folder}/file_checks")
     for rejected in checks.where(~F.col("accepted")).orderBy("file_name").take(_LOGGED_REJECTIONS):
         log.warning("rejected %s: %s", rejected["file_name"], rejected["reason"])
-    stored = storage.overwrite(exports.processed(exports.accepted_lines(parsed, checks)), f"{folder}/processed")
+    stored = storage.overwrite(exports.processed(raw.accepted(checks).with_values()), f"{folder}/processed")
     _log_profile(stored)
     return stored
 
@@ -56,11 +57,13 @@ def ingest_csv_with_quarantine(spark: SparkSession, data_dir: str, output_dir: s
     Returns what became of each data line, read back from the two tables.
     """
     folder = output_folder(spark, "ingest", output_dir)
-    judged = exports.with_status(exports.parse_lines(export_lines(spark, data_dir)))
-    is_sound = F.col("status") == exports.LOADED
-    loaded = storage.overwrite(exports.processed(judged.where(is_sound)), f"{folder}/processed")
-    quarantined = storage.overwrite(
-        judged.where(~is_sound).select("file_name", "line_no", "status", "line_text"), f"{folder}/quarantine"
+    raw, is_sound = read_exports(spark, data_dir), F.col("status") == exports.LOADED
+    sound = exports.processed(exports.judged_lines(raw).where(is_sound))
+    faulty = exports.judged_lines(raw, exports.CHECKED_COLUMNS).where(~is_sound)
+    loaded, quarantined = concurrently(
+        spark,
+        lambda: storage.overwrite(sound, f"{folder}/processed"),
+        lambda: storage.overwrite(faulty.select("file_name", "line_no", "status", "line_text"), f"{folder}/quarantine"),
     )
     return loaded.select(
         "file_name",
@@ -71,18 +74,18 @@ def ingest_csv_with_quarantine(spark: SparkSession, data_dir: str, output_dir: s
         "class",
         "hour_of_day",
         "day",
-        (len(COMPONENTS) - F.size(F.array_compact(F.array(*COMPONENTS)))).alias("null_components"),
+        F.expr(" + ".join(f"int(isnull({name}))" for name in COMPONENTS)).alias("null_components"),
     ).unionByName(quarantined.drop("line_text"), allowMissingColumns=True)
 
 
 def csv_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: missing columns, lines that break a rule, whether it would be accepted, its classes and amounts."""
-    return exports.file_checks(exports.parse_lines(export_lines(spark, data_dir))).drop("reason")
+    return exports.file_checks(read_exports(spark, data_dir)).drop("reason")
 
 
 def csv_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export and required column: how many values are missing, to see gaps before loading."""
-    return exports.file_null_counts(exports.parse_lines(export_lines(spark, data_dir)))
+    return exports.file_null_counts(read_exports(spark, data_dir))
 
 
 def transaction_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def standardize_features(spark: SparkSession, data_dir: str, output_dir: str | N
     """The 39 inputs of every row, standardised by train statistics, which are stored in ``scaling`` for scoring."""
     data = read_dataset(spark, data_dir)
     storage.overwrite(data.scaling.to_table(spark), f"{output_folder(spark, 'scaling', output_dir)}/scaling")
-    return data.scaling.apply(data.rows.drop("time_seconds")).where(F.lit(not data.train.isEmpty()))
+    return data.scaling.apply(data.rows.drop("time_seconds")).where(F.lit(data.train_counts.total > 0))
 
 
 def undersample_legit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None
     """The synthetic frauds that balance the train set. Stores them with the real rows in ``balanced_train``."""
     data = read_dataset(spark, data_dir)
     points = data.train_points()
-    synthetic = resampling.synthetic_frauds(points, data.counts[split.TRAIN])
+    synthetic = resampling.synthetic_frauds(points, data.train_counts)
     balanced = synthetic.unionByName(points, allowMissingColumns=True).withColumn("is_synthetic", F.isnull("id"))
     path = f"{output_folder(spark, 'smote', output_dir)}/balanced_train"
     stored = storage.overwrite(resampling.as_columns(balanced, data.inputs), path)

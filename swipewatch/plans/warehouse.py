@@ -1,12 +1,13 @@
 """Jobs that load the warehouse table and keep it current. A stop at any point leaves the last complete content."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.analytics import quality, warehouse
+from swipewatch.operators.balance import spread
+from swipewatch.session import concurrently
 from swipewatch.sources import storage
 from swipewatch.sources.tables import read_table, read_transactions
 from swipewatch.sources.workspace import materialize, output_folder
@@ -21,13 +22,11 @@ def warehouse_table(spark: SparkSession, folder: str) -> storage.Snapshots:
     return storage.Snapshots(spark, f"{folder}/transactions", warehouse.WAREHOUSE_SCHEMA)
 
 
-def reload_warehouse(
-    processed: DataFrame, folder: str, order: Sequence[str] = ("id",), table: str = TRANSACTIONS_TABLE
-) -> DataFrame:
+def reload_warehouse(processed: DataFrame, folder: str, table: str = TRANSACTIONS_TABLE) -> DataFrame:
     """Replace the warehouse table's content, point the catalog table at it and log a profile of the stored rows."""
     spark = processed.sparkSession
     snapshots = warehouse_table(spark, folder)
-    version = snapshots.write(warehouse.warehouse_rows(processed, order))
+    version = snapshots.write(warehouse.warehouse_rows(processed))
     stored = snapshots.read(version)
     storage.register(spark, table, snapshots.folder(version), stored.schema)
     log.info("loaded %s: %s", table, quality.load_profile(stored).first().asDict())
@@ -48,7 +47,7 @@ def _stored_copy(rows: DataFrame, path: str) -> storage.KeyedTable:
     """The keyed table at ``path``, started from ``rows`` unless an earlier run has done so."""
     table = storage.KeyedTable(rows.sparkSession, path, rows.schema)
     if not table.exists():
-        table.load(rows)
+        table.load(spread(rows, "id"))
     return table
 
 
@@ -59,17 +58,24 @@ def upsert_feed_transactions(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = output_folder(spark, "upsert", output_dir)
     initial = read_transactions(spark, data_dir).withColumn("origin", F.lit(warehouse.KEPT))
-    table = _stored_copy(initial, f"{folder}/current_transactions")
-    messages = materialize(warehouse.checked_messages(read_table(spark, data_dir, "transaction_feed")))
-    valid = messages.where(F.isnull("fault"))
-    storage.overwrite(messages.where(F.isnotnull("fault")), f"{folder}/feed_quarantine")
-    table.upsert(warehouse.feed_changes(table.read(), valid))
+    feed = read_table(spark, data_dir, "transaction_feed")
+    table, _ = concurrently(
+        spark,
+        lambda: _stored_copy(initial, f"{folder}/current_transactions"),
+        lambda: storage.overwrite(warehouse.faulty_messages(feed), f"{folder}/feed_quarantine"),
+    )
+    before = table.read()
+    _, expected = concurrently(
+        spark,
+        lambda: table.upsert(warehouse.feed_changes(before, feed)),
+        lambda: before.count() + warehouse.new_ids(before, feed).count(),
+    )
 
-    stored, applied = table.read(), valid.count()
+    stored = table.read()
     origins = dict(stored.groupBy("origin").count().collect())
-    log.info("applied %d messages; rows by origin: %s", applied, origins)
-    if origins.get(warehouse.UPDATED, 0) + origins.get(warehouse.INSERTED, 0) < applied:
-        raise quality.DataQualityError(f"the table reflects fewer than the {applied} valid messages: {origins}")
+    log.info("rows by origin after the upsert: %s", origins)
+    if sum(origins.values()) != expected:
+        raise quality.DataQualityError(f"the table should have {expected} rows after the upsert, but has {origins}")
     return stored
 
 
@@ -83,11 +89,18 @@ def merge_label_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     initial = read_transactions(spark, data_dir).withColumns(
         {"previous_class": F.col("class"), "reported_at": F.lit(None).cast("timestamp")}
     )
-    table = _stored_copy(initial, f"{folder}/labelled_transactions")
-    verdicts = materialize(warehouse.latest_verdicts(read_table(spark, data_dir, "label_updates")))
-    current = table.read()
-    unmatched = verdicts.join(current, "id", "left_anti").select(F.col("id").alias("txn_id"), "verdict.*")
-    log.info("%d verdicts match no transaction", storage.overwrite(unmatched, f"{folder}/unmatched_verdicts").count())
-    table.upsert(warehouse.label_changes(current, verdicts))
+    table, verdicts = concurrently(
+        spark,
+        lambda: _stored_copy(initial, f"{folder}/labelled_transactions"),
+        lambda: materialize(warehouse.latest_verdicts(read_table(spark, data_dir, "label_updates"))),
+    )
+    matched = materialize(table.read().join(verdicts, "id"))
+    unmatched = verdicts.join(matched, "id", "left_anti").select(F.col("id").alias("txn_id"), "verdict.*")
+    _, unmatched_count = concurrently(
+        spark,
+        lambda: table.upsert(warehouse.relabelled(matched)),
+        lambda: storage.overwrite(unmatched, f"{folder}/unmatched_verdicts").count(),
+    )
+    log.info("%d verdicts match no transaction", unmatched_count)
     changed = F.col("class") != F.col("previous_class")
     return table.read().select("id", "previous_class", "class", "reported_at", changed.alias("changed"))

@@ -1,16 +1,22 @@
 """Session defaults, and the sizing limits that operators read from a session."""
 
 import math
-import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.swipewatch.rowsPerTask"
+BROADCAST_BYTES = "spark.swipewatch.broadcastBytes"
+
+# Fused into one method, the code for rows with all 28 components runs ten times slower until the JVM has compiled it,
+# and no faster afterwards. This setting keeps whole-stage fusion for all narrower rows.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "27"}
 
 DEFAULTS = {
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -18,6 +24,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_CONCURRENT_STEPS = 8
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Every job also runs on a session made elsewhere."""
@@ -25,25 +33,42 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those of the settings that the session has no choice of its own for."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows one task should sort or join."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
-def task_count(spark: SparkSession, row_count: int) -> int:
-    """Enough tasks to use every core and to keep each one within ``rows_per_task``."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task(spark)))
+def task_count(spark: SparkSession, row_count: int, min_rows: int = 1) -> int:
+    """Enough tasks to keep each within ``rows_per_task``, and to use every core that would get ``min_rows``."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / min_rows))
+    return max(1, busy_cores, math.ceil(row_count / rows_per_task(spark)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    """The largest lookup table to broadcast, in bytes; negative if the session has switched broadcasts off.
+
+    It is above Spark's own threshold because it is compared with counted sizes, not with estimates.
+    """
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Iterable, threads: int = 8) -> list:
-    """Run the Spark jobs of independent pieces of work side by side, so that one fills the other's idle cores."""
-    with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that the Spark jobs of one fill the idle cores of another."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

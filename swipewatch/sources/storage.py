@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipewatch.session import WIDE_ROW_SETTINGS, preferring
 from swipewatch.sources import files
 
 _COMMITTED = "_COMMITTED"
@@ -18,10 +19,15 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
 
 
+def _replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    with preferring(rows.sparkSession, WIDE_ROW_SETTINGS):
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+
+
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of a Parquet folder and return them as read back."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    _replace_folder(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def register(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
@@ -85,7 +91,7 @@ class Snapshots:
         if version is None:
             latest = self.latest()
             version = 0 if latest is None else latest + 1
-        rows.write.parquet(self.folder(version), "overwrite")
+        _replace_folder(rows, self.folder(version))
         files.write_text(self.spark, self._marker(version))
         return version
 
@@ -148,7 +154,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
-        rows.write.parquet(f"{self.path}/batch_id={batch_id}", "overwrite")
+        _replace_folder(rows, f"{self.path}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         """All rows with the ``batch_id`` that added them; empty if there is no batch yet."""

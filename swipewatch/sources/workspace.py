@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipewatch.session import WIDE_ROW_SETTINGS, preferring
+
 log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -46,4 +48,5 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the result outlives any executor."""
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    with preferring(rows.sparkSession, WIDE_ROW_SETTINGS):
+        return rows.checkpoint()

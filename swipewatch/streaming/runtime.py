@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from swipewatch.session import WIDE_ROW_SETTINGS, preferring
+
 # State that remembers every id outgrows the heap, so it lives in RocksDB unless the session chooses otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,14 +23,8 @@ def launch(spark: SparkSession, writer: DataStreamWriter, folder: str, every: st
     It works off what has arrived and stops, or with ``every`` (such as ``"10 seconds"``) keeps running.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
+    with preferring(spark, _STATE_DEFAULTS | WIDE_ROW_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def first_copies(messages: DataFrame, key: Sequence[str]) -> DataFrame:

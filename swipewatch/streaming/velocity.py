@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions import clock, money, validity
-from swipewatch.operators.lookup import lookup_join
+from swipewatch.operators.lookup import Lookup
 from swipewatch.operators.ordering import number_rows
 from swipewatch.operators.trailing import PREVIOUS, Trailing, trailing_sums
 from swipewatch.sources.storage import BatchLog
@@ -40,7 +40,8 @@ def _relevant_history(history: DataFrame, messages: DataFrame) -> DataFrame:
         F.min("arrival_seconds").alias("first_arrival"),
     )
     return (
-        lookup_join(history, spans, ["card_id"], spread_by="id", how="inner")
+        Lookup.measured(spans, ["card_id"])
+        .attach(history, spread_by="id", how="inner")
         .where(F.col("time_seconds").between(F.col("earliest"), F.col("latest")))
         .select(*MESSAGE_COLUMNS, (F.col("arrival_seconds") < F.col("first_arrival")).alias("is_settled"))
     )
@@ -89,11 +90,12 @@ def arrival_velocity(messages: DataFrame, history: DataFrame | None = None) -> D
             "cents_1hr": Trailing(money.cents(), clock.HOUR),
             "rows_24hr": Trailing(F.lit(1), clock.DAY),
         },
+        F.when(~asks, time),
         key=["card_id", "level", "node"],
         ties=["asks", "id"],
         counted=~asks,
     )
-    latest = F.max(F.col(PREVIOUS)["time_seconds"])
+    latest = F.max(PREVIOUS)
     return (
         answers.where(asks)
         .groupBy(*MESSAGE_COLUMNS)
