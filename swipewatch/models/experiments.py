@@ -91,53 +91,58 @@ def _resample(experiment: Experiment, points: DataFrame, counts: ClassCounts) ->
     return points, counts
 
 
-def held_out_scores(fitted: Sequence[Fitted], data: Dataset) -> DataFrame:
-    """``model``, ``id``, ``class`` and ``fraud_prob`` for every model and test row."""
+def log_scores(fitted: Sequence[Fitted], data: Dataset, results: Results) -> DataFrame:
+    """Store every model's unrounded scores of the test rows as ``model_scores``, with their ``class``."""
     scores = [
         learners.with_probability(data.test, one.model).select(
-            F.lit(one.experiment.label).alias("model"), "id", "class", "fraud_prob"
+            F.col("id").alias("txn_id"), F.lit(one.experiment.label).alias("model"), "fraud_prob", "class"
         )
         for one in fitted
     ]
-    return functools.reduce(DataFrame.union, scores)
+    return results.write_table(functools.reduce(DataFrame.union, scores), "model_scores")
 
 
 def record(
     fitted: Sequence[Fitted], scores: DataFrame, data: Dataset, results: Results, costs: Costs = DEFAULT_COSTS
 ) -> DataFrame:
-    """Evaluate held-out scores, store the sweeps and the experiment log, and return the log.
+    """Evaluate logged scores, store the sweeps, ``model_runs`` and the experiment log, and return that log.
 
     ``is_best`` marks the highest PR-AUC, the earliest experiment on ties.
     """
     levels = score_levels(scores, ["model"])
-    report = report_from_levels(levels, costs)
     runs = small_table(
         results.spark,
         model=[one.experiment.label for one in fitted],
+        run_order=range(1, len(fitted) + 1),
         imbalance=[one.experiment.imbalance for one in fitted],
         train_time_s=[round(one.seconds, 2) for one in fitted],
-        run_order=range(len(fitted)),
+    ).withColumn("run_order", F.col("run_order").cast("int"))
+    stored, _, _ = concurrently(
+        results.spark,
+        lambda: results.write_log(_log_entries(report_from_levels(levels, costs), runs, data.test_counts)),
+        lambda: results.write_sweeps(sweep_from_tally(levels, costs)),
+        lambda: results.write_table(runs, "model_runs"),
     )
-    entries = (
+    for row in stored.select("label", "pr_auc", "f1_at_05", "f1_optimal", "cost_at_optimal_t", "min_cost").collect():
+        log.info("%s: PR-AUC %.4f, F1 %.4f at 0.50 and %.4f at best, cost there $%d, lowest cost $%d", *row)
+    return stored
+
+
+def _log_entries(report: DataFrame, runs: DataFrame, test_counts: ClassCounts) -> DataFrame:
+    return (
         report.join(runs, "model")
         .withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("pr_auc"), "run_order")) == 1)
         .orderBy("run_order")
         .select(
             F.col("model").alias("label"),
             "imbalance",
-            F.lit(data.test_counts.total).cast("long").alias("test_rows"),
-            F.lit(data.test_counts.fraud).cast("long").alias("test_fraud"),
+            F.lit(test_counts.total).cast("long").alias("test_rows"),
+            F.lit(test_counts.fraud).cast("long").alias("test_fraud"),
             *report.columns[1:],
             "train_time_s",
             "is_best",
         )
     )
-    stored, _ = concurrently(
-        results.spark, lambda: results.write_log(entries), lambda: results.write_sweeps(sweep_from_tally(levels, costs))
-    )
-    for row in stored.select("label", "pr_auc", "f1_at_05", "f1_optimal", "cost_at_optimal_t", "min_cost").collect():
-        log.info("%s: PR-AUC %.4f, F1 %.4f at 0.50 and %.4f at best, cost there $%d, lowest cost $%d", *row)
-    return stored
 
 
 def save(model: PipelineModel, path: str) -> PipelineModel:
@@ -153,8 +158,10 @@ def compare(
     costs: Costs = DEFAULT_COSTS,
 ) -> DataFrame:
     """Fit the experiments side by side, record them, and save the best model with its metadata."""
+    if len({experiment.label for experiment in experiments}) < len(experiments):
+        raise ValueError("every experiment needs a label of its own")
     fitted = concurrently(results.spark, *[functools.partial(fit, experiment, data) for experiment in experiments])
-    stored = record(fitted, held_out_scores(fitted, data), data, results, costs)
+    stored = record(fitted, log_scores(fitted, data, results), data, results, costs)
     metadata = stored.where("is_best").select(
         F.col("label").alias("best_model"),
         "pr_auc",

@@ -1,4 +1,4 @@
-"""Ready-to-run jobs of the form ``job(spark, data_dir) -> DataFrame``.
+"""Ready-to-run jobs of the form ``job(spark, data_dir) -> DataFrame``. Each module lists its jobs in ``__all__``.
 
 ``data_dir`` holds the input tables described in ``sources.tables``. Jobs that store something also take
 ``output_dir``; without it they use a new folder in the shared storage named by ``spark.checkpoint.dir``.

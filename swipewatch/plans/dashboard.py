@@ -7,6 +7,17 @@ from swipewatch.plans.evaluation import model_full_report, read_scored
 from swipewatch.plans.thresholds import optimal_thresholds, threshold_sweep_200
 from swipewatch.sources.tables import read_table, read_transactions
 
+__all__ = [
+    "dashboard_threshold_readout",
+    "dashboard_cost_curves",
+    "dashboard_model_comparison",
+    "dashboard_imbalance_tradeoff",
+    "dashboard_confusion_grid",
+    "dashboard_business_impact",
+    "dashboard_fraud_patterns",
+    "dashboard_amount_histogram",
+]
+
 
 def dashboard_threshold_readout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every request for a model, threshold and costs with its key figures, from the stored sweeps."""

@@ -16,8 +16,11 @@ from swipewatch.models.experiments import STANDARD_EXPERIMENTS, Experiment
 from swipewatch.plans import features, ingest, scoring, warehouse
 from swipewatch.sources import files
 from swipewatch.sources.results import Results
+from swipewatch.sources.tables import FEATURE_FOLDER
 from swipewatch.sources.workspace import output_folder
 
+__all__ = ["run_end_to_end"]
+
 log = logging.getLogger(__name__)
 
 STAGES = ("ingest", "load", "features", "train", "score")
@@ -72,7 +75,7 @@ class Run:
             return warehouse.warehouse_table(self.spark, self.folder).read()
         if stage == "train":
             return self._results().read_metadata(experiments.METADATA_SCHEMA)
-        name = {"ingest": "processed", "features": "features", "score": "predictions"}[stage]
+        name = {"ingest": "processed", "features": FEATURE_FOLDER, "score": "predictions"}[stage]
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def _ingest(self) -> None:
@@ -93,7 +96,7 @@ class Run:
         scoring.store_predictions(scored.withColumn("model", F.lit(label)), self.folder)
 
     def _results(self) -> Results:
-        return Results(self.spark, f"{self.folder}/results")
+        return Results(self.spark, self.folder)
 
     def _stamp_path(self, stage: str) -> str:
         return f"{self.folder}/stages/{stage}.json"
@@ -109,7 +112,7 @@ def run_end_to_end(
     """Ingest the exports, load, build features, train six models, and publish the best one's predictions.
 
     With the ``output_dir`` of an earlier call, it goes on from the stage that stopped. With ``stage``, it runs just
-    that stage and returns what the stage stored.
+    that stage and returns what the stage stored. Afterwards ``output_dir`` serves as the data folder of any report.
     """
     run = Run(spark, data_dir, output_folder(spark, "end-to-end", output_dir))
     if stage is None:

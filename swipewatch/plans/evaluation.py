@@ -9,6 +9,23 @@ from swipewatch.sources.results import Results
 from swipewatch.sources.tables import read_table, read_transactions
 from swipewatch.sources.workspace import output_folder
 
+__all__ = [
+    "score_verification",
+    "confusion_at_default",
+    "confusion_at_optimal",
+    "false_positives_by_bucket",
+    "missed_fraud_by_bucket",
+    "score_distribution",
+    "cost_default_versus_optimal",
+    "high_confidence_predictions",
+    "average_precision",
+    "approx_average_precision",
+    "model_performance_over_time",
+    "rule_versus_model",
+    "model_full_report",
+    "select_best_model",
+]
+
 
 def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged scores, each once, with the label, amount and time of their transactions."""

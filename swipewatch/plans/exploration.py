@@ -6,6 +6,20 @@ from swipewatch.analytics import exploration
 from swipewatch.functions.outcomes import is_fraud
 from swipewatch.sources.tables import read_transactions
 
+__all__ = [
+    "eda_report",
+    "eda_class_balance",
+    "eda_amount_describe",
+    "eda_amount_boxplot",
+    "approx_amount_quantiles",
+    "eda_amount_histograms",
+    "eda_hourly_volume",
+    "eda_feature_separation",
+    "eda_top_feature_histograms",
+    "eda_fraud_correlation",
+    "eda_scatter_sample",
+]
+
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory findings in one row: imbalance, amounts, peak hours and the ten most telling components."""

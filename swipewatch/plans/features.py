@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.analytics import features
 from swipewatch.functions import validity
+from swipewatch.session import concurrently
 from swipewatch.sources import storage
-from swipewatch.sources.tables import read_table, read_transactions
+from swipewatch.sources.tables import FEATURE_FOLDER, read_table, read_transactions
 from swipewatch.sources.workspace import materialize, output_folder
 
+__all__ = [
+    "build_transaction_features",
+    "append_feed_features",
+    "build_features_row_windows",
+    "card_velocity_features",
+    "feature_means_by_class",
+    "feature_preview",
+    "amount_percentile_by_hour",
+    "approx_amount_percentile",
+]
+
 log = logging.getLogger(__name__)
 
 FEATURE_TABLE = "transaction_features"
@@ -22,11 +34,13 @@ FEED_FEATURE_SCHEMA = (
 
 
 def store_features(transactions: DataFrame, folder: str, table: str = FEATURE_TABLE) -> DataFrame:
-    """Derive all features into ``folder``/features, replace the catalog table and log class means and a preview."""
-    stored = storage.publish(features.transaction_features(transactions), f"{folder}/features", table)
-    for means in features.class_means(stored).collect():
-        log.info("feature means: %s", means.asDict())
-    log.info("first rows of %s:\n%s", table, "\n".join(str(row.asDict()) for row in features.preview(stored).collect()))
+    """Derive all features into an output folder, replace the catalog table and log class means and a preview."""
+    stored = storage.publish(features.transaction_features(transactions), f"{folder}/{FEATURE_FOLDER}", table)
+    means, first_rows = concurrently(
+        stored.sparkSession, features.class_means(stored).collect, features.preview(stored).collect
+    )
+    log.info("feature means by class:\n%s", "\n".join(str(row.asDict()) for row in means))
+    log.info("first rows of %s:\n%s", table, "\n".join(str(row.asDict()) for row in first_rows))
     return stored
 
 

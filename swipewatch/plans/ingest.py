@@ -9,9 +9,18 @@ from swipewatch.analytics import exports, quality
 from swipewatch.functions.outcomes import class_counts
 from swipewatch.session import concurrently
 from swipewatch.sources import files, storage
-from swipewatch.sources.tables import COMPONENTS, read_table
+from swipewatch.sources.tables import COMPONENTS, read_table, read_transactions
 from swipewatch.sources.workspace import output_folder
 
+__all__ = [
+    "ingest_csv_files",
+    "ingest_csv_with_quarantine",
+    "csv_file_checks",
+    "csv_null_profile",
+    "transaction_null_profile",
+    "feed_domain_checks",
+]
+
 log = logging.getLogger(__name__)
 
 # The log names this many rejected files; the stored checks name all of them.
@@ -90,7 +99,7 @@ def csv_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each column of the stored transactions."""
-    return quality.null_profile(read_table(spark, data_dir, "card_transactions"))
+    return quality.null_profile(read_transactions(spark, data_dir))
 
 
 def feed_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:

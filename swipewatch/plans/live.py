@@ -12,6 +12,15 @@ from swipewatch.sources.tables import read_table, stream_table
 from swipewatch.sources.workspace import output_folder
 from swipewatch.streaming import bursts, decisions, intake, monitor, timeline, velocity
 
+__all__ = [
+    "stream_ingest_feed",
+    "stream_fraud_bursts",
+    "stream_hourly_fraud",
+    "stream_card_velocity",
+    "stream_score_feed",
+    "stream_confusion_monitor",
+]
+
 log = logging.getLogger(__name__)
 
 FEED = "transaction_feed"

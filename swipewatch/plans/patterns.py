@@ -5,6 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch.analytics import card_abuse, patterns
 from swipewatch.sources.tables import read_table, read_transactions
 
+__all__ = [
+    "fraud_summary",
+    "fraud_rate_by_hour",
+    "fraud_rate_by_amount_bucket",
+    "fraud_night_versus_day",
+    "fraud_by_local_hour",
+    "fraud_by_amount_decile",
+    "fraud_hourly_timeline",
+    "fraud_bursts",
+    "night_high_amount_rule",
+    "anomaly_rule_benchmark",
+    "card_testing_runs",
+    "probe_then_cash_out",
+    "card_takeover_spikes",
+]
+
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline that every other report is read against: counts, fraud rate, mean amounts and fraud dollars."""

@@ -11,6 +11,16 @@ from swipewatch.sources import storage
 from swipewatch.sources.tables import read_transactions
 from swipewatch.sources.workspace import output_folder
 
+__all__ = [
+    "time_split",
+    "split_profile_and_weights",
+    "standardize_features",
+    "undersample_legit",
+    "smote_oversample",
+    "fraud_nearest_neighbors",
+    "approx_fraud_neighbors",
+]
+
 
 def read_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """The model inputs of the stored transactions, split by time."""

@@ -12,6 +12,8 @@ from swipewatch.sources import storage
 from swipewatch.sources.tables import read_table, read_transactions
 from swipewatch.sources.workspace import output_folder
 
+__all__ = ["score_transactions"]
+
 log = logging.getLogger(__name__)
 
 PREDICTIONS_TABLE = "model_predictions"

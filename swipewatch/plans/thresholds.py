@@ -8,6 +8,18 @@ from swipewatch.plans.evaluation import read_scored
 from swipewatch.sources.results import Results
 from swipewatch.sources.workspace import output_folder
 
+__all__ = [
+    "threshold_sweep_10",
+    "threshold_sweep_200",
+    "optimal_thresholds",
+    "break_even_thresholds",
+    "night_day_thresholds",
+    "false_positives_by_hour",
+    "review_queue_composition",
+    "score_percentile_table",
+    "review_tiers",
+]
+
 
 def threshold_sweep_10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, review load and cost of each model at ten representative thresholds."""

@@ -12,6 +12,8 @@ from swipewatch.sources import storage
 from swipewatch.sources.tables import read_table, read_transactions
 from swipewatch.sources.workspace import materialize, output_folder
 
+__all__ = ["load_transactions_table", "load_verification", "upsert_feed_transactions", "merge_label_updates"]
+
 log = logging.getLogger(__name__)
 
 TRANSACTIONS_TABLE = "transactions"

@@ -1,4 +1,4 @@
-"""The small result files that people and dashboards open: experiment log, sweeps and model metadata."""
+"""What training and evaluation leave for people, dashboards and later jobs: logs, sweeps, scores and models."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipewatch.sources import storage
+
 SWEEP_SCHEMA = (
     "model string, threshold decimal(5,4), precision double, recall double, f1 double, "
     "tp bigint, fp bigint, fn bigint, tn bigint, total_cost bigint, fraud_caught_pct double"
@@ -26,9 +28,13 @@ class Results:
         """Where a fitted model is saved."""
         return f"{self.path}/{name}"
 
+    def write_table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store an input table of other jobs, such as ``model_scores``, so that this folder can be their data folder."""
+        return storage.overwrite(rows, f"{self.path}/{name}.parquet")
+
     def write_log(self, report: DataFrame, name: str = "experiment_log") -> DataFrame:
         """Store a report of one row per model as a single CSV file."""
-        report.repartition(1).write.options(**_CSV).csv(f"{self.path}/{name}", "overwrite")
+        report.coalesce(1).write.options(**_CSV).csv(f"{self.path}/{name}", "overwrite")
         return self.read_log(report.schema, name)
 
     def read_log(self, schema: StructType | str, name: str = "experiment_log") -> DataFrame:
@@ -37,9 +43,9 @@ class Results:
 
     def write_sweeps(self, sweeps: DataFrame) -> DataFrame:
         """Store threshold sweeps as one CSV file per model."""
-        filed = sweeps.withColumn("sweep", F.col("model")).repartition("sweep").sortWithinPartitions("sweep", "threshold")
-        writer = filed.write.options(**_CSV, partitionOverwriteMode="static").partitionBy("sweep")
-        writer.csv(f"{self.path}/threshold_sweeps", "overwrite")
+        filed = sweeps.withColumn("sweep", F.col("model")).repartition("sweep")
+        writer = filed.sortWithinPartitions("sweep", "threshold").write.partitionBy("sweep")
+        writer.options(**_CSV, partitionOverwriteMode="static").csv(f"{self.path}/threshold_sweeps", "overwrite")
         return self.read_sweeps()
 
     def read_sweeps(self, model: str | None = None) -> DataFrame:

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from swipewatch.sources import files
+
+FEATURE_FOLDER = "features"
+
 COMPONENTS = tuple(f"v{number}" for number in range(1, 29))
 COMPONENT_FIELDS = ", ".join(f"{name} double" for name in COMPONENTS)
 TRANSACTION_COLUMNS = ("id", "card_id", "time_seconds", "amount", "class", *COMPONENTS)
@@ -33,8 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored, validated card transactions."""
-    return read_table(spark, data_dir, "card_transactions")
+    """The stored, validated card transactions. In the output folder of a run, its feature table holds them."""
+    name, features = "card_transactions", f"{data_dir}/{FEATURE_FOLDER}"
+    if not files.exists(spark, f"{data_dir}/{name}.parquet") and files.exists(spark, features):
+        return spark.read.schema(SCHEMAS[name]).parquet(features)
+    return read_table(spark, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
