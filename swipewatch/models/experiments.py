@@ -33,12 +33,12 @@ METADATA_SCHEMA = (
 
 @dataclass(frozen=True)
 class Experiment:
-    """What to fit, under which ``label``. ``approximate_neighbors`` applies to SMOTE only."""
+    """What to fit, under which ``label``. ``neighbor_recall`` below 1 makes the search behind SMOTE approximate."""
 
     label: str
     learner: Learner
     imbalance: str
-    approximate_neighbors: bool = False
+    neighbor_recall: float = 1.0
 
     def __post_init__(self) -> None:
         if self.imbalance not in (NO_HANDLING, CLASS_WEIGHT, SMOTE, UNDERSAMPLE):
@@ -85,7 +85,7 @@ def _resample(experiment: Experiment, points: DataFrame, counts: ClassCounts) ->
         return materialize(resampling.undersample(points, counts)), ClassCounts(min(counts), min(counts))
     added = resampling.synthetic_count(counts)
     if experiment.imbalance == SMOTE and added:
-        synthetic = resampling.synthetic_frauds(points, counts, approximate=experiment.approximate_neighbors)
+        synthetic = resampling.synthetic_frauds(points, counts, recall=experiment.neighbor_recall)
         balanced = points.unionByName(synthetic.select(F.col("synthetic_no").alias("id"), "class", "vector"))
         return materialize(balanced), ClassCounts(counts.fraud + added, counts.legit)
     return points, counts

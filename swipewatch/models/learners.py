@@ -20,7 +20,7 @@ from swipewatch.sources.workspace import materialize
 
 IS_VALIDATION = "is_validation"
 
-# Declares both classes, so that MLlib need not scan for them and a train set that lacks one still fits.
+# Declares both classes, so that trees need not scan for them and still fit a train set that lacks one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # A fit launches hundreds of short tasks. With fewer rows than these, starting one costs more than running it.
@@ -87,7 +87,8 @@ class _Trees(Learner):
     def arrange(self, examples: DataFrame, row_count: int) -> DataFrame:
         """Trees draw their samples by position, so a layout by id makes a fit repeatable and safe to recompute."""
         partitions = task_count(examples.sparkSession, row_count, _MIN_TREE_TASK_ROWS)
-        return materialize(examples.repartition(partitions, "id").sortWithinPartitions("id"))
+        laid_out = materialize(examples.repartition(partitions, "id").sortWithinPartitions("id"))
+        return laid_out.withMetadata("label", _BINARY_LABEL)
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,7 @@ def fit(learner: Learner, points: DataFrame, counts: ClassCounts, weights: Weigh
     examples = points.select(
         *[column for column in points.columns if column in ("id", IS_VALIDATION)],
         array_to_vector("vector").alias("features"),
-        F.col("class").cast("double").alias("label", metadata=_BINARY_LABEL),
+        F.col("class").cast("double").alias("label"),
         F.when(is_fraud(), weights.fraud).otherwise(weights.legit).alias("weight"),
     )
     estimator = learner.estimator(counts.fraud * weights.fraud + counts.legit * weights.legit)

@@ -15,6 +15,7 @@ from swipewatch.session import task_count
 from swipewatch.sources.workspace import materialize
 
 NEIGHBORS = 5
+APPROXIMATE_RECALL = 0.9
 
 
 def undersample(train: DataFrame, counts: ClassCounts, seed: int = SEED) -> DataFrame:
@@ -29,21 +30,21 @@ def synthetic_count(counts: ClassCounts) -> int:
 
 
 def synthetic_frauds(
-    points: DataFrame, counts: ClassCounts, k: int = NEIGHBORS, seed: int = SEED, approximate: bool = False
+    points: DataFrame, counts: ClassCounts, k: int = NEIGHBORS, seed: int = SEED, recall: float = 1.0
 ) -> DataFrame:
     """SMOTE (Chawla et al., 2002) on train points of ``id``, ``class`` and ``vector``.
 
     Each row, numbered by ``synthetic_no``, is a ``vector`` at the share ``gap`` of the way from a random fraud
     ``base_id`` to a random one of its ``k`` nearest frauds ``neighbor_id``. Every fraud has equally many such
-    segments, so one uniform draw over the numbered segments picks both ends. Set ``approximate`` when there are
-    too many frauds for an exact neighbour search.
+    segments, so one uniform draw over the numbered segments picks both ends. Lower the ``recall`` of the
+    neighbour search when there are too many frauds for an exact one.
     """
     spark, wanted = points.sparkSession, synthetic_count(counts)
     frauds = materialize(points.where(is_fraud()).select("id", "vector"))
     per_fraud = max(min(k, counts.fraud - 1), 0)
     segment_count = counts.fraud * per_fraud
     segments = (
-        nearest_neighbors(frauds, k, approximate)
+        nearest_neighbors(frauds, k, recall)
         .join(number_rows(frauds, ["id"], row_count=counts.fraud), "id")
         .join(frauds.toDF("neighbor_id", "neighbor_vector"), "neighbor_id")
         .select(

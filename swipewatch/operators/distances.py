@@ -15,6 +15,8 @@ _CHUNK_ROWS = 256
 # Squared distances from a matrix product are trusted to this share of the squared lengths involved.
 _RELATIVE_ERROR = 1e-12
 
+_FOUND = pa.schema({"id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.float64(), "reach": pa.float64()})
+
 
 def _vectors(block: pa.Table) -> np.ndarray:
     return block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
@@ -48,25 +50,35 @@ def with_home_cell(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> It
 
 
 def plan_visits(block: pa.Table, centres: np.ndarray, k: int, reach: float) -> pa.Table:
-    """For the points of a block: a ``limit`` on the squared distance to the k-th neighbour, and the ``cells`` to search.
+    """For each point of a block that ``asks``: a ``limit`` on its k-th squared distance, and each ``cell`` to search.
 
-    The block's own points give the limit. Every point of another cell lies beyond the plane halfway between the
-    two centres, so a cell is skipped when that plane is farther away than ``reach`` times the limit's distance.
+    The block's own points give the limit. Every point of another cell lies beyond the plane halfway between the two
+    centres. A cell's ``reach`` is the distance to that plane over the limit's; above 1 it cannot hold a neighbour.
     """
     members, home = _vectors(block), block["cell"][0].as_py()
     centre_gaps = np.linalg.norm(centres - centres[home], axis=1)
-    limits, cells = [], []
-    for chunk in _chunks(block):
+    askers = block.filter(block["asks"])
+    limits, cells, reaches = [], [], []
+    for chunk in _chunks(askers):
         points = _vectors(chunk)
         to_members, member_error = _squared_distances(points, members)
         limit = _kth_smallest(to_members, k + 1) + member_error
         to_centres, centre_error = _squared_distances(points, centres)
         farther = to_centres - to_centres[:, [home]] - 4 * (centre_error + member_error)[:, None]
-        to_planes = np.divide(farther, 2 * centre_gaps, out=np.zeros_like(farther), where=centre_gaps > 0)
-        limits.append(limit)
-        cells.extend(np.flatnonzero(near) for near in to_planes <= reach * np.sqrt(limit)[:, None])
-    planned = block.select(["id", "vector"]).append_column("limit", pa.array(np.concatenate(limits)))
-    return planned.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            needed = np.where(farther > 0, farther / (2 * centre_gaps * np.sqrt(limit)[:, None]), 0.0)
+        limits.extend(limit)
+        cells.extend(np.flatnonzero(row <= reach) for row in needed)
+        reaches.extend(row[row <= reach] for row in needed)
+    return pa.table(
+        {
+            "id": askers["id"],
+            "vector": askers["vector"],
+            "limit": pa.array(limits, pa.float64()),
+            "cell": pa.array(cells, pa.list_(pa.int32())),
+            "reach": pa.array(reaches, pa.list_(pa.float64())),
+        }
+    )
 
 
 def closest_in_block(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
@@ -74,7 +86,7 @@ def closest_in_block(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
 
     A matrix product makes the shortlist; the distances returned are computed from the differences themselves.
     """
-    found = [pa.schema({"id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.float64()}).empty_table()]
+    found = [_FOUND.empty_table()]
     if block.num_rows == 0:
         return found[0]
     members, member_ids = _vectors(block), block["id"].to_numpy()
@@ -88,5 +100,6 @@ def closest_in_block(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
         distances = np.linalg.norm(points[rows] - members[columns], axis=1)
         order = np.lexsort((member_ids[columns], distances, rows))
         kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append(pa.table([ids[rows[kept]], member_ids[columns[kept]], distances[kept]], schema=found[0].schema))
+        pairs = [ids[rows], member_ids[columns], distances, chunk["reach"].to_numpy()[rows]]
+        found.append(pa.table([column[kept] for column in pairs], schema=_FOUND))
     return pa.concat_tables(found)

@@ -5,16 +5,19 @@ visits only the cells that this bound can reach. Crowded cells are split into bl
 so a task compares two bounded sets and emits at most k rows per visitor.
 """
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipewatch.functions import draws
 from swipewatch.operators import distances
 from swipewatch.policy import SEED
+from swipewatch.session import task_count
 from swipewatch.sources.workspace import materialize
 
 NEIGHBOR_SCHEMA = "id bigint, neighbor_rank int, neighbor_id bigint, distance double"
@@ -23,73 +26,104 @@ NEIGHBOR_SCHEMA = "id bigint, neighbor_rank int, neighbor_id bigint, distance do
 MAX_CELLS = 2**14
 # Sending a point to a cell costs about as much as comparing it with this many points there.
 CELL_POINTS = 512
+BLOCK_ROWS = 8192
+
 _SAMPLED_POINTS_PER_CELL = 64
 _CLUSTERING_PASSES = 4
-
-# In d dimensions, the step to a neighbour covers about 1/sqrt(d) of its length in any given direction. The
-# approximate search looks this many such spans beyond a cell's border.
-_APPROXIMATE_SPANS = 1.25
+# The points whose exact neighbours calibrate an approximate search; they pin its recall to about one point.
+_PILOT_POINTS = 400
 
 
 def nearest_neighbors(
-    points: DataFrame, k: int, approximate: bool = False, cell_points: int = CELL_POINTS, block_rows: int = 8192
+    points: DataFrame, k: int, recall: float = 1.0, cell_points: int = CELL_POINTS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For each point (``id``, ``vector``), its ``k`` nearest others by Euclidean distance, or all if there are fewer.
 
-    The search is exact, with equal distances ranked by lower id. How many cells it can skip depends on how the
-    points cluster; in many dimensions it may visit most of them. ``approximate`` also skips the cells that are
-    merely unlikely to hold a neighbour. It still returns ``k`` others with their true distances.
+    By default the search is exact, with equal distances ranked by lower id. How many cells it can skip depends on
+    how the points cluster; in many dimensions it may visit most of them.
+
+    A ``recall`` below 1 asks for only about that share of the true neighbours. An exact search for a few pilot
+    points measures how far beyond its own cell a point has to look for it. Every point still gets ``k`` others with
+    their true distances.
     """
     spark = points.sparkSession
     points = materialize(points.select("id", "vector"))
-    count, dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    count = points.count()
     if count < 2:
         return spark.createDataFrame([], NEIGHBOR_SCHEMA)
-    reach = min(1.0, _APPROXIMATE_SPANS / math.sqrt(dimensions)) if approximate else 1.0
-    centres = spark.sparkContext.broadcast(_cell_centres(points, count, cell_points))
-
-    placed = materialize(
-        points.mapInArrow(
-            lambda batches: distances.with_home_cell(batches, centres.value),
-            "id bigint, vector array<double>, cell int",
+    cells = _Cells.of(points.coalesce(task_count(spark, count, cell_points)), count, cell_points, block_rows)
+    reach = 1.0
+    if recall < 1 and count > 2 * _PILOT_POINTS:
+        pilot = cells.search(k, reach, asks=draws.uniform("id", SEED, "pilot") < _PILOT_POINTS / count)
+        (reach,) = pilot.agg(F.percentile("reach", recall)).first()
+    return cells.search(k, reach, asks=F.lit(True)).drop("reach")
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The points with their ``cell`` and ``block``, the number of ``blocks`` per cell, and the cells' centres."""
+
+    members: DataFrame
+    blocks: DataFrame
+    centres: Broadcast
+    block_rows: int
+
+    @classmethod
+    def of(cls, points: DataFrame, count: int, cell_points: int, block_rows: int) -> "_Cells":
+        centres = points.sparkSession.sparkContext.broadcast(_cell_centres(points, count, cell_points))
+        placed = materialize(
+            points.mapInArrow(
+                lambda batches: distances.with_home_cell(batches, centres.value),
+                "id bigint, vector array<double>, cell int",
+            )
+        )
+        blocks = _pieces_per_cell(placed, block_rows, "blocks")
+        return cls(placed.join(blocks, "cell").withColumn("block", _piece("blocks")), blocks, centres, block_rows)
+
+    def search(self, k: int, reach: float, asks: Column) -> DataFrame:
+        """The neighbours of the points that ``asks`` selects, each with the ``reach`` that it took to find it."""
+        visits = self._visits(k, reach, asks)
+        shards = _pieces_per_cell(visits, self.block_rows, "shards")
+        visitors = (
+            visits.join(self.blocks, "cell")
+            .join(shards, "cell")
+            .select(*visits.columns, _every_piece("blocks").alias("block"), _piece("shards").alias("shard"))
+        )
+        candidates = (
+            _without_surplus_copies(self.members, k)
+            .join(shards, "cell")
+            .select("id", "vector", "cell", "block", _every_piece("shards").alias("shard"))
+        )
+        task = ["cell", "block", "shard"]
+        found = (
+            visitors.groupBy(*task)
+            .cogroup(candidates.groupBy(*task))
+            .applyInArrow(
+                lambda guests, block: distances.closest_in_block(guests, block, k),
+                "id bigint, neighbor_id bigint, distance double, reach double",
+            )
         )
-    )
-    blocks = _pieces_per_cell(placed, block_rows, "blocks")
-    members = placed.join(blocks, "cell").withColumn("block", _piece("blocks"))
-    planned = members.groupBy("cell", "block").applyInArrow(
-        lambda block: distances.plan_visits(block, centres.value, k, reach),
-        "id bigint, vector array<double>, `limit` double, cells array<int>",
-    )
-    visits = materialize(planned).select("id", "vector", "limit", F.explode("cells").alias("cell"))
-    shards = _pieces_per_cell(visits, block_rows, "shards")
-
-    task = ["cell", "block", "shard"]
-    visitors = (
-        visits.join(blocks, "cell")
-        .join(shards, "cell")
-        .select(*visits.columns, _every_piece("blocks").alias("block"), _piece("shards").alias("shard"))
-    )
-    candidates = (
-        _without_surplus_copies(members, k)
-        .join(shards, "cell")
-        .select("id", "vector", "cell", "block", _every_piece("shards").alias("shard"))
-    )
-    found = (
-        visitors.groupBy(*task)
-        .cogroup(candidates.groupBy(*task))
-        .applyInArrow(
-            lambda guests, block: distances.closest_in_block(guests, block, k),
-            "id bigint, neighbor_id bigint, distance double",
+        rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
+        ranked = found.select("id", rank.alias("neighbor_rank"), "neighbor_id", "distance", "reach")
+        return ranked.where(F.col("neighbor_rank") <= k)
+
+    def _visits(self, k: int, reach: float, asks: Column) -> DataFrame:
+        centres = self.centres
+        planned = (
+            self.members.withColumn("asks", asks)
+            .groupBy("cell", "block")
+            .applyInArrow(
+                lambda block: distances.plan_visits(block, centres.value, k, reach),
+                "id bigint, vector array<double>, `limit` double, cell array<int>, reach array<double>",
+            )
         )
-    )
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
-    return found.select("id", rank.alias("neighbor_rank"), "neighbor_id", "distance").where(F.col("neighbor_rank") <= k)
+        return materialize(planned).select("id", "vector", "limit", F.inline(F.arrays_zip("cell", "reach")))
 
 
 def _cell_centres(points: DataFrame, count: int, cell_points: int) -> np.ndarray:
     """Rough k-means centres. Their quality affects only the amount of work, never an exact result."""
     cells = max(2, min(MAX_CELLS, count // cell_points))
-    sample = points.sample(fraction=min(1.0, cells * _SAMPLED_POINTS_PER_CELL / count), seed=SEED)
+    sample = points.where(draws.uniform("id", SEED, "centres") < cells * _SAMPLED_POINTS_PER_CELL / count)
     clustering = KMeans(k=cells, initMode="random", maxIter=_CLUSTERING_PASSES, seed=SEED)
     return np.array(clustering.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters())
 

@@ -68,6 +68,6 @@ def fraud_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fraud_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five close other train frauds for each, found by searching only the most promising cells."""
+    """Five close other train frauds for each, about nine in ten of them among the true five nearest."""
     frauds = read_dataset(spark, data_dir).train_points().where(is_fraud())
-    return nearest_neighbors(frauds, resampling.NEIGHBORS, approximate=True)
+    return nearest_neighbors(frauds, resampling.NEIGHBORS, resampling.APPROXIMATE_RECALL)

@@ -9,7 +9,7 @@ from swipewatch.analytics import quality, warehouse
 from swipewatch.operators.balance import spread
 from swipewatch.session import concurrently
 from swipewatch.sources import storage
-from swipewatch.sources.tables import read_table, read_transactions
+from swipewatch.sources.tables import SCHEMAS, read_table, read_transactions
 from swipewatch.sources.workspace import materialize, output_folder
 
 __all__ = ["load_transactions_table", "load_verification", "upsert_feed_transactions", "merge_label_updates"]
@@ -45,6 +45,16 @@ def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_profile(read_transactions(spark, data_dir))
 
 
+def feed_quarantine(spark: SparkSession, folder: str) -> storage.KeyedTable:
+    """The invalid messages of all upserts into an output folder, each once and with its ``fault``."""
+    return storage.KeyedTable(spark, f"{folder}/feed_quarantine", f"{SCHEMAS['transaction_feed']}, fault string")
+
+
+def unmatched_verdicts(spark: SparkSession, folder: str) -> storage.Snapshots:
+    """The winning verdicts of all merges into an output folder whose transaction is not in the table."""
+    return storage.Snapshots(spark, f"{folder}/unmatched_verdicts", "txn_id bigint, reported_at timestamp, class int")
+
+
 def _stored_copy(rows: DataFrame, path: str) -> storage.KeyedTable:
     """The keyed table at ``path``, started from ``rows`` unless an earlier run has done so."""
     table = storage.KeyedTable(rows.sparkSession, path, rows.schema)
@@ -64,7 +74,7 @@ def upsert_feed_transactions(spark: SparkSession, data_dir: str, output_dir: str
     table, _ = concurrently(
         spark,
         lambda: _stored_copy(initial, f"{folder}/current_transactions"),
-        lambda: storage.overwrite(warehouse.faulty_messages(feed), f"{folder}/feed_quarantine"),
+        lambda: feed_quarantine(spark, folder).upsert(warehouse.faulty_messages(feed)),
     )
     before = table.read()
     _, expected = concurrently(
@@ -85,23 +95,25 @@ def merge_label_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge chargeback and review verdicts into the labels of a stored copy of the transactions; the latest wins.
 
     The copy remembers each row's winning verdict, so verdicts may come in any batches and any order. Those that
-    match no transaction go to ``unmatched_verdicts``.
+    match no transaction are kept in ``unmatched_verdicts`` and tried again with the next batch.
     """
     folder = output_folder(spark, "labels", output_dir)
     initial = read_transactions(spark, data_dir).withColumns(
         {"previous_class": F.col("class"), "reported_at": F.lit(None).cast("timestamp")}
     )
+    waiting = unmatched_verdicts(spark, folder)
+    updates = read_table(spark, data_dir, "label_updates").drop("note").unionByName(waiting.read())
     table, verdicts = concurrently(
         spark,
         lambda: _stored_copy(initial, f"{folder}/labelled_transactions"),
-        lambda: materialize(warehouse.latest_verdicts(read_table(spark, data_dir, "label_updates"))),
+        lambda: materialize(warehouse.latest_verdicts(updates)),
     )
     matched = materialize(table.read().join(verdicts, "id"))
     unmatched = verdicts.join(matched, "id", "left_anti").select(F.col("id").alias("txn_id"), "verdict.*")
     _, unmatched_count = concurrently(
         spark,
         lambda: table.upsert(warehouse.relabelled(matched)),
-        lambda: storage.overwrite(unmatched, f"{folder}/unmatched_verdicts").count(),
+        lambda: waiting.read(waiting.write(unmatched)).count(),
     )
     log.info("%d verdicts match no transaction", unmatched_count)
     changed = F.col("class") != F.col("previous_class")

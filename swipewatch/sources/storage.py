@@ -137,7 +137,8 @@ class KeyedTable:
         return Snapshots(self.spark, f"{self.path}/loads", self.schema)
 
     def _changes(self) -> Snapshots:
-        return Snapshots(self.spark, f"{self.path}/changes_to_load_{self._loaded().latest()}", self.schema)
+        load = self._loaded().latest()
+        return Snapshots(self.spark, f"{self.path}/changes" + ("" if load is None else f"_to_load_{load}"), self.schema)
 
 
 def _override(rows: DataFrame, replacements: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +10,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from swipewatch.models import experiments
+from swipewatch.models.learners import Boosting, Forest
+
 COMPONENTS = [f"v{number}" for number in range(1, 29)]
 HEADER = ["Time", *[name.upper() for name in COMPONENTS], "Amount", "Class"]
 
@@ -39,6 +43,13 @@ SCHEMAS = {
     "saved_model": {"feature": pa.string(), "center": pa.float64(), "spread": pa.float64(), "weight": pa.float64()},
 }
 
+# The standard experiments with ensembles small enough to fit in seconds.
+QUICK_EXPERIMENTS = (
+    *experiments.STANDARD_EXPERIMENTS[:4],
+    replace(experiments.FOREST, learner=Forest(trees=30)),
+    replace(experiments.BOOSTED, learner=Boosting(rounds=15)),
+)
+
 BUSY_CARD = 7
 MODELS = ["LR_no_handling", "LR_SMOTE", "RF_class_weight", "lr twin, 100%", "GBT_class_weight"]
 

@@ -1,12 +1,15 @@
-"""Comparing tables, and running the plain-SQL statements in DuckDB."""
+"""Comparing tables, running the plain-SQL statements in DuckDB, and brute-force versions of the numerical jobs."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tests.made_up import SCHEMAS
 
@@ -49,3 +52,62 @@ def average_precision(labels, scores) -> float:
     """Step-wise average precision, straight from its definition."""
     labels, scores = np.asarray(labels), np.asarray(scores)
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])) if labels.any() else 0.0
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame, key: Column | str | None = None) -> float:
+    """The share of the rows that the fullest partition holds, or the most frequent value of ``key``."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id() if key is None else key).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def logistic_objective(inputs, labels, weights, coefficients) -> float:
+    """The weighted log loss plus half the squared length of the coefficients; the last one is the intercept."""
+    margins = inputs @ coefficients[:-1] + coefficients[-1]
+    return float(weights @ (np.logaddexp(0, margins) - labels * margins) + coefficients[:-1] @ coefficients[:-1] / 2)
+
+
+def logistic_probabilities(inputs, coefficients):
+    """The probabilities that the coefficients give."""
+    return np.exp(-np.logaddexp(0, -(inputs @ coefficients[:-1] + coefficients[-1])))
+
+
+def logistic_minimiser(inputs, labels, weights):
+    """The coefficients that minimise ``logistic_objective``, by Newton's method with step halving."""
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    penalty = np.diag([1.0] * inputs.shape[1] + [0.0])
+    best = np.zeros(design.shape[1])
+    for _ in range(60):
+        chance = logistic_probabilities(inputs, best)
+        gradient = design.T @ (weights * (chance - labels)) + penalty @ best
+        step = np.linalg.solve((design.T * (weights * chance * (1 - chance))) @ design + penalty, gradient)
+        trials = [best - step / 2**halvings for halvings in range(12)]
+        best = min(trials, key=lambda trial: logistic_objective(inputs, labels, weights, trial))
+        if np.abs(step).max() < 1e-9:
+            break
+    return best
+
+
+def balanced_weights(labels):
+    """Weights that give each class half of the total."""
+    return len(labels) / (2 * np.bincount(labels)[labels])
+
+
+def distance_matrix(vectors):
+    """All Euclidean distances, with infinity from a point to itself."""
+    distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
+    np.fill_diagonal(distances, np.inf)
+    return distances
+
+
+def assert_even_over_time(drawn_ids, population) -> None:
+    """Each tenth of a pandas table in time order supplies its share of the drawn ids, within sampling noise."""
+    tenths = np.array_split(population.sort_values(["time_seconds", "id"])["id"].to_numpy(), 10)
+    for tenth in tenths:
+        assert abs(np.isin(tenth, drawn_ids).sum() - len(drawn_ids) / 10) <= 2 * math.sqrt(len(drawn_ids))
