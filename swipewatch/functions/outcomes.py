@@ -1,5 +1,7 @@
 """Labels, scores and the metrics of a confusion matrix held in the columns ``tp``, ``fp``, ``fn`` and ``tn``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def volume_and_rate(places: int = 3) -> list[Column]:
     ]
 
 
+def logistic(terms: Sequence[str]) -> Column:
+    """The probability whose log-odds are the sum of some SQL terms."""
+    return 1 / (1 + F.exp(-F.expr(" + ".join(terms) or "0D")))
+
+
 def flagged(threshold: float) -> Column:
     """Whether the score reaches the threshold; equality flags."""
     return F.col("fraud_prob") >= threshold

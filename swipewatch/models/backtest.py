@@ -3,21 +3,33 @@
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.analytics.evaluation import performance_by
 from swipewatch.functions import clock
-from swipewatch.functions.outcomes import CELLS, class_counts
+from swipewatch.functions.outcomes import CELLS, class_counts, logistic
 from swipewatch.models import learners
 from swipewatch.models.dataset import ClassCounts
-from swipewatch.models.scaling import Scaling
+from swipewatch.models.scaling import Scaling, input_moments
+from swipewatch.operators.balance import spread
 from swipewatch.operators.lookup import Lookup
 from swipewatch.policy import DEFAULT_COSTS, Costs
-from swipewatch.session import concurrently
+from swipewatch.session import WIDE_ROW_SETTINGS, concurrently, preferring
 from swipewatch.sources.tables import COMPONENTS
 
-_MODEL_SCHEMA = "day int, train_rows bigint, train_fraud bigint, intercept double, centers array<double>, slopes array<double>"
+# A day's model: a raw input x adds slope * (x - center) to the intercept.
+_DAILY_MODEL = pa.schema(
+    {
+        "day": pa.int32(),
+        "train_rows": pa.int64(),
+        "train_fraud": pa.int64(),
+        "intercept": pa.float64(),
+        "centers": pa.list_(pa.float64()),
+        "slopes": pa.list_(pa.float64()),
+    }
+)
 
 
 def _trainable_days(rows: DataFrame) -> dict[int, ClassCounts]:
@@ -30,35 +42,39 @@ def _trainable_days(rows: DataFrame) -> dict[int, ClassCounts]:
     return days
 
 
+def _daily_models(rows: DataFrame, inputs: Sequence[str], learner: learners.Logistic) -> Lookup:
+    """One pass gives every day's scaling; the fits then run side by side, each reading only its own past."""
+    spark, even = rows.sparkSession, spread(rows, "id")
+    days, moments = concurrently(spark, lambda: _trainable_days(rows), lambda: input_moments(even, inputs, ["day"]))
+
+    def fit_before(day: int, counts: ClassCounts) -> dict:
+        scaling = Scaling.pooled(moments[moments["day"] < day], inputs)
+        past = even.where(F.col("time_seconds") < float(day * clock.DAY))
+        points = past.select("id", "class", scaling.vector().alias("vector"))
+        model = learners.fit(learner, points, counts, learner.class_weights(counts), scaling).stages[-1]
+        slopes = model.coefficients.toArray() / scaling.spreads
+        return dict(zip(_DAILY_MODEL.names, (day, counts.total, counts.fraud, model.intercept, scaling.centers, slopes)))
+
+    models = concurrently(spark, *[partial(fit_before, day, counts) for day, counts in days.items()])
+    table = spark.createDataFrame(pa.Table.from_pylist(models, _DAILY_MODEL))
+    return Lookup(table, ["day"], len(days), extra_bytes=16 * len(inputs) + 64)
+
+
 def walk_forward(
     transactions: DataFrame,
     inputs: Sequence[str] = COMPONENTS,
-    learner: learners.Logistic = learners.Logistic(),
+    learner: learners.Logistic | None = None,
     costs: Costs = DEFAULT_COSTS,
 ) -> DataFrame:
     """Per day: the PR-AUC, errors and cost of a class-weighted logistic regression fitted on all earlier days.
 
-    The daily fits run side by side, each reading only its own past. Their coefficients form a small table, so all
-    days are then scored and evaluated in one pass.
+    The daily coefficients form a small table, so all days are scored and evaluated in one pass.
     """
-    spark = transactions.sparkSession
-    rows = transactions.select("id", "time_seconds", clock.period(clock.DAY).alias("day"), "class", *inputs)
-    days = _trainable_days(rows)
-
-    def fit_before(day: int) -> tuple:
-        past, counts = rows.where(F.col("time_seconds") < float(day * clock.DAY)), days[day]
-        scaling = Scaling.fit(past, inputs)
-        points = past.select("id", "class", scaling.vector().alias("vector"))
-        model = learners.fit(learner, points, counts, learner.class_weights(counts), scaling).stages[-1]
-        slopes = (model.coefficients.toArray() / scaling.spreads).tolist()
-        return day, counts.total, counts.fraud, model.intercept, list(scaling.centers), slopes
-
-    models = spark.createDataFrame(concurrently(spark, *[partial(fit_before, day) for day in days]), _MODEL_SCHEMA)
-    values = Scaling.identity(inputs).expressions()
-    log_odds = " + ".join(["intercept", *[f"slopes[{i}] * ({x} - centers[{i}])" for i, x in enumerate(values)]])
-    lookup = Lookup(models, ["day"], len(days), extra_bytes=16 * len(inputs) + 64)
-    matched = lookup.attach(rows, spread_by="id", how="inner")
-    scored = matched.withColumn("fraud_prob", 1 / (1 + F.exp(-F.expr(log_odds))))
+    rows = transactions.selectExpr("id", "time_seconds", "class", *inputs).withColumn("day", clock.period(clock.DAY))
+    terms = [f"slopes[{i}] * ({x} - centers[{i}])" for i, x in enumerate(Scaling.identity(inputs).expressions())]
+    with preferring(rows.sparkSession, WIDE_ROW_SETTINGS):
+        models = _daily_models(rows, inputs, learner or learners.Logistic())
+    scored = models.attach(rows, spread_by="id", how="inner").withColumn("fraud_prob", logistic(["intercept", *terms]))
     return (
         performance_by(scored, ["day", "train_rows", "train_fraud"], costs)
         .withColumnsRenamed({"scored_rows": "test_rows", "fraud_count": "test_fraud"})

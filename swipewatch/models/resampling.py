@@ -11,7 +11,7 @@ from swipewatch.operators.neighbors import nearest_neighbors
 from swipewatch.operators.ordering import number_rows
 from swipewatch.operators.sampling import exact_sample
 from swipewatch.policy import FRAUD, SEED
-from swipewatch.session import task_count
+from swipewatch.session import concurrently, task_count
 from swipewatch.sources.workspace import materialize
 
 NEIGHBORS = 5
@@ -29,6 +29,31 @@ def synthetic_count(counts: ClassCounts) -> int:
     return max(counts.legit - counts.fraud, 0) if counts.fraud >= 2 else 0
 
 
+def _segments(frauds: DataFrame, fraud_count: int, k: int, recall: float) -> Lookup:
+    """The lines from each fraud to each of its nearest frauds, with ``segment`` numbers from 1 without gaps."""
+    frauds = materialize(frauds.select("id", "vector"))
+    neighbors, numbered, sample = concurrently(
+        frauds.sparkSession,
+        lambda: nearest_neighbors(frauds, k, recall),
+        lambda: number_rows(frauds, ["id"], row_count=fraud_count),
+        frauds.first,
+    )
+    per_fraud = max(min(k, fraud_count - 1), 0)
+    segments = (
+        neighbors.join(numbered, "id")
+        .join(frauds.toDF("neighbor_id", "end"), "neighbor_id")
+        .select(
+            ((F.col("position") - 1) * per_fraud + F.col("neighbor_rank")).alias("segment"),
+            F.col("id").alias("base_id"),
+            "neighbor_id",
+            F.col("vector").alias("start"),
+            "end",
+        )
+    )
+    vector_bytes = 8 * len(sample["vector"]) + 32 if sample else 0
+    return Lookup(segments, ["segment"], fraud_count * per_fraud, extra_bytes=2 * vector_bytes)
+
+
 def synthetic_frauds(
     points: DataFrame, counts: ClassCounts, k: int = NEIGHBORS, seed: int = SEED, recall: float = 1.0
 ) -> DataFrame:
@@ -36,37 +61,20 @@ def synthetic_frauds(
 
     Each row, numbered by ``synthetic_no``, is a ``vector`` at the share ``gap`` of the way from a random fraud
     ``base_id`` to a random one of its ``k`` nearest frauds ``neighbor_id``. Every fraud has equally many such
-    segments, so one uniform draw over the numbered segments picks both ends. Lower the ``recall`` of the
-    neighbour search when there are too many frauds for an exact one.
+    segments, so one uniform draw over the numbered segments picks both ends. Lower the ``recall`` of the neighbour
+    search when there are too many frauds for an exact one.
     """
     spark, wanted = points.sparkSession, synthetic_count(counts)
-    frauds = materialize(points.where(is_fraud()).select("id", "vector"))
-    per_fraud = max(min(k, counts.fraud - 1), 0)
-    segment_count = counts.fraud * per_fraud
-    segments = (
-        nearest_neighbors(frauds, k, recall)
-        .join(number_rows(frauds, ["id"], row_count=counts.fraud), "id")
-        .join(frauds.toDF("neighbor_id", "neighbor_vector"), "neighbor_id")
-        .select(
-            ((F.col("position") - 1) * per_fraud + F.col("neighbor_rank")).alias("segment"),
-            F.col("id").alias("base_id"),
-            "neighbor_id",
-            "vector",
-            F.zip_with("neighbor_vector", "vector", lambda end, start: end - start).alias("step"),
-        )
-    )
-    (dimensions,) = frauds.select(F.size("vector")).first() or (1,)
+    segments = _segments(points.where(is_fraud()), counts.fraud, k, recall)
     drawn = (
         spark.range(1, wanted + 1, numPartitions=task_count(spark, wanted))
         .toDF("synthetic_no")
-        .withColumn("segment", draws.choice("synthetic_no", seed, "segment", max(segment_count, 1)))
+        .withColumn("segment", draws.choice("synthetic_no", seed, "segment", max(segments.row_count, 1)))
         .withColumn("gap", draws.uniform("synthetic_no", seed, "gap"))
     )
-    lookup = Lookup(segments, ["segment"], segment_count, extra_bytes=16 * dimensions + 64)
-    placed = lookup.attach(drawn, spread_by="synthetic_no", how="inner")
-    between = ", ".join(f"vector[{i}] + gap * step[{i}]" for i in range(dimensions))
-    return placed.selectExpr(
-        "synthetic_no", f"{FRAUD} AS class", "base_id", "neighbor_id", "gap", f"array({between}) AS vector"
+    between = F.zip_with("start", "end", lambda start, end: start + F.col("gap") * (end - start))
+    return segments.attach(drawn, spread_by="synthetic_no", how="inner").select(
+        "synthetic_no", F.lit(FRAUD).alias("class"), "base_id", "neighbor_id", "gap", between.alias("vector")
     )
 
 

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,21 +27,28 @@ class Scaling:
     @classmethod
     def fit(cls, train: DataFrame, inputs: Sequence[str]) -> "Scaling":
         """Means and deviations of the train rows. A constant input gets spread 1 and so becomes exactly 0."""
-        unscaled = cls.identity(inputs)
-        values = train.select(F.posexplode_outer(unscaled.vector()).alias("index", "x"))
-        constant = F.min("x") == F.max("x")
-        moments = values.groupBy("index").agg(
-            F.when(constant, F.min("x")).otherwise(F.avg("x")),
-            F.when(constant | (F.stddev_pop("x") == 0), 1.0).otherwise(F.stddev_pop("x")),
-        )
-        rows = sorted(moments.collect())
-        return cls(unscaled.inputs, *zip(*(row[1:] for row in rows))) if rows else unscaled
+        return cls.pooled(input_moments(train, inputs), inputs)
+
+    @classmethod
+    def pooled(cls, moments: pd.DataFrame, inputs: Sequence[str]) -> "Scaling":
+        """``fit`` on all the groups of rows that some ``input_moments`` describe, without reading them again."""
+        if moments.empty:
+            return cls.identity(inputs)
+        centers, spreads = [], []
+        for _, groups in moments.groupby("input"):
+            mean = np.average(groups["mean"], weights=groups["rows"])
+            variance = np.average(groups["variance"] + (groups["mean"] - mean) ** 2, weights=groups["rows"])
+            constant = groups["low"].min() == groups["high"].max()
+            centers.append(float(groups["low"].min() if constant else mean))
+            spreads.append(1.0 if constant or variance == 0 else float(np.sqrt(variance)))
+        return cls(tuple(inputs), tuple(centers), tuple(spreads))
 
     def expressions(self) -> list[str]:
         """The SQL for each scaled input."""
+        filled = [f"coalesce(double(`{name}`), 0D)" for name in self.inputs]
         return [
-            f"(coalesce(double(`{name}`), 0D) - {center!r}D) / {spread!r}D"
-            for name, center, spread in zip(self.inputs, self.centers, self.spreads)
+            value if (center, spread) == (0, 1) else f"({value} - {center!r}D) / {spread!r}D"
+            for value, center, spread in zip(filled, self.centers, self.spreads)
         ]
 
     def vector(self) -> Column:
@@ -54,3 +63,16 @@ class Scaling:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per input: ``feature``, ``center`` and ``spread``."""
         return small_table(spark, feature=self.inputs, center=self.centers, spread=self.spreads)
+
+
+def input_moments(rows: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> pd.DataFrame:
+    """Per ``input`` number and each of a few groups: ``rows``, ``mean``, ``variance``, ``low`` and ``high``."""
+    values = rows.select(*by, F.posexplode_outer(Scaling.identity(inputs).vector()).alias("input", "x"))
+    moments = values.groupBy(*by, "input").agg(
+        F.count("*").alias("rows"),
+        F.avg("x").alias("mean"),
+        F.var_pop("x").alias("variance"),
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
+    )
+    return pd.DataFrame(moments.collect(), columns=moments.columns)

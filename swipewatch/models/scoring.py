@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock, money
-from swipewatch.functions.outcomes import SCORE_PLACES, flagged
+from swipewatch.functions.outcomes import SCORE_PLACES, flagged, logistic
 from swipewatch.models.scaling import Scaling
 from swipewatch.policy import DEFAULT_THRESHOLD, OPERATING_THRESHOLD
 from swipewatch.sources.tables import COMPONENTS, small_table
@@ -41,12 +41,11 @@ def with_row_inputs(rows: DataFrame) -> DataFrame:
 
 def probability(table: DataFrame, inputs: tuple[str, ...] = ROW_INPUTS) -> Column:
     """The fraud probability by a model table. Only ``inputs`` and the intercept are read; null inputs count as 0."""
-    terms = sorted(table.where(F.col("feature").isin(*inputs, INTERCEPT)).collect())
-    log_odds = ["0D"]
-    for term in terms:
-        value = "1D" if term.feature == INTERCEPT else f"coalesce(double(`{term.feature}`), 0D)"
-        log_odds.append(f"{term.weight!r}D * ({value} - {term.center!r}D) / {term.spread!r}D")
-    return 1 / (1 + F.exp(-F.expr(" + ".join(log_odds))))
+    terms = []
+    for row in sorted(table.where(F.col("feature").isin(*inputs, INTERCEPT)).collect()):
+        value = "1D" if row.feature == INTERCEPT else f"coalesce(double(`{row.feature}`), 0D)"
+        terms.append(f"{row.weight!r}D * ({value} - {row.center!r}D) / {row.spread!r}D")
+    return logistic(terms)
 
 
 def predictions(scored: DataFrame, optimal: float = OPERATING_THRESHOLD) -> DataFrame:

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from swipewatch.operators.slicing import SLICE, assign_slices, sample_cuts
 
+# However few tasks there are, ``keys_at`` then sorts no more than a sixteenth of the rows.
+_SLICES_PER_POSITION = 16
+
 
 def accumulate(
     rows: DataFrame,
@@ -122,7 +125,7 @@ def keys_at(rows: DataFrame, order: Sequence[str], positions: Sequence[int], row
     """
     if not positions:
         return []
-    cuts = sample_cuts(rows, order, row_count)
+    cuts = sample_cuts(rows, order, row_count, _SLICES_PER_POSITION * len(positions))
     sliced = assign_slices(rows.select(*order), order, cuts)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = list(itertools.accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=0))

@@ -51,13 +51,13 @@ def _comparable(key: str) -> Column:
     return F.expr(f"coalesce(double({key}) + 0D, double('-inf'))")
 
 
-def sample_cuts(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> list[Cut]:
-    """Ascending cuts on the SQL expressions ``keys``, one slice per task. ``row_count`` may be an estimate.
+def sample_cuts(rows: DataFrame, keys: Sequence[str], row_count: int | None = None, min_slices: int = 1) -> list[Cut]:
+    """Ascending cuts on the SQL expressions ``keys``: one slice per task, and at least ``min_slices``.
 
-    The cuts use only as many of the keys as it takes to break up the heavily tied values.
+    ``row_count`` may be an estimate. The cuts use only as many of the keys as it takes to break up heavy ties.
     """
     row_count = rows.count() if row_count is None else row_count
-    slices = min(MAX_SLICES, task_count(rows.sparkSession, row_count))
+    slices = min(MAX_SLICES, max(min_slices, task_count(rows.sparkSession, row_count)))
     fraction = min(1.0, max(_MIN_SAMPLED_KEYS, slices * _SAMPLED_KEYS_PER_SLICE) / max(row_count, 1))
     drawn = rows.select(*map(_comparable, keys)).sample(fraction=fraction, seed=SEED).collect()
     sample = sorted(tuple(key) for key in drawn if all(map(math.isfinite, key)))

@@ -20,12 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names inside a folder; none if it is missing."""
-    system, location = _locate(spark, path)
-    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
-
-
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file."""
     system, location = _locate(spark, path)

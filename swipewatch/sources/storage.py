@@ -1,6 +1,6 @@
 """Parquet tables that jobs write. Writing any of them twice leaves the same rows as writing it once."""
 
-import re
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +11,10 @@ from pyspark.sql.types import StructType
 from swipewatch.session import WIDE_ROW_SETTINGS, preferring
 from swipewatch.sources import files
 
+KEPT_VERSIONS = 3
+
 _COMMITTED = "_COMMITTED"
+_catalog_lock = threading.Lock()
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -24,44 +27,39 @@ def _replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
         rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
 
 
-def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def overwrite(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of a Parquet folder and return them as read back."""
-    _replace_folder(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    _replace_folder(rows, path)
+    return read_folder(rows.sparkSession, path, rows.schema)
 
 
-def register(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+def register(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Point the catalog table ``name`` at a Parquet folder, so that analysts can query it in SQL.
 
     The table is external: replacing it changes the catalog entry and never touches files.
     """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table and replacing it would destroy its data; choose another name")
-    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     location = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    table = {"name": name}
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", table)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
-        f"USING parquet {partitioning} LOCATION '{location}'",
-        table,
-    )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-
-
-def publish(rows: DataFrame, path: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    definition = f"({schema.toNullable().toDDL()}) USING parquet LOCATION '{location}'"
+    with _catalog_lock:
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table and replacing it would destroy its data; choose another name")
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        spark.sql(f"CREATE TABLE IDENTIFIER(:name) {definition}", {"name": name})
+
+
+def publish(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Overwrite a Parquet folder, replace the catalog table over it and return the stored rows."""
-    stored = overwrite(rows, path, partition_by)
-    register(rows.sparkSession, name, path, stored.schema, partition_by)
+    stored = overwrite(rows, path)
+    register(rows.sparkSession, name, path, stored.schema)
     return stored
 
 
 @dataclass(frozen=True)
 class Snapshots:
-    """A table that is replaced all at once: each content is a numbered folder, visible once it is complete.
+    """A table that is replaced all at once: each content is a numbered version, visible once it is complete.
 
     A job that stops half-way leaves the previous content in place, and a new content may be derived from the old.
+    Versions take turns in ``KEPT_VERSIONS`` folders, so the table's size does not grow with its age.
     """
 
     spark: SparkSession
@@ -70,15 +68,13 @@ class Snapshots:
 
     def folder(self, version: int) -> str:
         """Where a version lies."""
-        return f"{self.path}/v{version}"
+        return f"{self.path}/slot-{version % KEPT_VERSIONS}"
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest complete version, optionally below a given one; None if there is none."""
-        versions = [int(name[1:]) for name in files.children(self.spark, self.path) if re.fullmatch(r"v\d+", name)]
-        for version in sorted(versions, reverse=True):
-            if (before is None or version < before) and files.exists(self.spark, self._marker(version)):
-                return version
-        return None
+        markers = [files.read_text(self.spark, self._marker(slot)) for slot in range(KEPT_VERSIONS)]
+        versions = [int(marker) for marker in markers if marker]
+        return max((version for version in versions if before is None or version < before), default=None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """A version's rows, by default the latest; empty if nothing was written yet."""
@@ -92,7 +88,7 @@ class Snapshots:
             latest = self.latest()
             version = 0 if latest is None else latest + 1
         _replace_folder(rows, self.folder(version))
-        files.write_text(self.spark, self._marker(version))
+        files.write_text(self.spark, self._marker(version), str(version))
         return version
 
     def _marker(self, version: int) -> str:
@@ -152,10 +148,11 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
-        _replace_folder(rows, f"{self.path}/batch_id={batch_id}")
+        _replace_folder(rows, f"{self.path}/batch_id={batch_id}", self.partition_by)
 
     def read(self) -> DataFrame:
         """All rows with the ``batch_id`` that added them; empty if there is no batch yet."""

@@ -3,6 +3,7 @@
 import functools
 import logging
 import tempfile
+import threading
 import uuid
 from urllib.parse import urlparse
 
@@ -14,6 +15,8 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_setup_lock = threading.Lock()
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -26,15 +29,16 @@ def shared_dir(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset; it then gets a folder that lasts as long as the process.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = _local_folder().name
-    folder = folder.rstrip("/")
-    if in_use is None or urlparse(folder).path not in in_use:
-        context.setCheckpointDir(folder)
+    with _setup_lock:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+            folder = _local_folder().name
+        folder = folder.rstrip("/")
+        if in_use is None or urlparse(folder).path not in in_use:
+            context.setCheckpointDir(folder)
     return folder
 
 

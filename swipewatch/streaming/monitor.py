@@ -1,4 +1,9 @@
-"""Matches streaming scores with streaming labels and keeps each model's hourly confusion matrix current."""
+"""Matches streaming scores with streaming labels and keeps each model's hourly confusion matrix current.
+
+Either side may come first, by any delay, so neither can ever be forgotten. A join of the two streams would hold the
+whole history in its state stores; here a few columns of it go to a Parquet log instead. Ids grow with time, so a
+micro-batch reads only the end of that log.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +11,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions import clock, outcomes
 from swipewatch.policy import DEFAULT_COSTS, DEFAULT_THRESHOLD, Costs
-from swipewatch.sources.storage import Snapshots
-from swipewatch.streaming.runtime import first_copies, launch
+from swipewatch.sources.storage import BatchLog, Snapshots
+from swipewatch.streaming.runtime import launch
 
-_SCHEMA = "model string, hour_index int, tp bigint, fp bigint, fn bigint, tn bigint, total_cost bigint"
+_KEYS = ("model", "hour_index")
+# An event is a score, with ``model`` and ``is_flagged``, or else a label, with ``class`` and ``hour_index``.
+_EVENT_SCHEMA = "id bigint, model string, is_flagged boolean, class int, hour_index int"
+_MATRIX_SCHEMA = "model string, hour_index int, tp bigint, fp bigint, fn bigint, tn bigint, total_cost bigint"
 
 
 def _matrices(spark: SparkSession, folder: str) -> Snapshots:
-    return Snapshots(spark, f"{folder}/hourly_confusion", _SCHEMA)
+    return Snapshots(spark, f"{folder}/hourly_confusion", _MATRIX_SCHEMA)
+
+
+def _new_matches(events: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of a score and its label that a batch completes. A repeated score counts from its first copy."""
+    batch, is_score = F.col("batch_id"), F.isnotnull("model")
+    (lowest_id,) = events.where(batch == batch_id).agg(F.min("id")).first()
+    relevant = events.where((batch <= batch_id) & (F.col("id") >= F.lit(lowest_id)))
+    scores = relevant.where(is_score).groupBy("id", "model", "is_flagged").agg(F.min(batch).alias("scored_in"))
+    labels = relevant.where(~is_score).select("id", "class", "hour_index", batch.alias("labelled_in"))
+    return scores.join(labels, "id").where(F.greatest("scored_in", "labelled_in") == batch_id)
 
 
 def start(
@@ -24,28 +42,25 @@ def start(
     threshold: float = DEFAULT_THRESHOLD,
     costs: Costs = DEFAULT_COSTS,
 ) -> StreamingQuery:
-    """Begin monitoring. Either side may come first, by any delay: the join keeps a few columns of both in state.
-
-    A join of two streams can only append, so its new matches are counted per micro-batch and added to the totals
-    of the batch before. A replayed batch starts from those same totals again.
-    """
-    spark, keys = scores.sparkSession, ["model", "hour_index"]
+    """Begin monitoring. New matches are added to the totals of the batch before, from which a replay starts again."""
     decisions = scores.where(F.isnotnull("fraud_prob")).select(
         F.col("txn_id").alias("id"), "model", outcomes.flagged(threshold).alias("is_flagged")
     )
     labels = transactions.select("id", "class", clock.period(clock.HOUR).alias("hour_index"))
-    matches = first_copies(decisions, ["id", "model"]).join(labels, "id")
 
     def add_matches(batch: DataFrame, batch_id: int) -> None:
-        table = _matrices(batch.sparkSession, folder)
-        counts = batch.groupBy(*keys).agg(*outcomes.confusion_counts(F.col("is_flagged")))
+        spark = batch.sparkSession
+        log, table = BatchLog(spark, f"{folder}/events", _EVENT_SCHEMA), _matrices(spark, folder)
+        log.append(batch, batch_id)
+        counts = _new_matches(log.read(), batch_id).groupBy(*_KEYS).agg(*outcomes.confusion_counts(F.col("is_flagged")))
         earlier = table.latest(before=batch_id)
         if earlier is not None:
             both = counts.union(table.read(earlier).select(counts.columns))
-            counts = both.groupBy(*keys).agg(*[F.sum(cell).alias(cell) for cell in outcomes.CELLS])
+            counts = both.groupBy(*_KEYS).agg(*[F.sum(cell).alias(cell) for cell in outcomes.CELLS])
         table.write(counts.withColumn("total_cost", outcomes.total_cost(*costs)), batch_id)
 
-    return launch(spark, matches.writeStream.foreachBatch(add_matches), folder, every)
+    events = decisions.unionByName(labels, allowMissingColumns=True)
+    return launch(scores.sparkSession, events.writeStream.foreachBatch(add_matches), folder, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

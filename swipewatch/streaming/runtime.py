@@ -14,6 +14,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -23,7 +24,9 @@ def launch(spark: SparkSession, writer: DataStreamWriter, folder: str, every: st
     It works off what has arrived and stops, or with ``every`` (such as ``"10 seconds"``) keeps running.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with preferring(spark, _STATE_DEFAULTS | WIDE_ROW_SETTINGS):
+    # Every shuffle partition is a state store to open and commit in each batch; unless told otherwise, one per core.
+    stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with preferring(spark, _STATE_DEFAULTS | WIDE_ROW_SETTINGS | stores):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 

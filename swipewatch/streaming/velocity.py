@@ -22,14 +22,14 @@ FEATURES = ("txn_count_last_1hr", "amount_sum_last_1hr", "txn_count_last_24hr",
 _SCHEMA = (
     "id bigint, card_id bigint, time_seconds double, arrival_seconds double, amount decimal(12,2), "
     "txn_count_last_1hr bigint, amount_sum_last_1hr decimal(20,2), txn_count_last_24hr bigint, "
-    "seconds_since_last_txn double"
+    "seconds_since_last_txn double, day bigint"
 )
 # The level at which all new messages look back on the stored ones.
 _STORED_LEVEL = -1
 
 
 def _features_table(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, f"{folder}/card_velocity", _SCHEMA)
+    return BatchLog(spark, f"{folder}/card_velocity", _SCHEMA, partition_by=["day"])
 
 
 def _relevant_history(history: DataFrame, messages: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _relevant_history(history: DataFrame, messages: DataFrame) -> DataFrame:
         F.min("arrival_seconds").alias("first_arrival"),
     )
     return (
-        Lookup.measured(spans, ["card_id"])
+        Lookup.measured(materialize(spans), ["card_id"])
         .attach(history, spread_by="id", how="inner")
         .where(F.col("time_seconds").between(F.col("earliest"), F.col("latest")))
         .select(*MESSAGE_COLUMNS, (F.col("arrival_seconds") < F.col("first_arrival")).alias("is_settled"))
@@ -112,14 +112,15 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
     """Begin attaching features. Order within a micro-batch is free; the batches must follow the arrival order."""
     usable = F.isnotnull("card_id") & validity.valid_time() & validity.valid_amount()
     messages = first_copies(feed.where(usable).select(*MESSAGE_COLUMNS), ["id"])
+    day = F.floor(F.col("time_seconds") / clock.DAY)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         table, new = _features_table(batch.sparkSession, folder), materialize(batch)
         history = None
         if batch_id > 0:
-            (earliest,) = new.agg(F.min("time_seconds") - clock.DAY).first()
-            history = table.read().where((F.col("batch_id") < batch_id) & (F.col("time_seconds") >= F.lit(earliest)))
-        table.append(arrival_velocity(new, history), batch_id)
+            (first_day,) = new.agg(F.min(day) - 1).first()
+            history = table.read().where((F.col("batch_id") < batch_id) & (F.col("day") >= F.lit(first_day)))
+        table.append(arrival_velocity(new, history).withColumn("day", day), batch_id)
 
     return launch(feed.sparkSession, messages.writeStream.foreachBatch(extend), folder, every)
 
