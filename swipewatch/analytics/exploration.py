@@ -124,7 +124,7 @@ def amount_histograms(transactions: DataFrame) -> DataFrame:
 def hourly_volume(transactions: DataFrame) -> DataFrame:
     """All 24 hours of the day with the rows of each class, the fraud rate and the two peak hours marked."""
     counted = transactions.groupBy(clock.hour_of_day().alias("hour_of_day")).agg(*class_counts())
-    every_hour = transactions.sparkSession.range(24, numPartitions=1).select(F.col("id").cast("int").alias("hour_of_day"))
+    every_hour = transactions.sparkSession.range(24, numPartitions=1).selectExpr("int(id) AS hour_of_day")
     hours = every_hour.join(counted, "hour_of_day", "left").fillna(0)
     fraud, legit = F.col("fraud"), F.col("legit")
     rate = fraud * 100 / F.greatest(fraud + legit, F.lit(1))

@@ -28,7 +28,7 @@ EXPORT_SCHEMA = {
     **{name.upper(): name for name in COMPONENTS},
 }
 ALL_COLUMNS = tuple(EXPORT_SCHEMA.values())
-CHECKED_COLUMNS = ALL_COLUMNS[:3]
+CHECKED_COLUMNS = ("time_seconds", "amount", "class")
 
 LOADED = "loaded"
 MISSING_COLUMNS = "missing_columns"
@@ -105,7 +105,7 @@ class Exports:
         return replace(self, lines=names.attach(self.lines.where("is_data"), spread_by="line_no", how="inner"))
 
     def with_values(self, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
-        """The lines with ``ALL_COLUMNS`` or just the ``CHECKED_COLUMNS``, by name and as the array ``values``.
+        """The lines with the given export columns, each under its name and all together as the array ``values``.
 
         A field that is absent or no finite number is null.
         """
@@ -115,7 +115,8 @@ class Exports:
             return F.when(F.col("plain") | ~text.rlike(f"[^{_NUMBER_CHARACTERS}]"), text)
 
         plain = F.col("line_text").rlike(rf'\A[{_NUMBER_CHARACTERS},"]*+\z')
-        numbers = F.transform(F.slice("positions", 1, len(columns)), text_at).try_cast("array<double>")
+        wanted = F.expr(f"array({', '.join(f'positions[{ALL_COLUMNS.index(name)}]' for name in columns)})")
+        numbers = F.transform(wanted, text_at).try_cast("array<double>")
         finite = F.transform(numbers, lambda number: F.when(F.abs(number) < math.inf, number))
         return (
             _with_fields(self.lines.withColumn("plain", plain), self.width)
@@ -184,7 +185,7 @@ def judged_lines(exports: Exports, columns: Sequence[str] = ALL_COLUMNS) -> Data
 def processed(sound_lines: DataFrame) -> DataFrame:
     """Sound lines with all their values as processed transactions, with hour and day added."""
     typed = sound_lines.withColumns({**clock.time_parts(), "class": F.col("class").cast("int")})
-    return typed.selectExpr("file_name", "line_no", "time_seconds", "hour_of_day", "day", "amount", "class", *COMPONENTS)
+    return typed.select("file_name", "line_no", "time_seconds", "hour_of_day", "day", "amount", "class", *COMPONENTS)
 
 
 def with_line_ids(rows: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ from swipewatch.analytics import dashboard
 from swipewatch.session import build_session
 from swipewatch.sources.results import Results
 from swipewatch.sources.tables import SCHEMAS
+from swipewatch.streaming.runtime import StreamOptions
 
-# The options of ``run`` that are handed to a job, which must have a parameter of that name.
-_JOB_OPTIONS = ("output_dir", "stage", "files_per_batch")
+# The options of ``run`` that a job takes as a parameter of that name, and those that make up its ``StreamOptions``.
+_JOB_OPTIONS = ("output_dir", "model_dir", "stage")
+_STREAM_OPTIONS = ("files_per_batch", "every", "max_disorder")
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -48,7 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--output-dir", help="where a job that stores tables, models or stream state keeps them")
     run.add_argument("--stage", help="run_end_to_end only: the single stage to run")
-    run.add_argument("--files-per-batch", type=int, help="streaming jobs only: the size of a micro-batch")
+    run.add_argument("--model-dir", help="scoring jobs only: the output folder of a training job")
+    run.add_argument("--files-per-batch", type=int, help="streams only: the size of a micro-batch")
+    run.add_argument("--every", help="streams only: keep running, with a micro-batch at an interval like '10 seconds'")
+    run.add_argument("--max-disorder", type=int, help="streams only: the seconds that delivery may be out of order")
     run.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="the format of --save")
     run.add_argument("--rows", type=int, default=30, help="how many rows to show")
@@ -73,15 +78,23 @@ def _list_jobs() -> None:
         print(f"{name:<30} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _given(arguments: argparse.Namespace, names: Sequence[str]) -> dict:
+    return {name: getattr(arguments, name) for name in names if getattr(arguments, name) is not None}
+
+
 def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     job = available_jobs().get(arguments.job)
     if job is None:
         parser.error(f"there is no job {arguments.job!r}; 'swipewatch list' names them all")
-    options = {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name) is not None}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{arguments.job} does not take --{name.replace('_', '-')}")
-
-    result = job(_session(arguments), arguments.data_dir, **options)
+    keywords, stream_options = _given(arguments, _JOB_OPTIONS), _given(arguments, _STREAM_OPTIONS)
+    parameters = inspect.signature(job).parameters
+    for name in (*keywords, *stream_options):
+        if ("options" if name in stream_options else name) not in parameters:
+            parser.error(f"{arguments.job} does not take --{name.replace('_', '-')}")
+    if stream_options:
+        keywords["options"] = StreamOptions(**stream_options)
+
+    result = job(_session(arguments), arguments.data_dir, **keywords)
     if arguments.save:
         result.write.format(arguments.format).option("header", True).save(arguments.save)
     else:

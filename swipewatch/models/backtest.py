@@ -52,8 +52,14 @@ def _daily_models(rows: DataFrame, inputs: Sequence[str], learner: learners.Logi
         past = even.where(F.col("time_seconds") < float(day * clock.DAY))
         points = past.select("id", "class", scaling.vector().alias("vector"))
         model = learners.fit(learner, points, counts, learner.class_weights(counts), scaling).stages[-1]
-        slopes = model.coefficients.toArray() / scaling.spreads
-        return dict(zip(_DAILY_MODEL.names, (day, counts.total, counts.fraud, model.intercept, scaling.centers, slopes)))
+        return {
+            "day": day,
+            "train_rows": counts.total,
+            "train_fraud": counts.fraud,
+            "intercept": model.intercept,
+            "centers": scaling.centers,
+            "slopes": model.coefficients.toArray() / scaling.spreads,
+        }
 
     models = concurrently(spark, *[partial(fit_before, day, counts) for day, counts in days.items()])
     table = spark.createDataFrame(pa.Table.from_pylist(models, _DAILY_MODEL))

@@ -67,8 +67,9 @@ class Logistic(Learner):
 
     def estimator(self, total_weight: float) -> Estimator:
         """MLlib averages the loss over the total weight, so the penalty is divided by it too."""
-        penalty = 1 / (self.c * total_weight)
-        return LogisticRegression(regParam=penalty, maxIter=self.max_iterations, tol=self.tolerance, standardization=False)
+        return LogisticRegression(
+            regParam=1 / (self.c * total_weight), maxIter=self.max_iterations, tol=self.tolerance, standardization=False
+        )
 
     def scaling(self, data: Dataset) -> Scaling:
         """Standardised, so that the penalty treats all inputs alike."""

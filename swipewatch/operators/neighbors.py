@@ -24,9 +24,11 @@ NEIGHBOR_SCHEMA = "id bigint, neighbor_rank int, neighbor_id bigint, distance do
 
 # The cap on cells bounds the centres and the per-cell tables that are broadcast.
 MAX_CELLS = 2**14
-# Sending a point to a cell costs about as much as comparing it with this many points there.
-CELL_POINTS = 512
 BLOCK_ROWS = 8192
+# Points per cell. Sending a point to a cell costs about as much as comparing it with 512 points there. An exact search
+# visits most cells anyway, so larger ones only save it traffic.
+APPROXIMATE_CELL_POINTS = 512
+EXACT_CELL_POINTS = 4096
 
 _SAMPLED_POINTS_PER_CELL = 64
 _CLUSTERING_PASSES = 4
@@ -35,7 +37,7 @@ _PILOT_POINTS = 400
 
 
 def nearest_neighbors(
-    points: DataFrame, k: int, recall: float = 1.0, cell_points: int = CELL_POINTS, block_rows: int = BLOCK_ROWS
+    points: DataFrame, k: int, recall: float = 1.0, cell_points: int | None = None, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For each point (``id``, ``vector``), its ``k`` nearest others by Euclidean distance, or all if there are fewer.
 
@@ -51,6 +53,7 @@ def nearest_neighbors(
     count = points.count()
     if count < 2:
         return spark.createDataFrame([], NEIGHBOR_SCHEMA)
+    cell_points = cell_points or (APPROXIMATE_CELL_POINTS if recall < 1 else EXACT_CELL_POINTS)
     cells = _Cells.of(points.coalesce(task_count(spark, count, cell_points)), count, cell_points, block_rows)
     reach = 1.0
     if recall < 1 and count > 2 * _PILOT_POINTS:

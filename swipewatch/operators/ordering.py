@@ -117,7 +117,9 @@ def number_rows(
     return accumulate(rows, order, {name: F.lit(1)}, group=group, overall=overall, row_count=row_count)
 
 
-def keys_at(rows: DataFrame, order: Sequence[str], positions: Sequence[int], row_count: int | None = None) -> list[tuple]:
+def keys_at(
+    rows: DataFrame, order: Sequence[str], positions: Sequence[int], row_count: int | None = None
+) -> list[tuple]:
     """The ``order`` values of the rows at the given positions, counted from 1.
 
     Only the slices that hold one of the positions are sorted. Comparing rows with the returned keys (see

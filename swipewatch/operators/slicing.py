@@ -8,6 +8,7 @@ Keys are compared as doubles. Only the last key may be one that a double cannot
 
 import bisect
 import math
+import sys
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
@@ -32,18 +33,16 @@ Cut = tuple[float, ...]
 
 def bucketize(rows: DataFrame, buckets: Mapping[str, tuple[Column, Sequence[float]]]) -> DataFrame:
     """For each ``name: (value, limits)``, add how many of the strictly ascending limits are at or below the value."""
-    searched = {name: [-math.inf, *limits, math.inf] for name, (_, limits) in buckets.items() if limits}
-    found = dict.fromkeys(buckets, F.lit(0)) | {name: F.col(f"{name}_found").cast("int") for name in searched}
-    result = [*rows.columns, *[number.alias(name) for name, number in found.items()]]
-    if searched:
-        search = Bucketizer(
-            splitsArray=list(searched.values()),
-            inputCols=list(searched),
-            outputCols=[f"{name}_found" for name in searched],
-            handleInvalid="keep",
-        )
-        rows = search.transform(rows.withColumns({name: buckets[name][0] for name in searched}))
-    return rows.select(result)
+    found = {name: f"{name}_found" for name in buckets}
+    search = Bucketizer(
+        # The search wants at least one limit; no finite value passes the stand-in.
+        splitsArray=[[-math.inf, *(limits or [sys.float_info.max]), math.inf] for _, limits in buckets.values()],
+        inputCols=list(found),
+        outputCols=list(found.values()),
+        handleInvalid="keep",
+    )
+    searched = search.transform(rows.withColumns({name: value for name, (value, _) in buckets.items()}))
+    return searched.withColumns({name: F.col(found[name]).cast("int") for name in buckets}).drop(*found.values())
 
 
 def _comparable(key: str) -> Column:
@@ -92,4 +91,5 @@ def assign_slices(rows: DataFrame, keys: Sequence[str], cuts: Sequence[Cut]) ->
         digits[name], base = (_comparable(key), limits), len(limits) + 1
         code = code * base + F.col(name)
         cut_codes = [above * base + bisect.bisect_right(limits, value) for above, value in zip(cut_codes, values)]
-    return bucketize(bucketize(rows, digits), {SLICE: (code, [cut + 0.5 for cut in cut_codes])}).drop(*digits)
+    located = bucketize(rows, digits) if cuts else rows
+    return bucketize(located, {SLICE: (code, [cut + 0.5 for cut in cut_codes])}).drop(*digits)

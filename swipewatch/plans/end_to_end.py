@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swipewatch.analytics.exports import with_line_ids
-from swipewatch.models import experiments, learners, split
+from swipewatch.models import experiments, split
 from swipewatch.models.dataset import Dataset
 from swipewatch.models.experiments import STANDARD_EXPERIMENTS, Experiment
 from swipewatch.plans import features, ingest, scoring, warehouse
@@ -91,9 +90,8 @@ class Run:
         experiments.compare(Dataset.from_features(self.output("features")), self._results(), self.grid)
 
     def _score(self) -> None:
-        label, model = experiments.load_best(self._results())
-        scored = learners.with_probability(split.with_split(self.output("features")), model)
-        scoring.store_predictions(scored.withColumn("model", F.lit(label)), self.folder)
+        scored = scoring.with_best_model_scores(split.with_split(self.output("features")), self.folder)
+        scoring.store_predictions(scored, self.folder)
 
     def _results(self) -> Results:
         return Results(self.spark, self.folder)

@@ -62,7 +62,8 @@ MODEL_PERFORMANCE_OVER_TIME = f"""
 WITH timed AS (SELECT *, floor(time_seconds / 21600)::INT AS period_6hr FROM {sql.SCORED})
 SELECT * EXCLUDE (distinct_scores), {sql.COST} AS total_cost
 FROM ({sql.pr_auc("timed", "model, period_6hr")})
-JOIN (SELECT model, period_6hr, {sql.confusion("fraud_prob >= 0.5")} FROM timed GROUP BY 1, 2) USING (model, period_6hr)"""
+JOIN (SELECT model, period_6hr, {sql.confusion("fraud_prob >= 0.5")} FROM timed GROUP BY 1, 2)
+    USING (model, period_6hr)"""
 
 RULE_VERSUS_MODEL = f"""
 SELECT model, class, {sql.count("by_rule AND fraud_prob >= 0.5")} AS both_flag,

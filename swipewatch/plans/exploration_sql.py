@@ -6,7 +6,8 @@ _COMPONENT_VALUES = f"""(
     SELECT class, unnest({sql.COMPONENT_NAMES}) AS feature, unnest([{sql.COMPONENTS}]) AS x FROM card_transactions)"""
 
 EDA_CLASS_BALANCE = f"""
-SELECT class, {sql.CLASS_NAME} AS class_name, count(*) AS txn_count, 100 * count(*) / sum(count(*)) OVER () AS share_pct,
+SELECT class, {sql.CLASS_NAME} AS class_name, count(*) AS txn_count,
+    100 * count(*) / sum(count(*)) OVER () AS share_pct,
     sum(count(*)) OVER () / count(*) - 1 AS others_per_row
 FROM card_transactions GROUP BY class"""
 
@@ -32,8 +33,8 @@ EDA_AMOUNT_HISTOGRAMS = f"""
 WITH members AS (
     SELECT series, bins, {sql.CENTS} + shift AS x
     FROM card_transactions
-    JOIN (VALUES ('legit_80', 0, 80, 1), ('fraud_80', 1, 80, 1), ('fraud_50', 1, 50, 0)) AS s(series, class, bins, shift)
-        USING (class)
+    JOIN (VALUES ('legit_80', 0, 80, 1), ('fraud_80', 1, 80, 1), ('fraud_50', 1, 50, 0))
+        AS s(series, class, bins, shift) USING (class)
 ), ranges AS (
     SELECT series, bins, count(*) AS n, if(min(x) = max(x), min(x) - 50, min(x)) AS low,
         if(min(x) = max(x), 100, max(x) - min(x)) AS span
@@ -98,7 +99,8 @@ WITH hours AS ({EDA_HOURLY_VOLUME})
 SELECT count(*) AS total_rows, {sql.FRAUDS} AS fraud, {sql.LEGITS} AS legit, 100 * avg(class) AS fraud_pct,
     legit / nullif(fraud, 0) AS imbalance_ratio,
     median(amount::DOUBLE) FILTER (class = 1) AS median_fraud_amount,
-    median(amount::DOUBLE) FILTER (class = 0) AS median_legit_amount, max(amount) FILTER (class = 1) AS max_fraud_amount,
+    median(amount::DOUBLE) FILTER (class = 0) AS median_legit_amount,
+    max(amount) FILTER (class = 1) AS max_fraud_amount,
     (SELECT hour_of_day FROM hours WHERE is_peak_fraud_rate AND fraud_count > 0) AS peak_fraud_hour,
     (SELECT fraud_rate_pct FROM hours WHERE is_peak_fraud_rate AND fraud_count > 0) AS peak_fraud_rate_pct,
     (SELECT hour_of_day FROM hours WHERE is_peak_legit_volume AND legit_count > 0) AS peak_legit_hour,

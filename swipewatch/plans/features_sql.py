@@ -2,7 +2,8 @@
 
 from swipewatch.plans import common_sql as sql
 
-_WINDOW_FEATURES = "txn_count_last_1hr, txn_count_last_24hr, amount_sum_last_1hr, avg_amount_last_1hr, amount_vs_1hr_avg"
+_WINDOW_FEATURES = """txn_count_last_1hr, txn_count_last_24hr, amount_sum_last_1hr, avg_amount_last_1hr,
+    amount_vs_1hr_avg"""
 _VELOCITY_FEATURES = f"seconds_since_last_txn, {_WINDOW_FEATURES}"
 
 BUILD_TRANSACTION_FEATURES = f"""

@@ -1,7 +1,7 @@
-"""Streaming jobs, run until they have caught up with their input.
+"""Streaming jobs. Unless their ``options`` keep them running, they stop once they have caught up with their input.
 
-Called again with the same ``output_dir``, a job resumes and takes only the files that are new. ``files_per_batch``
-bounds a micro-batch. To keep a job running instead, use ``start`` of its module in ``swipewatch.streaming``.
+Called again with the same ``output_dir``, a job resumes and takes only the files that are new. For another source,
+such as Kafka, pass its stream to ``start`` of the job's module in ``swipewatch.streaming``.
 """
 
 import logging
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch.sources.tables import read_table, stream_table
 from swipewatch.sources.workspace import output_folder
 from swipewatch.streaming import bursts, decisions, intake, monitor, timeline, velocity
+from swipewatch.streaming.runtime import CATCH_UP, StreamOptions
 
 __all__ = [
     "stream_ingest_feed",
@@ -26,59 +27,63 @@ log = logging.getLogger(__name__)
 FEED = "transaction_feed"
 
 
+def _feed(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
+    return stream_table(spark, data_dir, FEED, options.files_per_batch)
+
+
 def stream_ingest_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Store each sound live message once and quarantine the others; returns what became of every message."""
     folder = output_folder(spark, "intake", output_dir)
-    intake.start(stream_table(spark, data_dir, FEED, files_per_batch), folder).awaitTermination()
+    intake.start(_feed(spark, data_dir, options), folder, options).awaitTermination()
     return intake.read(spark, folder)
 
 
 def stream_fraud_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Alert on every ten-minute period with two frauds or more, from the messages at most an hour late."""
     folder = output_folder(spark, "bursts", output_dir)
-    bursts.start(stream_table(spark, data_dir, FEED, files_per_batch), folder).awaitTermination()
+    bursts.start(_feed(spark, data_dir, options), folder, options).awaitTermination()
     log.info("skipped messages: %s", dict(bursts.skipped_counts(spark, folder).collect()))
     return bursts.read(spark, folder)
 
 
 def stream_hourly_fraud(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep the hourly fraud timeline and its two-hour count current, however late a message is."""
     folder = output_folder(spark, "timeline", output_dir)
-    timeline.start(stream_table(spark, data_dir, FEED, files_per_batch), folder).awaitTermination()
+    timeline.start(_feed(spark, data_dir, options), folder, options).awaitTermination()
     return timeline.read(spark, folder)
 
 
 def stream_card_velocity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Give each live message its card's velocity features as they were known when it arrived."""
     folder = output_folder(spark, "card-velocity", output_dir)
-    velocity.start(stream_table(spark, data_dir, FEED, files_per_batch), folder).awaitTermination()
+    velocity.start(_feed(spark, data_dir, options), folder, options).awaitTermination()
     return velocity.read(spark, folder)
 
 
 def stream_score_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Score each live message with the saved model: block from 0.9, review from 0.46, else clear."""
     folder = output_folder(spark, "decisions", output_dir)
     model = read_table(spark, data_dir, "saved_model")
-    decisions.start(stream_table(spark, data_dir, FEED, files_per_batch), model, folder).awaitTermination()
+    decisions.start(_feed(spark, data_dir, options), model, folder, options).awaitTermination()
     return decisions.read(spark, folder)
 
 
 def stream_confusion_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep each model's hourly confusion matrix and cost current as scores and labels arrive in any order."""
     folder = output_folder(spark, "monitor", output_dir)
-    scores = stream_table(spark, data_dir, "model_scores", files_per_batch)
-    transactions = stream_table(spark, data_dir, "card_transactions", files_per_batch)
-    monitor.start(scores, transactions, folder).awaitTermination()
+    scores = stream_table(spark, data_dir, "model_scores", options.files_per_batch)
+    transactions = stream_table(spark, data_dir, "card_transactions", options.files_per_batch)
+    monitor.start(scores, transactions, folder, options).awaitTermination()
     return monitor.read(spark, folder)

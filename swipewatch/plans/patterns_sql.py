@@ -112,7 +112,8 @@ WITH days AS (
         {sql.FRAUDS} AS fraud_count
     FROM card_transactions WHERE card_id IS NOT NULL GROUP BY 1, 2
 ), compared AS (
-    SELECT *, (SELECT coalesce(sum(txn_count), 0) FROM days WHERE card_id = today.card_id AND day < today.day) AS earlier
+    SELECT *, (SELECT coalesce(sum(txn_count), 0) FROM days WHERE card_id = today.card_id AND day < today.day)
+        AS earlier
     FROM days today
 )
 SELECT card_id, day, txn_count, earlier / day AS usual_daily_count, amount_sum, fraud_count

@@ -46,7 +46,8 @@ FRAUD_NEAREST_NEIGHBORS = f"""
 WITH frauds AS (
     SELECT id, [{", ".join(_INPUTS)}] AS vector FROM ({STANDARDIZE_FEATURES}) WHERE class = 1 AND split = 'train'
 )
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id)::INT AS neighbor_rank, neighbor_id, distance
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id)::INT AS neighbor_rank,
+    neighbor_id, distance
 FROM (
     SELECT a.id, b.id AS neighbor_id, list_distance(a.vector, b.vector) AS distance
     FROM frauds a JOIN frauds b ON a.id <> b.id)

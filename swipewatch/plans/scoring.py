@@ -1,18 +1,22 @@
-"""The job that scores all transactions and publishes the predictions table."""
+"""Jobs that score all transactions and publish the predictions table."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.analytics.evaluation import catch_measures
-from swipewatch.models import scoring, split
+from swipewatch.analytics import evaluation
+from swipewatch.analytics.features import transaction_features
+from swipewatch.models import experiments, learners, scoring, split
+from swipewatch.operators.balance import spread
 from swipewatch.policy import OPERATING_THRESHOLD
+from swipewatch.session import concurrently
 from swipewatch.sources import storage
+from swipewatch.sources.results import Results
 from swipewatch.sources.tables import read_table, read_transactions
 from swipewatch.sources.workspace import output_folder
 
-__all__ = ["score_transactions"]
+__all__ = ["score_transactions", "published_model_report"]
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +28,39 @@ def store_predictions(
 ) -> DataFrame:
     """Replace the predictions table and log, from the stored rows, how many test frauds each threshold catches."""
     stored = storage.publish(scoring.predictions(scored, optimal), f"{folder}/predictions", table)
-    measures = catch_measures(F.col("pred_05") == 1, F.col("pred_optimal") == 1)
+    measures = evaluation.catch_measures(F.col("pred_05") == 1, F.col("pred_optimal") == 1)
     log.info("test rows of %s: %s", table, stored.where(F.col("split") == split.TEST).agg(*measures).first().asDict())
     return stored
 
 
-def score_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every transaction with the saved logistic model, mark train and test, and publish the predictions."""
-    rows = scoring.with_row_inputs(split.with_split(read_transactions(spark, data_dir)))
-    scored = rows.withColumn("fraud_prob", scoring.probability(read_table(spark, data_dir, "saved_model")))
-    return store_predictions(scored, output_folder(spark, "predictions", output_dir))
+def with_best_model_scores(features: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``model`` and ``fraud_prob`` to a feature table, by the best model that training saved in a folder."""
+    label, model = experiments.load_best(Results(features.sparkSession, model_dir))
+    return learners.with_probability(features, model).withColumn("model", F.lit(label))
+
+
+def score_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score every transaction with the saved model, mark train and test, and publish the predictions.
+
+    The model is the ``saved_model`` table, or the best one that a training job saved in ``model_dir``.
+    """
+    transactions = read_transactions(spark, data_dir)
+
+    def score() -> DataFrame:
+        if model_dir is not None:
+            return with_best_model_scores(transaction_features(transactions), model_dir)
+        probability = scoring.probability(read_table(spark, data_dir, "saved_model"))
+        return scoring.with_row_inputs(spread(transactions, "id")).withColumn("fraud_prob", probability)
+
+    scored, is_train = concurrently(spark, score, lambda: split.is_among_first(transactions))
+    folder = output_folder(spark, "predictions", output_dir)
+    return store_predictions(scored.withColumn("split", split.split_name(is_train)), folder)
+
+
+def published_model_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Publish the predictions and evaluate their test rows, to see whether the operating threshold still suits."""
+    return evaluation.full_report(evaluation.held_out(score_transactions(spark, data_dir, output_dir, model_dir)))

@@ -1,9 +1,16 @@
 """Batch scoring in plain SQL."""
 
 from swipewatch.plans import common_sql as sql
+from swipewatch.plans import evaluation_sql
 
 SCORE_TRANSACTIONS = f"""
 SELECT id, time_seconds, {sql.HOUR} AS hour_of_day, amount, {sql.BUCKET} AS amount_bucket, {sql.NIGHT} AS is_night,
     class, split, round(probability, 6) AS fraud_prob, (probability >= 0.5)::INT AS pred_05,
     (probability >= 0.46)::INT AS pred_optimal
 FROM {sql.SPLIT_ROWS} JOIN ({sql.saved_model_scores("card_transactions")}) USING (id)"""
+
+PUBLISHED_MODEL_REPORT = f"""
+WITH model_scores AS (
+    SELECT id AS txn_id, 'saved_model' AS model, fraud_prob FROM ({SCORE_TRANSACTIONS}) WHERE split = 'test'
+)
+SELECT * FROM ({evaluation_sql.MODEL_FULL_REPORT})"""

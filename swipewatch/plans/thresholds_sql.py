@@ -58,7 +58,8 @@ FROM {sql.SCORED} WHERE fraud_prob >= 0.46 GROUP BY 1, 2, 3"""
 SCORE_PERCENTILE_TABLE = f"""
 SELECT model, percentile, {sql.ratio(f"min({sql.MILLIONTHS})", "1000000", 4)} AS min_score_at_percentile,
     {sql.FRAUDS} AS fraud_in_bucket, {sql.LEGITS} AS legit_in_bucket,
-    sum({sql.FRAUDS}) OVER so_far::BIGINT AS cum_fraud_caught, sum({sql.LEGITS}) OVER so_far::BIGINT AS cum_legit_flagged
+    sum({sql.FRAUDS}) OVER so_far::BIGINT AS cum_fraud_caught,
+    sum({sql.LEGITS}) OVER so_far::BIGINT AS cum_legit_flagged
 FROM {_PERCENTILES} WHERE percentile <= 20 GROUP BY 1, 2
 WINDOW so_far AS (PARTITION BY model ORDER BY percentile)"""
 

@@ -20,6 +20,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training job alone generates more classes than the hundred that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

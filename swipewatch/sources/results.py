@@ -29,7 +29,7 @@ class Results:
         return f"{self.path}/{name}"
 
     def write_table(self, rows: DataFrame, name: str) -> DataFrame:
-        """Store an input table of other jobs, such as ``model_scores``, so that this folder can be their data folder."""
+        """Store an input table of other jobs, such as ``model_scores``, which makes this their data folder."""
         return storage.overwrite(rows, f"{self.path}/{name}.parquet")
 
     def write_log(self, report: DataFrame, name: str = "experiment_log") -> DataFrame:

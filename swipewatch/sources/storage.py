@@ -14,6 +14,8 @@ from swipewatch.sources import files
 KEPT_VERSIONS = 3
 
 _COMMITTED = "_COMMITTED"
+# Once the changes gathered beside a keyed table outgrow this share of it, they are folded in.
+_MAX_CHANGED_SHARE = 0.25
 _catalog_lock = threading.Lock()
 
 
@@ -100,7 +102,7 @@ class KeyedTable:
     """A table with one row per ``id`` that takes upserts without being rewritten.
 
     Corrections touch ids all over the table, so even a partitioned rewrite would copy nearly everything. Changed
-    rows are kept beside the loaded ones instead and override them on reading, until ``compact`` folds them in.
+    rows are kept beside the loaded ones instead and override them on reading, until there are enough to ``compact``.
     """
 
     spark: SparkSession
@@ -118,7 +120,12 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Replace or insert the given rows, at most one per id."""
         changes = self._changes()
-        changes.write(rows if changes.latest() is None else _override(changes.read(), rows))
+        if changes.latest() is None:
+            changes.write(rows)
+            return
+        changes.write(_override(changes.read(), rows))
+        if changes.read().count() > _MAX_CHANGED_SHARE * self._loaded().read().count():
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current rows."""

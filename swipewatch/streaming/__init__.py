@@ -4,6 +4,6 @@ Each module has ``start``, which begins a query that writes into an output folde
 that folder holds so far. Starting again on the same folder resumes from the query's checkpoint in it, without
 losing or doubling results.
 
-Repeats count once however far apart they are, and late messages are judged by their own ``arrival_seconds``. No job
-therefore uses a watermark, whose effect would depend on where micro-batches happen to end.
+Repeats count once however far apart they are, and a message is judged late by its own ``arrival_seconds``, so no
+result depends on where micro-batches happen to end.
 """

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swipewatch.analytics.patterns import BURST_MIN_FRAUDS, BURST_SECONDS, burst_measures
 from swipewatch.functions import clock, validity
 from swipewatch.sources.storage import BatchLog
-from swipewatch.streaming.runtime import first_copies, launch
+from swipewatch.streaming.runtime import CATCH_UP, StreamOptions, first_copies, launch
 
 _ALERT_SCHEMA = "bin_10min int, total_txns bigint, fraud_count bigint, fraud_rate_pct double, avg_amount decimal(12,2)"
 
@@ -23,13 +23,13 @@ def _skipped(spark: SparkSession, folder: str) -> BatchLog:
 def start(
     feed: DataFrame,
     folder: str,
-    every: str | None = None,
+    options: StreamOptions = CATCH_UP,
     max_delay: int = clock.HOUR,
     min_frauds: int = BURST_MIN_FRAUDS,
 ) -> StreamingQuery:
     """Begin alerting. Invalid messages and those that arrive over ``max_delay`` seconds late are only counted."""
     spark = feed.sparkSession
-    messages = first_copies(feed.select("id", "time_seconds", "arrival_seconds", "amount", "class"), ["id"])
+    messages = first_copies(feed.select("id", "time_seconds", "arrival_seconds", "amount", "class"), options)
     delay = F.col("arrival_seconds") - F.col("time_seconds")
     reason = F.when(~validity.is_valid(), "invalid").when(delay > max_delay, "too_late")
     period = F.when(reason.isNull(), clock.period(BURST_SECONDS))
@@ -45,7 +45,7 @@ def start(
         finally:
             changed.unpersist()
 
-    return launch(spark, periods.writeStream.outputMode("update").foreachBatch(publish), folder, every)
+    return launch(spark, periods.writeStream.outputMode("update").foreachBatch(publish), folder, options)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

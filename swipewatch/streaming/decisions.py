@@ -9,13 +9,13 @@ from swipewatch.functions.outcomes import SCORE_PLACES, flagged
 from swipewatch.models import scoring
 from swipewatch.policy import BLOCK_THRESHOLD, OPERATING_THRESHOLD
 from swipewatch.sources.storage import read_folder
-from swipewatch.streaming.runtime import first_copies, launch
+from swipewatch.streaming.runtime import CATCH_UP, StreamOptions, first_copies, launch
 
 
 def decide(
     messages: DataFrame, model: DataFrame, review: float = OPERATING_THRESHOLD, block: float = BLOCK_THRESHOLD
 ) -> DataFrame:
-    """``id``, ``fraud_prob`` and ``decision`` by a model table; ``unscored`` without a usable time and amount."""
+    """Each message's ``fraud_prob`` and ``decision`` by a model table; ``unscored`` without usable time and amount."""
     scorable = validity.valid_time() & validity.valid_amount()
     scored = scoring.with_row_inputs(messages).withColumn("fraud_prob", F.when(scorable, scoring.probability(model)))
     decision = (
@@ -24,13 +24,14 @@ def decide(
         .when(flagged(review), "review")
         .otherwise("clear")
     )
-    return scored.select("id", F.round("fraud_prob", SCORE_PLACES).alias("fraud_prob"), decision.alias("decision"))
+    published = F.round("fraud_prob", SCORE_PLACES).alias("fraud_prob")
+    return scored.select("id", "arrival_seconds", published, decision.alias("decision"))
 
 
-def start(feed: DataFrame, model: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Begin deciding. Scoring comes before deduplication, so three columns are shuffled instead of thirty-four."""
-    writer = first_copies(decide(feed, model), ["id"]).writeStream.format("parquet")
-    return launch(feed.sparkSession, writer.option("path", f"{folder}/decisions"), folder, every)
+def start(feed: DataFrame, model: DataFrame, folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+    """Begin deciding. Scoring comes before deduplication, so four columns are shuffled instead of thirty-four."""
+    writer = first_copies(decide(feed, model), options).writeStream.format("parquet")
+    return launch(feed.sparkSession, writer.option("path", f"{folder}/decisions"), folder, options)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

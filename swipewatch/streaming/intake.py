@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swipewatch.functions import clock, validity
 from swipewatch.sources.storage import BatchLog
 from swipewatch.sources.tables import SCHEMAS
-from swipewatch.streaming.runtime import first_copies, launch
+from swipewatch.streaming.runtime import CATCH_UP, StreamOptions, first_copies, launch
 
 STORED = "stored"
 
@@ -22,7 +22,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> BatchLog:
     return BatchLog(spark, f"{folder}/quarantine", f"{SCHEMAS['transaction_feed']}, fault string")
 
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start(feed: DataFrame, folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Begin sorting the feed into the two tables."""
     spark = feed.sparkSession
 
@@ -36,7 +36,7 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
         finally:
             batch.unpersist()
 
-    return launch(spark, first_copies(feed, ["id"]).writeStream.foreachBatch(sort_batch), folder, every)
+    return launch(spark, first_copies(feed, options).writeStream.foreachBatch(sort_batch), folder, options)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

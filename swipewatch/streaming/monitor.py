@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swipewatch.functions import clock, outcomes
 from swipewatch.policy import DEFAULT_COSTS, DEFAULT_THRESHOLD, Costs
 from swipewatch.sources.storage import BatchLog, Snapshots
-from swipewatch.streaming.runtime import launch
+from swipewatch.streaming.runtime import CATCH_UP, StreamOptions, launch
 
 _KEYS = ("model", "hour_index")
 # An event is a score, with ``model`` and ``is_flagged``, or else a label, with ``class`` and ``hour_index``.
@@ -38,7 +38,7 @@ def start(
     scores: DataFrame,
     transactions: DataFrame,
     folder: str,
-    every: str | None = None,
+    options: StreamOptions = CATCH_UP,
     threshold: float = DEFAULT_THRESHOLD,
     costs: Costs = DEFAULT_COSTS,
 ) -> StreamingQuery:
@@ -60,7 +60,7 @@ def start(
         table.write(counts.withColumn("total_cost", outcomes.total_cost(*costs)), batch_id)
 
     events = decisions.unionByName(labels, allowMissingColumns=True)
-    return launch(scores.sparkSession, events.writeStream.foreachBatch(add_matches), folder, every)
+    return launch(scores.sparkSession, events.writeStream.foreachBatch(add_matches), folder, options)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,17 @@
-"""What all streaming jobs share: how they start, and how they drop repeated messages."""
+"""What all streaming jobs share: their options, how they start, and how they drop repeated messages."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swipewatch.session import WIDE_ROW_SETTINGS, preferring
 
-# State that remembers every id outgrows the heap, so it lives in RocksDB unless the session chooses otherwise.
+# State that remembers ids outgrows the heap, so it lives in RocksDB unless the session chooses otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,29 +21,54 @@ _STATE_DEFAULTS = {
 }
 
 
-def launch(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint in ``folder``.
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs. By default it works off all that has arrived, in any order, and stops.
 
-    It works off what has arrived and stops, or with ``every`` (such as ``"10 seconds"``) keeps running.
+    ``files_per_batch``  bounds a micro-batch of a file source
+    ``every``            keeps the stream running, with a micro-batch at an interval such as ``"10 seconds"``
+    ``max_disorder``     promises that a message is first delivered at most this many seconds out of arrival order,
+                         which lets the stream forget older ids; a message that breaks the promise is lost
     """
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+
+    files_per_batch: int | None = None
+    every: str | None = None
+    max_disorder: int | None = None
+
+
+CATCH_UP = StreamOptions()
+
+
+def launch(spark: SparkSession, writer: DataStreamWriter, folder: str, options: StreamOptions) -> StreamingQuery:
+    """Start a query with its checkpoint in ``folder``."""
+    trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
     # Every shuffle partition is a state store to open and commit in each batch; unless told otherwise, one per core.
     stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with preferring(spark, _STATE_DEFAULTS | WIDE_ROW_SETTINGS | stores):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
-def first_copies(messages: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each message once. Messages with the same ``key`` must be copies of each other.
+def first_copies(messages: DataFrame, options: StreamOptions) -> DataFrame:
+    """Each message once. Messages with the same ``id`` must be copies of each other, ``arrival_seconds`` included.
 
     Streaming deduplication has no map-side step, so a message that is redelivered in a storm would send all its
     copies to one task. Copies within an Arrow batch are therefore dropped before the shuffle.
+
+    With ``max_disorder``, a copy whose id has been forgotten is still dropped: it is behind the watermark.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table({**{name: batch[name] for name in key}, "_row": pa.arange(0, batch.num_rows)})
-            firsts = numbered.group_by(list(key), use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            _, firsts = np.unique(batch["id"], return_index=True)
+            yield batch.take(firsts)
 
-    return messages.mapInArrow(without_copies, messages.schema).dropDuplicates(list(key))
+    thinned = messages.mapInArrow(without_copies, messages.schema)
+    if options.max_disorder is None:
+        return thinned.dropDuplicates(["id"])
+    return (
+        thinned.withColumn("arrived_at", F.timestamp_seconds("arrival_seconds"))
+        # Spark already drops a row that lies exactly on the watermark.
+        .withWatermark("arrived_at", f"{options.max_disorder + 1} seconds")
+        .dropDuplicates(["id", "arrived_at"])
+        .drop("arrived_at")
+    )

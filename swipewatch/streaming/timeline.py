@@ -6,24 +6,27 @@ from pyspark.sql.streaming import StreamingQuery
 from swipewatch.analytics.patterns import hourly_counts, with_rolling_fraud_count
 from swipewatch.functions import validity
 from swipewatch.sources.storage import Snapshots
-from swipewatch.streaming.runtime import first_copies, launch
+from swipewatch.streaming.runtime import CATCH_UP, StreamOptions, first_copies, launch
 
-_SCHEMA = "hour_number int, total_txns bigint, fraud_count bigint, fraud_rate_pct double, rolling_2hr_fraud_count bigint"
+_SCHEMA = (
+    "hour_number int, total_txns bigint, fraud_count bigint, fraud_rate_pct double, rolling_2hr_fraud_count bigint"
+)
 
 
 def _timeline(spark: SparkSession, folder: str) -> Snapshots:
     return Snapshots(spark, f"{folder}/timeline", _SCHEMA)
 
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start(feed: DataFrame, folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Begin updating. The timeline has one row per hour, so each micro-batch stores it whole."""
     spark = feed.sparkSession
-    messages = first_copies(feed.where(validity.is_valid()).select("id", "time_seconds", "class"), ["id"])
+    valid = feed.where(validity.is_valid()).select("id", "time_seconds", "arrival_seconds", "class")
+    counts = hourly_counts(first_copies(valid, options))
 
     def publish(hours: DataFrame, batch_id: int) -> None:
         _timeline(spark, folder).write(with_rolling_fraud_count(hours), batch_id)
 
-    return launch(spark, hourly_counts(messages).writeStream.outputMode("complete").foreachBatch(publish), folder, every)
+    return launch(spark, counts.writeStream.outputMode("complete").foreachBatch(publish), folder, options)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from swipewatch.operators.ordering import number_rows
 from swipewatch.operators.trailing import PREVIOUS, Trailing, trailing_sums
 from swipewatch.sources.storage import BatchLog
 from swipewatch.sources.workspace import materialize
-from swipewatch.streaming.runtime import first_copies, launch
+from swipewatch.streaming.runtime import CATCH_UP, StreamOptions, first_copies, launch
 
 MESSAGE_COLUMNS = ("id", "card_id", "time_seconds", "arrival_seconds", "amount")
 FEATURES = ("txn_count_last_1hr", "amount_sum_last_1hr", "txn_count_last_24hr", "seconds_since_last_txn")
@@ -55,12 +55,13 @@ def _halving_roles(messages: DataFrame) -> DataFrame:
     """
     numbered = number_rows(messages, ["arrival_seconds", "id"], group=["card_id"], size_name="card_rows")
     index, level = F.col("position") - 1, F.col("level")
+    looks_back = level == _STORED_LEVEL
     levels = F.sequence(F.lit(_STORED_LEVEL), F.length(F.bin(F.col("card_rows") - 1)) - 1)
     return (
         materialize(numbered)
         .withColumn("level", F.explode(levels))
-        .withColumn("node", F.when(level == _STORED_LEVEL, 0).otherwise(F.call_function("shiftright", index, level + 1)))
-        .withColumn("asks", F.when(level == _STORED_LEVEL, True).otherwise(F.getbit(index, level) == 1))
+        .withColumn("node", F.when(looks_back, 0).otherwise(F.call_function("shiftright", index, level + 1)))
+        .withColumn("asks", F.when(looks_back, True).otherwise(F.getbit(index, level) == 1))
     )
 
 
@@ -108,10 +109,10 @@ def arrival_velocity(messages: DataFrame, history: DataFrame | None = None) -> D
     )
 
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start(feed: DataFrame, folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Begin attaching features. Order within a micro-batch is free; the batches must follow the arrival order."""
     usable = F.isnotnull("card_id") & validity.valid_time() & validity.valid_amount()
-    messages = first_copies(feed.where(usable).select(*MESSAGE_COLUMNS), ["id"])
+    messages = first_copies(feed.where(usable).select(*MESSAGE_COLUMNS), options)
     day = F.floor(F.col("time_seconds") / clock.DAY)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
@@ -122,7 +123,7 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
             history = table.read().where((F.col("batch_id") < batch_id) & (F.col("day") >= F.lit(first_day)))
         table.append(arrival_velocity(new, history).withColumn("day", day), batch_id)
 
-    return launch(feed.sparkSession, messages.writeStream.foreachBatch(extend), folder, every)
+    return launch(feed.sparkSession, messages.writeStream.foreachBatch(extend), folder, options)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

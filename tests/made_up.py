@@ -56,7 +56,8 @@ MODELS = ["LR_no_handling", "LR_SMOTE", "RF_class_weight", "lr twin, 100%", "GBT
 _LIMIT_AMOUNTS = ["0", "0.01", "9.99", "10", "10.01", "99.99", "100", "100.01", "999.99", "1000", "1000.01"]
 _LIMIT_GAPS = [0, 0.1, 0.3, 59.9, 60, 60.1, 120, 1800, 3599.75, 3600, 3600.1, 3600.3, 5400, 21600, 86400, 86400.3]
 _LIMIT_SCORES = [0, 0.005, 0.009999, 0.01, 0.05, 0.145, 0.285, 0.45, 0.459999, 0.46, 0.5, 0.57, 0.9, 0.99, 0.995, 1]
-_ODD_NUMBERS = ["", "NA", "NaN", "inf", "-Infinity", "1e999", "1d", "2f", "0x10", "1_0", "\t3", "--1", "1e", ".", '"1,5"']
+_NOT_FINITE = ["", "NA", "NaN", "inf", "-Infinity", "1e999"]
+_ODD_NUMBERS = [*_NOT_FINITE, "1d", "2f", "0x10", "1_0", "\t3", "--1", "1e", ".", '"1,5"']
 _SOUND_NUMBERS = [" 1.5 ", "+2", "-.5", "3.", "1E3", "-2.5e-2", '"4"', '" 5 "', "007"]
 
 
@@ -135,13 +136,15 @@ def awkward_exports() -> dict[str, list[str]]:
     """Files with other layouts and with deliberately corrupted lines."""
     header, shuffled = ",".join(HEADER), ["Memo", *reversed(HEADER), "Extra"]
     memo = '"a, ""quoted"", ' + "très long, " * 500 + '"'
+    quoted_header, shuffled_header = ",".join(f'"{name}"' for name in HEADER), ",".join(shuffled)
+    cut_off = export_line()[:30]
     return {
         "plain.csv": [header, *[export_line(Time=str(second * 4000.5), Class=str(second % 2)) for second in range(90)]],
-        "quoted.csv": [",".join(f'"{name}"' for name in HEADER), export_line(Class='"1"'), "", export_line(Class="1.0")],
-        "shuffled.csv": [",".join(shuffled), export_line(shuffled, Memo=memo), export_line(shuffled, Memo="#1") + ",x,y"],
+        "quoted.csv": [quoted_header, export_line(Class='"1"'), "", export_line(Class="1.0")],
+        "shuffled.csv": [shuffled_header, export_line(shuffled, Memo=memo), export_line(shuffled, Memo="#1") + ",x,y"],
         "odd components.csv": [header, *[export_line(V3=text) for text in _ODD_NUMBERS + _SOUND_NUMBERS]],
         "odd amounts.csv": [header, *[export_line(Amount=text) for text in _ODD_NUMBERS + _SOUND_NUMBERS]],
-        "broken.csv": [header, export_line()[:30], header, " ", ",,,", export_line(Time="-1"), export_line(Class="0.5")],
+        "broken.csv": [header, cut_off, header, " ", ",,,", export_line(Time="-1"), export_line(Class="0.5")],
         "wrong case.csv": [header.replace("Amount", "amount").replace("Time", " Time"), export_line()],
         "header only.csv": [header],
         "no header.csv": ["", export_line()],

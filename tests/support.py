@@ -1,7 +1,5 @@
 """Comparing tables, running the plain-SQL statements in DuckDB, and brute-force versions of the numerical jobs."""
 
-import contextlib
-import io
 import math
 from pathlib import Path
 
@@ -56,9 +54,7 @@ def average_precision(labels, scores) -> float:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as ``explain`` prints it."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def largest_share(rows: DataFrame, key: Column | str | None = None) -> float:

@@ -33,7 +33,11 @@ def test_a_threshold_can_be_tried_against_stored_sweeps(spark, lone_dir, tmp_pat
 
 @pytest.mark.parametrize(
     "arguments, complaint",
-    [(["fraud_sumary", "data"], "there is no job"), (["fraud_summary", "data", "--stage", "load"], "does not take")],
+    [
+        (["fraud_sumary", "data"], "there is no job"),
+        (["fraud_summary", "data", "--stage", "load"], "does not take --stage"),
+        (["score_transactions", "data", "--max-disorder", "60"], "does not take --max-disorder"),
+    ],
 )
 def test_mistakes_are_explained_before_spark_starts(arguments, complaint, capsys):
     with pytest.raises(SystemExit):

@@ -51,7 +51,7 @@ def test_files_and_the_table_of_their_lines_ingest_alike(splitting, csv_dir, awk
     assert_same_table(short_names(ingest.ingest_csv_files(splitting, csv_dir)), run_sql(statement, awkward_dir))
 
 
-def test_ingestion_reports_rejections_and_nulls_and_replaces_earlier_output(spark, awkward_dir, lone_dir, tmp_path, caplog):
+def test_ingestion_reports_faults_and_replaces_earlier_output(spark, awkward_dir, lone_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "swipewatch"):
         ingest.ingest_csv_files(spark, awkward_dir, str(tmp_path))
     assert "rejected wrong case.csv: header lacks Time, Amount" in caplog.text

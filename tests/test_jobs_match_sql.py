@@ -2,12 +2,13 @@
 
 import importlib
 import pkgutil
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from swipewatch import plans
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 # Each data set with the session to run it in. The awkward one takes the paths meant for large data.
 DATA_SETS = {"sample_dir": "spark", "awkward_dir": "cramped", "lone_dir": "spark", "empty_dir": "spark"}
@@ -28,14 +29,21 @@ def _stated_jobs() -> dict[str, tuple]:
 JOBS = _stated_jobs()
 
 
+def _run(job, session, data_dir: str):
+    """A job's rows, once its plan has been found free of cross joins and row-at-a-time Python."""
+    result = job(session, data_dir)
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    return result.toArrow()
+
+
 @pytest.fixture(scope="module")
 def results(request):
     """The selected cases, started together: on such small data a job mostly plans, which takes only one core."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(8) as pool:
         yield {
             (case["job"], case["data"]): pool.submit(
-                lambda job, session, folder: job(session, folder).toArrow(),
+                _run,
                 JOBS[case["job"]][0],
                 request.getfixturevalue(DATA_SETS[case["data"]]),
                 request.getfixturevalue(case["data"]),

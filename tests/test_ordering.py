@@ -52,7 +52,8 @@ def test_one_value_of_one_group_is_spread_over_many_tasks(spark):
     rows = spark.range(30_000).withColumns(
         {"team": F.when(is_hot, 0).otherwise(F.col("id") % 997), "x": F.when(is_hot, 5).otherwise(F.col("id") % 89)}
     )
-    assert largest_share(ordering.number_rows(rows, ["x", "id"], group=["team"])) < 1.5 / spark.sparkContext.defaultParallelism
+    numbered = ordering.number_rows(rows, ["x", "id"], group=["team"])
+    assert largest_share(numbered) < 1.5 / spark.sparkContext.defaultParallelism
 
 
 def test_slices_count_the_cuts_below_a_row(tied):

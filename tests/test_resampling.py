@@ -66,7 +66,8 @@ def test_synthetic_frauds_lie_between_a_train_fraud_and_one_of_its_nearest(data,
 
 def test_smote_repeats_its_draws_under_any_partitioning(spark):
     counts = ClassCounts(fraud=3, legit=40)
-    first, second = (resampling.synthetic_frauds(line_points(spark, 3, 40, parts), counts).toArrow() for parts in (1, 5))
+    first = resampling.synthetic_frauds(line_points(spark, *counts, partitions=1), counts).toArrow()
+    second = resampling.synthetic_frauds(line_points(spark, *counts, partitions=5), counts)
     assert first.num_rows == 37
     assert_same_table(first, second)
 
@@ -77,7 +78,8 @@ def test_smote_adds_nothing_without_two_frauds_or_without_a_shortfall(spark, fra
 
 
 def test_approximate_fraud_neighbours_are_mostly_the_true_ones(spark, sample_dir):
-    found, frauds = preparation.approx_fraud_neighbors(spark, sample_dir).toArrow().to_pandas(), train_frauds(sample_dir)
+    found = preparation.approx_fraud_neighbors(spark, sample_dir).toArrow().to_pandas()
+    frauds = train_frauds(sample_dir)
     distances = distance_matrix(frauds.to_numpy())
     own, other = (frauds.index.get_indexer(found[column]) for column in ("id", "neighbor_id"))
     assert len(found) == resampling.NEIGHBORS * len(frauds)

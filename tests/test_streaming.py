@@ -11,11 +11,14 @@ from swipewatch.functions import validity
 from swipewatch.plans import common_sql, live, live_sql
 from swipewatch.sources.tables import read_table, stream_table
 from swipewatch.streaming import bursts, timeline, velocity
+from swipewatch.streaming.runtime import StreamOptions
 from tests import made_up
 from tests.support import assert_same_table, run_sql
 
 STREAMED = ("transaction_feed", "model_scores", "card_transactions")
 DELIVERIES = 3
+# The feed is delivered in arrival order, so ids can be forgotten at once; late repeats must still count once.
+OPTIONS = StreamOptions(files_per_batch=1, max_disorder=0)
 
 
 def deliveries() -> list[dict[str, list]]:
@@ -49,7 +52,7 @@ def interrupted_run(spark, job: str, folder: Path) -> pa.Table:
     made_up.write_table(data_dir / "saved_model.parquet", "saved_model", made_up.awkward_tables()["saved_model"])
     for number in range(DELIVERIES):
         deliver(data_dir, number)
-        result = getattr(live, job)(spark, str(data_dir), str(output_dir), files_per_batch=1)
+        result = getattr(live, job)(spark, str(data_dir), str(output_dir), OPTIONS)
         if number == 1:
             forget_last_commit(output_dir)
     return result.toArrow()
@@ -92,16 +95,17 @@ def test_stored_messages_that_arrived_later_are_no_history(cramped, awkward_dir)
     assert_same_table(found.select(expected.column_names), expected)
 
 
-def test_a_running_stream_picks_up_new_files(session, awkward_dir, tmp_path):
-    deliver(tmp_path, 0)
-    query = timeline.start(stream_table(session, str(tmp_path), live.FEED), str(tmp_path / "out"), every="1 second")
+def test_a_running_stream_picks_up_new_files_in_any_order(session, awkward_dir, tmp_path):
+    deliver(tmp_path, DELIVERIES - 1)
+    feed, output_dir = stream_table(session, str(tmp_path), live.FEED), str(tmp_path / "out")
+    query = timeline.start(feed, output_dir, StreamOptions(every="1 second"))
     try:
-        query.processAllAvailable()
-        for number in range(1, DELIVERIES):
+        for number in reversed(range(DELIVERIES - 1)):
+            query.processAllAvailable()
             staged = tmp_path / "staged.parquet"
             made_up.write_table(staged, live.FEED, deliveries()[number][live.FEED])
             staged.rename(tmp_path / f"{live.FEED}.parquet" / f"part-{number}.parquet")
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_table(timeline.read(session, str(tmp_path / "out")), run_sql(live_sql.STREAM_HOURLY_FRAUD, awkward_dir))
+    assert_same_table(timeline.read(session, output_dir), run_sql(live_sql.STREAM_HOURLY_FRAUD, awkward_dir))

@@ -45,17 +45,18 @@ def run(spark, sample_dir, tmp_path_factory):
 
 def test_the_default_ensembles_have_the_agreed_sizes(spark):
     forest, boosted = (experiment.learner.estimator(1.0) for experiment in (experiments.FOREST, experiments.BOOSTED))
-    assert (forest.getNumTrees(), forest.getBootstrap(), forest.getImpurity(), forest.getSeed()) == (200, True, "gini", 42)
-    assert (boosted.getMaxIter(), boosted.getStepSize(), boosted.getMaxDepth(), boosted.getSeed()) == (300, 0.05, 6, 42)
+    assert (forest.getNumTrees(), forest.getBootstrap(), forest.getImpurity()) == (200, True, "gini")
+    assert (boosted.getMaxIter(), boosted.getStepSize(), boosted.getMaxDepth()) == (300, 0.05, 6)
+    assert forest.getSeed() == boosted.getSeed() == 42
 
 
 def test_the_log_holds_the_metrics_of_each_models_test_scores(run, matrices):
-    labels = matrices.test["class"].to_numpy()
+    labels, grid = matrices.test["class"].to_numpy(), np.linspace(0.01, 0.99, 200)
     assert run.scores.index.tolist() == matrices.test["id"].tolist()
     assert run.log.index.tolist() == [experiment.label for experiment in QUICK_EXPERIMENTS]
     for label, entry in run.log.iterrows():
         scores = run.scores[label].to_numpy()
-        costs = [500 * labels[scores < t].sum() + 5 * (1 - labels[scores >= t]).sum() for t in np.linspace(0.01, 0.99, 200)]
+        costs = [500 * labels[scores < t].sum() + 5 * (1 - labels[scores >= t]).sum() for t in grid]
         assert (entry.test_rows, entry.test_fraud) == (len(labels), labels.sum())
         assert entry.pr_auc == pytest.approx(average_precision(labels, scores), abs=5e-5)
         assert (entry.tp_default, entry.fp_default) == (labels[scores >= 0.5].sum(), (1 - labels[scores >= 0.5]).sum())
@@ -97,7 +98,7 @@ def test_weighted_logistic_scores_equal_those_of_the_exact_minimiser(run, matric
     assert np.abs(run.scores["LR_class_weight"].to_numpy() - expected).mean() < 0.001
 
 
-def test_plain_logistic_reaches_the_minimum_and_its_saved_table_scores_alike(spark, sample_dir, data, matrices, tmp_path):
+def test_plain_logistic_reaches_the_minimum_and_its_table_scores_alike(spark, sample_dir, data, matrices, tmp_path):
     found = training.train_logistic_plain(spark, sample_dir, str(tmp_path)).toArrow().to_pandas().set_index("feature")
     inputs, labels = matrices.train[INPUTS].to_numpy(), matrices.train["class"].to_numpy()
     problem = (inputs, labels, np.ones(len(labels)))
@@ -164,7 +165,7 @@ def test_the_backtest_equals_exact_daily_fits(spark, data_name, request):
 
 
 def test_a_train_set_without_fraud_still_gives_models(spark, tmp_path):
-    rows = small_table(spark, id=range(20), time_seconds=map(float, range(20)), x=range(20), **{"class": [0] * 19 + [1]})
+    rows = small_table(spark, id=range(20), time_seconds=np.arange(20.0), x=range(20), **{"class": [0] * 19 + [1]})
     grid = [*QUICK_EXPERIMENTS[:-1], dataclasses.replace(experiments.BOOSTED, learner=Boosting(rounds=2))]
     log = experiments.compare(Dataset.from_features(rows, ["x"]), Results(spark, str(tmp_path)), grid)
     assert log.select("fn_default", "tn_default").collect() == [(1, 3)] * len(grid)

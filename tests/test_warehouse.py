@@ -9,14 +9,15 @@ from swipewatch.plans import common_sql, features, features_sql, scoring, wareho
 from swipewatch.sources import storage
 from swipewatch.sources.tables import read_transactions
 from tests import made_up
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 
 def in_batches(tmp_path, table: str, *batches: list) -> list[str]:
     """One awkward data folder per batch, in which ``table`` holds only that batch."""
     tables = made_up.awkward_tables()
     return [
-        made_up.write_tables(tmp_path / f"batch-{number}", tables | {table: batch}) for number, batch in enumerate(batches)
+        made_up.write_tables(tmp_path / f"batch-{number}", tables | {table: batch})
+        for number, batch in enumerate(batches)
     ]
 
 
@@ -48,13 +49,22 @@ def test_a_write_that_fails_half_way_never_becomes_visible(spark, tmp_path):
     assert table.read().count() == 5
 
 
-def test_compacting_a_keyed_table_keeps_its_rows(spark, tmp_path):
+def test_old_versions_do_not_pile_up(spark, tmp_path):
+    table = storage.Snapshots(spark, str(tmp_path), "id bigint")
+    for _ in range(storage.KEPT_VERSIONS + 2):
+        table.write(table.read().union(spark.range(1, numPartitions=1)))
+    assert table.read().count() == storage.KEPT_VERSIONS + 2
+    assert len(list(tmp_path.iterdir())) == storage.KEPT_VERSIONS
+
+
+def test_a_keyed_table_folds_in_its_changes_when_they_have_grown(spark, tmp_path):
     table = storage.KeyedTable(spark, str(tmp_path), "id bigint, version int")
     table.load(spark.range(3).withColumn("version", F.lit(1)))
     table.upsert(spark.range(2, 4).withColumn("version", F.lit(2)))
-    table.compact()
     table.upsert(spark.range(3, 5).withColumn("version", F.lit(3)))
-    assert sorted(table.read().collect()) == [(0, 1), (1, 1), (2, 2), (3, 3), (4, 3)]
+    assert "Join" not in plan_of(table.read())
+    table.upsert(spark.range(1).withColumn("version", F.lit(4)))
+    assert sorted(table.read().collect()) == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 3)]
 
 
 def test_a_managed_table_of_the_same_name_is_never_replaced(spark, tmp_path):
