@@ -4,6 +4,8 @@ Reports take *scored rows*: ``model``, ``id``, ``fraud_prob``, ``class``, ``amou
 by ``scored_rows`` from a score log or by ``held_out`` from a predictions table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,7 +188,7 @@ def estimated_pr_auc(scored: DataFrame, max_error: float = 0.01) -> DataFrame:
     )
 
 
-def performance_by(scored: DataFrame, keys: list[str], costs: Costs = DEFAULT_COSTS) -> DataFrame:
+def performance_by(scored: DataFrame, keys: Sequence[str], costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Per key: PR-AUC, and the confusion matrix and its cost at the default threshold."""
     quality = curves.ranking_quality(curves.score_levels(scored, keys), keys)
     return quality.drop("distinct_scores").withColumn("total_cost", outcomes.total_cost(*costs))

@@ -18,8 +18,6 @@ from swipewatch.policy import SEED
 from swipewatch.session import task_count
 from swipewatch.sources.workspace import materialize
 
-IS_VALIDATION = "is_validation"
-
 # Declares both classes, so that trees need not scan for them and still fit a train set that lacks one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -119,32 +117,24 @@ class Forest(_Trees):
 
 @dataclass(frozen=True)
 class Boosting(_Trees):
-    """Gradient-boosted trees with logistic loss.
-
-    With ``stop_tolerance``, the examples need ``IS_VALIDATION``, and boosting stops before ``rounds`` as soon as the
-    loss on the validation rows improves by less than that share.
-    """
+    """Gradient-boosted trees with logistic loss. ``min_leaf_share`` is the least share of the weight in a leaf."""
 
-    rounds: int = 300
+    trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 6
     min_leaf_share: float = 0.01
-    stop_tolerance: float | None = None
     seed: int = SEED
 
     def estimator(self, total_weight: float) -> Estimator:
         """Unfitted MLlib boosted trees."""
-        trees = GBTClassifier(
-            maxIter=self.rounds,
+        return GBTClassifier(
+            maxIter=self.trees,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
             minWeightFractionPerNode=self.min_leaf_share,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
-        if self.stop_tolerance is not None:
-            trees.setParams(validationIndicatorCol=IS_VALIDATION, validationTol=self.stop_tolerance)
-        return trees
 
     def class_weights(self, counts: ClassCounts) -> Weights:
         """A legit row weighs 1, and the frauds together weigh as much as all legit rows."""
@@ -156,7 +146,7 @@ def fit(learner: Learner, points: DataFrame, counts: ClassCounts, weights: Weigh
     if counts.total == 0:
         raise ValueError("there are no train rows to fit on")
     examples = points.select(
-        *[column for column in points.columns if column in ("id", IS_VALIDATION)],
+        "id",
         array_to_vector("vector").alias("features"),
         F.col("class").cast("double").alias("label"),
         F.when(is_fraud(), weights.fraud).otherwise(weights.legit).alias("weight"),

@@ -67,7 +67,8 @@ class Scaling:
 
 def input_moments(rows: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> pd.DataFrame:
     """Per ``input`` number and each of a few groups: ``rows``, ``mean``, ``variance``, ``low`` and ``high``."""
-    values = rows.select(*by, F.posexplode_outer(Scaling.identity(inputs).vector()).alias("input", "x"))
+    vectors = rows.select(*by, Scaling.identity(inputs).vector().alias("vector"))
+    values = vectors.select(*by, F.posexplode_outer("vector").alias("input", "x"))
     moments = values.groupBy(*by, "input").agg(
         F.count("*").alias("rows"),
         F.avg("x").alias("mean"),

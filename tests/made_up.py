@@ -47,7 +47,7 @@ SCHEMAS = {
 QUICK_EXPERIMENTS = (
     *experiments.STANDARD_EXPERIMENTS[:4],
     replace(experiments.FOREST, learner=Forest(trees=30)),
-    replace(experiments.BOOSTED, learner=Boosting(rounds=15)),
+    replace(experiments.BOOSTED, learner=Boosting(trees=15)),
 )
 
 BUSY_CARD = 7

@@ -77,9 +77,11 @@ def test_smote_adds_nothing_without_two_frauds_or_without_a_shortfall(spark, fra
     assert resampling.synthetic_frauds(line_points(spark, frauds, legits), ClassCounts(frauds, legits)).count() == 0
 
 
-def test_approximate_fraud_neighbours_are_mostly_the_true_ones(spark, sample_dir):
-    found = preparation.approx_fraud_neighbors(spark, sample_dir).toArrow().to_pandas()
-    frauds = train_frauds(sample_dir)
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_approximate_fraud_neighbours_are_mostly_the_true_ones(spark, data, request):
+    data_dir = request.getfixturevalue(data)
+    found = preparation.approx_fraud_neighbors(spark, data_dir).toArrow().to_pandas()
+    frauds = train_frauds(data_dir)
     distances = distance_matrix(frauds.to_numpy())
     own, other = (frauds.index.get_indexer(found[column]) for column in ("id", "neighbor_id"))
     assert len(found) == resampling.NEIGHBORS * len(frauds)

@@ -1,6 +1,7 @@
 """Fitted models against exact minimisers and held-out accuracy, and everything that a training run stores."""
 
 import dataclasses
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,7 +12,8 @@ from swipewatch.models import experiments, learners, scoring, tuning
 from swipewatch.models.dataset import MODEL_INPUTS, Dataset
 from swipewatch.models.experiments import Experiment
 from swipewatch.models.learners import Boosting, Forest, Logistic
-from swipewatch.plans import preparation, preparation_sql, training
+from swipewatch.plans import common_sql, preparation, preparation_sql, training
+from swipewatch.session import concurrently
 from swipewatch.sources.results import Results
 from swipewatch.sources.tables import COMPONENTS, read_table, small_table
 from tests import support
@@ -125,24 +127,61 @@ def test_a_forest_ignores_test_labels_and_row_layout_and_relies_on_the_component
     assert ranking.loc[most_separating, "importance_rank"] <= 5
 
 
-def test_the_full_forest_finds_held_out_fraud_after_being_saved_and_loaded(spark, sample_dir, matrices):
-    scores = training.train_random_forest(spark, sample_dir).orderBy("id").toArrow().to_pandas()
-    assert scores[["id", "class"]].values.tolist() == matrices.test[["id", "class"]].values.tolist()
-    assert average_precision(scores["class"], scores["fraud_prob"]) >= 0.5
+@pytest.fixture(scope="module")
+def odd_results(cramped, awkward_dir):
+    """What each single-model job returns for the awkward rows, whose components tell the classes apart."""
+    jobs = {
+        "train_logistic_class_weight": {},
+        "train_logistic_smote": {},
+        "train_logistic_undersample": {},
+        "train_random_forest": {},
+        "train_boosted_trees": {"experiment": QUICK_EXPERIMENTS[-1]},
+        "forest_feature_importance": {},
+    }
+    steps = [partial(getattr(training, job), cramped, awkward_dir, **options) for job, options in jobs.items()]
+    return {job: rows.toArrow().to_pandas() for job, rows in zip(jobs, concurrently(cramped, *steps))}
+
+
+@pytest.mark.parametrize(
+    "model", ["logistic_class_weight", "logistic_smote", "logistic_undersample", "random_forest", "boosted_trees"]
+)
+def test_each_model_scores_exactly_the_held_out_odd_rows_and_finds_their_fraud(odd_results, awkward_dir, model):
+    scores = odd_results[f"train_{model}"].sort_values("id")
+    held_out = run_sql(f"SELECT id, class FROM {common_sql.SPLIT_ROWS} WHERE split = 'test' ORDER BY id", awkward_dir)
+    assert scores[["id", "class"]].to_dict("records") == held_out.to_pylist()
+    assert scores["fraud_prob"].between(0, 1).all()
+    assert average_precision(scores["class"], scores["fraud_prob"]) >= 0.7
+
+
+def test_constant_and_empty_components_have_no_importance(odd_results):
+    ranking = odd_results["forest_feature_importance"].set_index("feature")
+    assert sorted(ranking.index) == sorted(INPUTS)
+    assert sorted(ranking["importance_rank"]) == list(range(1, len(INPUTS) + 1))
+    assert ranking.loc[["v26", "v28"], "importance"].tolist() == [0, 0]
+    assert ranking.loc["v26", "importance_rank"] < ranking.loc["v28", "importance_rank"]
+
+
+def test_staged_scores_equal_those_of_ensembles_that_stopped_there(spark, data):
+    def fitted(trees: int):
+        experiment = dataclasses.replace(experiments.BOOSTED, learner=Boosting(trees=trees, max_depth=3))
+        return experiments.fit(experiment, data).model
+
+    models = dict(zip((2, 5), concurrently(spark, partial(fitted, 2), partial(fitted, 5))))
+    staged = tuning.staged_scores(data.test, models[5], list(models))
+    for trees, model in models.items():
+        expected = learners.with_probability(data.test, model).select("id", "class", "fraud_prob")
+        support.assert_same_table(staged.where(F.col("trees") == trees).drop("trees"), expected)
 
 
-def test_tuning_refits_the_candidate_with_the_best_validation_score(spark, data, tmp_path):
-    candidates = [
-        Boosting(rounds=1, max_depth=1),
-        Boosting(rounds=100, max_depth=3, learning_rate=0.3, stop_tolerance=0.02),
-    ]
-    results = Results(spark, str(tmp_path))
-    stump, stopped = tuning.tune_boosting(data, results, candidates).orderBy("max_depth").collect()
-    assert 1 < stopped.rounds < 100
-    assert stopped.validation_pr_auc > stump.validation_pr_auc
-    assert (stump.is_best, stump.test_pr_auc, stopped.is_best) == (False, None, True)
-    assert stopped.test_pr_auc >= 0.2
-    assert experiments.load_best(results)[1].stages[-1].getNumTrees == stopped.rounds
+def test_tuning_refits_the_setting_with_the_best_validation_score(spark, awkward_dir, tmp_path):
+    candidates = [Boosting(trees=1, max_depth=1), Boosting(trees=12, max_depth=2, learning_rate=0.3)]
+    trials = training.tune_boosted_trees(spark, awkward_dir, str(tmp_path), candidates).collect()
+    assert [(row.max_depth, row.trees) for row in trials] == [(1, 1), (2, 10), (2, 12)]
+    (best,) = [row for row in trials if row.is_best]
+    assert best == max(trials, key=lambda row: (row.validation_pr_auc, -row.trees))
+    assert best.test_pr_auc >= 0.7
+    assert sum(row.test_pr_auc is not None for row in trials) == 1
+    assert experiments.load_best(Results(spark, str(tmp_path)))[1].stages[-1].getNumTrees == best.trees
 
 
 @pytest.mark.parametrize("data_name", ["small_dir", "awkward_dir", "lone_dir"])
@@ -166,7 +205,7 @@ def test_the_backtest_equals_exact_daily_fits(spark, data_name, request):
 
 def test_a_train_set_without_fraud_still_gives_models(spark, tmp_path):
     rows = small_table(spark, id=range(20), time_seconds=np.arange(20.0), x=range(20), **{"class": [0] * 19 + [1]})
-    grid = [*QUICK_EXPERIMENTS[:-1], dataclasses.replace(experiments.BOOSTED, learner=Boosting(rounds=2))]
+    grid = [*QUICK_EXPERIMENTS[:-1], dataclasses.replace(experiments.BOOSTED, learner=Boosting(trees=2))]
     log = experiments.compare(Dataset.from_features(rows, ["x"]), Results(spark, str(tmp_path)), grid)
     assert log.select("fn_default", "tn_default").collect() == [(1, 3)] * len(grid)
 
