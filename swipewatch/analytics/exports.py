@@ -30,6 +30,8 @@ EXPORT_SCHEMA = {
 ALL_COLUMNS = tuple(EXPORT_SCHEMA.values())
 CHECKED_COLUMNS = ("time_seconds", "amount", "class")
 
+FILE_PATTERN = "*.{csv,csv.gz}"
+
 LOADED = "loaded"
 MISSING_COLUMNS = "missing_columns"
 
@@ -41,10 +43,10 @@ _LAYOUT_BYTES = 32 * len(EXPORT_SCHEMA)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files at a path or pattern as lines. Large files are read in parallel splits and never shuffled."""
+    """A CSV file, or those in a folder, as lines. Large files are read in parallel splits and never shuffled."""
     split = ["file_name", "split_start"]
     text = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, pathGlobFilter=FILE_PATTERN).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
@@ -53,11 +55,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = text.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = materialize(splits.select(*split, (last_line - F.col("last_serial")).alias("shift")))
-    numbered = Lookup.measured(shifts, split).attach(text, spread_by="serial")
+    shift = (last_line - F.col("last_serial")).alias("shift")
+    shifts = Lookup.measured(materialize(splits.select(*split, shift)), split)
+    if shifts.row_count == 0:
+        raise FileNotFoundError(f"{path} holds no {FILE_PATTERN} file with any line in it")
+    numbered = shifts.attach(text, spread_by="serial")
     return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
 
 
+def _header_names() -> Column:
+    return F.lit(list(EXPORT_SCHEMA))
+
+
 def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add ``fields``: the first ``width`` fields of the line as text, null where the line is shorter."""
     names = [f"field_{number}" for number in range(width)]
@@ -80,6 +89,7 @@ class Exports:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Exports":
         """Read each file's header. Columns are found by their exact names, in any order."""
+        required = _header_names()
 
         def read_headers() -> tuple[Lookup, int]:
             headers = materialize(lines.where(F.col("line_no") == 1))
@@ -90,7 +100,6 @@ class Exports:
             )
             return Lookup.measured(layouts, ["file_name"], _LAYOUT_BYTES), width
 
-        required = _header_names()
         (layouts, width), even = concurrently(
             lines.sparkSession, read_headers, lambda: spread(lines, "file_name", "line_no")
         )
@@ -125,10 +134,6 @@ class Exports:
         )
 
 
-def _header_names() -> Column:
-    return F.split(F.lit(",".join(EXPORT_SCHEMA)), ",")
-
-
 def file_checks(exports: Exports) -> DataFrame:
     """Per file: its faults, whether it is ``accepted``, its classes and amounts, and the ``reason`` to reject it."""
     is_data, rules = F.col("is_data"), validity.rules()

@@ -45,30 +45,31 @@ def faulty_messages(feed: DataFrame) -> DataFrame:
     return feed.where(~validity.is_valid()).distinct().withColumn("fault", validity.fault())
 
 
-def new_ids(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """The ids of the valid feed messages that the table does not have yet."""
-    return feed.where(validity.is_valid()).select("id").distinct().join(current, "id", "left_anti")
+def valid_ids(feed: DataFrame) -> DataFrame:
+    """The ``id`` of each valid feed message, once."""
+    return feed.where(validity.is_valid()).select("id").distinct()
 
 
-def feed_changes(current: DataFrame, feed: DataFrame) -> DataFrame:
+def feed_changes(feed: DataFrame, known: DataFrame) -> DataFrame:
     """The rows that the feed's valid messages put into the table, with an ``origin`` that a second application keeps.
 
-    Repeats of a message collapse before the shuffle, and the join reuses that shuffle.
+    ``known`` has the ``id`` and ``origin`` of those that are stored already. Repeats collapse before the shuffle.
     """
     messages = feed.where(validity.is_valid()).selectExpr(*TRANSACTION_COLUMNS).dropDuplicates(["id"])
-    matched = messages.join(current.select("id", "origin"), "id", "left")
-    return matched.withColumn("origin", F.when(F.col("origin") != INSERTED, UPDATED).otherwise(INSERTED))
+    origin = F.when(F.col("origin") != INSERTED, UPDATED).otherwise(INSERTED)
+    return messages.join(known, "id", "left").withColumn("origin", origin)
 
 
 def latest_verdicts(updates: DataFrame) -> DataFrame:
-    """Per transaction ``id``, its winning ``verdict``: the latest decided one, and fraud at equal times."""
-    decided = updates.where(validity.valid_class())
-    return decided.groupBy(F.col("txn_id").alias("id")).agg(F.max(F.struct("reported_at", "class")).alias("verdict"))
+    """Per transaction ``id``, ``verdict_at`` and ``verdict``: the latest decided one, and fraud at equal times."""
+    winner = F.max(F.struct("reported_at", "class"))
+    decided = updates.where(validity.valid_class()).groupBy(F.col("txn_id").alias("id"))
+    return decided.agg(winner["reported_at"].alias("verdict_at"), winner["class"].alias("verdict"))
 
 
 def relabelled(matched: DataFrame) -> DataFrame:
-    """Of stored rows with a ``verdict``, those where it beats the one they carry, with the new class and time."""
-    verdict = F.col("verdict")
-    wins = F.isnull("reported_at") | (verdict > F.struct("reported_at", "class"))
-    won = matched.where(wins).withColumns({"class": verdict["class"], "reported_at": verdict["reported_at"]})
-    return won.drop("verdict")
+    """Of stored rows with a new verdict, those where it beats the one they carry, with the new class and time."""
+    newer = F.isnull("reported_at") | (F.col("verdict_at") > F.col("reported_at"))
+    wins_tie = (F.col("verdict_at") == F.col("reported_at")) & (F.col("verdict") > F.col("class"))
+    won = matched.where(newer | wins_tie).withColumns({"class": F.col("verdict"), "reported_at": F.col("verdict_at")})
+    return won.drop("verdict_at", "verdict")

@@ -43,16 +43,19 @@ class Lookup:
         return self.row_count * row_bytes <= broadcast_limit(self.table.sparkSession)
 
     def attach(
-        self, rows: DataFrame, *, spread_by: str, how: str = "left", sample_from: DataFrame | None = None
+        self, rows: DataFrame, *, spread_by: str | None, how: str = "left", sample_from: DataFrame | None = None
     ) -> DataFrame:
         """Join to each row its lookup row; ``how`` is ``left`` or ``inner``.
 
         The table is broadcast if its size allows. Otherwise the rows of hot keys, null included, are spread over
         tasks by ``spread_by``, and only the lookup rows of those keys are repeated. Hot keys are found in a sample
-        of ``rows``, or of ``sample_from`` if that has the same keys and is cheaper to read.
+        of ``rows``, or of ``sample_from`` if that has the same keys and is cheaper to read. Rows that are unique by
+        the key have no hot ones and need no ``spread_by``.
         """
         if self.fits_broadcast():
             return rows.join(F.broadcast(self.table), list(self.on), how)
+        if spread_by is None:
+            return rows.join(self.table, list(self.on), how)
 
         hot_keys = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, self.on))
         pieces = F.coalesce(F.col("_pieces"), F.lit(1))
@@ -66,6 +69,11 @@ class Lookup:
         return spread.join(repeated, [*self.on, "_salt"], how).drop("_salt")
 
 
+def match_ids(history: DataFrame, news: DataFrame) -> DataFrame:
+    """The inner join of two tables with unique ids. ``history`` is only scanned while ``news`` fits a broadcast."""
+    return Lookup.measured(news, ["id"]).attach(history, spread_by=None, how="inner")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hashes of the heaviest keys and the pieces to cut each into, fixed so that both sides agree."""
     rows_per_piece = rows_per_task(rows.sparkSession) / _PIECES_PER_TASK

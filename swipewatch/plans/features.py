@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.analytics import features
 from swipewatch.functions import validity
+from swipewatch.operators.lookup import match_ids
 from swipewatch.session import concurrently
 from swipewatch.sources import storage
 from swipewatch.sources.tables import FEATURE_FOLDER, read_table, read_transactions
@@ -58,8 +59,9 @@ def append_feed_features(spark: SparkSession, data_dir: str, output_dir: str | N
     columns = ["id", "time_seconds", "amount"]
     appended = storage.read_folder(spark, path, FEED_FEATURE_SCHEMA)
     history = read_transactions(spark, data_dir).select(columns).union(appended.select(columns))
-    messages = read_table(spark, data_dir, "transaction_feed").where(validity.is_valid()).select(columns).distinct()
-    arrivals = materialize(messages.join(history, "id", "left_anti"))
+    feed = read_table(spark, data_dir, "transaction_feed")
+    messages = materialize(feed.where(validity.is_valid()).select(columns).dropDuplicates(["id"]))
+    arrivals = materialize(messages.join(match_ids(history, messages.select("id")), "id", "left_anti"))
     features.appended_velocity_features(history, arrivals).write.parquet(path, "append")
     return storage.read_folder(spark, path, FEED_FEATURE_SCHEMA)
 

@@ -31,7 +31,7 @@ def read_exports(spark: SparkSession, data_dir: str) -> exports.Exports:
     """The exports of a data folder: its ``csv_lines`` table if it has one, or else its ``*.csv`` files."""
     if files.exists(spark, f"{data_dir}/csv_lines.parquet"):
         return exports.Exports.from_lines(read_table(spark, data_dir, "csv_lines"))
-    return exports.Exports.from_lines(exports.read_lines(spark, f"{data_dir}/*.{{csv,csv.gz}}"))
+    return exports.Exports.from_lines(exports.read_lines(spark, data_dir))
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

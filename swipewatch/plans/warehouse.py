@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.analytics import quality, warehouse
 from swipewatch.operators.balance import spread
+from swipewatch.operators.lookup import match_ids
 from swipewatch.session import concurrently
 from swipewatch.sources import storage
 from swipewatch.sources.tables import SCHEMAS, read_table, read_transactions
@@ -71,17 +72,16 @@ def upsert_feed_transactions(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, "upsert", output_dir)
     initial = read_transactions(spark, data_dir).withColumn("origin", F.lit(warehouse.KEPT))
     feed = read_table(spark, data_dir, "transaction_feed")
-    table, _ = concurrently(
+    table, ids, _ = concurrently(
         spark,
         lambda: _stored_copy(initial, f"{folder}/current_transactions"),
+        lambda: materialize(warehouse.valid_ids(feed)),
         lambda: feed_quarantine(spark, folder).upsert(warehouse.faulty_messages(feed)),
     )
-    before = table.read()
-    _, expected = concurrently(
-        spark,
-        lambda: table.upsert(warehouse.feed_changes(before, feed)),
-        lambda: before.count() + warehouse.new_ids(before, feed).count(),
-    )
+    known = materialize(match_ids(table.read().select("id", "origin"), ids))
+    rows_before, valid_count, known_count = concurrently(spark, table.read().count, ids.count, known.count)
+    expected = rows_before + valid_count - known_count
+    table.upsert(warehouse.feed_changes(feed, known))
 
     stored = table.read()
     origins = dict(stored.groupBy("origin").count().collect())
@@ -108,8 +108,8 @@ def merge_label_updates(spark: SparkSession, data_dir: str, output_dir: str | No
         lambda: _stored_copy(initial, f"{folder}/labelled_transactions"),
         lambda: materialize(warehouse.latest_verdicts(updates)),
     )
-    matched = materialize(table.read().join(verdicts, "id"))
-    unmatched = verdicts.join(matched, "id", "left_anti").select(F.col("id").alias("txn_id"), "verdict.*")
+    matched = materialize(match_ids(table.read(), verdicts))
+    unmatched = verdicts.join(matched, "id", "left_anti").toDF("txn_id", "reported_at", "class")
     _, unmatched_count = concurrently(
         spark,
         lambda: table.upsert(warehouse.relabelled(matched)),

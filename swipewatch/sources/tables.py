@@ -49,8 +49,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern. Braces make a pattern that matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    # The file source takes only a folder or a pattern; braces turn the name of a single file into one.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if files.is_file(spark, path) else path)
 
 
 def small_table(spark: SparkSession, **columns: Sequence) -> DataFrame:

@@ -71,6 +71,12 @@ def test_the_quarantine_keeps_raw_text_and_a_rerun_doubles_nothing(spark, awkwar
     assert all(row.line_text == files[row.file_name][row.line_no - 1] for row in quarantined)
 
 
+def test_a_folder_without_exports_is_an_error_rather_than_an_empty_load(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an export")
+    with pytest.raises(FileNotFoundError, match="holds no"):
+        ingest.ingest_csv_files(spark, str(tmp_path))
+
+
 def test_line_ids_follow_file_names_in_code_point_order(spark):
     lines = [("b", 2), ("B", 9), ("é", 2), ("a", 5), ("B", 3), ("😀", 2), ("～", 4)]
     names, numbers = zip(*lines)

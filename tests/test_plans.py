@@ -7,6 +7,7 @@ import pytest
 from swipewatch.analytics import features as feature_analytics
 from swipewatch.analytics.warehouse import warehouse_rows
 from swipewatch.models import split
+from swipewatch.operators.lookup import match_ids
 from swipewatch.plans import evaluation, features, patterns
 from swipewatch.sources.tables import read_transactions
 from tests.support import plan_of
@@ -53,5 +54,9 @@ def test_per_card_windows_shuffle_the_rows_once(spark, small_dir):
     assert sum(bool(re.search(r"\bid#", exchange)) for exchange in exchanges) == 1
 
 
+def test_a_few_ids_are_matched_without_shuffling_the_history(spark, small_dir):
+    assert not operators(plan_of(match_ids(read_transactions(spark, small_dir), spark.range(50))), "Exchange")
+
+
 def test_approximate_percentiles_need_no_shuffle(spark, small_dir):
     assert "Exchange" not in plan_of(features.approx_amount_percentile(spark, small_dir))
