@@ -8,8 +8,8 @@ from swipewatch.analytics import features
 from swipewatch.functions import validity
 from swipewatch.operators.lookup import match_ids
 from swipewatch.session import concurrently
-from swipewatch.sources import storage
-from swipewatch.sources.tables import FEATURE_FOLDER, read_table, read_transactions
+from swipewatch.sources import files, storage
+from swipewatch.sources.tables import FEATURE_FOLDER, read_table, read_transactions, transactions_path
 from swipewatch.sources.workspace import materialize, output_folder
 
 __all__ = [
@@ -47,7 +47,11 @@ def store_features(transactions: DataFrame, folder: str, table: str = FEATURE_TA
 
 def build_transaction_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the twelve amount, time and velocity features to every transaction and publish the feature table."""
-    return store_features(read_transactions(spark, data_dir), output_folder(spark, "features", output_dir))
+    folder = output_folder(spark, "features", output_dir)
+    source, target = transactions_path(spark, data_dir), f"{folder}/{FEATURE_FOLDER}"
+    if files.qualified(spark, source) == files.qualified(spark, target):
+        raise ValueError(f"{target} is this job's input and would be lost; choose another output folder")
+    return store_features(read_transactions(spark, data_dir), folder)
 
 
 def append_feed_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

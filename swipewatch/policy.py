@@ -3,15 +3,20 @@
 from fractions import Fraction
 from typing import NamedTuple
 
+# The values of ``class``.
 FRAUD = 1
 LEGIT = 0
 
+# The scores from which a payment is flagged by default, sent to review in operation, and blocked without review.
 DEFAULT_THRESHOLD = 0.5
 OPERATING_THRESHOLD = 0.46
 BLOCK_THRESHOLD = 0.9
 
+# The earliest share of the rows that models learn from.
 TRAIN_SHARE = Fraction(4, 5)
+# The percent rank from which an amount counts as unusually high.
 HIGH_AMOUNT_RANK = Fraction(95, 100)
+# The seed of every sample and model.
 SEED = 42
 
 

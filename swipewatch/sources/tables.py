@@ -36,12 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def transactions_path(spark: SparkSession, data_dir: str) -> str:
+    """Where a data folder keeps its transactions. In the output folder of a run, the feature table holds them."""
+    table, features = f"{data_dir}/card_transactions.parquet", f"{data_dir}/{FEATURE_FOLDER}"
+    return features if not files.exists(spark, table) and files.exists(spark, features) else table
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored, validated card transactions. In the output folder of a run, its feature table holds them."""
-    name, features = "card_transactions", f"{data_dir}/{FEATURE_FOLDER}"
-    if not files.exists(spark, f"{data_dir}/{name}.parquet") and files.exists(spark, features):
-        return spark.read.schema(SCHEMAS[name]).parquet(features)
-    return read_table(spark, data_dir, name)
+    """The stored, validated card transactions."""
+    return spark.read.schema(SCHEMAS["card_transactions"]).parquet(transactions_path(spark, data_dir))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from swipewatch.analytics.evaluation import confusion_at, held_out
 from swipewatch.models import experiments
-from swipewatch.plans import common_sql, dashboard, end_to_end, evaluation, ingest_sql, patterns, scoring
+from swipewatch.plans import common_sql, dashboard, end_to_end, evaluation, features, ingest_sql, patterns, scoring
 from swipewatch.plans.end_to_end import STAGES, Run
 from swipewatch.sources.results import Results
 from tests.made_up import QUICK_EXPERIMENTS
@@ -60,6 +60,11 @@ def test_the_saved_model_scores_a_data_folder_as_the_run_did(spark, run):
     assert_same_table(scoring.score_transactions(spark, run.folder, model_dir=run.folder), run.output("score"))
 
 
+def test_features_are_not_rebuilt_on_top_of_their_own_input(spark, run):
+    with pytest.raises(ValueError, match="would be lost"):
+        features.build_transaction_features(spark, run.folder, f"{run.folder}/")
+
+
 def test_rerunning_a_stage_outdates_only_the_stages_after_it(spark, lone_dir, tmp_path):
     run = Run(spark, lone_dir, str(tmp_path))
     with pytest.raises(RuntimeError, match="needs these stages first: ingest"):
