@@ -9,6 +9,8 @@ The packages are layered; each uses only those listed before it.
 ``models``     training sets, resampling, classifiers, experiments and scoring
 ``streaming``  Structured Streaming jobs on the live feed
 ``plans``      ready-to-run jobs of the form ``job(spark, data_dir) -> DataFrame``
+
+``policy`` holds the business assumptions, ``session`` the Spark settings, and ``cli`` the command line.
 """
 
 __version__ = "0.1.0"

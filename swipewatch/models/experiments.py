@@ -157,7 +157,10 @@ def compare(
     experiments: Sequence[Experiment] = STANDARD_EXPERIMENTS,
     costs: Costs = DEFAULT_COSTS,
 ) -> DataFrame:
-    """Fit the experiments side by side, record them, and save the best model with its metadata."""
+    """Fit the experiments side by side, record them, and save the best model with its metadata.
+
+    They share the cluster, so each one's ``train_time_s`` is longer than it would be alone.
+    """
     if len({experiment.label for experiment in experiments}) < len(experiments):
         raise ValueError("every experiment needs a label of its own")
     fitted = concurrently(results.spark, *[functools.partial(fit, experiment, data) for experiment in experiments])

@@ -39,9 +39,12 @@ def _segments(frauds: DataFrame, fraud_count: int, k: int, recall: float) -> Loo
         frauds.first,
     )
     per_fraud = max(min(k, fraud_count - 1), 0)
+    vector_bytes = 8 * len(sample["vector"]) + 32 if sample else 0
+    # All copies of a fraud name the same few neighbours, so this key can be hot.
+    ends = Lookup(frauds.toDF("neighbor_id", "end"), ["neighbor_id"], fraud_count, vector_bytes)
     segments = (
-        neighbors.join(numbered, "id")
-        .join(frauds.toDF("neighbor_id", "end"), "neighbor_id")
+        ends.attach(materialize(neighbors), spread_by="id", how="inner")
+        .join(numbered, "id")
         .select(
             ((F.col("position") - 1) * per_fraud + F.col("neighbor_rank")).alias("segment"),
             F.col("id").alias("base_id"),
@@ -50,8 +53,7 @@ def _segments(frauds: DataFrame, fraud_count: int, k: int, recall: float) -> Loo
             "end",
         )
     )
-    vector_bytes = 8 * len(sample["vector"]) + 32 if sample else 0
-    return Lookup(segments, ["segment"], fraud_count * per_fraud, extra_bytes=2 * vector_bytes)
+    return Lookup(segments, ["segment"], fraud_count * per_fraud, 2 * vector_bytes)
 
 
 def synthetic_frauds(

@@ -32,6 +32,8 @@ EXACT_CELL_POINTS = 4096
 
 _SAMPLED_POINTS_PER_CELL = 64
 _CLUSTERING_PASSES = 4
+# The most points of its own cell among which a point bounds its k-th distance.
+_BOUNDING_POINTS = 1024
 # The points whose exact neighbours calibrate an approximate search; they pin its recall to about one point.
 _PILOT_POINTS = 400
 
@@ -54,7 +56,7 @@ def nearest_neighbors(
     if count < 2:
         return spark.createDataFrame([], NEIGHBOR_SCHEMA)
     cell_points = cell_points or (APPROXIMATE_CELL_POINTS if recall < 1 else EXACT_CELL_POINTS)
-    cells = _Cells.of(points.coalesce(task_count(spark, count, cell_points)), count, cell_points, block_rows)
+    cells = _Cells.of(points.coalesce(task_count(spark, count, cell_points)), count, k, cell_points, block_rows)
     reach = 1.0
     if recall < 1 and count > 2 * _PILOT_POINTS:
         pilot = cells.search(k, reach, asks=draws.uniform("id", SEED, "pilot") < _PILOT_POINTS / count)
@@ -64,15 +66,15 @@ def nearest_neighbors(
 
 @dataclass(frozen=True)
 class _Cells:
-    """The points with their ``cell`` and ``block``, the number of ``blocks`` per cell, and the cells' centres."""
+    """The ``points`` with their ``cell``, those of them that are ``candidates`` for a neighbour, and the centres."""
 
-    members: DataFrame
-    blocks: DataFrame
+    points: DataFrame
+    candidates: DataFrame
     centres: Broadcast
     block_rows: int
 
     @classmethod
-    def of(cls, points: DataFrame, count: int, cell_points: int, block_rows: int) -> "_Cells":
+    def of(cls, points: DataFrame, count: int, k: int, cell_points: int, block_rows: int) -> "_Cells":
         centres = points.sparkSession.sparkContext.broadcast(_cell_centres(points, count, cell_points))
         placed = materialize(
             points.mapInArrow(
@@ -80,23 +82,20 @@ class _Cells:
                 "id bigint, vector array<double>, cell int",
             )
         )
-        blocks = _pieces_per_cell(placed, block_rows, "blocks")
-        return cls(placed.join(blocks, "cell").withColumn("block", _piece("blocks")), blocks, centres, block_rows)
+        return cls(placed, materialize(_without_surplus_copies(placed, k)), centres, block_rows)
 
     def search(self, k: int, reach: float, asks: Column) -> DataFrame:
         """The neighbours of the points that ``asks`` selects, each with the ``reach`` that it took to find it."""
         visits = self._visits(k, reach, asks)
+        blocks = _pieces_per_cell(self.candidates, self.block_rows, "blocks")
         shards = _pieces_per_cell(visits, self.block_rows, "shards")
-        visitors = (
-            visits.join(self.blocks, "cell")
-            .join(shards, "cell")
-            .select(*visits.columns, _every_piece("blocks").alias("block"), _piece("shards").alias("shard"))
-        )
-        candidates = (
-            _without_surplus_copies(self.members, k)
-            .join(shards, "cell")
-            .select("id", "vector", "cell", "block", _every_piece("shards").alias("shard"))
-        )
+
+        def in_tasks(rows: DataFrame, block: Column, shard: Column) -> DataFrame:
+            sized = rows.join(blocks, "cell").join(shards, "cell")
+            return sized.select(*rows.columns, block.alias("block"), shard.alias("shard"))
+
+        visitors = in_tasks(visits, _every_piece("blocks"), _piece("shards"))
+        candidates = in_tasks(self.candidates, _piece("blocks"), _every_piece("shards"))
         task = ["cell", "block", "shard"]
         found = (
             visitors.groupBy(*task)
@@ -112,8 +111,10 @@ class _Cells:
 
     def _visits(self, k: int, reach: float, asks: Column) -> DataFrame:
         centres = self.centres
+        blocks = _pieces_per_cell(self.points, min(self.block_rows, _BOUNDING_POINTS), "blocks")
         planned = (
-            self.members.withColumn("asks", asks)
+            self.points.join(blocks, "cell")
+            .withColumns({"block": _piece("blocks"), "asks": asks})
             .groupBy("cell", "block")
             .applyInArrow(
                 lambda block: distances.plan_visits(block, centres.value, k, reach),

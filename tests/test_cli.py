@@ -1,6 +1,8 @@
 """The command line."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,11 @@ def test_every_job_is_listed_with_a_description_and_needs_only_a_data_folder(cap
         inspect.signature(job).bind("spark", "data_dir")
 
 
+def test_the_documentation_names_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(cli.available_jobs())
+
+
 def test_a_result_is_shown_or_saved(spark, lone_dir, tmp_path, capsys):
     cli.main(["run", "fraud_summary", lone_dir])
     assert "total_transactions" in capsys.readouterr().out
