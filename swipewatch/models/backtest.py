@@ -44,12 +44,12 @@ def _trainable_days(rows: DataFrame) -> dict[int, ClassCounts]:
 
 def _daily_models(rows: DataFrame, inputs: Sequence[str], learner: learners.Logistic) -> Lookup:
     """One pass gives every day's scaling; the fits then run side by side, each reading only its own past."""
-    spark, even = rows.sparkSession, spread(rows, "id")
-    days, moments = concurrently(spark, lambda: _trainable_days(rows), lambda: input_moments(even, inputs, ["day"]))
+    spark = rows.sparkSession
+    days, moments = concurrently(spark, lambda: _trainable_days(rows), lambda: input_moments(rows, inputs, ["day"]))
 
     def fit_before(day: int, counts: ClassCounts) -> dict:
         scaling = Scaling.pooled(moments[moments["day"] < day], inputs)
-        past = even.where(F.col("time_seconds") < float(day * clock.DAY))
+        past = rows.where(F.col("time_seconds") < float(day * clock.DAY))
         points = past.select("id", "class", scaling.vector().alias("vector"))
         model = learners.fit(learner, points, counts, learner.class_weights(counts), scaling).stages[-1]
         return {
@@ -76,7 +76,8 @@ def walk_forward(
 
     The daily coefficients form a small table, so all days are scored and evaluated in one pass.
     """
-    rows = transactions.selectExpr("id", "time_seconds", "class", *inputs).withColumn("day", clock.period(clock.DAY))
+    needed = spread(transactions.selectExpr("id", "time_seconds", "class", *inputs), "id", reused=True)
+    rows = needed.withColumn("day", clock.period(clock.DAY))
     terms = [f"slopes[{i}] * ({x} - centers[{i}])" for i, x in enumerate(Scaling.identity(inputs).expressions())]
     with preferring(rows.sparkSession, WIDE_ROW_SETTINGS):
         models = _daily_models(rows, inputs, learner or learners.Logistic())

@@ -57,3 +57,4 @@ def test_only_a_large_lopsided_scan_is_dealt_out(spark):
     for fine in (spark.range(80_000, numPartitions=cores), spark.range(100, numPartitions=1), spark.range(0)):
         assert spread(fine, "id") is fine
     assert largest_share(spread(spark.range(10_000 * cores, numPartitions=1), "id")) <= 2 / cores
+    assert "Exchange" not in plan_of(spread(spark.range(10_000 * cores, numPartitions=1), "id", reused=True))
