@@ -10,16 +10,16 @@ from swipewatch.sources.workspace import materialize
 _MIN_ROWS_PER_TASK = 5000
 
 
-def spread(rows: DataFrame, *by: str, reused: bool = False) -> DataFrame:
+def spread(rows: DataFrame, *by: str, reused: bool = False, min_rows: int = _MIN_ROWS_PER_TASK) -> DataFrame:
     """Deal the rows out by a unique key before costly per-row work, but only if one task would hold up the cluster.
 
     A gzip file or a Parquet file with one row group cannot be split, however large it is. Finding that out reads
     no column, and a table that is well split, as every large one is, stays unshuffled. Set ``reused`` if the result
-    is read many times, so that the slow scan is not repeated.
+    is read many times, so that the slow scan is not repeated, and lower ``min_rows`` per task if rows are heavy.
     """
     spark = rows.sparkSession
     total, largest = rows.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
-    if not total or largest <= 2 * max(_MIN_ROWS_PER_TASK, total / spark.sparkContext.defaultParallelism):
+    if not total or largest <= 2 * max(min_rows, total / spark.sparkContext.defaultParallelism):
         return rows
-    even = rows.repartition(task_count(spark, total, _MIN_ROWS_PER_TASK), *by)
+    even = rows.repartition(task_count(spark, total, min_rows), *by)
     return materialize(even) if reused else even

@@ -69,6 +69,14 @@ class Lookup:
         return spread.join(repeated, [*self.on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: DataFrame, array_bytes: int = 0) -> DataFrame:
+    """A side of a join, marked for broadcast if its counted size allows. ``array_bytes`` bounds a row's arrays.
+
+    A larger one is left to a shuffled join, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(table) if Lookup.measured(table, (), array_bytes).fits_broadcast() else table
+
+
 def match_ids(history: DataFrame, news: DataFrame) -> DataFrame:
     """The inner join of two tables with unique ids. ``history`` is only scanned while ``news`` fits a broadcast."""
     return Lookup.measured(news, ["id"]).attach(history, spread_by=None, how="inner")

@@ -1,4 +1,8 @@
-"""Marker files on whichever file system a path names: HDFS, an object store or a local disk."""
+"""Markers and folders on whichever file system a path names: HDFS, an object store or a local disk."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +50,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` that lasts as long as the block. Nothing else in ``parent`` is touched."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
