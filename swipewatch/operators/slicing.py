@@ -17,12 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.policy import SEED
-from swipewatch.session import task_count
+from swipewatch.session import max_slices, task_count
 
 SLICE = "_slice"
 
-# The cap on slices bounds the sample of keys that is collected, and every table with a row per slice.
-MAX_SLICES = 2**14
 _SAMPLED_KEYS_PER_SLICE = 32
 _MIN_SAMPLED_KEYS = 1024
 # Whole numbers up to here, and the halves between them, are exact as doubles.
@@ -54,9 +52,10 @@ def sample_cuts(rows: DataFrame, keys: Sequence[str], row_count: int | None = No
     """Ascending cuts on the SQL expressions ``keys``: one slice per task, and at least ``min_slices``.
 
     ``row_count`` may be an estimate. The cuts use only as many of the keys as it takes to break up heavy ties.
+    ``max_slices`` bounds the sample of keys that is collected, and every table with a row per slice.
     """
     row_count = rows.count() if row_count is None else row_count
-    slices = min(MAX_SLICES, max(min_slices, task_count(rows.sparkSession, row_count)))
+    slices = min(max_slices(rows.sparkSession), max(min_slices, task_count(rows.sparkSession, row_count)))
     fraction = min(1.0, max(_MIN_SAMPLED_KEYS, slices * _SAMPLED_KEYS_PER_SLICE) / max(row_count, 1))
     drawn = rows.select(*map(_comparable, keys)).sample(fraction=fraction, seed=SEED).collect()
     sample = sorted(tuple(key) for key in drawn if all(map(math.isfinite, key)))

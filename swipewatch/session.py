@@ -1,6 +1,8 @@
 """Session defaults, and the sizing limits that operators read from a session."""
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +12,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.swipewatch.rowsPerTask"
 BROADCAST_BYTES = "spark.swipewatch.broadcastBytes"
+MAX_SLICES = "spark.swipewatch.maxSlices"
 
 # Fused into one method, the code for rows with all 28 components runs ten times slower until the JVM has compiled it,
 # and no faster afterwards. This setting keeps whole-stage fusion for all narrower rows.
@@ -28,6 +31,10 @@ DEFAULTS = {
 
 _MAX_CONCURRENT_STEPS = 8
 
+# How many open ``preferring`` blocks rely on each (session, setting).
+_preferences = Counter()
+_preferences_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Every job also runs on a session made elsewhere."""
@@ -37,15 +44,25 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of the block, apply those of the settings that the session has no choice of its own for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """For the length of the block, apply those of the settings that the session has no choice of its own for.
+
+    Blocks may overlap across threads: a setting is made by the first that needs it and taken back by the last.
+    """
+    with _preferences_lock:
+        held = [key for key in settings if (spark, key) in _preferences or spark.conf.get(key, None) is None]
+        for key in held:
+            _preferences[spark, key] += 1
+            if _preferences[spark, key] == 1:
+                spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _preferences_lock:
+            for key in held:
+                _preferences[spark, key] -= 1
+                if _preferences[spark, key] == 0:
+                    del _preferences[spark, key]
+                    spark.conf.unset(key)
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -53,6 +70,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def max_slices(spark: SparkSession) -> int:
+    """The most slices of one sort order. Raise it for tables of more than that many times ``rows_per_task``."""
+    return int(spark.conf.get(MAX_SLICES, str(2**14)))
+
+
 def task_count(spark: SparkSession, row_count: int, min_rows: int = 1) -> int:
     """Enough tasks to keep each within ``rows_per_task``, and to use every core that would get ``min_rows``."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / min_rows))

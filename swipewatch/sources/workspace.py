@@ -1,4 +1,4 @@
-"""Shared storage for checkpoints and for the output of jobs that were given no folder of their own."""
+"""Shared storage for checkpoints, and a place for the output of jobs that were given no folder of their own."""
 
 import functools
 import logging
@@ -14,6 +14,7 @@ from swipewatch.session import WIDE_ROW_SETTINGS, preferring
 log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 
 _setup_lock = threading.Lock()
 
@@ -33,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
             folder = _local_folder().name
         folder = folder.rstrip("/")
@@ -43,8 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
-    """The folder for a job's tables and files: the chosen one, or else a new one in shared storage."""
-    folder = chosen or f"{shared_dir(spark)}/swipewatch/{job}-{uuid.uuid4().hex[:12]}"
+    """The folder for a job's tables and files: the chosen one, or else a new one in the session's warehouse."""
+    folder = chosen or f"{spark.conf.get(WAREHOUSE_DIR).rstrip('/')}/swipewatch/{job}-{uuid.uuid4().hex[:12]}"
     log.info("%s writes to %s", job, folder)
     return folder
 

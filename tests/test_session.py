@@ -1,26 +1,28 @@
 """Checkpoints go to shared storage, and the library leaves a caller's session as it found it."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from swipewatch.session import concurrently, preferring
-from swipewatch.sources.workspace import CHECKPOINT_DIR, materialize, output_folder, shared_dir
+from swipewatch.sources.workspace import CHECKPOINT_DIR, WAREHOUSE_DIR, materialize, output_folder, shared_dir
 
 
-def test_checkpoints_and_output_lie_in_the_folder_that_the_session_names(spark):
+def test_checkpoints_and_output_lie_in_the_folders_that_the_session_names(spark):
     shared = spark.conf.get(CHECKPOINT_DIR)
     before = set(Path(shared).glob("*/rdd-*"))
     rows = materialize(spark.range(5))
     assert rows.count() == 5
     assert set(Path(shared).glob("*/rdd-*")) - before
-    assert output_folder(spark, "job").startswith(shared)
+    assert output_folder(spark, "job").startswith(spark.conf.get(WAREHOUSE_DIR))
     assert output_folder(spark, "job") != output_folder(spark, "job")
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -33,6 +35,16 @@ def test_preferred_settings_yield_to_the_sessions_own_and_are_taken_back(spark):
     assert (session.conf.get(chosen), session.conf.get(open_, None)) == ("7", None)
 
 
+def test_a_preference_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    session, key = spark.newSession(), "spark.sql.files.openCostInBytes"
+    with ExitStack() as earlier:
+        earlier.enter_context(preferring(session, {key: "1"}))
+        with preferring(session, {key: "1"}):
+            earlier.close()
+            assert session.conf.get(key) == "1"
+    assert session.conf.get(key, None) is None
+
+
 def test_concurrent_steps_keep_their_order_and_pass_on_failures(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
