@@ -16,6 +16,8 @@ KEPT_VERSIONS = 3
 _COMMITTED = "_COMMITTED"
 # Once the changes gathered beside a keyed table outgrow this share of it, they are folded in.
 _MAX_CHANGED_SHARE = 0.25
+# How many folders of a batch log are merged into one.
+_FAN_IN = 16
 _catalog_lock = threading.Lock()
 
 
@@ -35,18 +37,27 @@ def overwrite(rows: DataFrame, path: str) -> DataFrame:
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
-def register(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Make ``rows`` the whole content of the partitions that they fall in, and leave the others as they are."""
+    writer = rows.hint("rebalance", partition).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", partition)
+
+
+def register(spark: SparkSession, name: str, path: str, schema: StructType, partition: str | None = None) -> None:
     """Point the catalog table ``name`` at a Parquet folder, so that analysts can query it in SQL.
 
     The table is external: replacing it changes the catalog entry and never touches files.
     """
     location = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    definition = f"({schema.toNullable().toDDL()}) USING parquet LOCATION '{location}'"
+    layout = f"PARTITIONED BY (`{partition}`)" if partition else ""
+    definition = f"({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION '{location}'"
     with _catalog_lock:
         if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table and replacing it would destroy its data; choose another name")
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
         spark.sql(f"CREATE TABLE IDENTIFIER(:name) {definition}", {"name": name})
+        if partition:
+            spark.catalog.recoverPartitions(name)
 
 
 def publish(rows: DataFrame, path: str, name: str) -> DataFrame:
@@ -150,23 +161,47 @@ def _override(rows: DataFrame, replacements: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that a stream appends to. Each micro-batch owns a folder, so a replayed batch adds nothing twice."""
+    """A table that a stream appends to, in a number of folders that grows only with the logarithm of its age.
+
+    Folders count micro-batches as digits count: a batch gets a folder of level 0, every sixteenth is instead written
+    together with those into one of level 1, and so on. A batch never overwrites what it reads, so a replayed one
+    adds nothing twice.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str] = ()
+    fan_in: int = _FAN_IN
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch."""
-        _replace_folder(rows, f"{self.path}/batch_id={batch_id}", self.partition_by)
-
-    def read(self) -> DataFrame:
-        """All rows with the ``batch_id`` that added them; empty if there is no batch yet."""
-        return read_folder(self.spark, self.path, f"{self.schema}, batch_id bigint")
+        """Store the rows of one micro-batch. Batches are numbered from 0 without gaps."""
+        before, after = self._folders(batch_id), self._folders(batch_id + 1)
+        (target,) = after - before
+        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        _replace_folder(stamped.unionByName(self._read(before - after)), target, self.partition_by)
+        files.write_text(self.spark, f"{self.path}/{_COMMITTED}", str(batch_id + 1))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those ``before`` the batch at work, with the ``batch_id`` that added them."""
+        if before is None:
+            before = int(files.read_text(self.spark, f"{self.path}/{_COMMITTED}") or 0)
+        return self._read(self._folders(before))
 
     def latest(self, key: str) -> DataFrame:
         """For a log of updates: each key's row from the last batch that had one."""
         rows = self.read()
         row = F.struct(*[column for column in rows.columns if column != "batch_id"])
         return rows.groupBy(key).agg(F.max_by(row, "batch_id").alias("row")).select("row.*")
+
+    def _folders(self, batches: int) -> set[str]:
+        folders, level = set(), 0
+        while batches:
+            batches, digit = divmod(batches, self.fan_in)
+            folders |= {f"{self.path}/slot=level{level}-{number}" for number in range(digit)}
+            level += 1
+        return folders
+
+    def _read(self, folders: set[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, batch_id bigint")
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders).drop("slot")

@@ -29,7 +29,7 @@ def start(
 ) -> StreamingQuery:
     """Begin alerting. Invalid messages and those that arrive over ``max_delay`` seconds late are only counted."""
     spark = feed.sparkSession
-    messages = first_copies(feed.select("id", "time_seconds", "arrival_seconds", "amount", "class"), options)
+    messages = first_copies(feed.select("id", "time_seconds", "arrival_seconds", "amount", "class"))
     delay = F.col("arrival_seconds") - F.col("time_seconds")
     reason = F.when(~validity.is_valid(), "invalid").when(delay > max_delay, "too_late")
     period = F.when(reason.isNull(), clock.period(BURST_SECONDS))

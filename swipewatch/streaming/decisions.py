@@ -30,7 +30,7 @@ def decide(
 
 def start(feed: DataFrame, model: DataFrame, folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Begin deciding. Scoring comes before deduplication, so four columns are shuffled instead of thirty-four."""
-    writer = first_copies(decide(feed, model), options).writeStream.format("parquet")
+    writer = first_copies(decide(feed, model)).writeStream.format("parquet")
     return launch(feed.sparkSession, writer.option("path", f"{folder}/decisions"), folder, options)
 
 

@@ -36,7 +36,7 @@ def start(feed: DataFrame, folder: str, options: StreamOptions = CATCH_UP) -> St
         finally:
             batch.unpersist()
 
-    return launch(spark, first_copies(feed, options).writeStream.foreachBatch(sort_batch), folder, options)
+    return launch(spark, first_copies(feed).writeStream.foreachBatch(sort_batch), folder, options)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

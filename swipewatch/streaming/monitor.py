@@ -1,8 +1,8 @@
 """Matches streaming scores with streaming labels and keeps each model's hourly confusion matrix current.
 
 Either side may come first, by any delay, so neither can ever be forgotten. A join of the two streams would hold the
-whole history in its state stores; here a few columns of it go to a Parquet log instead. Ids grow with time, so a
-micro-batch reads only the end of that log.
+whole history in its state stores; here a few columns of it go to a Parquet log instead. A micro-batch scans only the
+id ranges that it occupies itself, and shuffles only the logged events with its own ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions import clock, outcomes
+from swipewatch.operators.lookup import broadcast_if_small
+from swipewatch.operators.pruning import occupied_ranges, within
 from swipewatch.policy import DEFAULT_COSTS, DEFAULT_THRESHOLD, Costs
 from swipewatch.sources.storage import BatchLog, Snapshots
+from swipewatch.sources.workspace import materialize
 from swipewatch.streaming.runtime import CATCH_UP, StreamOptions, launch
 
 _KEYS = ("model", "hour_index")
@@ -24,13 +27,21 @@ def _matrices(spark: SparkSession, folder: str) -> Snapshots:
     return Snapshots(spark, f"{folder}/hourly_confusion", _MATRIX_SCHEMA)
 
 
-def _new_matches(events: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs of a score and its label that a batch completes. A repeated score counts from its first copy."""
+def related_events(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The events of the history whose ``id`` is also in the batch."""
+    ids = materialize(batch.select("id").distinct())
+    nearby = history.where(within("id", occupied_ranges(ids, F.col("id"))))
+    return nearby.join(broadcast_if_small(ids), "id", "left_semi")
+
+
+def _new_matches(log: BatchLog, batch_id: int) -> DataFrame:
+    """The pairs of a score and its label that a logged batch completes. A repeated score counts from its first copy."""
     batch, is_score = F.col("batch_id"), F.isnotnull("model")
-    (lowest_id,) = events.where(batch == batch_id).agg(F.min("id")).first()
-    relevant = events.where((batch <= batch_id) & (F.col("id") >= F.lit(lowest_id)))
-    scores = relevant.where(is_score).groupBy("id", "model", "is_flagged").agg(F.min(batch).alias("scored_in"))
-    labels = relevant.where(~is_score).select("id", "class", "hour_index", batch.alias("labelled_in"))
+    events = log.read().where(batch == batch_id)
+    if batch_id > 0:
+        events = events.unionByName(related_events(log.read(before=batch_id), events))
+    scores = events.where(is_score).groupBy("id", "model", "is_flagged").agg(F.min(batch).alias("scored_in"))
+    labels = events.where(~is_score).select("id", "class", "hour_index", batch.alias("labelled_in"))
     return scores.join(labels, "id").where(F.greatest("scored_in", "labelled_in") == batch_id)
 
 
@@ -51,8 +62,8 @@ def start(
     def add_matches(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         log, table = BatchLog(spark, f"{folder}/events", _EVENT_SCHEMA), _matrices(spark, folder)
-        log.append(batch, batch_id)
-        counts = _new_matches(log.read(), batch_id).groupBy(*_KEYS).agg(*outcomes.confusion_counts(F.col("is_flagged")))
+        log.append(batch.sortWithinPartitions("id"), batch_id)
+        counts = _new_matches(log, batch_id).groupBy(*_KEYS).agg(*outcomes.confusion_counts(F.col("is_flagged")))
         earlier = table.latest(before=batch_id)
         if earlier is not None:
             both = counts.union(table.read(earlier).select(counts.columns))

@@ -1,10 +1,7 @@
 """What all streaming jobs share: their options, how they start, and how they drop repeated messages."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,7 +15,12 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition is a state store to open and commit in every batch. A checkpoint keeps the number for life, so a
+    # stream that is to grow large should be started in a session that sets it.
+    "spark.sql.shuffle.partitions": "32",
 }
+# Over how many tasks the copies of one message may be spread.
+_COPY_SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -27,13 +29,10 @@ class StreamOptions:
 
     ``files_per_batch``  bounds a micro-batch of a file source
     ``every``            keeps the stream running, with a micro-batch at an interval such as ``"10 seconds"``
-    ``max_disorder``     promises that a message is first delivered at most this many seconds out of arrival order,
-                         which lets the stream forget older ids; a message that breaks the promise is lost
     """
 
     files_per_batch: int | None = None
     every: str | None = None
-    max_disorder: int | None = None
 
 
 CATCH_UP = StreamOptions()
@@ -42,33 +41,15 @@ CATCH_UP = StreamOptions()
 def launch(spark: SparkSession, writer: DataStreamWriter, folder: str, options: StreamOptions) -> StreamingQuery:
     """Start a query with its checkpoint in ``folder``."""
     trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
-    # Every shuffle partition is a state store to open and commit in each batch; unless told otherwise, one per core.
-    stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with preferring(spark, _STATE_DEFAULTS | WIDE_ROW_SETTINGS | stores):
+    with preferring(spark, _STATE_DEFAULTS | WIDE_ROW_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
-def first_copies(messages: DataFrame, options: StreamOptions) -> DataFrame:
-    """Each message once. Messages with the same ``id`` must be copies of each other, ``arrival_seconds`` included.
+def first_copies(messages: DataFrame) -> DataFrame:
+    """Each message once, however late its copies come. Messages with the same ``id`` must be copies of each other.
 
     Streaming deduplication has no map-side step, so a message that is redelivered in a storm would send all its
-    copies to one task. Copies within an Arrow batch are therefore dropped before the shuffle.
-
-    With ``max_disorder``, a copy whose id has been forgotten is still dropped: it is behind the watermark.
+    copies to one task. A first, salted round leaves a few of them at most.
     """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["id"], return_index=True)
-            yield batch.take(firsts)
-
-    thinned = messages.mapInArrow(without_copies, messages.schema)
-    if options.max_disorder is None:
-        return thinned.dropDuplicates(["id"])
-    return (
-        thinned.withColumn("arrived_at", F.timestamp_seconds("arrival_seconds"))
-        # Spark already drops a row that lies exactly on the watermark.
-        .withWatermark("arrived_at", f"{options.max_disorder + 1} seconds")
-        .dropDuplicates(["id", "arrived_at"])
-        .drop("arrived_at")
-    )
+    salted = messages.withColumn("_salt", F.spark_partition_id() % _COPY_SALTS)
+    return salted.dropDuplicates(["id", "_salt"]).drop("_salt").dropDuplicates(["id"])

@@ -21,7 +21,7 @@ def start(feed: DataFrame, folder: str, options: StreamOptions = CATCH_UP) -> St
     """Begin updating. The timeline has one row per hour, so each micro-batch stores it whole."""
     spark = feed.sparkSession
     valid = feed.where(validity.is_valid()).select("id", "time_seconds", "arrival_seconds", "class")
-    counts = hourly_counts(first_copies(valid, options))
+    counts = hourly_counts(first_copies(valid))
 
     def publish(hours: DataFrame, batch_id: int) -> None:
         _timeline(spark, folder).write(with_rolling_fraud_count(hours), batch_id)

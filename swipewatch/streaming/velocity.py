@@ -2,6 +2,9 @@
 
 A card's history is the job's own output table rather than per-card stream state. State for one key lives in one
 task, which a pooled card would overwhelm; a table lets the work on such a card spread over the cluster.
+
+Each message is appended to that table once. If a micro-batch brings messages that arrived before ones already
+stored, the stored ones that should have seen them are worked out again and logged as corrections.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions import clock, money, validity
-from swipewatch.operators.lookup import Lookup
+from swipewatch.operators.lookup import Lookup, broadcast_if_small
 from swipewatch.operators.ordering import number_rows
+from swipewatch.operators.pruning import occupied_ranges, within
 from swipewatch.operators.trailing import PREVIOUS, Trailing, trailing_sums
 from swipewatch.sources.storage import BatchLog
 from swipewatch.sources.workspace import materialize
@@ -32,21 +36,37 @@ def _features_table(spark: SparkSession, folder: str) -> BatchLog:
     return BatchLog(spark, f"{folder}/card_velocity", _SCHEMA, partition_by=["day"])
 
 
-def _relevant_history(history: DataFrame, messages: DataFrame) -> DataFrame:
-    """The stored messages that a new one's window can reach; ``is_settled`` if they arrived before all of those."""
+def _corrections(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/corrections", _SCHEMA)
+
+
+def _with_card_spans(history: DataFrame, messages: DataFrame) -> DataFrame:
+    """The history of the cards that have new messages, with the times that those span and their first arrival."""
     spans = messages.groupBy("card_id").agg(
-        (F.min("time_seconds") - clock.DAY).alias("earliest"),
+        F.min("time_seconds").alias("earliest"),
         F.max("time_seconds").alias("latest"),
         F.min("arrival_seconds").alias("first_arrival"),
     )
+    return Lookup.measured(materialize(spans), ["card_id"]).attach(history, spread_by="id", how="inner")
+
+
+def _relevant_history(history: DataFrame, messages: DataFrame) -> DataFrame:
+    """The stored messages that a new one's window can reach; ``is_settled`` if they arrived before all of those."""
     return (
-        Lookup.measured(materialize(spans), ["card_id"])
-        .attach(history, spread_by="id", how="inner")
-        .where(F.col("time_seconds").between(F.col("earliest"), F.col("latest")))
+        _with_card_spans(history, messages)
+        .where(F.col("time_seconds").between(F.col("earliest") - clock.DAY, F.col("latest")))
         .select(*MESSAGE_COLUMNS, (F.col("arrival_seconds") < F.col("first_arrival")).alias("is_settled"))
     )
 
 
+def _overtakers(history: DataFrame, messages: DataFrame) -> DataFrame:
+    """The stored messages that may have arrived after a new one which their window reaches."""
+    time = F.col("time_seconds")
+    reaches = (time >= F.col("earliest")) & (time - clock.DAY <= F.col("latest"))
+    later = F.col("arrival_seconds") >= F.col("first_arrival")
+    return _with_card_spans(history, messages).where(reaches & later).select(*MESSAGE_COLUMNS)
+
+
 def _halving_roles(messages: DataFrame) -> DataFrame:
     """One row per message and ``level`` of halving its card's arrivals, with the ``node`` and whether it ``asks``.
 
@@ -110,22 +130,30 @@ def arrival_velocity(messages: DataFrame, history: DataFrame | None = None) -> D
 
 
 def start(feed: DataFrame, folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-    """Begin attaching features. Order within a micro-batch is free; the batches must follow the arrival order."""
+    """Begin attaching features. Messages may be delivered in any order, within micro-batches and across them."""
     usable = F.isnotnull("card_id") & validity.valid_time() & validity.valid_amount()
-    messages = first_copies(feed.where(usable).select(*MESSAGE_COLUMNS), options)
+    messages = first_copies(feed.where(usable).select(*MESSAGE_COLUMNS))
     day = F.floor(F.col("time_seconds") / clock.DAY)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         table, new = _features_table(batch.sparkSession, folder), materialize(batch)
-        history = None
-        if batch_id > 0:
-            (first_day,) = new.agg(F.min(day) - 1).first()
-            history = table.read().where((F.col("batch_id") < batch_id) & (F.col("day") >= F.lit(first_day)))
-        table.append(arrival_velocity(new, history).withColumn("day", day), batch_id)
+        if batch_id == 0:
+            added = arrival_velocity(new)
+            corrected = added.limit(0)
+        else:
+            history = table.read(before=batch_id).where(within("day", occupied_ranges(new, day), before=1, after=1))
+            redone = materialize(_overtakers(history, new))
+            others = history.join(broadcast_if_small(redone.select("id")), "id", "left_anti")
+            featured = materialize(arrival_velocity(new.unionByName(redone), others))
+            added, corrected = (featured.join(redone, "id", how) for how in ("left_anti", "left_semi"))
+        table.append(added.withColumn("day", day), batch_id)
+        _corrections(batch.sparkSession, folder).append(corrected.withColumn("day", day), batch_id)
 
     return launch(feed.sparkSession, messages.writeStream.foreachBatch(extend), folder, options)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """``id``, ``card_id`` and the ``FEATURES`` of every message so far."""
-    return _features_table(spark, folder).read().select("id", "card_id", *FEATURES)
+    """``id``, ``card_id`` and the ``FEATURES`` of every message so far, with corrections applied."""
+    corrected = _corrections(spark, folder).latest("id")
+    current = _features_table(spark, folder).read().drop("batch_id").join(corrected, "id", "left_anti")
+    return current.unionByName(corrected).select("id", "card_id", *FEATURES)

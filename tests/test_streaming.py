@@ -9,24 +9,26 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions import validity
 from swipewatch.plans import common_sql, live, live_sql
+from swipewatch.sources.storage import BatchLog
 from swipewatch.sources.tables import read_table, stream_table
-from swipewatch.streaming import bursts, timeline, velocity
+from swipewatch.streaming import bursts, monitor, timeline, velocity
 from swipewatch.streaming.runtime import StreamOptions
 from tests import made_up
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 STREAMED = ("transaction_feed", "model_scores", "card_transactions")
 DELIVERIES = 3
-# The feed is delivered in arrival order, so ids can be forgotten at once; late repeats must still count once.
-OPTIONS = StreamOptions(files_per_batch=1, max_disorder=0)
+OPTIONS = StreamOptions(files_per_batch=1)
 
 
 def deliveries() -> list[dict[str, list]]:
-    """The awkward tables in parts. The feed is cut in arrival order, and its last part repeats early messages."""
+    """The awkward tables in parts. The feed comes roughly in arrival order; its last part has stragglers and repeats."""
     tables = made_up.awkward_tables()
     feed = sorted(tables["transaction_feed"], key=lambda message: (message["arrival_seconds"], message["id"]))
+    stragglers = feed[::7]
+    del feed[::7]
     third = len(feed) // DELIVERIES
-    parts = [feed[:third], feed[third : 2 * third], feed[2 * third :] + feed[:20]]
+    parts = [feed[:third], feed[third : 2 * third], feed[2 * third :] + feed[:20] + stragglers]
     return [
         {name: tables[name][number::DELIVERIES] for name in STREAMED} | {"transaction_feed": part[::-1]}
         for number, part in enumerate(parts)
@@ -109,3 +111,22 @@ def test_a_running_stream_picks_up_new_files_in_any_order(session, awkward_dir,
     finally:
         query.stop()
     assert_same_table(timeline.read(session, output_dir), run_sql(live_sql.STREAM_HOURLY_FRAUD, awkward_dir))
+
+
+def test_a_batch_log_merges_its_folders_and_survives_a_replay_of_any_batch(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint, day bigint", ["day"], fan_in=2)
+    assert log.read().count() == 0
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 4):
+        log.append(spark.range(batch_id, batch_id + 1, 1, 1).withColumn("day", F.col("id") % 2), batch_id)
+    assert sorted(log.read().select("id", "day", "batch_id").collect()) == [(n, n % 2, n) for n in range(5)]
+    assert log.read(before=4).count() == 4
+    assert len({Path(file).parents[1] for file in log.read().inputFiles()}) == 2
+
+
+def test_one_old_id_neither_opens_nor_shuffles_the_history_after_it(spark, tmp_path):
+    spark.range(10_000).write.parquet(str(tmp_path / "history"))
+    batch = spark.range(9_990, 10_010).union(spark.range(3, 4))
+    related = monitor.related_events(spark.read.parquet(str(tmp_path / "history")), batch)
+    assert sorted(row.id for row in related.collect()) == [3, *range(9_990, 10_000)]
+    assert "LessThanOrEqual(id,3)),And(GreaterThanOrEqual(id,9990)" in plan_of(related)
+    assert ") Exchange" not in plan_of(related)
