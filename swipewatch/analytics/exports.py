@@ -1,13 +1,14 @@
 """Parsing and validation of raw CSV exports.
 
 Exports differ in column order, quoting and extra columns, and bad lines must be reported by number. Spark's CSV
-source gives neither a layout per file nor line numbers, so its parser is applied to *lines* instead: ``file_name``,
-``line_no`` and ``line_text``, with the header in line 1. However long a file is, it is never gathered in one task.
+source gives neither a layout per file nor line numbers, and aborts on a line with too many fields. So exports are
+read as *lines*: ``file_name``, ``line_no`` and ``line_text``, with the header in line 1. What it costs to split a line
+depends on that line alone, and however long a file is, it is never gathered in one task.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from swipewatch.functions import clock, validity
 from swipewatch.functions.outcomes import class_counts
 from swipewatch.operators.balance import spread
 from swipewatch.operators.lookup import Lookup
+from swipewatch.operators.ordering import accumulate
 from swipewatch.session import concurrently
 from swipewatch.sources.tables import COMPONENTS
 from swipewatch.sources.workspace import materialize
@@ -35,7 +37,8 @@ FILE_PATTERN = "*.{csv,csv.gz}"
 LOADED = "loaded"
 MISSING_COLUMNS = "missing_columns"
 
-_RFC_4180 = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A comma and the field after it by RFC 4180. A field whose quotes do not close properly is taken as it stands.
+_NEXT_FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
 # Spark's cast also takes "NaN", "1d" or "0x1p3". Given only these characters, it takes just decimal notation.
 _NUMBER_CHARACTERS = r"0-9eE+\-. "
 # An upper bound on the positions and missing names of one header.
@@ -67,51 +70,49 @@ def _header_names() -> Column:
     return F.lit(list(EXPORT_SCHEMA))
 
 
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Add ``fields``: the first ``width`` fields of the line as text, null where the line is shorter."""
-    names = [f"field_{number}" for number in range(width)]
-    record = F.from_csv("line_text", ", ".join(f"{name} string" for name in names), _RFC_4180)
-    # Behind a generator, the line is parsed once instead of once more for every filter that is pushed down.
-    split = lines.select("*", F.inline(F.array(record)))
-    return split.selectExpr(*lines.columns, f"array({', '.join(names)}) AS fields")
+def _with_fields(lines: DataFrame, needed: Column) -> DataFrame:
+    """Add ``fields``, still quoted: at least the first ``needed`` fields of the line, or all if that is negative."""
+    text = F.col("line_text")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_FIELD), 1)
+    fields = F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", needed + 1))
+    # Behind a generator, the line is split once instead of once more for every filter that is pushed down.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 @dataclass(frozen=True)
 class Exports:
-    """Lines that know their file's header: the ``positions`` of the required columns, and which are ``missing``.
-
-    ``width`` is the most fields that any header has.
-    """
+    """Lines that know their file's header: the ``positions`` of the required columns, and which are ``missing``."""
 
     lines: DataFrame
-    width: int
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Exports":
         """Read each file's header. Columns are found by their exact names, in any order."""
         required = _header_names()
 
-        def read_headers() -> tuple[Lookup, int]:
-            headers = materialize(lines.where(F.col("line_no") == 1))
-            width = headers.agg(F.max(F.size(F.split("line_text", ",")))).first()[0] or 1
-            positions = F.transform(required, lambda name: (F.array_position("fields", name) - 1).cast("int"))
-            layouts = _with_fields(headers, width).select(
-                "file_name", positions.alias("positions"), F.array_except(required, "fields").alias("missing")
+        def read_headers() -> Lookup:
+            headers = _with_fields(lines.where(F.col("line_no") == 1), F.lit(-1))
+            positions = F.transform(required, lambda name: (F.array_position("names", name) - 1).cast("int"))
+            layouts = headers.withColumn("names", F.transform("fields", _unquoted)).select(
+                "file_name", positions.alias("positions"), F.array_except(required, "names").alias("missing")
             )
-            return Lookup.measured(layouts, ["file_name"], _LAYOUT_BYTES), width
+            return Lookup.measured(materialize(layouts), ["file_name"], _LAYOUT_BYTES)
 
-        (layouts, width), even = concurrently(
-            lines.sparkSession, read_headers, lambda: spread(lines, "file_name", "line_no")
-        )
+        layouts, even = concurrently(lines.sparkSession, read_headers, lambda: spread(lines, "file_name", "line_no"))
         located = layouts.attach(even, spread_by="line_no").withColumns(
             {"missing": F.coalesce("missing", required), "is_data": (F.col("line_no") > 1) & (F.col("line_text") != "")}
         )
-        return cls(located, width)
+        return cls(located)
 
     def accepted(self, checks: DataFrame) -> "Exports":
         """Only the data lines of the files that ``file_checks`` accepted."""
         names = Lookup.measured(checks.where("accepted").select("file_name"), ["file_name"])
-        return replace(self, lines=names.attach(self.lines.where("is_data"), spread_by="line_no", how="inner"))
+        return Exports(names.attach(self.lines.where("is_data"), spread_by="line_no", how="inner"))
 
     def with_values(self, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
         """The lines with the given export columns, each under its name and all together as the array ``values``.
@@ -120,7 +121,7 @@ class Exports:
         """
 
         def text_at(position: Column) -> Column:
-            text = F.get("fields", position)
+            text = _unquoted(F.get("fields", position))
             return F.when(F.col("plain") | ~text.rlike(f"[^{_NUMBER_CHARACTERS}]"), text)
 
         plain = F.col("line_text").rlike(rf'\A[{_NUMBER_CHARACTERS},"]*+\z')
@@ -128,7 +129,7 @@ class Exports:
         numbers = F.transform(wanted, text_at).try_cast("array<double>")
         finite = F.transform(numbers, lambda number: F.when(F.abs(number) < math.inf, number))
         return (
-            _with_fields(self.lines.withColumn("plain", plain), self.width)
+            _with_fields(self.lines.withColumn("plain", plain), F.array_max("positions") + 1)
             .select(*self.lines.columns, finite.alias("values"))
             .selectExpr("*", *[f"values[{index}] AS {name}" for index, name in enumerate(columns)])
         )
@@ -196,6 +197,8 @@ def processed(sound_lines: DataFrame) -> DataFrame:
 def with_line_ids(rows: DataFrame) -> DataFrame:
     """Add ``id``: the row's line number if all files were one, in the order of their names. Only files are sorted."""
     lengths = rows.groupBy("file_name").agg(F.max("line_no").alias("lines"))
-    earlier_lines = F.sum("lines").over(Window.orderBy("file_name")) - F.col("lines")
-    offsets = Lookup.measured(materialize(lengths.select("file_name", earlier_lines.alias("id"))), ["file_name"])
+    # Sorted partitions follow each other, so these ids rise with the names. Storing them keeps them fixed.
+    placed = materialize(lengths.orderBy("file_name").withColumn("place", F.monotonically_increasing_id()))
+    ends = accumulate(placed, ["place"], {"end": F.col("lines")})
+    offsets = Lookup.measured(materialize(ends.selectExpr("file_name", "`end` - lines AS id")), ["file_name"])
     return offsets.attach(rows, spread_by="line_no").withColumn("id", F.col("id") + F.col("line_no"))

@@ -23,9 +23,6 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
-# The log names this many rejected files; the stored checks name all of them.
-_LOGGED_REJECTIONS = 100
-
 
 def read_exports(spark: SparkSession, data_dir: str) -> exports.Exports:
     """The exports of a data folder: its ``csv_lines`` table if it has one, or else its ``*.csv`` files."""
@@ -34,6 +31,17 @@ def read_exports(spark: SparkSession, data_dir: str) -> exports.Exports:
     return exports.Exports.from_lines(exports.read_lines(spark, data_dir))
 
 
+def exports_version(spark: SparkSession, data_dir: str) -> str:
+    """A value that changes whenever the exports of a data folder do, by their paths, sizes and times."""
+    table, reader = f"{data_dir}/csv_lines.parquet", spark.read.format("binaryFile")
+    if files.exists(spark, table):
+        listing = reader.load(table, recursiveFileLookup=True)
+    else:
+        listing = reader.load(data_dir, pathGlobFilter=exports.FILE_PATTERN)
+    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, {digest}"
+
+
 def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the transactions of every sound export; a missing column or one bad line rejects a whole file.
 
@@ -43,8 +51,9 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, "ingest", output_dir)
     raw = read_exports(spark, data_dir)
     checks = storage.overwrite(exports.file_checks(raw), f"{folder}/file_checks")
-    for rejected in checks.where(~F.col("accepted")).orderBy("file_name").take(_LOGGED_REJECTIONS):
-        log.warning("rejected %s: %s", rejected["file_name"], rejected["reason"])
+    total, rejected = checks.agg(F.count("*"), F.count_if(~F.col("accepted"))).first()
+    if rejected:
+        log.warning("rejected %d of %d files; %s/file_checks gives the reason for each", rejected, total, folder)
     stored = storage.overwrite(exports.processed(raw.accepted(checks).with_values()), f"{folder}/processed")
     _log_profile(stored)
     return stored

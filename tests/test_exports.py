@@ -54,8 +54,10 @@ def test_files_and_the_table_of_their_lines_ingest_alike(splitting, csv_dir, awk
 def test_ingestion_reports_faults_and_replaces_earlier_output(spark, awkward_dir, lone_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "swipewatch"):
         ingest.ingest_csv_files(spark, awkward_dir, str(tmp_path))
-    assert "rejected wrong case.csv: header lacks Time, Amount" in caplog.text
-    assert "rejected broken.csv: bad_time in 4 lines; bad_amount in 4 lines; bad_class in 5 lines" in caplog.text
+    assert f"rejected 4 of 10 files; {tmp_path}/file_checks" in caplog.text
+    reasons = dict(spark.read.parquet(f"{tmp_path}/file_checks").select("file_name", "reason").collect())
+    assert reasons["wrong case.csv"] == "header lacks Time, Amount; bad_time in 1 lines; bad_amount in 1 lines"
+    assert reasons["broken.csv"] == "bad_time in 4 lines; bad_amount in 4 lines; bad_class in 5 lines"
     assert "null values per column: {'v3': 15}" in caplog.text
     assert "processed 121 rows: 47 fraud, 74 legit, amounts from 0.0 to 2.5" in caplog.text
     assert ingest.ingest_csv_files(spark, lone_dir, str(tmp_path)).count() == 1
@@ -71,6 +73,18 @@ def test_the_quarantine_keeps_raw_text_and_a_rerun_doubles_nothing(spark, awkwar
     assert all(row.line_text == files[row.file_name][row.line_no - 1] for row in quarantined)
 
 
+@pytest.mark.parametrize("job", ["ingest_csv_files", "ingest_csv_with_quarantine", "csv_file_checks", "csv_null_profile"])
+def test_any_number_of_extra_fields_is_ignored(spark, tmp_path, job):
+    header, junk = ",".join(made_up.HEADER), ",".join(f"junk{number}" for number in range(3000))
+    files = {
+        "wide lines.csv": [header, made_up.export_line() + ",9" * 21_000, made_up.export_line() + ',"a,b"' * 21_000],
+        "junk header.csv": [junk, made_up.export_line()],
+        "late columns.csv": [f"{junk},{header}", "," * 3000 + made_up.export_line(Amount="7")],
+    }
+    made_up.write_table(tmp_path / "csv_lines.parquet", "csv_lines", made_up.export_lines(files))
+    assert_same_table(getattr(ingest, job)(spark, str(tmp_path)), run_sql(getattr(ingest_sql, job.upper()), tmp_path))
+
+
 def test_a_folder_without_exports_is_an_error_rather_than_an_empty_load(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not an export")
     with pytest.raises(FileNotFoundError, match="holds no"):
