@@ -16,6 +16,7 @@ from swipewatch.operators import distribution
 from swipewatch.operators.balance import spread
 from swipewatch.operators.lookup import Lookup
 from swipewatch.operators.ordering import number_rows
+from swipewatch.operators.pruning import occupied_ranges, within
 from swipewatch.operators.slicing import bucketize
 from swipewatch.operators.trailing import PREVIOUS, Trailing, trailing_row_sum, trailing_sums
 from swipewatch.policy import HIGH_AMOUNT_RANK
@@ -34,6 +35,12 @@ WINDOW_FEATURES = (
 VELOCITY_FEATURES = ("seconds_since_last_txn", *WINDOW_FEATURES)
 FEATURES = (*AMOUNT_FEATURES, *CLOCK_FEATURES, *VELOCITY_FEATURES)
 
+# All that the features of a payment depend on.
+PAYMENT_COLUMNS = ("id", "time_seconds", "amount")
+
+# The forms of the feature table: windows in seconds over all cards, windows in rows, and windows within each card.
+DOCUMENTED, ROW_WINDOWS, PER_CARD = FEATURE_FORMS = ("documented", "row_windows", "per_card")
+
 # The features whose class means are reported after a build.
 COMPARED_FEATURES = (
     "amount_log",
@@ -145,7 +152,8 @@ def transaction_features(transactions: DataFrame) -> DataFrame:
     """The input columns, ``hour_of_day`` and ``day`` after the time, and all twelve ``FEATURES``.
 
     The percentile is the share of the other rows that have a smaller amount. Only distinct amounts and distinct
-    times are ever sorted; as long as those fit a broadcast, the rows themselves go from scan to result unshuffled.
+    times are ever sorted. As long as those fit a broadcast, the rows go from scan to result unshuffled; beyond that,
+    the lookups are made for the ``PAYMENT_COLUMNS`` alone and the whole rows are shuffled once, to meet them by id.
     """
 
     def amount_figures() -> tuple[Lookup, Column]:
@@ -158,27 +166,58 @@ def transaction_features(transactions: DataFrame) -> DataFrame:
         lambda: _window_lookup(_instants(transactions)),
         lambda: spread(transactions, "id"),
     )
-    joined = _attach_by_amount(with_window_sums(rows, windows), percentiles, transactions)
+
+    def looked_up(payments: DataFrame) -> DataFrame:
+        return _attach_by_amount(with_window_sums(payments, windows), percentiles, transactions)
+
+    if percentiles.fits_broadcast() and windows.fits_broadcast():
+        joined = looked_up(rows)
+    else:
+        joined = transactions.join(looked_up(transactions.select(*PAYMENT_COLUMNS)).drop(*PAYMENT_COLUMNS[1:]), "id")
     columns = [column for column in transactions.columns if column not in ("hour_of_day", "day")]
     after_time = columns.index("time_seconds") + 1
     columns[after_time:after_time] = ["hour_of_day", "day"]
     return joined.withColumns(_row_features(zscore)).select(*columns, *FEATURES)
 
 
+def features_in_form(transactions: DataFrame, form: str) -> DataFrame:
+    """``transaction_features`` with those features replaced that the given one of the ``FEATURE_FORMS`` redefines."""
+    if form not in FEATURE_FORMS:
+        raise ValueError(f"unknown feature form {form!r}; choose from {', '.join(FEATURE_FORMS)}")
+    documented = transaction_features(transactions)
+    if form == DOCUMENTED:
+        return documented
+    if form == ROW_WINDOWS:
+        variant = row_window_features(transactions).select("id", "amount_percentile", *WINDOW_FEATURES)
+    else:
+        variant = card_velocity_features(transactions).drop("card_id")
+    return documented.drop(*variant.columns[1:]).join(variant, "id").select(documented.columns)
+
+
 def appended_velocity_features(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """``VELOCITY_FEATURES`` of newly arrived rows, equal to those of a full rebuild over history and arrivals.
+    """``VELOCITY_FEATURES`` of newly arrived rows, equal to those of a full rebuild over history and arrivals."""
+    featured = _with_appended_window_sums(history, arrivals).withColumns(_window_features())
+    return featured.select(*arrivals.columns, *VELOCITY_FEATURES)
 
-    Only the history that a window can reach is aggregated. Everything older matters just through its latest time.
-    """
-    columns = ["id", "time_seconds", "amount"]
-    first, last = arrivals.agg(F.min("time_seconds") - clock.DAY, F.max("time_seconds")).first()
+
+def arrival_features(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """All ``FEATURES`` of newly arrived rows. Their amounts are measured against the history alone, as in training."""
+    stored = materialize(distribution.amount_counts(history))
+    asked = distribution.amount_counts(arrivals).withColumn("rows", F.lit(0))
+    counts = materialize(stored.union(asked).groupBy("cents").agg(F.sum("rows").alias("rows")))
+    percentiles = _amount_lookup(counts, F.least(distribution.percent_rank(), F.lit(1.0)).alias("amount_percentile"))
+    joined = _attach_by_amount(_with_appended_window_sums(history, arrivals), percentiles, arrivals)
+    return joined.withColumns(_row_features(amount_zscore(stored))).select(*arrivals.columns, *FEATURES)
+
+
+def _with_appended_window_sums(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Only the history that a window can reach is aggregated. The rest matters just through each day's latest time."""
     time = F.col("time_seconds")
-    in_reach = history.where(time.between(F.lit(first), F.lit(last))).select(columns).union(arrivals.select(columns))
-    latest_older = history.where(time < F.lit(first)).agg(F.max(time).alias("time_seconds")).dropna()
-    anchor = latest_older.withColumns({"rows": F.lit(0), "cents": F.lit(0)})
-    windows = _window_lookup(_instants(in_reach).unionByName(anchor, allowMissingColumns=True))
-    featured = with_window_sums(arrivals, windows).withColumns(_window_features())
-    return featured.select(*arrivals.columns, *VELOCITY_FEATURES)
+    in_reach = within("time_seconds", occupied_ranges(arrivals, time), before=clock.DAY)
+    near = history.where(in_reach).select(*PAYMENT_COLUMNS).union(arrivals.select(*PAYMENT_COLUMNS))
+    far = history.where(~in_reach).groupBy(F.floor(time / clock.DAY)).agg(F.max(time).alias("time_seconds"))
+    anchors = far.select("time_seconds", F.lit(0).alias("rows"), F.lit(0).alias("cents"))
+    return with_window_sums(arrivals, _window_lookup(_instants(near).unionByName(anchors, allowMissingColumns=True)))
 
 
 def card_velocity_features(transactions: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """The rows of the warehouse table: a full load, feed corrections and late verdicts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.analytics.quality import DataQualityError, require_columns
 from swipewatch.functions import clock, validity
+from swipewatch.operators.lookup import Lookup, match_ids
 from swipewatch.operators.ordering import number_rows
 from swipewatch.sources.tables import COMPONENT_FIELDS, COMPONENTS, TRANSACTION_COLUMNS
+from swipewatch.sources.workspace import materialize
 
 WAREHOUSE_SCHEMA = (
     "id bigint, source_id bigint, time_seconds double, hour_of_day int, day int, amount decimal(12,2), class int, "
@@ -50,6 +54,12 @@ def valid_ids(feed: DataFrame) -> DataFrame:
     return feed.where(validity.is_valid()).select("id").distinct()
 
 
+def new_arrivals(feed: DataFrame, known: DataFrame, columns: Sequence[str] = TRANSACTION_COLUMNS) -> DataFrame:
+    """The given columns of each valid message, once, unless its ``id`` is in the ``known`` rows."""
+    messages = materialize(feed.where(validity.is_valid()).selectExpr(*columns).dropDuplicates(["id"]))
+    return materialize(messages.join(match_ids(known.select("id"), messages.select("id")), "id", "left_anti"))
+
+
 def feed_changes(feed: DataFrame, known: DataFrame) -> DataFrame:
     """The rows that the feed's valid messages put into the table, with an ``origin`` that a second application keeps.
 
@@ -67,6 +77,13 @@ def latest_verdicts(updates: DataFrame) -> DataFrame:
     return decided.agg(winner["reported_at"].alias("verdict_at"), winner["class"].alias("verdict"))
 
 
+def with_verdicts_applied(transactions: DataFrame, updates: DataFrame) -> DataFrame:
+    """The transactions with the ``class`` of their latest verdict, where they have one."""
+    verdicts = Lookup.measured(materialize(latest_verdicts(updates).drop("verdict_at")), ["id"])
+    corrected = verdicts.attach(transactions, spread_by=None).withColumn("class", F.coalesce("verdict", "class"))
+    return corrected.drop("verdict")
+
+
 def relabelled(matched: DataFrame) -> DataFrame:
     """Of stored rows with a new verdict, those where it beats the one they carry, with the new class and time."""
     newer = F.isnull("reported_at") | (F.col("verdict_at") > F.col("reported_at"))

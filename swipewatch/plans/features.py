@@ -1,12 +1,15 @@
 """Jobs that derive, store and extend transaction features."""
 
+import bisect
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipewatch.analytics import features
-from swipewatch.functions import validity
-from swipewatch.operators.lookup import match_ids
+from swipewatch.analytics import features, warehouse
+from swipewatch.analytics.features import PAYMENT_COLUMNS
+from swipewatch.functions import clock
 from swipewatch.session import concurrently
 from swipewatch.sources import files, storage
 from swipewatch.sources.tables import FEATURE_FOLDER, read_table, read_transactions, transactions_path
@@ -26,11 +29,12 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 FEATURE_TABLE = "transaction_features"
+FEED_FEATURE_TABLE = "feed_features"
 
 FEED_FEATURE_SCHEMA = (
     "id bigint, time_seconds double, amount decimal(12,2), seconds_since_last_txn double, txn_count_last_1hr bigint, "
     "txn_count_last_24hr bigint, amount_sum_last_1hr decimal(20,2), avg_amount_last_1hr decimal(12,2), "
-    "amount_vs_1hr_avg double"
+    "amount_vs_1hr_avg double, day bigint"
 )
 
 
@@ -55,19 +59,40 @@ def build_transaction_features(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def append_feed_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append velocity features for the feed's new, valid transactions to the stored ones, without a rebuild.
+    """Add velocity features for the feed's new, valid transactions to the ``feed_features`` table, without a rebuild.
 
-    Ids that are stored already are skipped, so a rerun adds nothing, and rows of earlier runs count as history.
+    Ids that are stored already are skipped, so a rerun adds nothing. A late message also changes the features of
+    rows that earlier runs added after it, so the days that it reaches are replaced. However the feed is delivered,
+    the table then equals a full rebuild.
     """
-    path = f"{output_folder(spark, 'feed-features', output_dir)}/feed_features"
-    columns = ["id", "time_seconds", "amount"]
+    path = f"{output_folder(spark, 'feed-features', output_dir)}/{FEED_FEATURE_TABLE}"
+    # Names the days being replaced, so that the run after an interrupted one replaces them again.
+    unfinished = f"{path}/_UNFINISHED"
+    day = F.floor(F.col("time_seconds") / clock.DAY)
+
     appended = storage.read_folder(spark, path, FEED_FEATURE_SCHEMA)
-    history = read_transactions(spark, data_dir).select(columns).union(appended.select(columns))
-    feed = read_table(spark, data_dir, "transaction_feed")
-    messages = materialize(feed.where(validity.is_valid()).select(columns).dropDuplicates(["id"]))
-    arrivals = materialize(messages.join(match_ids(history, messages.select("id")), "id", "left_anti"))
-    features.appended_velocity_features(history, arrivals).write.parquet(path, "append")
-    return storage.read_folder(spark, path, FEED_FEATURE_SCHEMA)
+    transactions = read_transactions(spark, data_dir).select(*PAYMENT_COLUMNS)
+    known = transactions.union(appended.select(*PAYMENT_COLUMNS))
+    arrivals = warehouse.new_arrivals(read_table(spark, data_dir, "transaction_feed"), known, PAYMENT_COLUMNS)
+    days = _reached_days(arrivals.select(day), appended.select("day"))
+    days = sorted(days.union(json.loads(files.read_text(spark, unfinished) or "[]")))
+    if days:
+        reopened = F.col("day").isin(days)
+        history = transactions.union(appended.where(~reopened).select(*PAYMENT_COLUMNS))
+        redone = materialize(arrivals.union(appended.where(reopened).select(*PAYMENT_COLUMNS)))
+        featured = features.appended_velocity_features(history, redone).withColumn("day", day)
+        files.write_text(spark, unfinished, json.dumps(days))
+        storage.replace_partitions(featured, path, "day")
+    files.write_text(spark, unfinished)
+    storage.register(spark, FEED_FEATURE_TABLE, path, appended.schema, "day")
+    return storage.read_folder(spark, path, FEED_FEATURE_SCHEMA).drop("day")
+
+
+def _reached_days(new: DataFrame, stored: DataFrame) -> set[int]:
+    """The days of new rows, and after each the next stored day, which a window or a gap may lead back from."""
+    new_days, stored_days = (sorted(day for (day,) in days.distinct().collect()) for days in (new, stored))
+    following = {bisect.bisect_right(stored_days, day) for day in new_days} - {len(stored_days)}
+    return {*new_days, *(stored_days[index] for index in following)}
 
 
 def build_features_row_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Stored tables survive reruns, stops and input that comes in any batches."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -100,6 +103,39 @@ def test_appending_day_by_day_and_twice_equals_a_full_rebuild(spark, awkward_dir
     assert_same_table(stored, run_sql(features_sql.APPEND_FEED_FEATURES, awkward_dir))
 
 
+def by_arrival_in_three(feed: list[dict]) -> list[list[dict]]:
+    ordered = sorted(feed, key=lambda message: (message["arrival_seconds"], message["id"]))
+    return [ordered[len(feed) * part // 3 : len(feed) * (part + 1) // 3] for part in range(3)]
+
+
+def test_late_messages_correct_the_rows_appended_before_them(spark, sample_dir, tmp_path):
+    feed = pq.read_table(f"{sample_dir}/transaction_feed.parquet").to_pylist()
+    shutil.copy(f"{sample_dir}/card_transactions.parquet", tmp_path)
+    for part in by_arrival_in_three(feed):
+        made_up.write_table(tmp_path / "transaction_feed.parquet", "transaction_feed", part)
+        written = features.append_feed_features(spark, str(tmp_path), str(tmp_path / "out")).inputFiles()
+    replayed = features.append_feed_features(spark, sample_dir, str(tmp_path / "out"))
+    assert sorted(replayed.inputFiles()) == sorted(written)
+    assert_same_table(spark.table("feed_features").drop("day"), run_sql(features_sql.APPEND_FEED_FEATURES, sample_dir))
+
+
+def test_an_append_that_stopped_between_two_days_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    on_time, late = (made_up.payment(id_, time, arrival_seconds=2e6) for id_, time in ((20_000, 1.5e6), (20_001, 9e5)))
+    first, second, both = in_batches(tmp_path, "transaction_feed", [on_time], [late], [on_time, late])
+    features.append_feed_features(spark, first, str(tmp_path / "out"))
+    replace_partitions = storage.replace_partitions
+
+    def stopping(rows, path, partition):
+        replace_partitions(rows.where("id = 20001"), path, partition)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "replace_partitions", stopping)
+        features.append_feed_features(spark, second, str(tmp_path / "out"))
+    stored = features.append_feed_features(spark, second, str(tmp_path / "out"))
+    assert_same_table(stored, run_sql(features_sql.APPEND_FEED_FEATURES, both))
+
+
 @pytest.mark.parametrize(
     "job, table",
     [(features.build_transaction_features, "transaction_features"), (scoring.score_transactions, "model_predictions")],
