@@ -7,6 +7,7 @@ from swipewatch.functions import draws
 from swipewatch.functions.outcomes import is_fraud
 from swipewatch.models.dataset import ClassCounts
 from swipewatch.operators.lookup import Lookup
+from swipewatch.operators.neighbor_descent import approximate_neighbors
 from swipewatch.operators.neighbors import nearest_neighbors
 from swipewatch.operators.ordering import number_rows
 from swipewatch.operators.sampling import exact_sample
@@ -15,7 +16,6 @@ from swipewatch.session import concurrently, task_count
 from swipewatch.sources.workspace import materialize
 
 NEIGHBORS = 5
-APPROXIMATE_RECALL = 0.9
 
 
 def undersample(train: DataFrame, counts: ClassCounts, seed: int = SEED) -> DataFrame:
@@ -29,12 +29,12 @@ def synthetic_count(counts: ClassCounts) -> int:
     return max(counts.legit - counts.fraud, 0) if counts.fraud >= 2 else 0
 
 
-def _segments(frauds: DataFrame, fraud_count: int, k: int, recall: float) -> Lookup:
+def _segments(frauds: DataFrame, fraud_count: int, k: int, approximate: bool) -> Lookup:
     """The lines from each fraud to each of its nearest frauds, with ``segment`` numbers from 1 without gaps."""
     frauds = materialize(frauds.select("id", "vector"))
     neighbors, numbered, sample = concurrently(
         frauds.sparkSession,
-        lambda: nearest_neighbors(frauds, k, recall),
+        lambda: (approximate_neighbors if approximate else nearest_neighbors)(frauds, k),
         lambda: number_rows(frauds, ["id"], row_count=fraud_count),
         frauds.first,
     )
@@ -57,17 +57,17 @@ def _segments(frauds: DataFrame, fraud_count: int, k: int, recall: float) -> Loo
 
 
 def synthetic_frauds(
-    points: DataFrame, counts: ClassCounts, k: int = NEIGHBORS, seed: int = SEED, recall: float = 1.0
+    points: DataFrame, counts: ClassCounts, k: int = NEIGHBORS, seed: int = SEED, approximate: bool = False
 ) -> DataFrame:
     """SMOTE (Chawla et al., 2002) on train points of ``id``, ``class`` and ``vector``.
 
     Each row, numbered by ``synthetic_no``, is a ``vector`` at the share ``gap`` of the way from a random fraud
     ``base_id`` to a random one of its ``k`` nearest frauds ``neighbor_id``. Every fraud has equally many such
-    segments, so one uniform draw over the numbered segments picks both ends. Lower the ``recall`` of the neighbour
+    segments, so one uniform draw over the numbered segments picks both ends. Ask for an ``approximate`` neighbour
     search when there are too many frauds for an exact one.
     """
     spark, wanted = points.sparkSession, synthetic_count(counts)
-    segments = _segments(points.where(is_fraud()), counts.fraud, k, recall)
+    segments = _segments(points.where(is_fraud()), counts.fraud, k, approximate)
     drawn = (
         spark.range(1, wanted + 1, numPartitions=task_count(spark, wanted))
         .toDF("synthetic_no")

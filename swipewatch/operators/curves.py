@@ -51,6 +51,10 @@ class Grid:
         """A step's threshold rounded half up for display. Comparisons never use it."""
         return self._decimal_array(self._shown_values())[step]
 
+    def step_shown_as(self, threshold: Column) -> Column:
+        """The inverse of ``shown``."""
+        return (F.array_position(self._decimal_array(self._shown_values()), threshold) - 1).cast("int")
+
     def nearest_shown(self, threshold: Column) -> Column:
         """The shown threshold nearest to one that is given to the hundredth; the lower one on an exact tie."""
         shown = self._shown_values()

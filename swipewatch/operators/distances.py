@@ -1,4 +1,4 @@
-"""The per-task arithmetic of the neighbour search. Each function sees one bounded block of points."""
+"""The per-task arithmetic of the neighbour searches. Each function sees one bounded block of points."""
 
 import sys
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ _CHUNK_ROWS = 256
 # Squared distances from a matrix product are trusted to this share of the squared lengths involved.
 _RELATIVE_ERROR = 1e-12
 
-_FOUND = pa.schema({"id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.float64(), "reach": pa.float64()})
+_FOUND = pa.schema({"id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.float64()})
 
 
 def _vectors(block: pa.Table) -> np.ndarray:
@@ -49,17 +49,24 @@ def with_home_cell(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> It
         yield batch.append_column("cell", pa.array(np.concatenate(cells), pa.int32()))
 
 
-def plan_visits(block: pa.Table, centres: np.ndarray, k: int, reach: float) -> pa.Table:
-    """For each point of a block that ``asks``: a ``limit`` on its k-th squared distance, and each ``cell`` to search.
+def with_buckets(batches: Iterator[pa.RecordBatch], centre: np.ndarray, planes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each ``id`` with its ``buckets``: per set of planes through the centre, the sides it lies on, as bits."""
+    for batch in batches:
+        sides = np.tensordot(_vectors(pa.Table.from_batches([batch])) - centre, planes, axes=(1, 2)) > 0
+        buckets = sides @ (1 << np.arange(planes.shape[1]))
+        yield pa.record_batch({"id": batch["id"], "buckets": pa.array(list(buckets), pa.list_(pa.int64()))})
+
+
+def plan_visits(block: pa.Table, centres: np.ndarray, k: int) -> pa.Table:
+    """For each point of a block: a ``limit`` on its k-th squared distance, and each ``cell`` to search.
 
     The block's own points give the limit. Every point of another cell lies beyond the plane halfway between the two
-    centres. A cell's ``reach`` is the distance to that plane over the limit's; above 1 it cannot hold a neighbour.
+    centres, so a cell whose plane is farther than the limit cannot hold a neighbour.
     """
     members, home = _vectors(block), block["cell"][0].as_py()
     centre_gaps = np.linalg.norm(centres - centres[home], axis=1)
-    askers = block.filter(block["asks"])
-    limits, cells, reaches = [], [], []
-    for chunk in _chunks(askers):
+    limits, cells = [], []
+    for chunk in _chunks(block):
         points = _vectors(chunk)
         to_members, member_error = _squared_distances(points, members)
         limit = _kth_smallest(to_members, k + 1) + member_error
@@ -68,15 +75,13 @@ def plan_visits(block: pa.Table, centres: np.ndarray, k: int, reach: float) -> p
         with np.errstate(divide="ignore", invalid="ignore"):
             needed = np.where(farther > 0, farther / (2 * centre_gaps * np.sqrt(limit)[:, None]), 0.0)
         limits.extend(limit)
-        cells.extend(np.flatnonzero(row <= reach) for row in needed)
-        reaches.extend(row[row <= reach] for row in needed)
+        cells.extend(np.flatnonzero(row <= 1) for row in needed)
     return pa.table(
         {
-            "id": askers["id"],
-            "vector": askers["vector"],
+            "id": block["id"],
+            "vector": block["vector"],
             "limit": pa.array(limits, pa.float64()),
             "cell": pa.array(cells, pa.list_(pa.int32())),
-            "reach": pa.array(reaches, pa.list_(pa.float64())),
         }
     )
 
@@ -100,6 +105,6 @@ def closest_in_block(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
         distances = np.linalg.norm(points[rows] - members[columns], axis=1)
         order = np.lexsort((member_ids[columns], distances, rows))
         kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        pairs = [ids[rows], member_ids[columns], distances, chunk["reach"].to_numpy()[rows]]
+        pairs = [ids[rows], member_ids[columns], distances]
         found.append(pa.table([column[kept] for column in pairs], schema=_FOUND))
     return pa.concat_tables(found)

@@ -1,4 +1,4 @@
-"""Nearest-neighbour self-join over Voronoi cells, after Lu, Shen, Chen and Ooi (VLDB 2012).
+"""Exact nearest-neighbour self-join over Voronoi cells, after Lu, Shen, Chen and Ooi (VLDB 2012).
 
 Points are clustered into cells. Each point bounds its k-th neighbour distance among the points next to it and then
 visits only the cells that this bound can reach. Crowded cells are split into blocks and their visitors into shards,
@@ -25,43 +25,30 @@ NEIGHBOR_SCHEMA = "id bigint, neighbor_rank int, neighbor_id bigint, distance do
 # The cap on cells bounds the centres and the per-cell tables that are broadcast.
 MAX_CELLS = 2**14
 BLOCK_ROWS = 8192
-# Points per cell. Sending a point to a cell costs about as much as comparing it with 512 points there. An exact search
-# visits most cells anyway, so larger ones only save it traffic.
-APPROXIMATE_CELL_POINTS = 512
-EXACT_CELL_POINTS = 4096
+# Points per cell. In many dimensions a search visits most cells anyway, so large ones save it traffic.
+CELL_POINTS = 4096
 
 _SAMPLED_POINTS_PER_CELL = 64
 _CLUSTERING_PASSES = 4
 # The most points of its own cell among which a point bounds its k-th distance.
 _BOUNDING_POINTS = 1024
-# The points whose exact neighbours calibrate an approximate search; they pin its recall to about one point.
-_PILOT_POINTS = 400
 
 
 def nearest_neighbors(
-    points: DataFrame, k: int, recall: float = 1.0, cell_points: int | None = None, block_rows: int = BLOCK_ROWS
+    points: DataFrame, k: int, cell_points: int = CELL_POINTS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For each point (``id``, ``vector``), its ``k`` nearest others by Euclidean distance, or all if there are fewer.
 
-    By default the search is exact, with equal distances ranked by lower id. How many cells it can skip depends on
-    how the points cluster; in many dimensions it may visit most of them.
-
-    A ``recall`` below 1 asks for only about that share of the true neighbours. An exact search for a few pilot
-    points measures how far beyond its own cell a point has to look for it. Every point still gets ``k`` others with
-    their true distances.
+    Equal distances are ranked by lower id. How many cells the search can skip depends on how the points cluster; in
+    many dimensions it compares most pairs, and ``neighbor_descent`` is the way out.
     """
     spark = points.sparkSession
     points = materialize(points.select("id", "vector"))
     count = points.count()
     if count < 2:
         return spark.createDataFrame([], NEIGHBOR_SCHEMA)
-    cell_points = cell_points or (APPROXIMATE_CELL_POINTS if recall < 1 else EXACT_CELL_POINTS)
     cells = _Cells.of(points.coalesce(task_count(spark, count, cell_points)), count, k, cell_points, block_rows)
-    reach = 1.0
-    if recall < 1 and count > 2 * _PILOT_POINTS:
-        pilot = cells.search(k, reach, asks=draws.uniform("id", SEED, "pilot") < _PILOT_POINTS / count)
-        (reach,) = pilot.agg(F.percentile("reach", recall)).first()
-    return cells.search(k, reach, asks=F.lit(True)).drop("reach")
+    return cells.search(k)
 
 
 @dataclass(frozen=True)
@@ -84,9 +71,9 @@ class _Cells:
         )
         return cls(placed, materialize(_without_surplus_copies(placed, k)), centres, block_rows)
 
-    def search(self, k: int, reach: float, asks: Column) -> DataFrame:
-        """The neighbours of the points that ``asks`` selects, each with the ``reach`` that it took to find it."""
-        visits = self._visits(k, reach, asks)
+    def search(self, k: int) -> DataFrame:
+        """The neighbours of all points."""
+        visits = self._visits(k)
         blocks = _pieces_per_cell(self.candidates, self.block_rows, "blocks")
         shards = _pieces_per_cell(visits, self.block_rows, "shards")
 
@@ -102,26 +89,26 @@ class _Cells:
             .cogroup(candidates.groupBy(*task))
             .applyInArrow(
                 lambda guests, block: distances.closest_in_block(guests, block, k),
-                "id bigint, neighbor_id bigint, distance double, reach double",
+                "id bigint, neighbor_id bigint, distance double",
             )
         )
         rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
-        ranked = found.select("id", rank.alias("neighbor_rank"), "neighbor_id", "distance", "reach")
+        ranked = found.select("id", rank.alias("neighbor_rank"), "neighbor_id", "distance")
         return ranked.where(F.col("neighbor_rank") <= k)
 
-    def _visits(self, k: int, reach: float, asks: Column) -> DataFrame:
+    def _visits(self, k: int) -> DataFrame:
         centres = self.centres
         blocks = _pieces_per_cell(self.points, min(self.block_rows, _BOUNDING_POINTS), "blocks")
         planned = (
             self.points.join(blocks, "cell")
-            .withColumns({"block": _piece("blocks"), "asks": asks})
+            .withColumn("block", _piece("blocks"))
             .groupBy("cell", "block")
             .applyInArrow(
-                lambda block: distances.plan_visits(block, centres.value, k, reach),
-                "id bigint, vector array<double>, `limit` double, cell array<int>, reach array<double>",
+                lambda block: distances.plan_visits(block, centres.value, k),
+                "id bigint, vector array<double>, `limit` double, cell array<int>",
             )
         )
-        return materialize(planned).select("id", "vector", "limit", F.inline(F.arrays_zip("cell", "reach")))
+        return materialize(planned).withColumn("cell", F.explode("cell"))
 
 
 def _cell_centres(points: DataFrame, count: int, cell_points: int) -> np.ndarray:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.analytics.features import DOCUMENTED
 from swipewatch.functions.outcomes import is_fraud
 from swipewatch.models import resampling, split
 from swipewatch.models.dataset import ClassCounts, Dataset
+from swipewatch.operators.neighbor_descent import approximate_neighbors
 from swipewatch.operators.neighbors import nearest_neighbors
 from swipewatch.sources import storage
 from swipewatch.sources.tables import read_transactions
@@ -22,9 +24,9 @@ __all__ = [
 ]
 
 
-def read_dataset(spark: SparkSession, data_dir: str) -> Dataset:
+def read_dataset(spark: SparkSession, data_dir: str, feature_form: str = DOCUMENTED) -> Dataset:
     """The model inputs of the stored transactions, split by time."""
-    return Dataset.from_transactions(read_transactions(spark, data_dir))
+    return Dataset.from_transactions(read_transactions(spark, data_dir), feature_form)
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +53,16 @@ def undersample_legit(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.undersample(train, ClassCounts.of(train))
 
 
-def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The synthetic frauds that balance the train set. Stores them with the real rows in ``balanced_train``."""
+def smote_oversample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, approximate: bool = False
+) -> DataFrame:
+    """The synthetic frauds that balance the train set. Stores them with the real rows in ``balanced_train``.
+
+    The exact neighbour search takes time in the square of the frauds, the ``approximate`` one in their number.
+    """
     data = read_dataset(spark, data_dir)
     points = data.train_points()
-    synthetic = resampling.synthetic_frauds(points, data.train_counts)
+    synthetic = resampling.synthetic_frauds(points, data.train_counts, approximate=approximate)
     balanced = synthetic.unionByName(points, allowMissingColumns=True).withColumn("is_synthetic", F.isnull("id"))
     path = f"{output_folder(spark, 'smote', output_dir)}/balanced_train"
     stored = storage.overwrite(resampling.as_columns(balanced, data.inputs), path)
@@ -68,6 +75,6 @@ def fraud_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fraud_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five close other train frauds for each, about nine in ten of them among the true five nearest."""
+    """Five close other train frauds for each, nearly all among the true five nearest, in about linear time."""
     frauds = read_dataset(spark, data_dir).train_points().where(is_fraud())
-    return nearest_neighbors(frauds, resampling.NEIGHBORS, resampling.APPROXIMATE_RECALL)
+    return approximate_neighbors(frauds, resampling.NEIGHBORS)

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from swipewatch.operators import neighbor_descent
+from swipewatch.operators.neighbor_descent import approximate_neighbors
 from swipewatch.operators.neighbors import nearest_neighbors
 from swipewatch.sources.tables import small_table
 from tests.support import distance_matrix
@@ -10,9 +12,9 @@ from tests.support import distance_matrix
 K = 5
 
 
-def search(spark, vectors, **options):
+def search(spark, vectors, method=nearest_neighbors, **options):
     points = small_table(spark, id=range(len(vectors)), vector=vectors.tolist()).repartition(3)
-    return nearest_neighbors(points, K, **options).toArrow().to_pandas().sort_values(["id", "neighbor_rank"])
+    return method(points, K, **options).toArrow().to_pandas().sort_values(["id", "neighbor_rank"])
 
 
 def odd_points(dimensions: int):
@@ -35,16 +37,15 @@ def test_exact_search_equals_brute_force_with_ties_by_lower_id(spark, dimensions
 
 
 @pytest.mark.parametrize("count", [1, 2, 4])
-def test_with_few_points_all_others_are_neighbours(spark, count):
-    found = search(spark, np.arange(count * 3.0).reshape(count, 3) ** 2, recall=0.9)
+@pytest.mark.parametrize("method", [nearest_neighbors, approximate_neighbors])
+def test_with_few_points_all_others_are_neighbours(spark, count, method):
+    found = search(spark, np.arange(count * 3.0).reshape(count, 3) ** 2, method)
     assert sorted(zip(found["id"], found["neighbor_id"])) == [
         (one, other) for one in range(count) for other in range(count) if one != other
     ]
 
 
-def test_approximate_search_finds_most_true_neighbours_in_many_dimensions(spark):
-    vectors = np.random.default_rng(6).standard_t(5, size=(3000, 39))
-    found = search(spark, vectors, recall=0.9, cell_points=100)
+def assert_mostly_the_nearest(found, vectors):
     distances = distance_matrix(vectors)
     true_nearest = np.sort(distances, axis=1)[:, :K]
 
@@ -52,3 +53,23 @@ def test_approximate_search_finds_most_true_neighbours_in_many_dimensions(spark)
     assert found["distance"].to_numpy() == pytest.approx(distances[found["id"], found["neighbor_id"]])
     assert np.mean(found["distance"] <= true_nearest[found["id"], -1] + 1e-9) >= 0.85
     assert found["distance"].mean() <= 1.02 * true_nearest.mean()
+
+
+def test_approximate_search_stays_accurate_with_about_linear_work(spark, monkeypatch):
+    compare, pairs = neighbor_descent._closest_in_meetings, []
+
+    def counting(guests, degree):
+        pairs[-1] += sum(size**2 for _, size in guests.groupBy("meeting").count().collect())
+        return compare(guests, degree)
+
+    monkeypatch.setattr(neighbor_descent, "_closest_in_meetings", counting)
+    for count in (1000, 4000):
+        pairs.append(0)
+        vectors = np.random.default_rng(6).standard_t(5, size=(count, 39))
+        assert_mostly_the_nearest(search(spark, vectors, approximate_neighbors), vectors)
+    assert pairs[1] <= 7 * pairs[0]
+
+
+def test_approximate_search_copes_with_copies_and_outliers(spark):
+    vectors = odd_points(39)
+    assert_mostly_the_nearest(search(spark, vectors, approximate_neighbors), vectors)

@@ -72,6 +72,11 @@ def test_smote_repeats_its_draws_under_any_partitioning(spark):
     assert_same_table(first, second)
 
 
+def test_smote_can_draw_from_approximate_neighbours(spark, small_dir):
+    exact, approximate = (preparation.smote_oversample(spark, small_dir, approximate=flag) for flag in (False, True))
+    assert_same_table(approximate, exact)
+
+
 @pytest.mark.parametrize("frauds, legits", [(0, 5), (1, 5), (6, 5)])
 def test_smote_adds_nothing_without_two_frauds_or_without_a_shortfall(spark, frauds, legits):
     assert resampling.synthetic_frauds(line_points(spark, frauds, legits), ClassCounts(frauds, legits)).count() == 0
