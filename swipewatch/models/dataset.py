@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.analytics.features import CLOCK_FEATURES, WINDOW_FEATURES, transaction_features
+from swipewatch.analytics.features import CLOCK_FEATURES, DOCUMENTED, WINDOW_FEATURES, features_in_form
 from swipewatch.functions.outcomes import class_counts
 from swipewatch.models.scaling import Scaling
 from swipewatch.models.split import TEST, TRAIN, is_among_first, split_name
@@ -58,21 +58,24 @@ class ClassCounts(NamedTuple):
 class Dataset:
     """Rows of ``id``, ``time_seconds``, ``class``, ``split`` and the inputs as doubles without nulls.
 
-    ``scaling`` standardises the inputs by the train rows only.
+    ``scaling`` standardises the inputs by the train rows only, and ``feature_form`` says how they were derived.
     """
 
     rows: DataFrame
     scaling: Scaling
     train_counts: ClassCounts
     test_counts: ClassCounts
+    feature_form: str = DOCUMENTED
 
     @classmethod
-    def from_transactions(cls, transactions: DataFrame) -> "Dataset":
+    def from_transactions(cls, transactions: DataFrame, feature_form: str = DOCUMENTED) -> "Dataset":
         """Derive the features over all rows, then split."""
         features, is_train = concurrently(
-            transactions.sparkSession, lambda: transaction_features(transactions), lambda: is_among_first(transactions)
+            transactions.sparkSession,
+            lambda: features_in_form(transactions, feature_form),
+            lambda: is_among_first(transactions),
         )
-        return cls.from_features(features, is_train=is_train)
+        return replace(cls.from_features(features, is_train=is_train), feature_form=feature_form)
 
     @classmethod
     def from_features(

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.analytics.evaluation import report_from_levels
+from swipewatch.analytics.features import DOCUMENTED
 from swipewatch.analytics.thresholds import sweep_from_tally
 from swipewatch.models import learners, resampling
 from swipewatch.models.dataset import ClassCounts, Dataset
 from swipewatch.models.learners import Boosting, Forest, Learner, Logistic, Weights
 from swipewatch.operators.curves import score_levels
-from swipewatch.policy import DEFAULT_COSTS, Costs
+from swipewatch.policy import DEFAULT_COSTS, OPERATING_THRESHOLD, Costs
 from swipewatch.session import concurrently
 from swipewatch.sources.results import Results
 from swipewatch.sources.tables import small_table
@@ -27,18 +28,19 @@ log = logging.getLogger(__name__)
 NO_HANDLING, CLASS_WEIGHT, SMOTE, UNDERSAMPLE = "none", "class_weight", "smote", "undersample"
 
 METADATA_SCHEMA = (
-    "best_model string, pr_auc double, optimal_threshold double, feature_cols array<string>, fn_cost int, fp_cost int"
+    "best_model string, pr_auc double, optimal_threshold double, feature_form string, feature_cols array<string>, "
+    "fn_cost int, fp_cost int"
 )
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """What to fit, under which ``label``. ``neighbor_recall`` below 1 makes the search behind SMOTE approximate."""
+    """What to fit, under which ``label``. ``approximate`` lets SMOTE use the approximate neighbour search."""
 
     label: str
     learner: Learner
     imbalance: str
-    neighbor_recall: float = 1.0
+    approximate: bool = False
 
     def __post_init__(self) -> None:
         if self.imbalance not in (NO_HANDLING, CLASS_WEIGHT, SMOTE, UNDERSAMPLE):
@@ -57,13 +59,28 @@ STANDARD_EXPERIMENTS = (LR_PLAIN, LR_WEIGHTED, LR_SMOTE, LR_UNDERSAMPLED, FOREST
 
 @dataclass(frozen=True)
 class Fitted:
-    """A fitted experiment and the seconds it took, resampling included."""
+    """An experiment fitted on some ``data``, and the seconds it took, resampling included."""
 
     experiment: Experiment
+    data: Dataset
     model: PipelineModel
     seconds: float
 
 
+@dataclass(frozen=True)
+class Deployed:
+    """A saved model with its ``label``, its F1-optimal ``threshold`` and the form of the features that it expects."""
+
+    label: str
+    model: PipelineModel
+    threshold: float
+    feature_form: str
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add ``model`` and the unrounded ``fraud_prob`` to a feature table."""
+        return learners.with_probability(features, self.model).withColumn("model", F.lit(self.label))
+
+
 def fit(experiment: Experiment, data: Dataset) -> Fitted:
     """Resample or weight the train rows as the experiment says, and fit. Test rows take no part."""
     learner, counts = experiment.learner, data.train_counts
@@ -76,7 +93,7 @@ def fit(experiment: Experiment, data: Dataset) -> Fitted:
     model = learners.fit(learner, points, resampled, weights, scaling)
     seconds = time.perf_counter() - started
     log.info("%s fitted in %.1f s", experiment.label, seconds)
-    return Fitted(experiment, model, seconds)
+    return Fitted(experiment, data, model, seconds)
 
 
 def _resample(experiment: Experiment, points: DataFrame, counts: ClassCounts) -> tuple[DataFrame, ClassCounts]:
@@ -85,26 +102,25 @@ def _resample(experiment: Experiment, points: DataFrame, counts: ClassCounts) ->
         return materialize(resampling.undersample(points, counts)), ClassCounts(min(counts), min(counts))
     added = resampling.synthetic_count(counts)
     if experiment.imbalance == SMOTE and added:
-        synthetic = resampling.synthetic_frauds(points, counts, recall=experiment.neighbor_recall)
+        synthetic = resampling.synthetic_frauds(points, counts, approximate=experiment.approximate)
         balanced = points.unionByName(synthetic.select(F.col("synthetic_no").alias("id"), "class", "vector"))
         return materialize(balanced), ClassCounts(counts.fraud + added, counts.legit)
     return points, counts
 
 
-def log_scores(fitted: Sequence[Fitted], data: Dataset, results: Results) -> DataFrame:
-    """Store every model's unrounded scores of the test rows as ``model_scores``, with their ``class``."""
+def log_scores(fitted: Sequence[Fitted], results: Results, places: int | None = None) -> DataFrame:
+    """Store every model's scores of the test rows as ``model_scores``, with their ``class``; unrounded by default."""
+    score = F.col("fraud_prob") if places is None else F.round("fraud_prob", places).alias("fraud_prob")
     scores = [
-        learners.with_probability(data.test, one.model).select(
-            F.col("id").alias("txn_id"), F.lit(one.experiment.label).alias("model"), "fraud_prob", "class"
+        learners.with_probability(one.data.test, one.model).select(
+            F.col("id").alias("txn_id"), F.lit(one.experiment.label).alias("model"), score, "class"
         )
         for one in fitted
     ]
     return results.write_table(functools.reduce(DataFrame.union, scores), "model_scores")
 
 
-def record(
-    fitted: Sequence[Fitted], scores: DataFrame, data: Dataset, results: Results, costs: Costs = DEFAULT_COSTS
-) -> DataFrame:
+def record(fitted: Sequence[Fitted], scores: DataFrame, results: Results, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Evaluate logged scores, store the sweeps, ``model_runs`` and the experiment log, and return that log.
 
     ``is_best`` marks the highest PR-AUC, the earliest experiment on ties.
@@ -119,7 +135,7 @@ def record(
     ).withColumn("run_order", F.col("run_order").cast("int"))
     stored, _, _ = concurrently(
         results.spark,
-        lambda: results.write_log(_log_entries(report_from_levels(levels, costs), runs, data.test_counts)),
+        lambda: results.write_log(_log_entries(report_from_levels(levels, costs), runs, fitted[0].data.test_counts)),
         lambda: results.write_sweeps(sweep_from_tally(levels, costs)),
         lambda: results.write_table(runs, "model_runs"),
     )
@@ -157,35 +173,46 @@ def compare(
     experiments: Sequence[Experiment] = STANDARD_EXPERIMENTS,
     costs: Costs = DEFAULT_COSTS,
 ) -> DataFrame:
-    """Fit the experiments side by side, record them, and save the best model with its metadata.
-
-    They share the cluster, so each one's ``train_time_s`` is longer than it would be alone.
-    """
+    """Fit the experiments one after another, so that each time is its own; record them and save the best."""
     if len({experiment.label for experiment in experiments}) < len(experiments):
         raise ValueError("every experiment needs a label of its own")
-    fitted = concurrently(results.spark, *[functools.partial(fit, experiment, data) for experiment in experiments])
-    stored = record(fitted, log_scores(fitted, data, results), data, results, costs)
-    metadata = stored.where("is_best").select(
-        F.col("label").alias("best_model"),
-        "pr_auc",
-        F.col("optimal_threshold").cast("double"),
-        F.lit(list(data.inputs)).alias("feature_cols"),
-        "fn_cost",
-        "fp_cost",
+    fitted = [fit(experiment, data) for experiment in experiments]
+    return deploy_best(fitted, log_scores(fitted, results), results, costs)
+
+
+def deploy_best(
+    fitted: Sequence[Fitted], scores: DataFrame, results: Results, costs: Costs = DEFAULT_COSTS
+) -> DataFrame:
+    """``record`` the experiments, and save the best model with its metadata for ``load_best``."""
+    stored = record(fitted, scores, results, costs)
+    best = stored.where("is_best")
+    label = best.first()["label"]
+    winner = next(one for one in fitted if one.experiment.label == label)
+    winner.model.write().overwrite().save(results.model_path())
+    results.write_metadata(
+        best.select(
+            F.col("label").alias("best_model"),
+            "pr_auc",
+            F.col("optimal_threshold").cast("double"),
+            F.lit(winner.data.feature_form).alias("feature_form"),
+            F.lit(list(winner.data.inputs)).alias("feature_cols"),
+            "fn_cost",
+            "fp_cost",
+        )
     )
-    best = metadata.first()["best_model"]
-    next(one.model for one in fitted if one.experiment.label == best).write().overwrite().save(results.model_path())
-    results.write_metadata(metadata)
     return stored
 
 
-def load_best(results: Results) -> tuple[str, PipelineModel]:
-    """The label and the model that ``compare`` saved."""
-    return results.read_metadata(METADATA_SCHEMA).first()["best_model"], PipelineModel.load(results.model_path())
+def load_best(results: Results) -> Deployed:
+    """The model that ``deploy_best`` saved. Metadata without a threshold gives the operating threshold."""
+    about = results.read_metadata(METADATA_SCHEMA).first()
+    threshold = OPERATING_THRESHOLD if about.optimal_threshold is None else about.optimal_threshold
+    model = PipelineModel.load(results.model_path())
+    return Deployed(about.best_model, model, threshold, about.feature_form or DOCUMENTED)
 
 
-def importances(forest: Fitted, data: Dataset) -> DataFrame:
+def importances(forest: Fitted) -> DataFrame:
     """Each input's share of a tree model's impurity decrease, ranked from 1; ties by name."""
     shares = forest.model.stages[-1].featureImportances.toArray().tolist()
-    table = small_table(data.rows.sparkSession, feature=data.inputs, importance=shares)
+    table = small_table(forest.data.rows.sparkSession, feature=forest.data.inputs, importance=shares)
     return table.withColumn("importance_rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))

@@ -1,5 +1,6 @@
 """The three kinds of classifier, and the saved form that carries a model's input list and scaling with it."""
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,14 +17,17 @@ from swipewatch.models.dataset import ClassCounts, Dataset
 from swipewatch.models.scaling import Scaling
 from swipewatch.policy import SEED
 from swipewatch.session import task_count
-from swipewatch.sources.workspace import materialize
+from swipewatch.sources.workspace import shared_dir
 
 # Declares both classes, so that trees need not scan for them and still fit a train set that lacks one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# A fit launches hundreds of short tasks. With fewer rows than these, starting one costs more than running it.
+# A fit launches hundreds of short tasks. With fewer rows than this, starting one costs more than running it.
 _MIN_LOGISTIC_TASK_ROWS = 32_000
-_MIN_TREE_TASK_ROWS = 10_000
+# The tasks of a tree fit grow in number and in size with the root of the rows, from the first size up to the second.
+_MIN_TREE_TASK_ROWS, _MAX_TREE_TASK_ROWS = 2_000, 500_000
+# The share by which a round of boosting must lower the validation loss for another to follow.
+_MIN_VALIDATION_GAIN = 1e-4
 
 
 class Weights(NamedTuple):
@@ -84,22 +88,23 @@ class _Trees(Learner):
         return Scaling.identity(data.inputs)
 
     def arrange(self, examples: DataFrame, row_count: int) -> DataFrame:
-        """Trees draw their samples by position, so a layout by id makes a fit repeatable and safe to recompute."""
-        partitions = task_count(examples.sparkSession, row_count, _MIN_TREE_TASK_ROWS)
-        laid_out = materialize(examples.repartition(partitions, "id").sortWithinPartitions("id"))
-        return laid_out.withMetadata("label", _BINARY_LABEL)
+        """Trees draw their samples by partition and position, so the layout follows from the rows alone.
+
+        The same seed then gives the same trees on any cluster, and a lost partition comes back as it was.
+        """
+        partitions = math.ceil(max(math.sqrt(row_count / _MIN_TREE_TASK_ROWS), row_count / _MAX_TREE_TASK_ROWS))
+        return examples.repartition(partitions, "id").sortWithinPartitions("id").withMetadata("label", _BINARY_LABEL)
 
 
 @dataclass(frozen=True)
 class Forest(_Trees):
     """A random forest: bootstrap samples, Gini impurity, and the square root of the inputs tried per split.
 
-    Every level of depth is a pass over the data. ``min_leaf_share`` is the least share of the total weight in a leaf.
+    Its only limit is the depth, every level of which is a pass over the data.
     """
 
     trees: int = 200
     max_depth: int = 8
-    min_leaf_share: float = 0.002
     seed: int = SEED
 
     def estimator(self, total_weight: float) -> Estimator:
@@ -107,7 +112,6 @@ class Forest(_Trees):
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=self.min_leaf_share,
             featureSubsetStrategy="sqrt",
             impurity="gini",
             cacheNodeIds=True,
@@ -141,18 +145,38 @@ class Boosting(_Trees):
         return Weights(fraud=counts.legit / counts.fraud) if counts.has_both else Weights()
 
 
-def fit(learner: Learner, points: DataFrame, counts: ClassCounts, weights: Weights, scaling: Scaling) -> PipelineModel:
-    """Fit on points of ``id``, ``class`` and a ``vector`` made by ``scaling``. The result scores raw feature rows."""
-    if counts.total == 0:
-        raise ValueError("there are no train rows to fit on")
-    examples = points.select(
+def _examples(points: DataFrame, weights: Weights) -> DataFrame:
+    return points.select(
         "id",
         array_to_vector("vector").alias("features"),
         F.col("class").cast("double").alias("label"),
         F.when(is_fraud(), weights.fraud).otherwise(weights.legit).alias("weight"),
     )
-    estimator = learner.estimator(counts.fraud * weights.fraud + counts.legit * weights.legit)
-    classifier = estimator.setWeightCol("weight").fit(learner.arrange(examples, counts.total))
+
+
+def fit(
+    learner: Learner,
+    points: DataFrame,
+    counts: ClassCounts,
+    weights: Weights,
+    scaling: Scaling,
+    validation: DataFrame | None = None,
+) -> PipelineModel:
+    """Fit on points of ``id``, ``class`` and a ``vector`` made by ``scaling``. The result scores raw feature rows.
+
+    Given ``validation`` points, boosting ends as soon as their unweighted loss stops falling.
+    """
+    if counts.total == 0:
+        raise ValueError("there are no train rows to fit on")
+    # MLlib cuts the lineage of a long fit with checkpoints, if a folder for them is set.
+    shared_dir(points.sparkSession)
+    estimator = learner.estimator(counts.fraud * weights.fraud + counts.legit * weights.legit).setWeightCol("weight")
+    examples = _examples(points, weights)
+    if validation is not None:
+        estimator.setParams(validationIndicatorCol="validates", validationTol=_MIN_VALIDATION_GAIN)
+        watched = _examples(validation, Weights()).withColumn("validates", F.lit(True))
+        examples = examples.withColumn("validates", F.lit(False)).union(watched)
+    classifier = estimator.fit(learner.arrange(examples, counts.total))
 
     names = [f"{name}_input" for name in scaling.inputs]
     scaled = ", ".join(f"{sql} AS `{name}`" for sql, name in zip(scaling.expressions(), names))

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,13 +69,13 @@ class Scaling:
 
 def input_moments(rows: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> pd.DataFrame:
     """Per ``input`` number and each of a few groups: ``rows``, ``mean``, ``variance``, ``low`` and ``high``."""
-    vectors = rows.select(*by, Scaling.identity(inputs).vector().alias("vector"))
-    values = vectors.select(*by, F.posexplode_outer("vector").alias("input", "x"))
-    moments = values.groupBy(*by, "input").agg(
-        F.count("*").alias("rows"),
-        F.avg("x").alias("mean"),
-        F.var_pop("x").alias("variance"),
-        F.min("x").alias("low"),
-        F.max("x").alias("high"),
-    )
-    return pd.DataFrame(moments.collect(), columns=moments.columns)
+    vector = array_to_vector(Scaling.identity(inputs).vector())
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vector)
+    # Grouping by a constant gives no row for an empty table, which the summary could not describe.
+    groups = rows.groupBy(F.lit(True), *by).agg(summary).collect()
+    moments = [
+        (*key, number, count, mean[number], variance[number] * (count - 1) / count, low[number], high[number])
+        for _, *key, (count, mean, variance, low, high) in groups
+        for number in range(len(inputs))
+    ]
+    return pd.DataFrame(moments, columns=[*by, "input", "rows", "mean", "variance", "low", "high"])

@@ -4,6 +4,8 @@ A *model table* has one row per input: ``feature``, ``center``, ``spread`` and `
 single column expression, which serves batches and streams alike.
 """
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from swipewatch.models.scaling import Scaling
 from swipewatch.policy import DEFAULT_THRESHOLD, OPERATING_THRESHOLD
 from swipewatch.sources.tables import COMPONENTS, small_table
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 
 # The inputs that a transaction yields by itself, without any other row.
@@ -40,9 +44,15 @@ def with_row_inputs(rows: DataFrame) -> DataFrame:
 
 
 def probability(table: DataFrame, inputs: tuple[str, ...] = ROW_INPUTS) -> Column:
-    """The fraud probability by a model table. Only ``inputs`` and the intercept are read; null inputs count as 0."""
-    terms = []
-    for row in sorted(table.where(F.col("feature").isin(*inputs, INTERCEPT)).collect()):
+    """The fraud probability by a model table; null inputs count as 0.
+
+    Only ``inputs`` and the intercept are read. A table that names others scores without them, with a warning.
+    """
+    rows, terms = sorted(table.collect()), []
+    ignored = [row.feature for row in rows if row.feature not in (*inputs, INTERCEPT)]
+    if ignored:
+        log.warning("the model table names inputs that are not available and are left out: %s", ", ".join(ignored))
+    for row in (row for row in rows if row.feature not in ignored):
         value = "1D" if row.feature == INTERCEPT else f"coalesce(double(`{row.feature}`), 0D)"
         terms.append(f"{row.weight!r}D * ({value} - {row.center!r}D) / {row.spread!r}D")
     return logistic(terms)

@@ -6,13 +6,16 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from swipewatch.models import experiments, learners, scoring, tuning
 from swipewatch.models.dataset import MODEL_INPUTS, Dataset
 from swipewatch.models.experiments import Experiment
 from swipewatch.models.learners import Boosting, Forest, Logistic
+from swipewatch.models.scaling import Scaling
 from swipewatch.plans import common_sql, preparation, preparation_sql, training
+from swipewatch.plans.scoring import score_transactions
 from swipewatch.session import concurrently
 from swipewatch.sources.results import Results
 from swipewatch.sources.tables import COMPONENTS, read_table, small_table
@@ -50,6 +53,8 @@ def test_the_default_ensembles_have_the_agreed_sizes(spark):
     assert (forest.getNumTrees(), forest.getBootstrap(), forest.getImpurity()) == (200, True, "gini")
     assert (boosted.getMaxIter(), boosted.getStepSize(), boosted.getMaxDepth()) == (300, 0.05, 6)
     assert forest.getSeed() == boosted.getSeed() == 42
+    assert (forest.getMinWeightFractionPerNode(), forest.getMinInstancesPerNode()) == (0, 1)
+    assert experiments.BOOSTED.learner in tuning.CANDIDATES
 
 
 def test_the_log_holds_the_metrics_of_each_models_test_scores(run, matrices):
@@ -73,12 +78,14 @@ def test_every_model_finds_held_out_fraud(run, matrices):
 
 
 def test_the_best_model_is_saved_and_scores_alike_when_loaded(run, data):
-    label, model = experiments.load_best(run.results)
+    best = experiments.load_best(run.results)
+    label, model = best.label, best.model
     assert run.log.index[run.log["is_best"]].tolist() == [label] == [run.log["pr_auc"].idxmax()]
     assert run.results.read_metadata(experiments.METADATA_SCHEMA).first().asDict() == {
         "best_model": label,
         "pr_auc": run.log.loc[label, "pr_auc"],
         "optimal_threshold": float(run.log.loc[label, "optimal_threshold"]),
+        "feature_form": "documented",
         "feature_cols": INPUTS,
         "fn_cost": 500,
         "fp_cost": 5,
@@ -108,16 +115,35 @@ def test_plain_logistic_reaches_the_minimum_and_its_table_scores_alike(spark, sa
     lowest = support.logistic_objective(*problem, support.logistic_minimiser(*problem))
     assert support.logistic_objective(*problem, coefficients) == pytest.approx(lowest, rel=1e-4)
 
-    probability = scoring.probability(read_table(spark, str(tmp_path), "saved_model"), MODEL_INPUTS)
+    probability = scoring.probability(spark.read.parquet(f"{tmp_path}/coefficients.parquet"), MODEL_INPUTS)
     scores = data.test.orderBy("id").select(probability).toArrow().column(0).to_numpy()
     assert scores == pytest.approx(support.logistic_probabilities(matrices.test[INPUTS].to_numpy(), coefficients))
 
+    published = score_transactions(spark, sample_dir, model_dir=str(tmp_path)).where("split = 'test'").orderBy("id")
+    rows, threshold = published.toArrow(), experiments.load_best(Results(spark, str(tmp_path))).threshold
+    assert rows["fraud_prob"].to_numpy() == pytest.approx(scores, abs=1e-6)
+    assert threshold != 0.46
+    assert rows["pred_optimal"].to_pylist() == (scores >= threshold).tolist()
+
+
+def test_inputs_that_scoring_cannot_supply_are_reported(spark, awkward_dir, caplog):
+    scoring.probability(read_table(spark, awkward_dir, "saved_model"))
+    assert "left out: retired_input" in caplog.text
+
+
+def test_trees_are_the_same_on_any_number_of_cores(data, monkeypatch):
+    experiment, scores = dataclasses.replace(experiments.FOREST, learner=Forest(trees=5, max_depth=4)), []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(learners.with_probability(data.test, experiments.fit(experiment, data).model))
+    support.assert_same_table(*(rows.select("id", "fraud_prob") for rows in scores))
+
 
 def test_a_forest_ignores_test_labels_and_row_layout_and_relies_on_the_components(data, matrices):
     experiment = dataclasses.replace(experiments.FOREST, learner=Forest(trees=30, max_depth=5))
     flipped = F.when(F.col("split") == "test", 1 - F.col("class")).otherwise(F.col("class"))
     other = Dataset.from_features(data.rows.withColumn("class", flipped).repartition(5))
-    first, second = (experiments.importances(experiments.fit(experiment, one), one).toArrow() for one in (data, other))
+    first, second = (experiments.importances(experiments.fit(experiment, one)).toArrow() for one in (data, other))
     support.assert_same_table(first, second)
 
     ranking = first.to_pandas().set_index("feature")
@@ -173,15 +199,25 @@ def test_staged_scores_equal_those_of_ensembles_that_stopped_there(spark, data):
         support.assert_same_table(staged.where(F.col("trees") == trees).drop("trees"), expected)
 
 
-def test_tuning_refits_the_setting_with_the_best_validation_score(spark, awkward_dir, tmp_path):
+def test_tuning_refits_the_setting_with_the_best_validation_score(spark, awkward_dir, tmp_path, monkeypatch):
     candidates = [Boosting(trees=1, max_depth=1), Boosting(trees=12, max_depth=2, learning_rate=0.3)]
+    monkeypatch.setattr(tuning, "IN_USE", candidates[1])
     trials = training.tune_boosted_trees(spark, awkward_dir, str(tmp_path), candidates).collect()
     assert [(row.max_depth, row.trees) for row in trials] == [(1, 1), (2, 10), (2, 12)]
+    assert [row.is_in_use for row in trials] == [False, False, True]
     (best,) = [row for row in trials if row.is_best]
     assert best == max(trials, key=lambda row: (row.validation_pr_auc, -row.trees))
     assert best.test_pr_auc >= 0.7
     assert sum(row.test_pr_auc is not None for row in trials) == 1
-    assert experiments.load_best(Results(spark, str(tmp_path)))[1].stages[-1].getNumTrees == best.trees
+    assert experiments.load_best(Results(spark, str(tmp_path))).model.stages[-1].getNumTrees == best.trees
+
+
+def test_boosting_ends_when_the_validation_loss_stops_falling(data):
+    learner, scaling = Boosting(trees=300, max_depth=2), Scaling.identity(data.inputs)
+    points = data.train_points(scaling)
+    contrary = points.withColumn("class", 1 - F.col("class")).withColumn("id", -F.col("id") - 1)
+    model = learners.fit(learner, points, data.train_counts, learners.Weights(), scaling, validation=contrary)
+    assert model.stages[-1].getNumTrees < 5
 
 
 @pytest.mark.parametrize("data_name", ["small_dir", "awkward_dir", "lone_dir"])
