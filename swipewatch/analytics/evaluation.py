@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock, money, outcomes
-from swipewatch.functions.outcomes import CELLS, flagged, is_fraud, is_legit
+from swipewatch.functions.outcomes import CELLS, Threshold, flagged, is_fraud, is_legit
 from swipewatch.functions.rounding import percent, round_settled
 from swipewatch.operators import curves
 from swipewatch.policy import BLOCK_THRESHOLD, DEFAULT_COSTS, DEFAULT_THRESHOLD, OPERATING_THRESHOLD, Costs
 from swipewatch.sources.workspace import materialize
 
 PERIOD_SECONDS = 6 * clock.HOUR
+# The columns of a predictions table that flag a row at the default and at the operating threshold.
+STORED_DECISIONS = ("pred_05", "pred_optimal")
 
 _CELL_NAMES = {"tp": "true_positives", "fp": "false_positives", "fn": "false_negatives", "tn": "true_negatives"}
 # Widens PR-AUC bounds just enough to cover the error of summing doubles.
@@ -26,26 +28,29 @@ _SUMMATION_SLACK = 1e-12
 def scored_rows(scores: DataFrame, transactions: DataFrame) -> DataFrame:
     """A score log matched to its transactions, without failed scores, retried writes and unknown ids.
 
-    A log covers only the latest part of the history, so its lowest id lets the scan skip everything older.
+    A log covers only the latest part of the history, so its lowest id lets the scan skip everything older. It is
+    shuffled once: copies merge into a set per id, with one entry per model, which is then joined where it lies.
     """
-    logged = scores.where(F.col("fraud_prob").isNotNull()).select(F.col("txn_id").alias("id"), "model", "fraud_prob")
+    logged = scores.where(F.col("fraud_prob").isNotNull()).groupBy(F.col("txn_id").alias("id"))
     recent = transactions.where(F.col("id") >= scores.agg(F.min("txn_id")).scalar())
-    return logged.distinct().join(recent.select("id", "class", "amount", "time_seconds"), "id")
+    matched = logged.agg(F.collect_set(F.struct("model", "fraud_prob")).alias("scores")).join(recent, "id")
+    return matched.select("id", F.inline("scores"), "class", "amount", "time_seconds")
 
 
 def held_out(predictions: DataFrame, model: str = "saved_model") -> DataFrame:
-    """The test rows of a predictions table as scored rows; ``model`` names them if the table does not."""
+    """The test rows of a predictions table as scored rows with their stored decisions. ``model`` is the default name."""
     named = predictions if "model" in predictions.columns else predictions.withColumn("model", F.lit(model))
-    return named.where(F.col("split") == "test").select("id", "model", "fraud_prob", "class", "amount", "time_seconds")
+    columns = ("id", "model", "fraud_prob", "class", "amount", "time_seconds", *STORED_DECISIONS)
+    return named.where(F.col("split") == "test").select(*columns)
 
 
-def confusion_at(scored: DataFrame, threshold: float, costs: Costs = DEFAULT_COSTS) -> DataFrame:
+def confusion_at(scored: DataFrame, threshold: Threshold, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Per model: ``tp``, ``fp``, ``fn``, ``tn``, the unrounded ``f1`` and ``total_cost`` at any threshold."""
     matrix = scored.groupBy("model").agg(*outcomes.confusion_counts(flagged(threshold)))
     return matrix.withColumns({"f1": outcomes.f1(), "total_cost": outcomes.total_cost(*costs)})
 
 
-def confusion_report(scored: DataFrame, threshold: float) -> DataFrame:
+def confusion_report(scored: DataFrame, threshold: Threshold) -> DataFrame:
     """Per model: the confusion matrix with precision, recall and false-positive rate in percent."""
     return confusion_at(scored, threshold).select(
         "model",
@@ -77,7 +82,7 @@ def _pct_at_night() -> Column:
     return percent(F.sum(clock.is_night()), F.count("*"), 1).alias("pct_at_night")
 
 
-def false_alerts_by_bucket(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def false_alerts_by_bucket(scored: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) -> DataFrame:
     """Per model and amount tier: the legit rows that were flagged, with their scores and mean amount."""
     alerts = scored.where(is_legit() & flagged(threshold))
     return alerts.groupBy("model", money.amount_bucket().alias("amount_bucket")).agg(
@@ -89,7 +94,7 @@ def false_alerts_by_bucket(scored: DataFrame, threshold: float = DEFAULT_THRESHO
     )
 
 
-def misses_by_bucket(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def misses_by_bucket(scored: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) -> DataFrame:
     """Per model and amount tier: the frauds that were not flagged, their scores, amounts and share at night."""
     misses = scored.where(is_fraud() & ~flagged(threshold))
     return misses.groupBy("model", money.amount_bucket().alias("amount_bucket")).agg(
@@ -113,9 +118,18 @@ def score_histogram(scored: DataFrame) -> DataFrame:
     )
 
 
-def cost_comparison(scored: DataFrame, optimal: float = OPERATING_THRESHOLD, costs: Costs = DEFAULT_COSTS) -> DataFrame:
-    """Per model: errors in dollars and review load at the default and the operating threshold, in one pass."""
-    settings = {f"{DEFAULT_THRESHOLD:.2f} (default)": DEFAULT_THRESHOLD, f"{optimal:.2f} (F1-optimal)": optimal}
+def cost_comparison(
+    scored: DataFrame,
+    optimal: float = OPERATING_THRESHOLD,
+    costs: Costs = DEFAULT_COSTS,
+    decisions: Sequence[Threshold] | None = None,
+) -> DataFrame:
+    """Per model: errors in dollars and review load at the default and the operating threshold, in one pass.
+
+    ``decisions`` may name two columns that hold the flags at these thresholds already.
+    """
+    labels = (f"{DEFAULT_THRESHOLD:.2f} (default)", f"{optimal:.2f} (F1-optimal)")
+    settings = dict(zip(labels, decisions or (DEFAULT_THRESHOLD, optimal)))
     matrices = [
         F.struct(F.lit(label).alias("threshold"), *outcomes.confusion_counts(flagged(threshold)))
         for label, threshold in settings.items()

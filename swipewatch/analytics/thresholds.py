@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock, money, outcomes
-from swipewatch.functions.outcomes import CELLS, flagged, or_zero
+from swipewatch.functions.outcomes import CELLS, Threshold, flagged, or_zero
 from swipewatch.functions.rounding import percent, ratio
 from swipewatch.operators import ordering
 from swipewatch.operators.curves import HUNDREDTHS, SWEEP_GRID, Grid, as_tally, best_point, confusion_curve
@@ -128,7 +128,7 @@ def _share_of_model(count: str, places: int) -> Column:
     return percent(F.col(count), F.sum(count).over(Window.partitionBy("model")), places)
 
 
-def false_alerts_by_hour(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def false_alerts_by_hour(scored: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) -> DataFrame:
     """Per model and hour of day: the legit rows that were flagged, and their share of the model's false alerts."""
     return (
         scored.where(outcomes.is_legit() & flagged(threshold))
@@ -138,7 +138,7 @@ def false_alerts_by_hour(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD
     )
 
 
-def review_queue(scored: DataFrame, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
+def review_queue(scored: DataFrame, threshold: Threshold = OPERATING_THRESHOLD) -> DataFrame:
     """Per model: its flagged rows by amount tier and true class."""
     return (
         scored.where(flagged(threshold))

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch import plans
 from swipewatch.analytics import dashboard
+from swipewatch.analytics.features import FEATURE_FORMS
+from swipewatch.policy import Costs
 from swipewatch.session import build_session
 from swipewatch.sources.results import Results
 from swipewatch.sources.tables import SCHEMAS
 from swipewatch.streaming.runtime import StreamOptions
 
 # The options of ``run`` that a job takes as a parameter of that name, and those that make up its ``StreamOptions``.
-_JOB_OPTIONS = ("output_dir", "model_dir", "stage")
-_STREAM_OPTIONS = ("files_per_batch", "every", "max_disorder")
+_JOB_OPTIONS = ("output_dir", "model_dir", "stage", "threshold", "costs", "feature_form", "approximate")
+_STREAM_OPTIONS = ("files_per_batch", "every")
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -36,6 +38,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _costs(text: str) -> Costs:
+    missed_fraud, false_alert = map(int, text.split(","))
+    return Costs(missed_fraud, false_alert)
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="the Spark master; by default that of spark-submit, or all local cores")
@@ -51,9 +58,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="where a job that stores tables, models or stream state keeps them")
     run.add_argument("--stage", help="run_end_to_end only: the single stage to run")
     run.add_argument("--model-dir", help="scoring jobs only: the output folder of a training job")
+    run.add_argument("--threshold", type=float, help="scoring jobs and reports: the score from which a row is flagged")
+    run.add_argument("--costs", type=_costs, metavar="MISS,ALERT", help="dollars per missed fraud and per false alert")
+    run.add_argument("--feature-form", choices=FEATURE_FORMS, help="train_model_experiments only: how windows count")
+    run.add_argument("--approximate", action="store_const", const=True, help="SMOTE only: approximate neighbours")
     run.add_argument("--files-per-batch", type=int, help="streams only: the size of a micro-batch")
     run.add_argument("--every", help="streams only: keep running, with a micro-batch at an interval like '10 seconds'")
-    run.add_argument("--max-disorder", type=int, help="streams only: the seconds that delivery may be out of order")
     run.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="the format of --save")
     run.add_argument("--rows", type=int, default=30, help="how many rows to show")

@@ -14,6 +14,9 @@ CELLS = ("tp", "fp", "fn", "tn")
 SCORE_PLACES = 6
 SCORE_UNITS = 10**SCORE_PLACES
 
+# A score, or the name of a 0/1 column that holds the decision at some score.
+Threshold = float | str
+
 
 def is_fraud() -> Column:
     """Whether the row is labelled as fraud."""
@@ -50,9 +53,9 @@ def logistic(terms: Sequence[str]) -> Column:
     return 1 / (1 + F.exp(-F.expr(" + ".join(terms) or "0D")))
 
 
-def flagged(threshold: float) -> Column:
+def flagged(threshold: Threshold) -> Column:
     """Whether the score reaches the threshold; equality flags."""
-    return F.col("fraud_prob") >= threshold
+    return F.col(threshold) == 1 if isinstance(threshold, str) else F.col("fraud_prob") >= threshold
 
 
 def score_units() -> Column:

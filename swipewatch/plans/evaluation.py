@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.analytics import evaluation, patterns
-from swipewatch.policy import DEFAULT_THRESHOLD, OPERATING_THRESHOLD
+from swipewatch.functions.outcomes import flagged
+from swipewatch.policy import BLOCK_THRESHOLD, DEFAULT_COSTS, DEFAULT_THRESHOLD, OPERATING_THRESHOLD, Costs
+from swipewatch.sources import files
 from swipewatch.sources.results import Results
-from swipewatch.sources.tables import read_table, read_transactions
+from swipewatch.sources.tables import PREDICTION_FOLDER, read_table, read_transactions
 from swipewatch.sources.workspace import output_folder
 
 __all__ = [
@@ -27,14 +29,22 @@ __all__ = [
 ]
 
 
-def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged scores, each once, with the label, amount and time of their transactions."""
-    return evaluation.scored_rows(read_table(spark, data_dir, "model_scores"), read_transactions(spark, data_dir))
+def read_scored(spark: SparkSession, data_dir: str, from_score: float | None = None) -> DataFrame:
+    """The logged scores, each once, with the label, amount and time of their transactions.
 
+    In the output folder of a scoring job, which has no log, these are the test rows of the published predictions.
+    A report on flagged rows only can leave out the scores below ``from_score`` at the scan.
+    """
+    wanted, predictions = F.lit(True) if from_score is None else flagged(from_score), f"{data_dir}/{PREDICTION_FOLDER}"
+    if not files.exists(spark, f"{data_dir}/model_scores.parquet") and files.exists(spark, predictions):
+        return evaluation.held_out(spark.read.parquet(predictions)).where(wanted)
+    scores = read_table(spark, data_dir, "model_scores").where(wanted)
+    return evaluation.scored_rows(scores, read_transactions(spark, data_dir))
 
-def score_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def score_verification(spark: SparkSession, data_dir: str, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
     """How many held-out frauds each model catches at the default and at the operating threshold."""
-    return evaluation.frauds_caught(read_scored(spark, data_dir))
+    return evaluation.frauds_caught(read_scored(spark, data_dir), threshold)
 
 
 def confusion_at_default(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,20 +52,21 @@ def confusion_at_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_report(read_scored(spark, data_dir), DEFAULT_THRESHOLD)
 
 
-def confusion_at_optimal(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_at_optimal(spark: SparkSession, data_dir: str, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
     """Each model's confusion matrix, precision and recall at the operating threshold of 0.46."""
-    report = evaluation.confusion_report(read_scored(spark, data_dir), OPERATING_THRESHOLD)
+    report = evaluation.confusion_report(read_scored(spark, data_dir), threshold)
     return report.drop("false_positive_rate_pct")
 
 
-def false_positives_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def false_positives_by_bucket(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The amount tiers in which each model raises false alerts, the busiest first."""
-    return evaluation.false_alerts_by_bucket(read_scored(spark, data_dir)).orderBy("model", F.desc("legit_flagged"))
+    alerts = evaluation.false_alerts_by_bucket(read_scored(spark, data_dir, threshold), threshold)
+    return alerts.orderBy("model", F.desc("legit_flagged"))
 
 
-def missed_fraud_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_fraud_by_bucket(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The amount tiers in which each model misses fraud, the worst first."""
-    return evaluation.misses_by_bucket(read_scored(spark, data_dir)).orderBy("model", F.desc("missed_fraud"))
+    return evaluation.misses_by_bucket(read_scored(spark, data_dir), threshold).orderBy("model", F.desc("missed_fraud"))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +74,17 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score_histogram(read_scored(spark, data_dir)).orderBy("model", "score_bucket")
 
 
-def cost_default_versus_optimal(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_default_versus_optimal(
+    spark: SparkSession, data_dir: str, threshold: float = OPERATING_THRESHOLD, costs: Costs = DEFAULT_COSTS
+) -> DataFrame:
     """Each model's errors in dollars and review load at 0.50 and at 0.46."""
-    return evaluation.cost_comparison(read_scored(spark, data_dir))
+    return evaluation.cost_comparison(read_scored(spark, data_dir), threshold, costs)
 
 
-def high_confidence_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_confidence_predictions(spark: SparkSession, data_dir: str, threshold: float = BLOCK_THRESHOLD) -> DataFrame:
     """What each model scores at 0.9 or more, by true class: the case for or against blocking automatically."""
-    return evaluation.high_confidence_profile(read_scored(spark, data_dir)).orderBy("model", "actual_class")
+    profile = evaluation.high_confidence_profile(read_scored(spark, data_dir, threshold), threshold)
+    return profile.orderBy("model", "actual_class")
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +97,9 @@ def approx_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.estimated_pr_auc(read_scored(spark, data_dir))
 
 
-def model_performance_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_performance_over_time(spark: SparkSession, data_dir: str, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Each model's PR-AUC, errors and cost per six hours, to see whether it ages."""
-    return evaluation.performance_over_time(read_scored(spark, data_dir))
+    return evaluation.performance_over_time(read_scored(spark, data_dir), costs)
 
 
 def rule_versus_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +108,12 @@ def rule_versus_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rule_overlap(read_scored(spark, data_dir), rule)
 
 
-def model_full_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_full_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, costs: Costs = DEFAULT_COSTS
+) -> DataFrame:
     """Each model's whole evaluation record, stored as the CSV experiment log."""
     results = Results(spark, output_folder(spark, "results", output_dir))
-    return results.write_log(evaluation.full_report(read_scored(spark, data_dir)))
+    return results.write_log(evaluation.full_report(read_scored(spark, data_dir), costs))
 
 
 def select_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,62 +5,91 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.analytics import evaluation
-from swipewatch.analytics.features import transaction_features
-from swipewatch.models import experiments, learners, scoring, split
+from swipewatch.analytics import evaluation, published
+from swipewatch.analytics.features import features_in_form
+from swipewatch.functions.outcomes import flagged
+from swipewatch.models import experiments, scoring, split
 from swipewatch.operators.balance import spread
-from swipewatch.policy import OPERATING_THRESHOLD
+from swipewatch.policy import DEFAULT_COSTS, OPERATING_THRESHOLD, Costs
 from swipewatch.session import concurrently
-from swipewatch.sources import storage
+from swipewatch.sources import files, storage
 from swipewatch.sources.results import Results
-from swipewatch.sources.tables import read_table, read_transactions
+from swipewatch.sources.tables import PREDICTION_FOLDER, read_table, read_transactions
 from swipewatch.sources.workspace import output_folder
 
-__all__ = ["score_transactions", "published_model_report"]
+__all__ = ["score_transactions", "published_model_report", "report_published_predictions"]
 
 log = logging.getLogger(__name__)
 
 PREDICTIONS_TABLE = "model_predictions"
 
+# Beside the predictions, the threshold at which ``pred_optimal`` was set.
+_THRESHOLD_FILE = "_THRESHOLD"
+
 
 def store_predictions(
-    scored: DataFrame, folder: str, optimal: float = OPERATING_THRESHOLD, table: str = PREDICTIONS_TABLE
+    scored: DataFrame, path: str, optimal: float = OPERATING_THRESHOLD, table: str = PREDICTIONS_TABLE
 ) -> DataFrame:
-    """Replace the predictions table and log, from the stored rows, how many test frauds each threshold catches."""
-    stored = storage.publish(scoring.predictions(scored, optimal), f"{folder}/predictions", table)
-    measures = evaluation.catch_measures(F.col("pred_05") == 1, F.col("pred_optimal") == 1)
-    log.info("test rows of %s: %s", table, stored.where(F.col("split") == split.TEST).agg(*measures).first().asDict())
+    """Replace a predictions table and log, from the stored rows, how many unseen frauds each threshold catches."""
+    stored = storage.publish(scoring.predictions(scored, optimal), path, table)
+    files.write_text(stored.sparkSession, f"{path}/{_THRESHOLD_FILE}", repr(optimal))
+    measures = evaluation.catch_measures(*map(flagged, evaluation.STORED_DECISIONS))
+    unseen = stored.where(F.col("split") != split.TRAIN)
+    log.info("rows of %s outside train: %s", table, unseen.agg(*measures).first().asDict())
     return stored
 
 
-def with_best_model_scores(features: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``model`` and ``fraud_prob`` to a feature table, by the best model that training saved in a folder."""
-    label, model = experiments.load_best(Results(features.sparkSession, model_dir))
-    return learners.with_probability(features, model).withColumn("model", F.lit(label))
-
-
 def score_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Score every transaction with the saved model, mark train and test, and publish the predictions.
 
     The model is the ``saved_model`` table, or the best one that a training job saved in ``model_dir``.
+    ``pred_optimal`` flags from the given ``threshold``, or else the one saved with the model, or else 0.46.
     """
     transactions = read_transactions(spark, data_dir)
 
-    def score() -> DataFrame:
+    def score() -> tuple[DataFrame, float]:
         if model_dir is not None:
-            return with_best_model_scores(transaction_features(transactions), model_dir)
+            best = experiments.load_best(Results(spark, model_dir))
+            return best.score(features_in_form(transactions, best.feature_form)), best.threshold
         probability = scoring.probability(read_table(spark, data_dir, "saved_model"))
-        return scoring.with_row_inputs(spread(transactions, "id")).withColumn("fraud_prob", probability)
+        rows = scoring.with_row_inputs(spread(transactions, "id"))
+        return rows.withColumn("fraud_prob", probability), OPERATING_THRESHOLD
 
-    scored, is_train = concurrently(spark, score, lambda: split.is_among_first(transactions))
-    folder = output_folder(spark, "predictions", output_dir)
-    return store_predictions(scored.withColumn("split", split.split_name(is_train)), folder)
+    (scored, saved_threshold), is_train = concurrently(spark, score, lambda: split.is_among_first(transactions))
+    path = f"{output_folder(spark, 'predictions', output_dir)}/{PREDICTION_FOLDER}"
+    optimal = saved_threshold if threshold is None else threshold
+    return store_predictions(scored.withColumn("split", split.split_name(is_train)), path, optimal)
 
 
 def published_model_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    costs: Costs = DEFAULT_COSTS,
 ) -> DataFrame:
     """Publish the predictions and evaluate their test rows, to see whether the operating threshold still suits."""
-    return evaluation.full_report(evaluation.held_out(score_transactions(spark, data_dir, output_dir, model_dir)))
+    predictions = score_transactions(spark, data_dir, output_dir, model_dir)
+    return evaluation.full_report(evaluation.held_out(predictions), costs)
+
+
+def report_published_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, costs: Costs = DEFAULT_COSTS
+) -> DataFrame:
+    """All twelve evaluation and threshold reports on the test rows of the published predictions, as one long table.
+
+    The data folder may be the output folder of any scoring job. Otherwise its ``saved_model`` is published first.
+    """
+    path = f"{data_dir}/{PREDICTION_FOLDER}"
+    if not files.exists(spark, path):
+        folder = output_folder(spark, "predictions", output_dir)
+        score_transactions(spark, data_dir, folder)
+        path = f"{folder}/{PREDICTION_FOLDER}"
+    optimal = float(files.read_text(spark, f"{path}/{_THRESHOLD_FILE}") or OPERATING_THRESHOLD)
+    return published.all_reports(spark.read.parquet(path), optimal, costs)

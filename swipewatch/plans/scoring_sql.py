@@ -1,7 +1,9 @@
 """Batch scoring in plain SQL."""
 
+import re
+
 from swipewatch.plans import common_sql as sql
-from swipewatch.plans import evaluation_sql
+from swipewatch.plans import evaluation_sql, thresholds_sql
 
 SCORE_TRANSACTIONS = f"""
 SELECT id, time_seconds, {sql.HOUR} AS hour_of_day, amount, {sql.BUCKET} AS amount_bucket, {sql.NIGHT} AS is_night,
@@ -14,3 +16,50 @@ WITH model_scores AS (
     SELECT id AS txn_id, 'saved_model' AS model, fraud_prob FROM ({SCORE_TRANSACTIONS}) WHERE split = 'test'
 )
 SELECT * FROM ({evaluation_sql.MODEL_FULL_REPORT})"""
+
+
+_REPORT_KEYS = {
+    evaluation_sql: {
+        "confusion_at_default": [],
+        "confusion_at_optimal": [],
+        "false_positives_by_bucket": ["amount_bucket"],
+        "missed_fraud_by_bucket": ["amount_bucket"],
+        "cost_default_versus_optimal": ["threshold"],
+        "score_distribution": ["score_bucket"],
+        "high_confidence_predictions": ["actual_class"],
+    },
+    thresholds_sql: {
+        "false_positives_by_hour": ["hour_of_day"],
+        "review_queue_composition": ["amount_bucket", "actual"],
+        "threshold_sweep_10": ["threshold"],
+        "break_even_thresholds": ["threshold"],
+        "score_percentile_table": ["percentile"],
+    },
+}
+_STORED_DECISIONS = {"0.5": "pred_05", "0.46": "pred_optimal"}
+
+
+def _as_long(name: str, statement: str, key: list[str]) -> str:
+    """A report with the stored decisions in place of its comparisons, and one row per value."""
+    decided = re.sub(
+        r"fraud_prob >= (0\.5|0\.46)\b(?:::DOUBLE)?",
+        lambda found: f"id IN (SELECT id FROM published WHERE {_STORED_DECISIONS[found[1]]} = 1)",
+        statement,
+    )
+    row_key = f"concat_ws('|', {', '.join(key)})" if key else "'all'"
+    return f"""
+    SELECT '{name}' AS report, * FROM (
+        SELECT {row_key} AS row_key, COLUMNS(* EXCLUDE ({", ".join(["model", *key])}))::DOUBLE FROM ({decided}))
+    UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE row_key)))"""
+
+
+_LONG_REPORTS = [
+    _as_long(name, getattr(module, name.upper()), key)
+    for module, keys in _REPORT_KEYS.items()
+    for name, key in keys.items()
+]
+
+REPORT_PUBLISHED_PREDICTIONS = f"""
+WITH published AS MATERIALIZED (SELECT * FROM ({SCORE_TRANSACTIONS}) WHERE split = 'test'),
+model_scores AS (SELECT id AS txn_id, 'saved_model' AS model, fraud_prob FROM published)
+{" UNION ALL ".join(_LONG_REPORTS)}"""

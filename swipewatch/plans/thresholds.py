@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.analytics import thresholds
 from swipewatch.plans.evaluation import read_scored
+from swipewatch.policy import DEFAULT_COSTS, DEFAULT_THRESHOLD, OPERATING_THRESHOLD, Costs
 from swipewatch.sources.results import Results
 from swipewatch.sources.workspace import output_folder
 
@@ -21,41 +22,45 @@ __all__ = [
 ]
 
 
-def threshold_sweep_10(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep_10(spark: SparkSession, data_dir: str, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Precision, recall, review load and cost of each model at ten representative thresholds."""
-    return thresholds.quick_sweep(read_scored(spark, data_dir)).orderBy("model", "threshold")
+    return thresholds.quick_sweep(read_scored(spark, data_dir), costs=costs).orderBy("model", "threshold")
 
 
-def threshold_sweep_200(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def threshold_sweep_200(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, costs: Costs = DEFAULT_COSTS
+) -> DataFrame:
     """Each model's curve over 200 thresholds from 0.01 to 0.99, stored as CSV for the dashboard."""
     results = Results(spark, output_folder(spark, "results", output_dir))
-    return results.write_sweeps(thresholds.sweep(read_scored(spark, data_dir)))
+    return results.write_sweeps(thresholds.sweep(read_scored(spark, data_dir), costs=costs))
 
 
-def optimal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def optimal_thresholds(spark: SparkSession, data_dir: str, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Each model's best threshold by F1 and by cost, side by side: the two goals rarely agree."""
-    return thresholds.optimal_points(read_scored(spark, data_dir))
+    return thresholds.optimal_points(read_scored(spark, data_dir), costs=costs)
 
 
-def break_even_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def break_even_thresholds(spark: SparkSession, data_dir: str, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Each model's ten cheapest cutoffs among the scores that it really gives."""
-    return thresholds.cheapest_cutoffs(read_scored(spark, data_dir)).orderBy("model", "total_cost", "threshold")
+    cutoffs = thresholds.cheapest_cutoffs(read_scored(spark, data_dir), costs=costs)
+    return cutoffs.orderBy("model", "total_cost", "threshold")
 
 
-def night_day_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def night_day_thresholds(spark: SparkSession, data_dir: str, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Each model's cheapest threshold for night and for day, and the saving over a single one."""
-    return thresholds.night_and_day_cutoffs(read_scored(spark, data_dir))
+    return thresholds.night_and_day_cutoffs(read_scored(spark, data_dir), costs=costs)
 
 
-def false_positives_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def false_positives_by_hour(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The hours of the day in which each model's false alerts fall, the busiest first."""
-    alerts = thresholds.false_alerts_by_hour(read_scored(spark, data_dir))
+    alerts = thresholds.false_alerts_by_hour(read_scored(spark, data_dir, threshold), threshold)
     return alerts.orderBy("model", F.desc("legit_flagged"), "hour_of_day")
 
 
-def review_queue_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_queue_composition(spark: SparkSession, data_dir: str, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
     """Each model's review queue at the operating threshold, by amount tier and true class."""
-    return thresholds.review_queue(read_scored(spark, data_dir)).orderBy("model", "amount_bucket", "actual")
+    queue = thresholds.review_queue(read_scored(spark, data_dir, threshold), threshold)
+    return queue.orderBy("model", "amount_bucket", "actual")
 
 
 def score_percentile_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch.sources import files
 
 FEATURE_FOLDER = "features"
+PREDICTION_FOLDER = "predictions"
 
 COMPONENTS = tuple(f"v{number}" for number in range(1, 29))
 COMPONENT_FIELDS = ", ".join(f"{name} double" for name in COMPONENTS)

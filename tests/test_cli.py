@@ -30,6 +30,13 @@ def test_a_result_is_shown_or_saved(spark, lone_dir, tmp_path, capsys):
     assert spark.read.csv(str(tmp_path / "summary"), header=True).first().total_transactions == "1"
 
 
+def test_a_report_takes_a_threshold_and_costs(spark, lone_dir, tmp_path):
+    options = ["--threshold", "0.3", "--costs", "800,3", "--save", str(tmp_path / "costs")]
+    cli.main(["run", "cost_default_versus_optimal", lone_dir, *options])
+    saved = spark.read.parquet(str(tmp_path / "costs")).select("threshold", "total_cost_dollars")
+    assert sorted(saved.collect()) == [("0.30 (F1-optimal)", 3), ("0.50 (default)", 3)]
+
+
 def test_a_threshold_can_be_tried_against_stored_sweeps(spark, lone_dir, tmp_path, capsys):
     cli.main(["run", "threshold_sweep_200", lone_dir, "--output-dir", str(tmp_path)])
     capsys.readouterr()
@@ -43,7 +50,7 @@ def test_a_threshold_can_be_tried_against_stored_sweeps(spark, lone_dir, tmp_pat
     [
         (["fraud_sumary", "data"], "there is no job"),
         (["fraud_summary", "data", "--stage", "load"], "does not take --stage"),
-        (["score_transactions", "data", "--max-disorder", "60"], "does not take --max-disorder"),
+        (["score_transactions", "data", "--files-per-batch", "60"], "does not take --files-per-batch"),
     ],
 )
 def test_mistakes_are_explained_before_spark_starts(arguments, complaint, capsys):

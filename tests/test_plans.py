@@ -41,6 +41,14 @@ def test_the_components_are_shuffled_only_to_be_renumbered(spark, small_dir, bui
     assert sum("v28" in exchange for exchange in operators(plan, "Exchange")) == wide_shuffles
 
 
+def test_without_broadcasts_the_components_and_the_score_log_are_shuffled_once(cramped, small_dir):
+    plan = plan_of(feature_analytics.transaction_features(read_transactions(cramped, small_dir)))
+    assert sum("v28" in exchange for exchange in operators(plan, "Exchange")) == 1
+    plan = plan_of(evaluation.read_scored(cramped, small_dir))
+    assert sum("hashpartitioning(txn_id" in exchange for exchange in operators(plan, "Exchange")) == 1
+    assert sum("hashpartitioning" in exchange for exchange in operators(plan, "Exchange")) == 2
+
+
 @pytest.mark.parametrize("job", [features.card_velocity_features, features.build_features_row_windows])
 def test_no_transaction_passes_through_a_single_partition(spark, small_dir, job):
     exchanges = operators(plan_of(job(spark, small_dir)), "Exchange")
