@@ -15,7 +15,7 @@ from swipewatch.models.experiments import STANDARD_EXPERIMENTS, Experiment
 from swipewatch.plans import features, ingest, scoring, warehouse
 from swipewatch.sources import files
 from swipewatch.sources.results import Results
-from swipewatch.sources.tables import FEATURE_FOLDER
+from swipewatch.sources.tables import FEATURE_FOLDER, PREDICTION_FOLDER
 from swipewatch.sources.workspace import output_folder
 
 __all__ = ["run_end_to_end"]
@@ -29,8 +29,8 @@ STAGES = ("ingest", "load", "features", "train", "score")
 class Run:
     """One run of the chain in an output ``folder``. Each stage reads only what the stages before it stored.
 
-    A finished stage leaves a stamp that names the stamp of its input. A stage that was interrupted has no stamp,
-    and one whose input was made anew has an outdated stamp; ``resume`` runs both kinds again.
+    A finished stage leaves a stamp that names its input: the stamp of the stage before, or the version of the
+    exports. An interrupted stage has no stamp, and one whose input has changed an outdated one; ``resume`` runs both.
     """
 
     spark: SparkSession
@@ -40,7 +40,7 @@ class Run:
 
     def pending(self) -> list[str]:
         """The stages that ``resume`` would run."""
-        expected_input = None
+        expected_input = ingest.exports_version(self.spark, self.data_dir)
         for index, stage in enumerate(STAGES):
             stamp = self._stamp(stage)
             if stamp is None or stamp["input"] != expected_input:
@@ -63,7 +63,8 @@ class Run:
             raise RuntimeError(f"{stage} needs these stages first: {', '.join(unfinished)}")
         log.info("stage %s", stage)
         steps = dict(zip(STAGES, (self._ingest, self._load, self._features, self._train, self._score)))
-        stamp = {"input": self._stamp(earlier[-1])["output"] if earlier else None, "output": uuid.uuid4().hex}
+        source = self._stamp(earlier[-1])["output"] if earlier else ingest.exports_version(self.spark, self.data_dir)
+        stamp = {"input": source, "output": uuid.uuid4().hex}
         files.write_text(self.spark, self._stamp_path(stage))
         steps[stage]()
         files.write_text(self.spark, self._stamp_path(stage), json.dumps(stamp))
@@ -74,7 +75,7 @@ class Run:
             return warehouse.warehouse_table(self.spark, self.folder).read()
         if stage == "train":
             return self._results().read_metadata(experiments.METADATA_SCHEMA)
-        name = {"ingest": "processed", "features": FEATURE_FOLDER, "score": "predictions"}[stage]
+        name = {"ingest": "processed", "features": FEATURE_FOLDER, "score": PREDICTION_FOLDER}[stage]
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def _ingest(self) -> None:
@@ -90,8 +91,8 @@ class Run:
         experiments.compare(Dataset.from_features(self.output("features")), self._results(), self.grid)
 
     def _score(self) -> None:
-        scored = scoring.with_best_model_scores(split.with_split(self.output("features")), self.folder)
-        scoring.store_predictions(scored, self.folder)
+        scored = experiments.load_best(self._results()).score(split.with_split(self.output("features")))
+        scoring.store_predictions(scored, f"{self.folder}/{PREDICTION_FOLDER}")
 
     def _results(self) -> Results:
         return Results(self.spark, self.folder)
@@ -109,8 +110,9 @@ def run_end_to_end(
 ) -> DataFrame:
     """Ingest the exports, load, build features, train six models, and publish the best one's predictions.
 
-    With the ``output_dir`` of an earlier call, it goes on from the stage that stopped. With ``stage``, it runs just
-    that stage and returns what the stage stored. Afterwards ``output_dir`` serves as the data folder of any report.
+    With the ``output_dir`` of an earlier call, it goes on from the stage that stopped, or starts over if the exports
+    have changed. With ``stage``, it runs just that stage and returns what the stage stored. Afterwards ``output_dir``
+    serves as the data folder of any report.
     """
     run = Run(spark, data_dir, output_folder(spark, "end-to-end", output_dir))
     if stage is None:

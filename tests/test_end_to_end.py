@@ -9,7 +9,7 @@ from swipewatch.models import experiments
 from swipewatch.plans import common_sql, dashboard, end_to_end, evaluation, features, ingest_sql, patterns, scoring
 from swipewatch.plans.end_to_end import STAGES, Run
 from swipewatch.sources.results import Results
-from tests.made_up import QUICK_EXPERIMENTS
+from tests.made_up import HEADER, QUICK_EXPERIMENTS, export_line
 from tests.support import assert_same_table, average_precision, run_sql
 
 ACCEPTED_ROWS = f"""
@@ -28,7 +28,9 @@ def run(spark, sample_dir, tmp_path_factory):
     with pytest.raises(ValueError, match="label of its own"):
         dataclasses.replace(run, grid=grid * 2).resume()
     assert run.pending() == ["train", "score"]
-    dataclasses.replace(run, data_dir="the exports are not read again").resume()
+    ingested = run.output("ingest").inputFiles()
+    run.resume()
+    assert run.output("ingest").inputFiles() == ingested
     return run
 
 
@@ -47,7 +49,7 @@ def test_every_accepted_line_gets_a_prediction_by_the_best_model(spark, run, sam
 
 
 def test_the_output_folder_is_a_data_folder_for_reports(spark, run):
-    best, _ = experiments.load_best(Results(spark, run.folder))
+    best = experiments.load_best(Results(spark, run.folder)).label
     assert patterns.fraud_summary(spark, run.folder).first().total_transactions == run.output("load").count()
     assert evaluation.select_best_model(spark, run.folder).first().best_model == best
     assert dashboard.dashboard_business_impact(spark, run.folder).count() == 2 * len(run.grid)
@@ -57,7 +59,8 @@ def test_the_output_folder_is_a_data_folder_for_reports(spark, run):
 
 
 def test_the_saved_model_scores_a_data_folder_as_the_run_did(spark, run):
-    assert_same_table(scoring.score_transactions(spark, run.folder, model_dir=run.folder), run.output("score"))
+    scored = scoring.score_transactions(spark, run.folder, model_dir=run.folder, threshold=0.46)
+    assert_same_table(scored, run.output("score"))
 
 
 def test_features_are_not_rebuilt_on_top_of_their_own_input(spark, run):
@@ -74,3 +77,15 @@ def test_rerunning_a_stage_outdates_only_the_stages_after_it(spark, lone_dir, tm
     for stage in ("ingest", "load", "ingest"):
         assert end_to_end.run_end_to_end(spark, lone_dir, run.folder, stage).count() == 1
         assert run.pending() == list(STAGES[STAGES.index(stage) + 1 :])
+
+
+def test_an_export_that_is_added_later_gets_predictions_too(spark, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    run = Run(spark, str(exports), str(tmp_path / "out"), [experiments.LR_WEIGHTED])
+    for night, name in enumerate(("monday.csv", "tuesday.csv")):
+        lines = [export_line(Time=str(86_400 * night + n), Class=str(n % 2), V1=str(n % 2)) for n in range(10)]
+        (exports / name).write_text("\n".join([",".join(HEADER), *lines]))
+        assert run.pending() == list(STAGES)
+        run.resume()
+        assert (run.output("score").count(), run.pending()) == (10 * (night + 1), [])
