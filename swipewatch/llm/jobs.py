@@ -100,7 +100,7 @@ def chat_training_data(spark: SparkSession, data_dir: str, rank_file: str | None
 
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the runs of three lines that occurred earlier in the corpus."""
-    return remove_repeated_lines(_read_texts(spark, data_dir))
+    return remove_repeated_lines(_read_texts(spark, data_dir)).drop("removed")
 
 
 def with_languages(documents: DataFrame) -> DataFrame:
