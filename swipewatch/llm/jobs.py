@@ -65,7 +65,7 @@ def _read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
     """Allow or block every page's URL: by the longest rule that fits, or else by its host's path template."""
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
 def with_token_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
