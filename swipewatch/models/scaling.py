@@ -68,14 +68,16 @@ class Scaling:
 
 
 def input_moments(rows: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> pd.DataFrame:
-    """Per ``input`` number and each of a few groups: ``rows``, ``mean``, ``variance``, ``low`` and ``high``."""
-    vector = array_to_vector(Scaling.identity(inputs).vector())
-    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vector)
-    # Grouping by a constant gives no row for an empty table, which the summary could not describe.
-    groups = rows.groupBy(F.lit(True), *by).agg(summary).collect()
-    moments = [
-        (*key, number, count, mean[number], variance[number] * (count - 1) / count, low[number], high[number])
-        for _, *key, (count, mean, variance, low, high) in groups
-        for number in range(len(inputs))
-    ]
+    """Per ``input`` number and each of a few groups: ``rows``, ``mean``, ``variance``, ``low`` and ``high``.
+
+    Values are summarised as distances from one row, so an input that hardly varies loses no digits to its mean.
+    """
+    origin, moments = rows.selectExpr(*Scaling.identity(inputs).expressions()).first(), []
+    if origin is not None:
+        shifted = array_to_vector(Scaling(tuple(inputs), tuple(origin), (1.0,) * len(inputs)).vector())
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(shifted)
+        for *key, (count, *figures) in rows.groupBy(*by).agg(summary).collect():
+            for number, (base, mean, variance, low, high) in enumerate(zip(origin, *figures)):
+                population = variance * (count - 1) / count
+                moments.append((*key, number, count, base + mean, population, base + low, base + high))
     return pd.DataFrame(moments, columns=[*by, "input", "rows", "mean", "variance", "low", "high"])

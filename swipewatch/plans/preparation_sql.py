@@ -17,8 +17,11 @@ _INPUTS = [
     "amount_vs_1hr_avg",
     "seconds_since_last_txn",
 ]
-_FILLED = ", ".join(f"coalesce({name}::DOUBLE, 0) AS {name}" for name in _INPUTS)
 _OVER_TRAIN = "FILTER (split = 'train') OVER ()"
+# Standardising undoes any shift. This one keeps the digits of an input that varies little around a large mean.
+_FILLED = ", ".join(
+    f"coalesce({name}::DOUBLE, 0) - min(coalesce({name}::DOUBLE, 0)) {_OVER_TRAIN} AS {name}" for name in _INPUTS
+)
 _STANDARDISED = ", ".join(
     f"({x} - avg({x}) {_OVER_TRAIN}) / "
     f"if(min({x}) {_OVER_TRAIN} = max({x}) {_OVER_TRAIN}, 1, stddev_pop({x}) {_OVER_TRAIN}) AS {x}"
