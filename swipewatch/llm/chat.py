@@ -124,8 +124,8 @@ def audit(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     ]
     unfinished = [F.when(F.col("n_parts") > 1, F.col(text)).alias(text) for text in _DIGESTS.values()]
-    in_order = parts.select(*figures, *unfinished, "part").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(_fold_parts, parts.select(figures).schema)
+    gathered = parts.select(*figures, *unfinished, "part").repartition("conv_id")
+    return gathered.sortWithinPartitions("conv_id", "part").mapInArrow(_fold_parts, parts.select(figures).schema)
 
 
 def _reserved_id(vocabulary: Vocabulary, token: str) -> int:
@@ -139,7 +139,7 @@ def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     long = materialize(sized.where(F.col("count").isNotNull()).withColumn("tie", F.xxhash64("role", "text")))
     numbered = number_rows(long, ["turn", "tie"], group=["conv_id"])
     part, last = (F.call_function("div", F.col(name) - 1, F.lit(max_turns)) for name in ("position", "count"))
-    whole = sized.where(F.col("count").isNull()).select(*rows.columns, F.lit(0).alias("part"), F.lit(1).alias("n_parts"))
+    whole = sized.where(F.isnull("count")).select(*rows.columns, F.lit(0).alias("part"), F.lit(1).alias("n_parts"))
     return whole.union(numbered.select(*rows.columns, part, last + 1))
 
 

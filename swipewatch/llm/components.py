@@ -7,7 +7,7 @@ from swipewatch.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between the nodes ``a`` and ``b``: each ``node`` that reaches a smaller one, with the smallest ``root``.
+    """For links between ``a`` and ``b``: each ``node`` that reaches a smaller one, with the smallest ``root``.
 
     The number of links never grows, and the number of passes grows only with the logarithm of a component's size.
     Neighbourhoods are reduced by partial aggregation, and both sides of every join are stored first, which lets

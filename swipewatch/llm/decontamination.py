@@ -27,7 +27,7 @@ class Overlap:
 
 
 def find_quotes(index: PhraseIndex, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The occurrences that ``PhraseIndex.search`` finds for all windows, once for each ``item_id`` that has the window."""
+    """What ``PhraseIndex.search`` finds for all windows, once for each ``item_id`` that has the window."""
 
     def windows(item: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(item) - overlap.window_words + 1, F.lit(1)))

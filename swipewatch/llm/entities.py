@@ -51,7 +51,7 @@ FORMS = (
 
 
 def with_pattern(has_people: Column, use: Callable[[str], Column]) -> Column:
-    """Apply the pattern whose matches ``find_mentions`` numbers. In a text about people it takes capitalised words too."""
+    """Apply the pattern whose matches ``find_mentions`` numbers. With people, it takes capitalised words too."""
     forms = "|".join(f"(?:{form.lead}){form.value}" for form in FORMS)
     with_names = use(f"{_START}(?:{forms}|{_NAME_WORD}){_END}")
     return F.when(has_people, with_names).otherwise(use(f"{_START}(?:{forms}){_END}"))
@@ -91,7 +91,7 @@ def find_mentions(rows: DataFrame, given_names: Mapping[str, str]) -> DataFrame:
 
 
 def _name_words(person: Column, given_names: Mapping[str, str]) -> Column:
-    """Each ``word`` of a person's name with its ``role``. Where nothing tells the gender, a final "a" counts as female."""
+    """Each ``word`` of a person's name with its ``role``. If nothing else tells the gender, the ending does."""
 
     def gender_in(word: Column, lists: Mapping[str, list[str]]) -> Column:
         return F.when(word.isin(lists[FEMALE]), FEMALE).when(word.isin(lists[MALE]), MALE)

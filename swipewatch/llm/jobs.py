@@ -88,9 +88,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a 13-word quote from the benchmark; one in twenty contaminates it."""
     report = decontamination.contamination(_read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    digest = F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256)
     n_items = F.size("item_ids").cast("bigint").alias("n_items")
-    return report.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    return report.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")
 
 
 def chat_training_data(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_languages(documents: DataFrame) -> DataFrame:
-    """Identify all documents' languages with dictionaries learnt from four fifths of them; the rest are ``held_out``."""
+    """Identify all documents' languages, learning from four fifths of them; the rest are ``held_out``."""
     fold = F.crc32(F.col("doc_id").cast("string")) % _FOLDS
     marked = documents.withColumn("held_out", fold.eqNullSafe(0))
     return language.identify(marked, language.learn_dictionaries(marked.where(~F.col("held_out"))))

@@ -5,7 +5,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
 ), sizes AS (
     SELECT DISTINCT least(len(words), 13) AS size FROM texts WHERE is_item AND len(words) > 0
 ), places AS (
@@ -14,7 +15,8 @@ WITH texts AS (
 ), runs AS (
     SELECT is_item, id, place, size, ahead[:size] AS run
     FROM (
-        SELECT *, list(word) OVER (PARTITION BY serial ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+        SELECT *,
+            list(word) OVER (PARTITION BY serial ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
         FROM places)
     JOIN sizes ON len(ahead) >= size
 ), hits AS (

@@ -11,7 +11,8 @@ def remove_repeated_lines(documents: DataFrame, lines: int = 3) -> DataFrame:
     """Remove every line that lies in a run of ``lines`` consecutive lines which occurred earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Lines end at a line feed and
-    are compared without surrounding white space. Blank lines do not count towards a run, and go only from inside one.
+    are compared without surrounding white space. A blank line does not count towards the length of a run; inside one,
+    it is compared and removed with the others.
 
     Returns every input row with its ``text`` cleaned, ``n_lines``, ``n_removed``, and the ``removed`` ranges of line
     numbers from 0. A null text stays null and has no lines; a text with too few lines, the empty one included, stays

@@ -35,9 +35,10 @@ LATIN = Script(
         FEMALE: """Aisha Alice Amanda Ana Angela Anna Anne Barbara Camille Carmen Catherine Charlotte Claire Elena
             Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía
             Margaret Maria Marie Mary Monika Nathalie Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula""".split(),
-        MALE: """Ahmed Alexander Andreas Andrew Antonio Carlos Charles Christopher Daniel David Diego Francisco François
-            George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Klaus Louis Luis Manuel Matthew Michael
-            Miguel Mohammed Nicolas Omar Paul Peter Pierre Rahul Richard Robert Stefan Thomas William Wolfgang""".split(),
+        MALE: """Ahmed Alexander Andreas Andrew Antonio Carlos Charles Christopher Daniel David Diego Francisco
+            François George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Klaus Louis Luis Manuel
+            Matthew Michael Miguel Mohammed Nicolas Omar Paul Peter Pierre Rahul Richard Robert Stefan Thomas
+            William Wolfgang""".split(),
     },
     {
         (GIVEN, FEMALE): "la na ria lina tte ssa".split(),

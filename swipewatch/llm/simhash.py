@@ -104,7 +104,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int =
 
 
 def _members(rows: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """The fingerprint of each row; and each distinct fingerprint with its ``first`` document and its group's ``root``."""
+    """The fingerprint of each row; and each distinct one with its ``first`` document and its group's ``root``."""
     prints = materialize(rows.select(*KEY, "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
     roots = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "root")

@@ -106,7 +106,7 @@ def judge_urls(
 
 
 def learn_templates(urls: DataFrame, tree: Tree = Tree()) -> DataFrame:
-    """From rows of ``host``, ``path`` and ``bad``: the ``template`` of each host's path ``shape``, and its ``purity``."""
+    """From rows of ``host``, ``path`` and ``bad``: each path ``shape`` with its ``template`` and ``purity``."""
     leaves = urls.groupBy("host", _shape(F.col("path")).alias("shape")).agg(
         F.count("*").alias("n_urls"), F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
     )

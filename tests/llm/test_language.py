@@ -34,7 +34,7 @@ def test_held_out_labels_and_partitioning_change_no_prediction(spark, small_dir)
     documents = jobs.read_table(spark, small_dir, "documents")
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     relabelled = documents.withColumn("lang", F.when(is_held_out, "xx").otherwise(F.col("lang"))).repartition(5)
-    first, second = (jobs.with_languages(rows).select("doc_id", "lang_pred", "score") for rows in (documents, relabelled))
+    first, second = (jobs.with_languages(rows).drop("lang") for rows in (documents, relabelled))
     assert sorted(first.collect()) == sorted(second.collect())
 
 

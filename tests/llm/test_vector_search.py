@@ -18,7 +18,8 @@ def vector_table(spark, vectors: dict):
 def best_of_all_pairs(queries: dict, vectors: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in queries.items():
-        scores = sorted((-sum(a * b for a, b in zip(query, vectors[other])), other) for other in vectors.keys() - {query_id})
+        others = vectors.keys() - {query_id}
+        scores = sorted((-sum(a * b for a, b in zip(query, vectors[other])), other) for other in others)
         found += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(scores[:k], 1)]
     return found
 
@@ -37,7 +38,8 @@ def odd_vectors() -> dict:
 def test_results_are_exact_however_coarse_the_cells_and_small_the_tiles(cramped, layout):
     vectors = odd_vectors()
     rows = with_clashing_columns(vector_table(cramped, vectors))
-    assert unordered(top_inner_products(rows, rows, 5, layout).collect()) == unordered(best_of_all_pairs(vectors, vectors, 5))
+    found = top_inner_products(rows, rows, 5, layout)
+    assert unordered(found.collect()) == unordered(best_of_all_pairs(vectors, vectors, 5))
 
 
 @pytest.mark.parametrize("queries, vectors", [(0, 3), (2, 0), (1, 1), (3, 3)])
