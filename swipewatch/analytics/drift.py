@@ -15,7 +15,7 @@ _SETS = ("train", "new")
 
 
 def distribution_shift(train: DataFrame, new: DataFrame, features: Sequence[str] = WATCHED_FEATURES) -> DataFrame:
-    """Per ``feature``: each set's values, nulls and mean, and the exact Kolmogorov-Smirnov ``ks_distance`` between them.
+    """Per ``feature``: each set's values, nulls and mean, and the exact Kolmogorov-Smirnov ``ks_distance``.
 
     A mean is null without values, and the distance if either set has none. Equal values are counted before the
     shuffle, and each feature's distinct values are swept in slices, so no task sorts a whole feature.

@@ -38,7 +38,7 @@ def scored_rows(scores: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def held_out(predictions: DataFrame, model: str = "saved_model") -> DataFrame:
-    """The test rows of a predictions table as scored rows with their stored decisions. ``model`` is the default name."""
+    """The test rows of a predictions table as scored rows with their stored decisions, by default of ``model``."""
     named = predictions if "model" in predictions.columns else predictions.withColumn("model", F.lit(model))
     columns = ("id", "model", "fraud_prob", "class", "amount", "time_seconds", *STORED_DECISIONS)
     return named.where(F.col("split") == "test").select(*columns)

@@ -10,7 +10,9 @@ from swipewatch.analytics import evaluation, thresholds
 from swipewatch.policy import DEFAULT_COSTS, OPERATING_THRESHOLD, Costs
 
 
-def all_reports(predictions: DataFrame, optimal: float = OPERATING_THRESHOLD, costs: Costs = DEFAULT_COSTS) -> DataFrame:
+def all_reports(
+    predictions: DataFrame, optimal: float = OPERATING_THRESHOLD, costs: Costs = DEFAULT_COSTS
+) -> DataFrame:
     """One row per ``report``, ``row_key`` and ``metric`` with its ``value``, from the test rows of one model.
 
     Reports on decisions count the stored flags, which were set before the scores were rounded. ``optimal`` is the

@@ -28,7 +28,8 @@ WITH scored AS (
 ), curves AS (
     SELECT split, {sql.ratio("199 + 98 * step", "19900", 4)}::DECIMAL(5, 4) AS threshold,
         {sql.confusion(f"{sql.MILLIONTHS} * 199 >= (199 + 98 * step) * 10000")},
-        {sql.count("class = 1 AND fraud_prob < 0.5")} AS fn_05, {sql.count("class = 0 AND fraud_prob >= 0.5")} AS fp_05
+        {sql.count("class = 1 AND fraud_prob < 0.5")} AS fn_05,
+        {sql.count("class = 0 AND fraud_prob >= 0.5")} AS fp_05
     FROM (SELECT split, unnest(range(200)) AS step FROM (VALUES ('test'), ('new')) periods (split))
     LEFT JOIN scored USING (split)
     GROUP BY split, step
@@ -44,4 +45,5 @@ SELECT fn_cost, fp_cost, chosen.threshold AS chosen_threshold, chosen.cost AS te
     later.fn_05 * fn_cost + later.fp_05 * fp_cost AS cost_at_05,
     hindsight.threshold AS hindsight_threshold, hindsight.cost AS hindsight_cost
 FROM cheapest chosen JOIN priced later USING (fn_cost, fp_cost) JOIN cheapest hindsight USING (fn_cost, fp_cost)
-WHERE chosen.split = 'test' AND later.split = 'new' AND hindsight.split = 'new' AND later.threshold = chosen.threshold"""
+WHERE chosen.split = 'test' AND later.split = 'new' AND hindsight.split = 'new'
+    AND later.threshold = chosen.threshold"""

@@ -73,7 +73,7 @@ def test_the_quarantine_keeps_raw_text_and_a_rerun_doubles_nothing(spark, awkwar
     assert all(row.line_text == files[row.file_name][row.line_no - 1] for row in quarantined)
 
 
-@pytest.mark.parametrize("job", ["ingest_csv_files", "ingest_csv_with_quarantine", "csv_file_checks", "csv_null_profile"])
+@pytest.mark.parametrize("job", [name for name in ingest.__all__ if "csv" in name])
 def test_any_number_of_extra_fields_is_ignored(spark, tmp_path, job):
     header, junk = ",".join(made_up.HEADER), ",".join(f"junk{number}" for number in range(3000))
     files = {

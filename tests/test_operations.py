@@ -41,7 +41,7 @@ def test_new_rows_get_the_features_of_training_and_the_stored_threshold(spark, a
     new, expected = found[found["split"] == "new"], by_id(features_sql.APPEND_FEED_FEATURES, awkward_dir).astype(float)
     stored = by_id("SELECT id, amount FROM card_transactions", awkward_dir)["amount"].astype(float)
     expected["amount_zscore"] = (expected["amount"] - stored.mean()) / stored.std()
-    expected["amount_percentile"] = [min(1, (stored < amount).sum() / (len(stored) - 1)) for amount in expected["amount"]]
+    expected["amount_percentile"] = [min(1, (stored < own).sum() / (len(stored) - 1)) for own in expected["amount"]]
     compared = ["amount_zscore", "amount_percentile", *VELOCITY_FEATURES]
     assert new.index.tolist() == expected.index.tolist()
     assert new[compared].to_numpy() == pytest.approx(expected[compared].fillna(0).to_numpy())
@@ -99,7 +99,8 @@ def test_a_better_refit_on_corrected_labels_is_deployed(spark, awkward_dir, tmp_
 
 
 def test_without_both_classes_the_current_model_stays(spark, lone_dir, tmp_path):
-    assert operations.retrain_and_promote(spark, lone_dir, str(tmp_path)).collect() == [(1, 0, 0.5, None, 0, None, False)]
+    found = operations.retrain_and_promote(spark, lone_dir, str(tmp_path))
+    assert found.collect() == [(1, 0, 0.5, None, 0, None, False)]
     support.assert_same_table(*(read_table(spark, folder, "saved_model") for folder in (str(tmp_path), lone_dir)))
     with pytest.raises(ValueError, match="would be lost"):
         operations.retrain_and_promote(spark, lone_dir, lone_dir)
@@ -111,7 +112,8 @@ def test_reports_read_a_scoring_jobs_folder_and_trust_its_stored_decisions(spark
     scoring.score_transactions(spark, data_dir, str(tmp_path), threshold=0.3)
     assert evaluation.confusion_at_default(spark, str(tmp_path)).first().false_positives == 1
 
-    values = {row[:3]: row.value for row in scoring.report_published_predictions(spark, str(tmp_path), costs=Costs(9, 7)).collect()}
+    reports = scoring.report_published_predictions(spark, str(tmp_path), costs=Costs(9, 7))
+    values = {row[:3]: row.value for row in reports.collect()}
     assert values["confusion_at_default", "all", "false_positives"] == 0
     assert values["confusion_at_default", "all", "precision_pct"] is None
     assert values["threshold_sweep_10", "0.50", "fp"] == 1

@@ -22,7 +22,7 @@ OPTIONS = StreamOptions(files_per_batch=1)
 
 
 def deliveries() -> list[dict[str, list]]:
-    """The awkward tables in parts. The feed comes roughly in arrival order; its last part has stragglers and repeats."""
+    """The awkward tables in parts. The feed is cut by arrival, but its last part has stragglers and repeats."""
     tables = made_up.awkward_tables()
     feed = sorted(tables["transaction_feed"], key=lambda message: (message["arrival_seconds"], message["id"]))
     stragglers = feed[::7]

@@ -22,7 +22,12 @@ def rows(result, *columns: str) -> list[tuple]:
 @pytest.fixture(scope="module")
 def scored_dir(tmp_path_factory):
     """Frauds 1 and 2 and three legit payments. The forest ranks them 1, 3, 4, 2, 5."""
-    scores = {FOREST: [0.9, 0.305, 0.6, 0.4, 0.0], "LR_no_handling": [0.9, 0.0, 0.6, 0.4, 0.2], "LR_SMOTE": [1, 1, 0, 0, 0]}
+    scores = {
+        FOREST: [0.9, 0.305, 0.6, 0.4, 0.0],
+        "LR_no_handling": [0.9, 0.0, 0.6, 0.4, 0.2],
+        "LR_SMOTE": [1.0, 1.0, 0.0, 0.0, 0.0],
+    }
+    requests = [(1, None, None, None, None), (2, FOREST, Decimal("0.99"), 1, 2), (3, "retired", None, 1, 1)]
     labels, components = [1, 1, 0, 0, 0], [2.0, -1.0, 1.0, None, -2.0]
     logged = [(id_, model, score) for model, own in scores.items() for id_, score in enumerate(own, 1)]
     sound = payment(10, 0.0, "0", arrival_seconds=0.0)
@@ -30,9 +35,9 @@ def scored_dir(tmp_path_factory):
         "card_transactions": [payment(n + 1, 3600.0 * (n // 2), "10", labels[n], v1=components[n]) for n in range(5)],
         "model_scores": [*logged, logged[0], (99, FOREST, 0.7), (1, "failed", None)],
         "model_runs": [(FOREST, 3, "class_weight"), ("LR_no_handling", 1, "none"), ("LR_SMOTE", 2, "smote")],
-        "dashboard_requests": [(1, None, None, None, None), (2, FOREST, Decimal("0.99"), 1, 2), (3, "retired", None, 1, 1)],
+        "dashboard_requests": requests,
         "saved_model": [("v1", 0.0, 1.0, 1.0)],
-        "transaction_feed": [sound, sound, payment(11, math.nan, None, 1, arrival_seconds=1.0), sound | {"id": 12, "class": 2}],
+        "transaction_feed": [sound, sound, sound | payment(11, math.nan, None), sound | {"id": 12, "class": 2}],
     }
     return made_up.write_tables(tmp_path_factory.mktemp("scored"), tables, parts=1)
 
@@ -73,7 +78,8 @@ def test_a_readout_fills_in_defaults_snaps_down_on_a_tie_and_skips_unknown_model
 
 def test_optimal_thresholds_take_the_lowest_of_equals_and_follow_the_costs(spark, scored_dir):
     found = thresholds.optimal_thresholds(spark, scored_dir, Costs(1, 2)).where(f"model = '{FOREST}'")
-    assert rows(found, "objective", "threshold", "f1", "total_cost") == [("cost", 0.601, 0.6667, 1), ("f1", 0.01, 0.6667, 4)]
+    points = rows(found, "objective", "threshold", "f1", "total_cost")
+    assert points == [("cost", 0.601, 0.6667, 1), ("f1", 0.01, 0.6667, 4)]
 
 
 def test_a_report_follows_a_chosen_threshold_and_equality_flags(spark, scored_dir):
@@ -83,7 +89,8 @@ def test_a_report_follows_a_chosen_threshold_and_equality_flags(spark, scored_di
 
 def test_the_grid_and_the_business_impact_at_the_cheapest_threshold(spark, scored_dir):
     cheapest = f"model = '{FOREST}' AND objective = 'cost'"
-    grid = rows(dashboard.dashboard_confusion_grid(spark, scored_dir).where(cheapest), "actual", "predicted", "txn_count")
+    cells = dashboard.dashboard_confusion_grid(spark, scored_dir).where(cheapest)
+    grid = rows(cells, "actual", "predicted", "txn_count")
     assert grid == [("Fraud", "Fraud", 2), ("Fraud", "Legit", 0), ("Legit", "Fraud", 2), ("Legit", "Legit", 1)]
     impact = dashboard.dashboard_business_impact(spark, scored_dir).where(cheapest)
     assert rows(impact, "review_rate_pct", "missed_fraud_loss", "cost_without_model", "savings") == [(80, 0, 1000, 990)]
@@ -95,7 +102,8 @@ def test_the_tradeoff_lists_only_logistic_models(spark, scored_dir):
 
 
 def test_profiles_of_the_tables(spark, scored_dir):
-    assert rows(exploration.eda_class_balance(spark, scored_dir)) == [(0, "Legit", 3, 60, 2 / 3), (1, "Fraud", 2, 40, 1.5)]
+    balance = rows(exploration.eda_class_balance(spark, scored_dir))
+    assert balance == [(0, "Legit", 3, 60, 2 / 3), (1, "Fraud", 2, 40, 1.5)]
     nulls = dict(rows(ingest.transaction_null_profile(spark, scored_dir), "column_name", "null_count"))
     assert (nulls["amount"], nulls["v1"], nulls["v2"]) == (0, 1, 5)
     assert rows(ingest.feed_domain_checks(spark, scored_dir)) == [(3, 1, 1, 1, 1)]
