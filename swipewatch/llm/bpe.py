@@ -10,12 +10,13 @@ word falls on changes only the cost.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.llm.batches import batch_function
@@ -32,7 +33,8 @@ _SAMPLED_BYTES_PER_WORD = 256
 # Each lookup hashes the common words anew, so it gets large pieces.
 _LOOKUP_BYTES = 32 * 1024**2
 _WHOLE_TEXT = r"(?s).+"
-_IDS = pa.list_(pa.int32())
+# A word too long to be common may still be frequent, so its occurrences are spread over this many tasks.
+_LONG_WORD_SALTS = 64
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -43,19 +45,20 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, common_words: int = COM
     """
     spark = documents.sparkSession
     words = all_matches(F.coalesce("text", F.lit("")), f"(?U){vocabulary.pattern}")
-    rows, word_ids = keyed(documents), _word_encoder(spark, vocabulary)
+    id_type = np.min_scalar_type(vocabulary.size)
+    rows, word_ids = keyed(documents), _word_encoder(spark, vocabulary, id_type)
 
     common = _common_words(rows, words, common_words)
     lexicon = common.withColumn("ids", word_ids("word")).toArrow()
     spellings, encodings = (spark.sparkContext.broadcast(column.combine_chunks()) for column in lexicon.columns)
 
     occurrences = rows.select(*KEY, F.posexplode(words).alias("position", "word"))
-    rare = materialize(occurrences.join(F.broadcast(common), "word", "left_anti"))
-    encoded = materialize(rare.select("word").distinct().withColumn("ids", word_ids("word")))
-    answers = rare.join(encoded, "word").groupBy(*KEY).agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
+    rare = _with_ids(occurrences.join(F.broadcast(common), "word", "left_anti"), word_ids)
+    # A text's rare words lie in different tasks, so gathering them before the shuffle would only add overhead.
+    answers = rare.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
 
-    pack = batch_function(lambda: lambda texts: _pack(texts, spellings.value), "binary", _LOOKUP_BYTES)
-    assemble = batch_function(lambda: lambda *parts: _assemble(*parts, encodings.value), "array<int>")
+    pack = batch_function(lambda: partial(_pack, spellings.value), "binary", _LOOKUP_BYTES)
+    assemble = batch_function(lambda: partial(_assemble, encodings.value, id_type), "array<int>")
     outlines = rows.select(*KEY, "doc_id", pack(words).alias("outline"))
     return outlines.join(answers, KEY, "left").select("doc_id", assemble("outline", "rare").alias("ids"))
 
@@ -67,17 +70,35 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column | s
     """
     by_id = {number: token for token, number in vocabulary.ranks.items()}
     table = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(vocabulary.size)), pa.binary()))
-    return batch_function(lambda: lambda ids: _join_tokens(ids, table.value), "binary")
+    return batch_function(lambda: partial(_join_tokens, table.value), "binary")
 
 
-def _word_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[str], Column]:
+def _word_encoder(spark: SparkSession, vocabulary: Vocabulary, id_type: np.dtype) -> Callable[[str], Column]:
+    """A column function from a word to its ids, packed as bytes of ``id_type``."""
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         merge = text_encoder(ranks.value, _WHOLE_TEXT)
-        return lambda words: pa.array([merge(word) for word in words.to_pylist()], _IDS)
 
-    return batch_function(prepare, "array<int>")
+        def apply(words: pa.Array) -> pa.Array:
+            return pa.array([np.array(merge(word), id_type).tobytes() for word in words.to_pylist()], "binary")
+
+        return apply
+
+    return batch_function(prepare, "binary")
+
+
+def _with_ids(occurrences: DataFrame, word_ids: Callable[[str], Column]) -> DataFrame:
+    """Encode each distinct word once and join its ``ids`` back to all its occurrences.
+
+    The distinct words are picked from whole rows, so that both sides of the join read one and the same shuffle.
+    """
+    is_long = F.octet_length("word") > _COMMON_WORD_BYTES
+    salt = F.when(is_long, F.pmod(F.hash("_id"), F.lit(_LONG_WORD_SALTS))).otherwise(0)
+    by_word = occurrences.withColumn("salt", salt).repartition("word", "salt")
+    number = F.row_number().over(Window.partitionBy("word", "salt").orderBy(*KEY, "position"))
+    distinct = by_word.withColumn("number", number).where(F.col("number") == 1)
+    return by_word.join(distinct.select("word", "salt", word_ids("word").alias("ids")), ["word", "salt"])
 
 
 def _common_words(rows: DataFrame, words: Column, count: int) -> DataFrame:
@@ -92,25 +113,30 @@ def _offsets(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
 
-def _pack(texts: pa.ListArray, common: pa.Array) -> pa.Array:
-    """Each text's outline: the row numbers of its words among the common ones, compressed. Rare words leave a zero."""
-    numbers = pc.index_in(texts.flatten(), value_set=common).fill_null(0).to_numpy().astype("<i4", copy=False)
+def _pack(common: pa.Array, texts: pa.ListArray) -> pa.Array:
+    """Each text's outline: the row numbers of its words among the common ones, with a zero for each rare word.
+
+    The lowest bytes of all numbers come first, then the next, and so on, which compresses better.
+    """
+    numbers = pc.index_in(texts.flatten(), value_set=common).fill_null(0).to_numpy().view(np.uint8).reshape(-1, 4)
     bounds, compress = _offsets(texts.value_lengths()), zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(numbers[start:end].tobytes()) for start, end in zip(bounds, bounds[1:])], pa.binary())
+    return pa.array([compress(numbers[start:end].T.tobytes()) for start, end in zip(bounds, bounds[1:])], "binary")
 
 
-def _assemble(outlines: pa.Array, rare: pa.ListArray, common: pa.ListArray) -> pa.Array:
+def _assemble(common: pa.Array, id_type: np.dtype, outlines: pa.Array, rare: pa.ListArray) -> pa.Array:
     """Put the ids of common and rare words in the order of their positions."""
     decompress = zstandard.ZstdDecompressor().decompress
-    texts = [np.frombuffer(decompress(outline), "<i4") for outline in outlines.to_pylist()]
-    bounds, numbers, answers = _offsets([len(text) for text in texts]), np.concatenate(texts), rare.flatten()
-    starts = np.repeat(bounds[:-1], rare.value_lengths().fill_null(0))
+    texts = [np.frombuffer(decompress(outline), np.uint8).reshape(4, -1) for outline in outlines.to_pylist()]
+    bounds, numbers = _offsets([text.shape[1] for text in texts]), np.hstack(texts).T.flatten().view(np.int32)
+    answers, starts = rare.flatten(), np.repeat(bounds[:-1], rare.value_lengths().fill_null(0))
     numbers[starts + answers.field("position").to_numpy()] = len(common) + np.arange(len(answers))
-    words = pa.concat_arrays([common.cast(_IDS), answers.field("ids").cast(_IDS)]).take(numbers)
-    return pa.ListArray.from_arrays(words.offsets.take(bounds), words.values)
+    words = pa.concat_arrays([common, answers.field("ids")]).take(numbers)
+    packed = pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"").to_pylist()
+    lengths = [len(text) // id_type.itemsize for text in packed]
+    return pa.ListArray.from_arrays(_offsets(lengths), np.frombuffer(b"".join(packed), id_type).astype(np.int32))
 
 
-def _join_tokens(texts: pa.ListArray, table: pa.Array) -> pa.Array:
+def _join_tokens(table: pa.Array, texts: pa.ListArray) -> pa.Array:
     ids = texts.flatten().fill_null(-1).to_numpy()
     tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
     bounds = pa.array(_offsets(texts.value_lengths().fill_null(0)))
