@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +25,13 @@ def batch_function(
             for piece in _pieces(batch if isinstance(batch, tuple) else (batch,), piece_bytes):
                 yield apply(*piece)
 
-    return F.arrow_udf(run, result_type)
+    # The functions are deterministic, but if Spark knows that, it repeats a call wherever the result is used.
+    return F.arrow_udf(run, result_type).asNondeterministic()
+
+
+def offsets(lengths) -> np.ndarray:
+    """Where each of several consecutive lists starts, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
 
 def _pieces(columns: tuple[pa.Array, ...], limit: int) -> Iterator[tuple[pa.Array, ...]]:

@@ -19,9 +19,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.batches import batch_function
-from swipewatch.llm.columns import KEY, all_matches, keyed
-from swipewatch.llm.vocabulary import Vocabulary, text_encoder
+from swipewatch.llm.batches import batch_function, offsets
+from swipewatch.llm.columns import KEY, keyed
+from swipewatch.llm.vocabulary import Vocabulary, word_encoder
 from swipewatch.policy import SEED
 from swipewatch.sources.workspace import materialize
 
@@ -32,7 +32,6 @@ _COMMON_WORD_BYTES = 32
 _SAMPLED_BYTES_PER_WORD = 256
 # Each lookup hashes the common words anew, so it gets large pieces.
 _LOOKUP_BYTES = 32 * 1024**2
-_WHOLE_TEXT = r"(?s).+"
 # A word too long to be common may still be frequent, so its occurrences are spread over this many tasks.
 _LONG_WORD_SALTS = 64
 
@@ -41,12 +40,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, common_words: int = COM
     """For each row, its ``doc_id`` and the ``ids`` of its whole ``text``, without special tokens.
 
     Null and empty texts give no ids. Each row gets the ids of its own text, whether its id is repeated or null, and
-    other columns are ignored. Words are found by the JVM, to which letters newer than its Unicode tables are symbols.
+    other columns are ignored.
     """
     spark = documents.sparkSession
-    words = all_matches(F.coalesce("text", F.lit("")), f"(?U){vocabulary.pattern}")
+    words = vocabulary.words(F.coalesce("text", F.lit("")))
     id_type = np.min_scalar_type(vocabulary.size)
-    rows, word_ids = keyed(documents), _word_encoder(spark, vocabulary, id_type)
+    rows, word_ids = keyed(documents), _id_packer(spark, vocabulary, id_type)
 
     common = _common_words(rows, words, common_words)
     lexicon = common.withColumn("ids", word_ids("word")).toArrow()
@@ -73,12 +72,12 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column | s
     return batch_function(lambda: partial(_join_tokens, table.value), "binary")
 
 
-def _word_encoder(spark: SparkSession, vocabulary: Vocabulary, id_type: np.dtype) -> Callable[[str], Column]:
+def _id_packer(spark: SparkSession, vocabulary: Vocabulary, id_type: np.dtype) -> Callable[[str], Column]:
     """A column function from a word to its ids, packed as bytes of ``id_type``."""
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        merge = text_encoder(ranks.value, _WHOLE_TEXT)
+        merge = word_encoder(ranks.value)
 
         def apply(words: pa.Array) -> pa.Array:
             return pa.array([np.array(merge(word), id_type).tobytes() for word in words.to_pylist()], "binary")
@@ -109,17 +108,13 @@ def _common_words(rows: DataFrame, words: Column, count: int) -> DataFrame:
     return materialize(short.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count).select("word"))
 
 
-def _offsets(lengths) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-
-
 def _pack(common: pa.Array, texts: pa.ListArray) -> pa.Array:
     """Each text's outline: the row numbers of its words among the common ones, with a zero for each rare word.
 
     The lowest bytes of all numbers come first, then the next, and so on, which compresses better.
     """
     numbers = pc.index_in(texts.flatten(), value_set=common).fill_null(0).to_numpy().view(np.uint8).reshape(-1, 4)
-    bounds, compress = _offsets(texts.value_lengths()), zstandard.ZstdCompressor(level=1).compress
+    bounds, compress = offsets(texts.value_lengths()), zstandard.ZstdCompressor(level=1).compress
     return pa.array([compress(numbers[start:end].T.tobytes()) for start, end in zip(bounds, bounds[1:])], "binary")
 
 
@@ -127,17 +122,17 @@ def _assemble(common: pa.Array, id_type: np.dtype, outlines: pa.Array, rare: pa.
     """Put the ids of common and rare words in the order of their positions."""
     decompress = zstandard.ZstdDecompressor().decompress
     texts = [np.frombuffer(decompress(outline), np.uint8).reshape(4, -1) for outline in outlines.to_pylist()]
-    bounds, numbers = _offsets([text.shape[1] for text in texts]), np.hstack(texts).T.flatten().view(np.int32)
+    bounds, numbers = offsets([text.shape[1] for text in texts]), np.hstack(texts).T.flatten().view(np.int32)
     answers, starts = rare.flatten(), np.repeat(bounds[:-1], rare.value_lengths().fill_null(0))
     numbers[starts + answers.field("position").to_numpy()] = len(common) + np.arange(len(answers))
     words = pa.concat_arrays([common, answers.field("ids")]).take(numbers)
     packed = pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"").to_pylist()
     lengths = [len(text) // id_type.itemsize for text in packed]
-    return pa.ListArray.from_arrays(_offsets(lengths), np.frombuffer(b"".join(packed), id_type).astype(np.int32))
+    return pa.ListArray.from_arrays(offsets(lengths), np.frombuffer(b"".join(packed), id_type).astype(np.int32))
 
 
 def _join_tokens(table: pa.Array, texts: pa.ListArray) -> pa.Array:
     ids = texts.flatten().fill_null(-1).to_numpy()
     tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
-    bounds = pa.array(_offsets(texts.value_lengths().fill_null(0)))
+    bounds = pa.array(offsets(texts.value_lengths().fill_null(0)))
     return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=texts.is_null()), b"")

@@ -10,15 +10,16 @@ import itertools
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.batches import batch_function
+from swipewatch.llm.batches import batch_function, offsets
 from swipewatch.llm.bpe import decoder
-from swipewatch.llm.vocabulary import Vocabulary, text_encoder
+from swipewatch.llm.vocabulary import Vocabulary, word_encoder
 from swipewatch.operators.lookup import Lookup
 from swipewatch.operators.ordering import number_rows
 from swipewatch.sources.workspace import materialize
@@ -28,7 +29,7 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 CONTROL_TOKENS = ("<|endoftext|>", START, SEPARATOR, END)
 
 _LAST_TURN = 2**63 - 1
-_SEGMENTS_PER_TURN, _TEXT_SEGMENT = 5, 3
+_CACHED_WORDS = 2**17
 _PART = ("conv_id", "part", "n_parts")
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _DIGESTS = {"turns_sha256": "transcript", "loss_sha256": "learned"}
@@ -69,20 +70,28 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     parts = _with_parts(rows, max_turns).groupBy(*_PART).agg(in_order.alias("turns"))
 
+    def segment(words: Column, learned: Column | bool = False) -> Column:
+        return F.struct(words.alias("words"), F.lit(learned).alias("learned"))
+
     def segments(turn: Column) -> Column:
         learned = turn.role.isin(list(learned_roles))
-        return F.struct(escape(turn.role).alias("role"), escape(turn.text).alias("text"), learned.alias("learned"))
+        return F.array(
+            segment(F.lit([START])),
+            segment(vocabulary.words(escape(turn.role))),
+            segment(F.lit([SEPARATOR])),
+            segment(vocabulary.words(escape(turn.text)), learned),
+            segment(F.lit([END]), learned & F.lit(learn_end)),
+        )
 
-    ranks, pattern = turns.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks)), vocabulary.pattern
-    reserved = [_reserved_id(vocabulary, token) for token in (START, SEPARATOR, END)]
+    ranks = turns.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
+    reserved = {token: [_reserved_id(vocabulary, token)] for token in CONTROL_TOKENS}
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        encode = text_encoder(ranks.value, pattern)
-        kind = pa.struct({"input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
-        return lambda batch: pa.array([_splice(part, encode, reserved, learn_end) for part in batch.to_pylist()], kind)
+        merge = word_encoder(ranks.value)
+        return partial(_splice, lru_cache(_CACHED_WORDS)(lambda word: reserved.get(word) or merge(word)))
 
     assemble = batch_function(prepare, "struct<input_ids: array<int>, loss_mask: array<boolean>>")
-    return parts.withColumn("tokens", assemble(F.transform("turns", segments))).select(*_PART, "tokens.*")
+    return parts.withColumn("tokens", assemble(F.flatten(F.transform("turns", segments)))).select(*_PART, "tokens.*")
 
 
 def read_back(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -143,18 +152,18 @@ def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     return whole.union(numbered.select(*rows.columns, part, last + 1))
 
 
-def _splice(turns: list[dict], encode: Callable, reserved: list[int], learn_end: bool) -> tuple[np.ndarray, ...]:
-    """The ids of one part, and its mask: the running sum of a step up and a step down around each learned text."""
-    start, separator, end = ([token] for token in reserved)
-    segments = [
-        segment for turn in turns for segment in (start, encode(turn["role"]), separator, encode(turn["text"]), end)
-    ]
-    offsets = np.cumsum([0, *map(len, segments)])
-    learned = np.flatnonzero([turn["learned"] for turn in turns]) * _SEGMENTS_PER_TURN + _TEXT_SEGMENT
-    steps = np.zeros(offsets[-1] + 1, np.int8)
-    steps[offsets[learned]] += 1
-    steps[offsets[learned + 1 + learn_end]] -= 1
-    return np.fromiter(itertools.chain.from_iterable(segments), np.int32), steps[:-1].cumsum() > 0
+def _splice(word_ids: Callable[[str], list[int]], parts: pa.ListArray) -> pa.Array:
+    """The ids of each part's segments, and its mask: the running sum of a step up and down around each learned one."""
+    segments = parts.flatten()
+    words = segments.field("words").flatten().dictionary_encode()
+    ids = pa.array(map(word_ids, words.dictionary.to_pylist()), pa.list_(pa.int32())).take(words.indices)
+    starts = ids.offsets.to_numpy()[offsets(segments.field("words").value_lengths())]
+    learned = np.flatnonzero(segments.field("learned"))
+    up, down = (np.bincount(starts[edges], minlength=starts[-1] + 1) for edges in (learned, learned + 1))
+    columns = {"input_ids": ids.values, "loss_mask": np.cumsum(up - down)[:-1] > 0}
+    bounds = starts[offsets(parts.value_lengths())]
+    lists = [pa.ListArray.from_arrays(bounds, values) for values in columns.values()]
+    return pa.StructArray.from_arrays(lists, list(columns))
 
 
 def _fold_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,9 @@ from dataclasses import dataclass, replace
 from pathlib import Path
 
 import tiktoken
+from pyspark.sql import Column
+
+from swipewatch.llm.columns import all_matches
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that cuts text into pre-tokens for the public 50k vocabularies.
@@ -35,12 +38,16 @@ class Vocabulary:
         """The first id above all that are in use."""
         return max(self.ranks.values()) + 1
 
+    def words(self, text: Column) -> Column:
+        """The pre-tokens of a text. To the JVM, which finds them, letters newer than its Unicode tables are symbols."""
+        return all_matches(text, f"(?U){self.pattern}")
+
     def with_reserved(self, tokens: Sequence[str]) -> "Vocabulary":
         """The vocabulary with further tokens on the next free ids, for decoding."""
         added = {token.encode(): number for number, token in enumerate(tokens, self.size)}
         return replace(self, ranks={**self.ranks, **added})
 
 
-def text_encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[str], list[int]]:
-    """A function that encodes each match of ``pattern`` in a text by itself. It knows no special tokens."""
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+def word_encoder(ranks: Mapping[bytes, int]) -> Callable[[str], list[int]]:
+    """A function that merges the bytes of one word into ids. It splits nothing and knows no special tokens."""
+    return tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
