@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from swipewatch.sources.workspace import materialize
 
 _PAGES = "ids array<bigint>, low array<bigint>, width array<bigint>, cells binary"
-_CANDIDATES = "query_id bigint, vec_id bigint, upper double, floor double"
-# The first pass reads this many vectors per result wanted, and each further pass this many times more.
+_CANDIDATES = "query_id bigint, vec_id bigint, upper double, place bigint, floor double"
+# The first pass reads this many vectors per tile and result wanted, and each further pass this many times more.
 _READ_GROWTH = 8
 # Below this squared length, no inner product can overflow 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
@@ -91,7 +91,7 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def _candidates(queries: DataFrame, exact: DataFrame, k: int, layout: Layout) -> DataFrame:
-    """The vectors that the bounds cannot rule out for each query, with their ``place`` by ``upper`` bound."""
+    """The vectors that the bounds cannot rule out for each query, with their ``place`` in their tile."""
     blocks = max(1, math.ceil(queries.count() / layout.tile_queries))
     shelves = max(1, math.ceil(exact.count() / layout.tile_vectors))
     bits, page_vectors = layout.bits, layout.page_vectors
@@ -113,9 +113,7 @@ def _candidates(queries: DataFrame, exact: DataFrame, k: int, layout: Layout) ->
     found = materialize(left.cogroup(right).applyInArrow(lambda block, file: _scan(block, file, k, bits), _CANDIDATES))
 
     floors = materialize(found.groupBy("query_id").agg(F.max("floor").alias("floor")))
-    possible = found.drop("floor").join(floors, "query_id").where(F.col("upper") >= F.col("floor")).drop("floor")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("upper"), "vec_id"))
-    return materialize(possible.withColumn("place", place))
+    return materialize(found.drop("floor").join(floors, "query_id").where("upper >= floor").drop("floor"))
 
 
 def _still_possible(unread: DataFrame, best: DataFrame, k: int) -> DataFrame:
@@ -159,7 +157,10 @@ def _score_ranges(queries: np.ndarray, page: dict, bits: int) -> tuple[np.ndarra
 
 
 def _scan(block: pa.Table, file: pa.Table, k: int, bits: int) -> pa.Table:
-    """The candidates of one tile: vectors whose upper bound reaches the ``floor``, the k-th highest lower bound."""
+    """The candidates of one tile: vectors whose upper bound reaches the ``floor``, the k-th highest lower bound.
+
+    Each query's candidates get a ``place`` from 1, by falling upper bound and then by id.
+    """
     query_ids, queries = block["query_id"].to_numpy(), _matrix(block["query"]).astype(np.float64)
     highest = np.full((len(queries), k), -np.inf)
     rows, vec_ids, uppers = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
@@ -176,4 +177,8 @@ def _scan(block: pa.Table, file: pa.Table, k: int, bits: int) -> pa.Table:
         rows, vec_ids, uppers = map(np.concatenate, ((rows, row), (vec_ids, ids[column]), (uppers, upper[row, column])))
         alive = uppers >= highest[rows, 0]
         rows, vec_ids, uppers = rows[alive], vec_ids[alive], uppers[alive]
-    return pa.table({"query_id": query_ids[rows], "vec_id": vec_ids, "upper": uppers, "floor": highest[rows, 0]})
+    order = np.lexsort((vec_ids, -uppers, rows))
+    rows = rows[order]
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+    found = {"vec_id": vec_ids[order], "upper": uppers[order], "place": places, "floor": highest[rows, 0]}
+    return pa.table({"query_id": query_ids[rows], **found})
