@@ -91,7 +91,9 @@ def format_conversations(
         return partial(_splice, lru_cache(_CACHED_WORDS)(lambda word: reserved.get(word) or merge(word)))
 
     assemble = batch_function(prepare, "struct<input_ids: array<int>, loss_mask: array<boolean>>")
-    return parts.withColumn("tokens", assemble(F.flatten(F.transform("turns", segments)))).select(*_PART, "tokens.*")
+    # The assembly is deterministic, but if Spark knows that, it repeats it wherever ids or mask are used.
+    tokens = assemble.asNondeterministic()(F.flatten(F.transform("turns", segments)))
+    return parts.withColumn("tokens", tokens).select(*_PART, "tokens.*")
 
 
 def read_back(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:

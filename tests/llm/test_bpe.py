@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -37,7 +38,7 @@ def test_ids_equal_tiktokens_however_many_words_count_as_common(cramped, vocabul
 def test_occurrences_are_shuffled_by_word_only_once(cramped, vocabulary, small_dir):
     encoded = bpe.encode(jobs.read_table(cramped, small_dir, "documents"), vocabulary, common_words=8)
     encoded.collect()
-    assert "ReusedExchange" in plan_of(encoded)
+    assert re.search(r"ReusedExchange .*\nOutput .*position#", plan_of(encoded))
 
 
 def test_decoding_gives_bytes_even_inside_a_character_and_null_for_unknown_ids(spark, vocabulary, tokenizer):

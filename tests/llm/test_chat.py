@@ -8,6 +8,7 @@ import pytest
 
 from swipewatch.llm import chat, jobs
 from tests.llm.support import sample_rows, table, unordered, with_clashing_columns
+from tests.support import plan_of
 
 
 def conversations(spark, rows):
@@ -82,4 +83,5 @@ def test_an_empty_table_gives_no_rows(spark, vocabulary):
 def test_the_job_formats_every_sample_conversation(spark, small_dir, vocabulary):
     found = chat.audit(jobs.chat_training_data(spark, small_dir), vocabulary).drop("formatted_chars")
     rows = sample_rows(small_dir, "conversations", "conv_id", "turn", "role", "text")
+    assert plan_of(found).count(") ArrowEvalPython") <= 3
     assert unordered(found.collect()) == unordered(expected_audit(rows))
