@@ -24,6 +24,8 @@ def batch_function(
         for batch in batches:
             for piece in _pieces(batch if isinstance(batch, tuple) else (batch,), piece_bytes):
                 yield apply(*piece)
+        # The worker outlives its task, and would otherwise sit on freed memory while later stages need it.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)
 
