@@ -1,13 +1,18 @@
 """The vocabulary of a byte-level BPE tokenizer, read from a rank file."""
 
 import base64
+import functools
+import itertools
 import os
+import re
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from pathlib import Path
 
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.llm.columns import all_matches
 
@@ -15,6 +20,9 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that cuts text into pre-tokens for the public 50k vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_CATEGORY = re.compile(r"\\p\{[LMN][a-z]?\}")
+_SURROGATES = range(0xD800, 0xE000)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -39,8 +47,8 @@ class Vocabulary:
         return max(self.ranks.values()) + 1
 
     def words(self, text: Column) -> Column:
-        """The pre-tokens of a text. To the JVM, which finds them, letters newer than its Unicode tables are symbols."""
-        return all_matches(text, f"(?U){self.pattern}")
+        """The pre-tokens of a text, as tiktoken would cut them."""
+        return all_matches(text, "(?U)" + _CATEGORY.sub(lambda category: _up_to_date(category[0]), self.pattern))
 
     def with_reserved(self, tokens: Sequence[str]) -> "Vocabulary":
         """The vocabulary with further tokens on the next free ids, for decoding."""
@@ -51,3 +59,17 @@ class Vocabulary:
 def word_encoder(ranks: Mapping[bytes, int]) -> Callable[[str], list[int]]:
     """A function that merges the bytes of one word into ids. It splits nothing and knows no special tokens."""
     return tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+@functools.cache
+def _up_to_date(category: str) -> str:
+    """A Java character class for a Unicode category, with the members that are newer than the JVM's own tables."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    finder = tiktoken.Encoding("members", pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
+    everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if point not in _SURROGATES)
+    members = finder.decode(finder.encode_ordinary(everything))
+    unknown = SparkSession.active().range(1).select(F.regexp_replace(F.lit(members), category, "")).first()[0]
+    runs = [list(run) for _, run in itertools.groupby(enumerate(map(ord, unknown)), lambda pair: pair[1] - pair[0])]
+    ranges = "".join(rf"\x{{{run[0][1]:X}}}-\x{{{run[-1][1]:X}}}" for run in runs)
+    # Asking first whether a character is unassigned spares all others the walk through the ranges.
+    return rf"[{category}[\p{{Cn}}&&[{ranges}]]]" if ranges else category

@@ -35,6 +35,14 @@ def test_ids_equal_tiktokens_however_many_words_count_as_common(cramped, vocabul
     assert unordered(found.collect()) == unordered(expected)
 
 
+def test_letters_and_digits_of_recent_unicode_versions_split_as_in_tiktoken(spark, vocabulary, tokenizer):
+    recent = "\u0870\u9fff\ua7c0\U00010570\U00011f50\U00016ac0\U0001e4d0\U00031350"
+    unassigned = "\u0378\U000e0080"
+    texts = [f"{character}'s a{character}'ll 1{character}'d !{character}'t" for character in recent + unassigned]
+    found = bpe.encode(corpus(spark, enumerate(texts)), vocabulary)
+    assert dict(found.collect()) == dict(enumerate(map(tokenizer.encode_ordinary, texts)))
+
+
 def test_occurrences_are_shuffled_by_word_only_once(cramped, vocabulary, small_dir):
     encoded = bpe.encode(jobs.read_table(cramped, small_dir, "documents"), vocabulary, common_words=8)
     encoded.collect()
