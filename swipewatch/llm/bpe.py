@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,13 +35,19 @@ _SAMPLED_BYTES_PER_WORD = 256
 _LOOKUP_BYTES = 32 * 1024**2
 # A word too long to be common may still be frequent, so its occurrences are spread over this many tasks.
 _LONG_WORD_SALTS = 64
+_ROUND_TRIP = "struct<ids: array<int>, decoded: binary>"
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS, round_trip: bool = False
+) -> DataFrame:
     """For each row, its ``doc_id`` and the ``ids`` of its whole ``text``, without special tokens.
 
     Null and empty texts give no ids. Each row gets the ids of its own text, whether its id is repeated or null, and
     other columns are ignored.
+
+    ``round_trip`` adds the bytes that the ids are ``decoded`` to. Applying ``decoder`` afterwards gives the same, but
+    every task then holds a second Python worker.
     """
     spark = documents.sparkSession
     words = vocabulary.words(F.coalesce("text", F.lit("")))
@@ -57,9 +64,13 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, common_words: int = COM
     answers = rare.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
 
     pack = batch_function(lambda: partial(_pack, spellings.value), "binary", _LOOKUP_BYTES)
-    assemble = batch_function(lambda: partial(_assemble, encodings.value, id_type), "array<int>")
-    outlines = rows.select(*KEY, "doc_id", pack(words).alias("outline"))
-    return outlines.join(answers, KEY, "left").select("doc_id", assemble("outline", "rare").alias("ids"))
+    outlines = rows.select(*KEY, "doc_id", pack(words).alias("outline")).join(answers, KEY, "left")
+    if not round_trip:
+        assemble = batch_function(lambda: partial(_assemble, encodings.value, id_type), "array<int>")
+        return outlines.select("doc_id", assemble("outline", "rare").alias("ids"))
+    tokens = _token_table(spark, vocabulary)
+    both = batch_function(lambda: partial(_assemble_and_decode, tokens.value, encodings.value, id_type), _ROUND_TRIP)
+    return outlines.select("doc_id", both("outline", "rare").alias("both")).select("doc_id", "both.*")
 
 
 def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column | str], Column]:
@@ -67,9 +78,14 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column | s
 
     The token-byte table is broadcast and joined to the ids inside the task, so decoding shuffles nothing.
     """
+    tokens = _token_table(spark, vocabulary)
+    return batch_function(lambda: partial(_join_tokens, tokens.value), "binary")
+
+
+def _token_table(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    """The bytes of each token in the row of its id."""
     by_id = {number: token for token, number in vocabulary.ranks.items()}
-    table = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(vocabulary.size)), pa.binary()))
-    return batch_function(lambda: partial(_join_tokens, table.value), "binary")
+    return spark.sparkContext.broadcast(pa.array(map(by_id.get, range(vocabulary.size)), pa.binary()))
 
 
 def _id_packer(spark: SparkSession, vocabulary: Vocabulary, id_type: np.dtype) -> Callable[[str], Column]:
@@ -131,6 +147,13 @@ def _assemble(common: pa.Array, id_type: np.dtype, outlines: pa.Array, rare: pa.
     return pa.ListArray.from_arrays(offsets(lengths), np.frombuffer(b"".join(packed), id_type).astype(np.int32))
 
 
+def _assemble_and_decode(
+    table: pa.Array, common: pa.Array, id_type: np.dtype, outlines: pa.Array, rare: pa.ListArray
+) -> pa.Array:
+    ids = _assemble(common, id_type, outlines, rare)
+    return pa.StructArray.from_arrays([ids, _join_tokens(table, ids)], ["ids", "decoded"])
+
+
 def _join_tokens(table: pa.Array, texts: pa.ListArray) -> pa.Array:
     ids = texts.flatten().fill_null(-1).to_numpy()
     tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))

@@ -70,12 +70,11 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL
 
 def with_token_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's token count, digests of its ids and of the bytes that they decode to, and the ``ids``."""
-    decode = bpe.decoder(documents.sparkSession, vocabulary)
-    return bpe.encode(documents, vocabulary).select(
+    return bpe.encode(documents, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

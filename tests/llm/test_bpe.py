@@ -57,6 +57,12 @@ def test_decoding_gives_bytes_even_inside_a_character_and_null_for_unknown_ids(s
     assert found == dict(enumerate(["a 😀".encode(), tokenizer.decode_bytes(ids[:-1]), b"", None, None, None, None]))
 
 
+def test_a_round_trip_gives_back_every_text(spark, vocabulary):
+    found = bpe.encode(corpus(spark, odd_documents()), vocabulary, round_trip=True).select("doc_id", "decoded")
+    expected = [(doc_id, (text or "").encode()) for doc_id, text in odd_documents()]
+    assert unordered(found.collect()) == unordered(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
     assert jobs.with_token_digests(corpus(spark, []), vocabulary).collect() == []
 
