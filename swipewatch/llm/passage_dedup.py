@@ -5,12 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.columns import all_matches, let
-from swipewatch.llm.repeats import Units, remove_repeats, window
+from swipewatch.llm.columns import KEY, all_matches, keyed, let
+from swipewatch.llm.repeats import Units, remove_repeats, trimmed, window
+from swipewatch.operators.lookup import Lookup
+from swipewatch.sources.workspace import materialize
 
 # A sentence, with the white space after it. It ends at a line feed, at a full-width stop, or at a stop that is
-# followed by white space, perhaps after closing marks.
-SENTENCE = r"(?s).*?(?:[.!?…][^\p{L}\p{N}\s]{0,8}+\s++|[。！？\n]\s*+|.\z)"
+# followed by white space, perhaps after closing marks. The leading class only skips quickly to the first stop.
+SENTENCE = r"(?s)[^.!?…。！？\n]*.*?(?:[.!?…][^\p{L}\p{N}\s]{0,8}+\s++|[。！？\n]\s*+|.\z)"
+_WORD = r"\S+"
 
 
 @dataclass(frozen=True)
@@ -18,20 +21,22 @@ class SpanRule:
     """Which runs of consecutive sentences are too long to repeat by chance.
 
     A run of ``sentences`` or more must hold ``min_chars`` characters, and a shorter run ``enough_chars``. A run of
-    ``enough_sentences`` counts however short they are.
+    ``enough_sentences`` counts however short they are. Any other run counts where it lies in a repeated passage of
+    ``passage_words`` words or more, which may start and end in the middle of the sentences around it.
     """
 
     sentences: int = 3
     min_chars: int = 120
     enough_chars: int = 160
     enough_sentences: int = 8
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
         if not (1 <= self.sentences <= self.enough_sentences and self.min_chars <= self.enough_chars):
             raise ValueError("a longer run must never need more characters than a shorter one")
 
     def chars_needed(self, sentences: int) -> int:
-        """The characters from which a run of that many sentences counts."""
+        """The characters from which a run of that many sentences counts by itself."""
         if sentences >= self.enough_sentences:
             return 0
         return self.min_chars if sentences >= self.sentences else self.enough_chars
@@ -42,7 +47,8 @@ def remove_repeated_passages(documents: DataFrame, rule: SpanRule = SpanRule())
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Sentences are compared
     without surrounding white space. The spans that are hashed are the shortest counting runs that start, or end, at
-    each sentence; together they cover every longer run. Text repeated inside a sentence that differs is not found.
+    each sentence; together they cover every longer run. Runs too short to count by themselves are compared together
+    with the words around them. Only whole sentences go, so text repeated inside a sentence that differs stays.
 
     Returns every input row with its ``text`` cleaned, ``n_sentences``, ``n_removed``, and the ``removed`` ranges of
     sentence numbers from 0. Null and empty texts stay as they are and have no sentences; a text that is all repeats
@@ -50,21 +56,108 @@ def remove_repeated_passages(documents: DataFrame, rule: SpanRule = SpanRule())
     columns pass through unless they are named like a result.
     """
 
-    def far_end(lengths: Column, anchor: Column, step: int) -> Column:
-        """Where the shortest counting run from ``anchor`` in one direction ends; null if the text ends first."""
-        ends, chars = [], F.lit(0)
-        for count in range(1, rule.enough_sentences + 1):
-            end = anchor + step * (count - 1)
-            chars = chars + F.get(lengths, end)
-            ends.append(F.when(chars >= rule.chars_needed(count), end))
-        return F.coalesce(*ends)
-
     def spans(lengths: Column) -> Column:
-        forward = F.transform(lengths, lambda _, first: window(first, far_end(lengths, first, 1)))
-        backward = F.transform(lengths, lambda _, last: window(far_end(lengths, last, -1), last))
+        forward = F.transform(lengths, lambda _, first: window(first, _far_end(lengths, first, 1, rule)))
+        backward = F.transform(lengths, lambda _, last: window(_far_end(lengths, last, -1, rule), last))
         return F.array_compact(F.array_union(forward, backward))
 
     def windows(content: Column) -> Column:
         return let(F.transform(content, F.length), spans)
 
-    return remove_repeats(documents, Units("sentences", lambda text: all_matches(text, SENTENCE), "", windows))
+    in_passages = materialize(_in_repeated_passages(_recurring_short_runs(documents, rule), rule))
+    return remove_repeats(documents, Units("sentences", _sentences, "", windows), also=in_passages)
+
+
+def _sentences(text: Column) -> Column:
+    return all_matches(text, SENTENCE)
+
+
+def _far_end(lengths: Column, anchor: Column, step: int, rule: SpanRule) -> Column:
+    """Where the shortest counting run from ``anchor`` in one direction ends; null if the text ends first."""
+    ends, chars = [], F.lit(0)
+    for count in range(1, rule.enough_sentences + 1):
+        end = anchor + step * (count - 1)
+        chars = chars + F.get(lengths, end)
+        ends.append(F.when(chars >= rule.chars_needed(count), end))
+    return F.coalesce(*ends)
+
+
+def _most_words(sentence: Column) -> Column:
+    """An upper bound on the words of a trimmed sentence, which is much cheaper than their count."""
+    squeezed = sentence
+    for space in " \t\x0b\x0c\r":
+        squeezed = F.replace(squeezed, F.lit(space))
+    return F.octet_length(sentence) - F.octet_length(squeezed) + 1
+
+
+def _short_runs(content: Column, rule: SpanRule) -> Column:
+    """The runs that do not count by themselves, but may fill a passage with the sentence ``before`` and ``after``."""
+
+    def starting_at(first: Column, lengths: Column, words: Column) -> Column:
+        def fills_passage(last: Column) -> Column:
+            start = F.greatest(first, F.lit(1))
+            reach = F.aggregate(F.slice(words, start, last + 3 - start), F.lit(0), lambda total, n: total + n)
+            return reach >= rule.passage_words
+
+        def described(last: Column) -> Column:
+            return F.struct(
+                window(first, last).alias("window"),
+                F.slice(content, first + 1, last - first + 1).alias("run"),
+                F.coalesce(F.get(content, first - 1), F.lit("")).alias("before"),
+                F.coalesce(F.get(content, last + 1), F.lit("")).alias("after"),
+            )
+
+        stop = F.coalesce(_far_end(lengths, first, 1, rule), F.size(lengths))
+        lasts = F.slice(F.sequence(first - 1, stop - 1), 2, rule.enough_sentences)
+        return F.transform(F.filter(lasts, fills_passage), described)
+
+    def listed(lengths: Column) -> Column:
+        counts = F.transform(content, _most_words)
+        return let(counts, lambda words: F.transform(words, lambda _, first: starting_at(first, lengths, words)))
+
+    return F.flatten(let(F.transform(content, F.length), listed))
+
+
+def _recurring_short_runs(documents: DataFrame, rule: SpanRule) -> DataFrame:
+    """Every occurrence of the short runs that occur more than once. To find them, only their hashes are shuffled."""
+    listed = let(trimmed(_sentences(F.col("text"))), lambda content: _short_runs(content, rule))
+    runs = keyed(documents).select(*KEY, F.inline(listed)).withColumn("run_hash", F.xxhash64("run"))
+    recurring = materialize(runs.groupBy("run_hash").count().where(F.col("count") > 1).select("run_hash"))
+    return Lookup.measured(recurring, ["run_hash"]).attach(runs, spread_by="_id", how="inner")
+
+
+def _in_repeated_passages(runs: DataFrame, rule: SpanRule) -> DataFrame:
+    """The ``KEY`` and ``window`` of the short runs that occurred earlier with enough of the same words around them.
+
+    A run is hashed once for each way of filling it up to a passage with words from its two sides, so occurrences are
+    never compared in pairs. It is a repeat unless it is the first occurrence of all those passages. One more hash,
+    which is its own, keeps it in the tally even if it is the first of none.
+    """
+    missing = F.greatest(rule.passage_words - F.col("n_words"), F.lit(0))
+    fewest, most = F.greatest(missing - F.size("after"), F.lit(0)), F.least(missing, F.size("before"))
+    ways = F.when((fewest <= most) & (F.col("n_words") > 0), F.sequence(fewest, most))
+    from_before = F.col("from_before")
+    passage = (
+        F.slice("before", F.size("before") - from_before + 1, from_before),
+        from_before,
+        F.col("run"),
+        missing - from_before,
+        F.slice("after", 1, missing - from_before),
+        F.when(from_before.isNull(), F.struct(*KEY, "window")),
+    )
+    return (
+        runs.withColumns({side: all_matches(F.col(side), _WORD) for side in ("before", "after")})
+        .withColumn("n_words", F.regexp_count(F.array_join("run", " "), F.lit(_WORD)))
+        .withColumn("n_hashes", F.size(ways) + 1)
+        .withColumn("from_before", F.explode(F.array_append(ways, F.lit(None).cast("int"))))
+        .select(
+            F.xxhash64(*passage).alias("high"), F.xxhash64(F.lit(1), *passage).alias("low"), *KEY, "window", "n_hashes"
+        )
+        .groupBy("high", "low")
+        .agg(F.min(F.struct(*KEY, "window", "n_hashes")).alias("first"))
+        .groupBy("first")
+        .count()
+        .where(F.col("count") < F.col("first.n_hashes"))
+        .select("first.*")
+        .drop("n_hashes")
+    )

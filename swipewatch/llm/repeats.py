@@ -36,13 +36,14 @@ def window(first: Column, last: Column) -> Column:
     return F.shiftleft(first.cast("bigint"), 32) + last
 
 
-def remove_repeats(documents: DataFrame, units: Units) -> DataFrame:
+def remove_repeats(documents: DataFrame, units: Units, also: DataFrame | None = None) -> DataFrame:
     """The documents without the units that lie in a window which occurred earlier, by ``KEY`` and then position.
 
     Adds ``n_<units>``, ``n_removed``, and ``removed``: the merged ranges of units as (``first``, ``last``).
+    ``also`` names further units to remove, as rows of ``KEY`` and ``window``.
     """
     rows = keyed(documents)
-    hashed = let(_trimmed(units.split(F.col("text"))), lambda content: _hashed_windows(content, units))
+    hashed = let(trimmed(units.split(F.col("text"))), lambda content: _hashed_windows(content, units))
     firsts = (
         rows.select(*KEY, F.inline(hashed))
         .groupBy("high", "low")
@@ -52,12 +53,17 @@ def remove_repeats(documents: DataFrame, units: Units) -> DataFrame:
         .agg(F.collect_list("window").alias("firsts"))
     )
     joined = rows.select(*KEY, "row").join(firsts, KEY, "left")
-    cleaned = F.transform(F.array(units.split(F.col("row.text"))), lambda parts: _cleaned(parts, units))
+    further = None
+    if also is not None:
+        joined = joined.join(also.groupBy(*KEY).agg(F.collect_list("window").alias("further")), KEY, "left")
+        further = F.coalesce("further", F.array())
+    cleaned = F.transform(F.array(units.split(F.col("row.text"))), lambda parts: _cleaned(parts, units, further))
     result = joined.select("row", F.inline(cleaned))
     return unpacked(result, **{name: F.col(name) for name in result.columns[1:]})
 
 
-def _trimmed(parts: Column) -> Column:
+def trimmed(parts: Column) -> Column:
+    """The units as they are compared: without surrounding white space."""
     return F.transform(parts, lambda part: F.btrim(part, F.lit(_WHITE_SPACE)))
 
 
@@ -76,8 +82,10 @@ def _hashed_windows(content: Column, units: Units) -> Column:
     return F.transform(units.windows(content), hashed)
 
 
-def _cleaned(parts: Column, units: Units) -> Column:
-    later = F.array_except(let(_trimmed(parts), units.windows), F.coalesce("firsts", F.array()))
+def _cleaned(parts: Column, units: Units, further: Column | None) -> Column:
+    later = F.array_except(let(trimmed(parts), units.windows), F.coalesce("firsts", F.array()))
+    if further is not None:
+        later = F.concat(later, further)
     covered = F.array_distinct(F.flatten(F.transform(later, lambda span: F.sequence(*_ends(span)))))
 
     def without(positions: Column) -> Column:

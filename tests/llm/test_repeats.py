@@ -76,6 +76,31 @@ def test_a_passage_pasted_into_a_long_text_goes_and_stock_phrases_stay(spark):
     assert found[2].n_sentences == 3
 
 
+@pytest.mark.parametrize("inner", [1, 2, 3, 7])
+def test_short_sentences_go_once_the_repeat_around_them_exceeds_fifty_words(spark, inner):
+    rng, run = random.Random(8), "".join(f"Short {number}. " for number in range(inner))
+    left, right = f"{babble(rng, 60)}.".split(), babble(rng, 60).split()
+
+    def quoting(name: str, before: int, words: int) -> str:
+        after = words - before - 2 * inner
+        return f"{name} {' '.join(left[-before:])} {run}{' '.join([*right[:after], name])}."
+
+    kept = [quoting("source", 60, 120), quoting("fifty", 20, 50), f"{babble(rng, 40)}. {run}{babble(rng, 40)}."]
+    cut = [quoting("early", 1, 51), quoting("middle", 20, 51), quoting("late", 51 - 2 * inner, 51)]
+    found = sorted(remove_repeated_passages(corpus(spark, enumerate(kept + cut))).collect())
+    assert [row.text for row in found] == kept + [text.replace(run, "") for text in cut]
+    assert [row.removed for row in found] == [[]] * len(kept) + [[(1, inner)]] * len(cut)
+
+
+def test_a_passage_of_short_sentences_is_kept_once_in_a_text_and_in_its_repeated_row(cramped):
+    rng = random.Random(9)
+    passage = f"{babble(rng, 30)}. Yes. No. {babble(rng, 30)}"
+    first, second = f"One {passage} two. ", f"Three {passage} four."
+    found = remove_repeated_passages(corpus(cramped, [(1, first + second), (1, first + second), (None, first)]))
+    kept = first + second.replace("Yes. No. ", "")
+    assert unordered(found.select("doc_id", "text").collect()) == unordered([(1, kept), (1, kept), (None, "")])
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_lines, remove_repeated_passages])
 def test_nulls_repeated_rows_and_other_columns(spark, remove):
     rows = [(None, BLOCK), (7, BLOCK), (1, BLOCK), (1, BLOCK), (1, "other"), (2, None), (3, ""), (4, ""), (5, " \n")]
