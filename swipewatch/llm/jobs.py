@@ -2,7 +2,8 @@
 
 ``documents``      ``doc_id``, ``text``, and ``lang`` where it is known
 ``benchmark``      ``item_id``, ``text``
-``pages``          ``page_id``, ``url``
+``pages``          ``page_id``, ``url``, and ``html`` if there are labels
+``labels``         ``doc_id``, ``quality``, ``toxic``; may be absent
 ``conversations``  ``conv_id``, ``turn``, ``role``, ``text``
 ``embeddings``     ``vec_id``, ``embedding``
 """
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm import bpe, chat, decontamination, language, pii, simhash, vector_search
 from swipewatch.llm.line_dedup import remove_repeated_lines
+from swipewatch.llm.page_labels import labelled_urls
 from swipewatch.llm.passage_dedup import remove_repeated_passages
 from swipewatch.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from swipewatch.llm.vocabulary import Vocabulary
 from swipewatch.operators.balance import spread
+from swipewatch.sources import files
 
 __all__ = [
     "url_verdicts",
@@ -64,8 +67,16 @@ def _read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
-    """Allow or block every page's URL: by the longest rule that fits, or else by its host's path template."""
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+    """Allow or block every page's URL: by the longest rule that fits, or else by its host's path template.
+
+    Templates learn from the labels of the documents that the pages show, and from the rules where a page has none.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    if not files.exists(spark, f"{data_dir}/labels.parquet"):
+        log.warning("%s has no labels, so templates learn from the rules alone", data_dir)
+        return judge_urls(pages.select("page_id", "url"), rules).drop("url")
+    urls = labelled_urls(pages, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judge_urls(urls, rules, F.col("bad")).drop("url", "bad")
 
 
 def with_token_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

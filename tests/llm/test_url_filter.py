@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.llm.jobs import URL_RULES
+from swipewatch.llm.jobs import URL_RULES, url_verdicts
 from swipewatch.llm.url_filter import ALLOW, BLOCK, Rule, Tree, judge_urls
 from tests.llm import support
 from tests.llm.support import table, unordered, with_clashing_columns
@@ -74,3 +74,21 @@ def test_an_empty_table_and_a_misspelt_verdict(spark):
     assert judge_urls(pages(spark, [])).collect() == []
     with pytest.raises(ValueError, match="a verdict is"):
         Rule("deny", "a.org")
+
+
+def test_the_job_learns_from_the_labels_of_the_documents_that_pages_show(spark, tmp_path):
+    # The pages, documents and labels are made up for the test. The last page of each section has no label.
+    sections = {"junk": (0, 0), "rants": (1, 1), "news": (1, 0)}
+    names = list(enumerate(name for name in sections for _ in range(10)))
+    html = "<nav>Menu</nav><article><h1>Title</h1><p><b>Q&amp;A &lt;{}&gt;<br><p>More.</p></article>"
+    shown = [(100 + n, f"http://site.example/{name}/{n}", html.format(n)) for n, name in names]
+    labels = [(n, *sections[name]) for n, name in names if n % 10 < 9]
+    tables = {
+        "pages": table(spark, shown, page_id="int64", url="string", html="string"),
+        "documents": support.corpus(spark, [(n, f"Q&A <{n}>\nMore.") for n, _ in names]),
+        "labels": table(spark, labels, doc_id="int64", quality="int32", toxic="int32"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = url_verdicts(spark, str(tmp_path)).select("page_id", "rule", "verdict").collect()
+    assert sorted(found) == [(100 + n, None, ALLOW if name == "news" else BLOCK) for n, name in names]
