@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from swipewatch.sources.workspace import materialize
 
-_PAGES = "ids array<bigint>, low array<bigint>, width array<bigint>, cells binary"
-_CANDIDATES = "query_id bigint, vec_id bigint, upper double, place bigint, floor double"
+_PAGES = "ids array<bigint>, rows array<bigint>, low array<bigint>, width array<bigint>, cells binary"
+_CANDIDATES = (
+    "query_id bigint, query_row bigint, vec_id bigint, vec_row bigint, upper double, place bigint, floor double"
+)
 # The first pass reads this many vectors per tile and result wanted, and each further pass this many times more.
 _READ_GROWTH = 8
-# Below this squared length, no inner product can overflow 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+# Scores are ranked in a type that holds the product of any two 64-bit components.
+_WIDE = "decimal(38,0)"
 
 
 @dataclass(frozen=True)
@@ -43,14 +45,18 @@ class Layout:
 def fixed_point(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as a ``vector`` of the integers floor(``scale`` * x).
 
-    Rows take no part if the id or the embedding is null, if a component is null or not finite, or if the vector is so
-    long that scores could overflow. Of rows that share an id, the smallest vector stands for all.
+    Rows take no part if the id or the embedding is null, or if a component is null or not finite. Different vectors
+    that share an id all stay, and rows equal in id and vector are one. A component beyond 64 bits is an error.
     """
-    scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    vectors = usable.select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
-    return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+    def component(value: Column) -> Column:
+        scaled = value.cast("double") * scale
+        error = F.raise_error(F.format_string("a component of vector %s overflows 64 bits", "vec_id"))
+        return F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled)).otherwise(error)
+
+    finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
+    return usable.select(F.col("vec_id").cast("bigint"), F.transform("embedding", component).alias("vector")).distinct()
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, layout: Layout = Layout()) -> DataFrame:
@@ -59,29 +65,41 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, layout: L
     Both inputs are as ``fixed_point`` returns them. A query never finds the vector with its own id. Ties go to the
     smaller id, and a query gets all vectors if there are fewer than ``k``. A shorter vector counts as padded with
     zeros. If either input is empty, so is the result. Other columns are ignored.
+
+    Vectors that share an id each compete for a rank, and queries that share an id share one ranking. A score that
+    belongs in the result but overflows 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = materialize(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")))
-    exact = materialize(_without_surplus_copies(vectors.select("vec_id", "vector"), k))
+    serial = F.monotonically_increasing_id()
+    queries = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    queries = materialize(queries.withColumn("query_row", serial))
+    exact = materialize(_without_surplus_copies(vectors.select("vec_id", "vector"), k).withColumn("vec_row", serial))
     unread = _candidates(queries, exact, k, layout)
 
-    best = queries.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score bigint").limit(0)
-    score = F.aggregate(F.zip_with("query", "vector", _product), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    best = queries.sparkSession.createDataFrame([], f"query_id bigint, vec_id bigint, score {_WIDE}").limit(0)
+    overflow = F.raise_error(F.format_string("the score of query %s and %s overflows 64 bits", "query_id", "vec_id"))
+    score = F.coalesce(_inner_product("bigint"), _inner_product(_WIDE), overflow)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     depth = k
     while True:
         depth *= _READ_GROWTH
-        read = unread.where(F.col("place") <= depth).join(exact, "vec_id").join(queries, "query_id")
+        read = unread.where(F.col("place") <= depth)
+        read = read.join(exact.drop("vec_id"), "vec_row").join(queries.drop("query_id"), "query_row")
         scored = read.select("query_id", "vec_id", score.alias("score")).unionByName(best.drop("rank"))
         best = materialize(scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
         unread = materialize(_still_possible(unread.where(F.col("place") > depth), best, k))
         if unread.count() == 0:
-            return best
+            return best.withColumn("score", F.coalesce(F.col("score").try_cast("bigint"), overflow))
+
+
+def _inner_product(kind: str) -> Column:
+    """The exact score of ``query`` and ``vector``, worked out in the given type; null if that overflows on the way."""
 
+    def product(left: Column, right: Column) -> Column:
+        return F.try_multiply(*[F.coalesce(side, F.lit(0)).cast(kind) for side in (left, right)])
 
-def _product(left: Column, right: Column) -> Column:
-    return F.coalesce(left * right, F.lit(0))
+    return F.aggregate(F.zip_with("query", "vector", product), F.lit(0).cast(kind), lambda a, b: F.try_add(a, b))
 
 
 def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
@@ -138,9 +156,12 @@ def _approximate(shelf: pa.Table, bits: int, page_vectors: int) -> Iterator[dict
         page = shelf.slice(start, page_vectors)
         values = _matrix(page["vector"])
         low = values.min(axis=0)
-        width = ((values.max(axis=0) - low) >> bits) + 1
-        digits = np.unpackbits(((values - low) // width).astype(np.uint8)[..., None], axis=2)[..., -bits:]
-        yield {"ids": page["vec_id"].to_numpy(), "low": low, "width": width, "cells": np.packbits(digits).tobytes()}
+        # The distance between two signed 64-bit values fits only an unsigned one.
+        above = (values - low).view(np.uint64)
+        width = (above.max(axis=0) >> bits) + 1
+        digits = np.unpackbits((above // width).astype(np.uint8)[..., None], axis=2)[..., -bits:]
+        grid = {"low": low, "width": width.view(np.int64), "cells": np.packbits(digits).tobytes()}
+        yield {"ids": page["vec_id"].to_numpy(), "rows": page["vec_row"].to_numpy(), **grid}
 
 
 def _score_ranges(queries: np.ndarray, page: dict, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +169,7 @@ def _score_ranges(queries: np.ndarray, page: dict, bits: int) -> tuple[np.ndarra
     low, width, shape = np.array(page["low"]), np.array(page["width"]), (len(page["ids"]), len(page["low"]), bits)
     digits = np.unpackbits(np.frombuffer(page["cells"], np.uint8), count=math.prod(shape)).reshape(shape)
     shared = min(queries.shape[1], len(low))
+    width = width.view(np.uint64)
     radius = (width - 1) / 2
     centres = (low + radius + width * (np.packbits(digits, axis=2)[..., 0] >> (8 - bits)))[:, :shared]
     queries, radius = queries[:, :shared], radius[:shared]
@@ -163,7 +185,7 @@ def _scan(block: pa.Table, file: pa.Table, k: int, bits: int) -> pa.Table:
     """
     query_ids, queries = block["query_id"].to_numpy(), _matrix(block["query"]).astype(np.float64)
     highest = np.full((len(queries), k), -np.inf)
-    rows, vec_ids, uppers = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    rows, vectors, uppers = np.empty(0, np.int64), np.empty((0, 2), np.int64), np.empty(0)
     for page in file.to_pylist():
         ids = np.array(page["ids"])
         scores, slack = _score_ranges(queries, page, bits)
@@ -174,11 +196,14 @@ def _scan(block: pa.Table, file: pa.Table, k: int, bits: int) -> pa.Table:
         # Where bounds are exact, only the first k of the vectors that tie at the floor can matter.
         tied = (upper == floor) & (slack == 0)
         row, column = np.nonzero((upper >= floor) & ~own & ~(tied & (tied.cumsum(axis=1) > k)))
-        rows, vec_ids, uppers = map(np.concatenate, ((rows, row), (vec_ids, ids[column]), (uppers, upper[row, column])))
+        chosen = np.column_stack([ids, page["rows"]])[column]
+        rows, vectors, uppers = map(np.concatenate, ((rows, row), (vectors, chosen), (uppers, upper[row, column])))
         alive = uppers >= highest[rows, 0]
-        rows, vec_ids, uppers = rows[alive], vec_ids[alive], uppers[alive]
+        rows, vectors, uppers = rows[alive], vectors[alive], uppers[alive]
+    vec_ids, vec_rows = vectors.T
     order = np.lexsort((vec_ids, -uppers, rows))
     rows = rows[order]
     places = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
-    found = {"vec_id": vec_ids[order], "upper": uppers[order], "place": places, "floor": highest[rows, 0]}
-    return pa.table({"query_id": query_ids[rows], **found})
+    asking = {"query_id": query_ids[rows], "query_row": block["query_row"].to_numpy()[rows]}
+    found = {"vec_id": vec_ids[order], "vec_row": vec_rows[order], "upper": uppers[order], "place": places}
+    return pa.table({**asking, **found, "floor": highest[rows, 0]})

@@ -60,7 +60,22 @@ def test_the_approximations_rule_out_nearly_all_vectors(spark, monkeypatch):
 
 
 def test_unusable_embeddings_take_no_part(spark):
-    embeddings = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], [1e30], []]
+    embeddings = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], [2.0**30], []]
     rows = [*enumerate(embeddings), (None, [1.0]), (0, [0.5, -0.001]), (0, [0.75, 0.0])]
     found = fixed_point(with_clashing_columns(table(spark, rows, vec_id="int64", embedding=pa.list_(pa.float32()))))
-    assert sorted(found.collect()) == [(0, [128, -1]), (6, [])]
+    assert sorted(found.collect()) == [(0, [128, -1]), (0, [192, 0]), (5, [2**38]), (6, [])]
+
+
+def test_huge_vectors_and_vectors_that_share_an_id_compete(spark):
+    huge = [(1, [2.0**30, 0.0]), (2, [2.0**54, -(2.0**54)]), (3, [-(2.0**55), 0.0])]
+    rows = [(0, [1.0, 1.0]), *huge, (4, [1.0, 0.0]), (4, [2.0, 0.0]), (5, [-1.0, 0.0])]
+    vectors = fixed_point(table(spark, rows, vec_id="int64", embedding=pa.list_(pa.float32())))
+    found = sorted(top_inner_products(vectors.where("vec_id = 0"), vectors, 5, Layout(bits=1)).collect())
+    assert [row[2:] for row in found] == [(1, 2**46), (4, 2**17), (4, 2**16), (2, 0), (5, -(2**16))]
+
+
+def test_what_overflows_64_bits_is_an_error(spark):
+    with pytest.raises(Exception, match="vector 5 overflows"):
+        fixed_point(table(spark, [(5, [1e30])], vec_id="int64", embedding=pa.list_(pa.float32()))).collect()
+    with pytest.raises(Exception, match="query 0 and 1 overflows"):
+        top_inner_products(vector_table(spark, {0: [2**32]}), vector_table(spark, {1: [2**31]}), 1).collect()
