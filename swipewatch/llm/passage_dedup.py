@@ -10,9 +10,14 @@ from swipewatch.llm.repeats import Units, remove_repeats, trimmed, window
 from swipewatch.operators.lookup import Lookup
 from swipewatch.sources.workspace import materialize
 
+# Listed one by one, Latin-1 characters cost Java a single table lookup; ranges and negations cost a call each.
+_LATIN_NO_STOP = "".join(rf"\x{code:02X}" for code in range(256) if chr(code) not in ".!?\n")
 # A sentence, with the white space after it. It ends at a line feed, at a full-width stop, or at a stop that is
-# followed by white space, perhaps after closing marks. The leading class only skips quickly to the first stop.
-SENTENCE = r"(?s)[^.!?…。！？\n]*.*?(?:[.!?…][^\p{L}\p{N}\s]{0,8}+\s++|[。！？\n]\s*+|.\z)"
+# followed by white space, perhaps after closing marks. The leading classes only skip quickly to the first stop.
+SENTENCE = (
+    rf"(?s)[{_LATIN_NO_STOP}]*[^.!?…。！？\n]*"
+    r".*?(?:[.!?…][^\p{L}\p{N}\s]{0,8}+\s++|[。！？\n]\s*+|.\z)"
+)
 _WORD = r"\S+"
 
 
@@ -90,38 +95,42 @@ def _most_words(sentence: Column) -> Column:
     return F.octet_length(sentence) - F.octet_length(squeezed) + 1
 
 
-def _short_runs(content: Column, rule: SpanRule) -> Column:
-    """The runs that do not count by themselves, but may fill a passage with the sentence ``before`` and ``after``."""
+def _short_runs(documents: DataFrame, rule: SpanRule) -> DataFrame:
+    """The runs that do not count by themselves, but may fill a passage with the sentence ``before`` and ``after``.
 
-    def starting_at(first: Column, lengths: Column, words: Column) -> Column:
-        def fills_passage(last: Column) -> Column:
-            start = F.greatest(first, F.lit(1))
-            reach = F.aggregate(F.slice(words, start, last + 3 - start), F.lit(0), lambda total, n: total + n)
-            return reach >= rule.passage_words
-
-        def described(last: Column) -> Column:
-            return F.struct(
-                window(first, last).alias("window"),
-                F.slice(content, first + 1, last - first + 1).alias("run"),
-                F.coalesce(F.get(content, first - 1), F.lit("")).alias("before"),
-                F.coalesce(F.get(content, last + 1), F.lit("")).alias("after"),
-            )
+    Runs are tried as rows, which Spark compiles into one loop, whereas it interprets functions over arrays.
+    """
+    first, count = F.col("first"), F.col("count")
 
-        stop = F.coalesce(_far_end(lengths, first, 1, rule), F.size(lengths))
-        lasts = F.slice(F.sequence(first - 1, stop - 1), 2, rule.enough_sentences)
-        return F.transform(F.filter(lasts, fills_passage), described)
+    def measured(content: Column) -> Column:
+        lengths, words = F.transform(content, F.length), F.transform(content, _most_words)
+        return F.struct(content.alias("content"), lengths.alias("lengths"), words.alias("words"))
 
-    def listed(lengths: Column) -> Column:
-        counts = F.transform(content, _most_words)
-        return let(counts, lambda words: F.transform(words, lambda _, first: starting_at(first, lengths, words)))
+    def total(values: str, margin: int) -> Column:
+        steps = range(-margin, rule.enough_sentences + margin)
+        return sum(F.coalesce(F.when(count > step - margin, F.get(values, first + step)), F.lit(0)) for step in steps)
 
-    return F.flatten(let(F.transform(content, F.length), listed))
+    counts = list(range(1, rule.enough_sentences + 1))
+    is_short = total("lengths", 0) < F.element_at(F.lit([rule.chars_needed(n) for n in counts]), count)
+    return (
+        keyed(documents)
+        .select(*KEY, F.inline(F.transform(F.array(trimmed(_sentences(F.col("text")))), measured)))
+        .select("*", F.posexplode("lengths").alias("first", "length"))
+        .withColumn("count", F.explode(F.lit(counts)))
+        .where((first + count <= F.size("content")) & is_short & (total("words", 1) >= rule.passage_words))
+        .select(
+            *KEY,
+            window(first, first + count - 1).alias("window"),
+            F.slice("content", first + 1, count).alias("run"),
+            F.coalesce(F.get("content", first - 1), F.lit("")).alias("before"),
+            F.coalesce(F.get("content", first + count), F.lit("")).alias("after"),
+        )
+    )
 
 
 def _recurring_short_runs(documents: DataFrame, rule: SpanRule) -> DataFrame:
     """Every occurrence of the short runs that occur more than once. To find them, only their hashes are shuffled."""
-    listed = let(trimmed(_sentences(F.col("text"))), lambda content: _short_runs(content, rule))
-    runs = keyed(documents).select(*KEY, F.inline(listed)).withColumn("run_hash", F.xxhash64("run"))
+    runs = _short_runs(documents, rule).withColumn("run_hash", F.xxhash64("run"))
     recurring = materialize(runs.groupBy("run_hash").count().where(F.col("count") > 1).select("run_hash"))
     return Lookup.measured(recurring, ["run_hash"]).attach(runs, spread_by="_id", how="inner")
 

@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from swipewatch.llm.columns import all_matches
 from swipewatch.llm.line_dedup import remove_repeated_lines
-from swipewatch.llm.passage_dedup import SpanRule, remove_repeated_passages
+from swipewatch.llm.passage_dedup import SENTENCE, SpanRule, remove_repeated_passages
 from tests.llm import support
 from tests.llm.support import babble, corpus, unordered, with_clashing_columns
 
@@ -67,6 +69,17 @@ def test_sentences_go_exactly_where_any_long_enough_run_was_seen_before(cramped)
     assert_removed(found, documents, covered_positions(documents, runs), "")
 
 
+def test_skipping_ahead_by_a_table_of_characters_moves_no_sentence_end(spark):
+    skip, rest = SENTENCE.partition("*")[0], SENTENCE[SENTENCE.index(".*?") :]
+    assert skip.startswith("(?s)[") and not set("^-") & set(skip)
+    # Made up for the test: every character of the basic plane in a sentence, and jumbles of stops and their neighbours.
+    rng, marks = random.Random(10), " \n\t\r.!?…。！？\"-/>@‥‧、〃aя字😀"
+    texts = [f"a{chr(code)} b" for code in (*range(0xD800), *range(0xE000, 0x10010))]
+    texts += ["".join(rng.choices(marks, k=rng.randrange(30))) for _ in range(3000)] + ["a\t😀" * 50_000]
+    quick, plain = (all_matches(F.col("text"), pattern) for pattern in (SENTENCE, f"(?s){rest}"))
+    assert corpus(spark, enumerate(texts)).where(quick != plain).isEmpty()
+
+
 def test_a_passage_pasted_into_a_long_text_goes_and_stock_phrases_stay(spark):
     rng = random.Random(7)
     before, after = ("".join(f"{babble(rng, 9)}. " for _ in range(8000)) for _ in range(2))

@@ -139,6 +139,13 @@ def test_trees_are_the_same_on_any_number_of_cores(data, monkeypatch):
     support.assert_same_table(*(rows.select("id", "fraud_prob") for rows in scores))
 
 
+@pytest.mark.parametrize("rows, partitions", [(1, 1), (80_000, 7), (800_000, 20), (8_000_000, 24), (48_000_000, 96)])
+def test_large_tree_fits_take_few_partitions_of_bounded_size(spark, rows, partitions):
+    examples = spark.range(3).withColumn("label", F.lit(0.0))
+    for learner in (Forest(), Boosting()):
+        assert learner.arrange(examples, rows).rdd.getNumPartitions() == partitions
+
+
 def test_a_forest_ignores_test_labels_and_row_layout_and_relies_on_the_components(data, matrices):
     experiment = dataclasses.replace(experiments.FOREST, learner=Forest(trees=30, max_depth=5))
     flipped = F.when(F.col("split") == "test", 1 - F.col("class")).otherwise(F.col("class"))
@@ -212,6 +219,22 @@ def test_tuning_refits_the_setting_with_the_best_validation_score(spark, awkward
     assert experiments.load_best(Results(spark, str(tmp_path))).model.stages[-1].getNumTrees == best.trees
 
 
+def test_candidates_take_turns_when_their_rows_do_not_fit_side_by_side(data, tmp_path, monkeypatch):
+    turns = []
+
+    def counted(spark, *steps):
+        turns.append(len(steps))
+        return concurrently(spark, *steps)
+
+    monkeypatch.setattr(tuning, "concurrently", counted)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(tuning, "_CACHED_ROWS_PER_CORE", data.train_counts.total)
+    candidates = [Boosting(trees=1, max_depth=depth) for depth in (1, 2, 3)]
+    trials = tuning.tune_boosting(data, Results(data.rows.sparkSession, str(tmp_path)), candidates)
+    assert turns == [2, 1]
+    assert [row.max_depth for row in trials.collect()] == [1, 2, 3]
+
+
 def test_boosting_ends_when_the_validation_loss_stops_falling(data):
     learner, scaling = Boosting(trees=300, max_depth=2), Scaling.identity(data.inputs)
     points = data.train_points(scaling)
