@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.columns import KEY, all_matches, keyed, let
 from swipewatch.llm.repeats import Units, remove_repeats, trimmed, window
 from swipewatch.operators.lookup import Lookup
-from swipewatch.sources.workspace import materialize
+from swipewatch.sources.workspace import compact_store, materialize
 
 # Listed one by one, Latin-1 characters cost Java a single table lookup; ranges and negations cost a call each.
 _LATIN_NO_STOP = "".join(rf"\x{code:02X}" for code in range(256) if chr(code) not in ".!?\n")
@@ -69,7 +69,9 @@ def remove_repeated_passages(documents: DataFrame, rule: SpanRule = SpanRule())
     def windows(content: Column) -> Column:
         return let(F.transform(content, F.length), spans)
 
-    in_passages = materialize(_in_repeated_passages(_recurring_short_runs(documents, rule), rule))
+    with compact_store(documents.sparkSession) as store:
+        sentences = store(_measured_sentences(documents, rule))
+        in_passages = materialize(_in_repeated_passages(_recurring_short_runs(sentences, rule), rule))
     return remove_repeats(documents, Units("sentences", _sentences, "", windows), also=in_passages)
 
 
@@ -95,29 +97,31 @@ def _most_words(sentence: Column) -> Column:
     return F.octet_length(sentence) - F.octet_length(squeezed) + 1
 
 
-def _short_runs(documents: DataFrame, rule: SpanRule) -> DataFrame:
-    """The runs that do not count by themselves, but may fill a passage with the sentence ``before`` and ``after``.
+def _measured_sentences(documents: DataFrame, rule: SpanRule) -> DataFrame:
+    """Per ``KEY``, its sentences as ``content``, their most ``words``, and the ``counts`` of short runs from each."""
 
-    Runs are tried as rows, which Spark compiles into one loop, whereas it interprets functions over arrays.
-    """
-    first, count = F.col("first"), F.col("count")
+    def longest(lengths: Column) -> Column:
+        return F.transform(lengths, lambda _, at: F.coalesce(_far_end(lengths, at, 1, rule), F.size(lengths)) - at)
 
     def measured(content: Column) -> Column:
-        lengths, words = F.transform(content, F.length), F.transform(content, _most_words)
-        return F.struct(content.alias("content"), lengths.alias("lengths"), words.alias("words"))
+        counts, words = let(F.transform(content, F.length), longest), F.transform(content, _most_words)
+        return F.struct(content.alias("content"), counts.alias("counts"), words.alias("words"))
+
+    return keyed(documents).select(*KEY, F.inline(F.transform(F.array(trimmed(_sentences(F.col("text")))), measured)))
 
-    def total(values: str, margin: int) -> Column:
-        steps = range(-margin, rule.enough_sentences + margin)
-        return sum(F.coalesce(F.when(count > step - margin, F.get(values, first + step)), F.lit(0)) for step in steps)
 
-    counts = list(range(1, rule.enough_sentences + 1))
-    is_short = total("lengths", 0) < F.element_at(F.lit([rule.chars_needed(n) for n in counts]), count)
+def _short_runs(sentences: DataFrame, rule: SpanRule) -> DataFrame:
+    """The runs that do not count by themselves, but may fill a passage with the sentence ``before`` and ``after``.
+
+    Runs are tried as rows, which Spark compiles into one loop, whereas it interprets functions over arrays.
+    """
+    first, count, steps = F.col("first"), F.col("count"), range(-1, rule.enough_sentences)
+    words = sum(F.coalesce(F.when(count >= step, F.get("words", first + step)), F.lit(0)) for step in steps)
     return (
-        keyed(documents)
-        .select(*KEY, F.inline(F.transform(F.array(trimmed(_sentences(F.col("text")))), measured)))
-        .select("*", F.posexplode("lengths").alias("first", "length"))
-        .withColumn("count", F.explode(F.lit(counts)))
-        .where((first + count <= F.size("content")) & is_short & (total("words", 1) >= rule.passage_words))
+        sentences.select(*KEY, "content", "words", F.posexplode("counts").alias("first", "longest"))
+        .where(F.col("longest") > 0)
+        .withColumn("count", F.explode(F.sequence(F.lit(1), "longest")))
+        .where(words >= rule.passage_words)
         .select(
             *KEY,
             window(first, first + count - 1).alias("window"),
@@ -128,9 +132,9 @@ def _short_runs(documents: DataFrame, rule: SpanRule) -> DataFrame:
     )
 
 
-def _recurring_short_runs(documents: DataFrame, rule: SpanRule) -> DataFrame:
+def _recurring_short_runs(sentences: DataFrame, rule: SpanRule) -> DataFrame:
     """Every occurrence of the short runs that occur more than once. To find them, only their hashes are shuffled."""
-    runs = _short_runs(documents, rule).withColumn("run_hash", F.xxhash64("run"))
+    runs = _short_runs(sentences, rule).withColumn("run_hash", F.xxhash64("run"))
     recurring = materialize(runs.groupBy("run_hash").count().where(F.col("count") > 1).select("run_hash"))
     return Lookup.measured(recurring, ["run_hash"]).attach(runs, spread_by="_id", how="inner")
 

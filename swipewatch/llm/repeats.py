@@ -3,7 +3,7 @@
 Every window is hashed, and all occurrences of a hash meet in one aggregation that names the first. Only these first
 occurrences are joined back to their documents; whichever window a document does not get back has occurred before.
 A window that a third of the corpus shares thus shrinks to one row per task before any shuffle, and no join has a
-hot key. The texts themselves are shuffled once.
+hot key. The texts themselves are shuffled once, and only those that lose something are cut into units again.
 """
 
 from collections.abc import Callable
@@ -53,12 +53,14 @@ def remove_repeats(documents: DataFrame, units: Units, also: DataFrame | None =
         .agg(F.collect_list("window").alias("firsts"))
     )
     joined = rows.select(*KEY, "row").join(firsts, KEY, "left")
-    further = None
+    n_windows, n_units = _ends(F.bitwise_not(F.array_min("firsts")))
+    further, is_whole = None, F.size("firsts") > n_windows
     if also is not None:
         joined = joined.join(also.groupBy(*KEY).agg(F.collect_list("window").alias("further")), KEY, "left")
-        further = F.coalesce("further", F.array())
+        further, is_whole = F.coalesce("further", F.array()), is_whole & F.isnull("further")
+    whole = F.array(_outcome(F.col("row.text"), n_units, F.array().cast("array<int>"), units))
     cleaned = F.transform(F.array(units.split(F.col("row.text"))), lambda parts: _cleaned(parts, units, further))
-    result = joined.select("row", F.inline(cleaned))
+    result = joined.select("row", F.inline(F.when(is_whole, whole).otherwise(cleaned)))
     return unpacked(result, **{name: F.col(name) for name in result.columns[1:]})
 
 
@@ -72,14 +74,23 @@ def _ends(span: Column) -> tuple[Column, Column]:
 
 
 def _hashed_windows(content: Column, units: Units) -> Column:
-    """Each window with 128 bits of hash; 64 would collide among the windows of a large corpus."""
+    """Each window with 128 bits of hash; 64 would collide among the windows of a large corpus.
+
+    One more entry tells how many windows and units there are. It is negative, unlike any window, and has the ``KEY``
+    for a hash, so its document always gets it back.
+    """
 
     def hashed(span: Column) -> Column:
         first, last = _ends(span)
         run = F.slice(content, first + 1, last - first + 1)
         return F.struct(span.alias("window"), F.xxhash64(run).alias("high"), F.xxhash64(F.lit(1), run).alias("low"))
 
-    return F.transform(units.windows(content), hashed)
+    def with_tally(spans: Column) -> Column:
+        tally = F.bitwise_not(window(F.size(spans), F.size(content))).alias("window")
+        own_hash = [F.col(key).alias(half) for key, half in zip(KEY, ("high", "low"))]
+        return F.array_append(F.transform(spans, hashed), F.struct(tally, *own_hash))
+
+    return let(units.windows(content), with_tally)
 
 
 def _cleaned(parts: Column, units: Units, further: Column | None) -> Column:
@@ -90,16 +101,21 @@ def _cleaned(parts: Column, units: Units, further: Column | None) -> Column:
 
     def without(positions: Column) -> Column:
         kept = F.array_except(F.transform(parts, lambda _, position: position), positions)
-        return F.struct(
-            F.array_join(F.transform(kept, lambda position: parts[position]), units.separator).alias("text"),
-            F.coalesce(F.array_size(parts), F.lit(0)).alias(f"n_{units.name}"),
-            F.size(positions).alias("n_removed"),
-            _ranges(positions).alias("removed"),
-        )
+        text = F.array_join(F.transform(kept, lambda position: parts[position]), units.separator)
+        return _outcome(text, F.array_size(parts), positions, units)
 
     return let(F.coalesce(F.sort_array(covered), F.array()), without)
 
 
+def _outcome(text: Column, n_units: Column, removed: Column, units: Units) -> Column:
+    return F.struct(
+        text.alias("text"),
+        F.coalesce(n_units, F.lit(0)).alias(f"n_{units.name}"),
+        F.size(removed).alias("n_removed"),
+        _ranges(removed).alias("removed"),
+    )
+
+
 def _ranges(positions: Column) -> Column:
     """Ascending positions merged into ranges."""
     firsts = F.array_except(positions, F.transform(positions, lambda position: position + 1))

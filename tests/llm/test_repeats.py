@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from swipewatch.llm import passage_dedup
 from swipewatch.llm.columns import all_matches
 from swipewatch.llm.line_dedup import remove_repeated_lines
 from swipewatch.llm.passage_dedup import SENTENCE, SpanRule, remove_repeated_passages
@@ -126,6 +127,25 @@ def test_nulls_repeated_rows_and_other_columns(spark, remove):
     assert remove(corpus(spark, [])).collect() == []
 
 
+def test_a_text_is_split_twice_and_once_more_only_if_it_loses_sentences(spark, monkeypatch):
+    splits = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted(text):
+        splits.add(1)
+        return text.splitlines(keepends=True)
+
+    # Spark runs Python functions ahead of any condition, so the last split is watched by an error instead.
+    def watched(text):
+        return F.when(text == BLOCK, F.raise_error("split again")).otherwise(all_matches(text, SENTENCE))
+
+    splitters = iter([counted, counted, watched])
+    monkeypatch.setattr(passage_dedup, "_sentences", lambda text: next(splitters)(text))
+    found = remove_repeated_passages(corpus(spark, enumerate([BLOCK, f"New.\n{BLOCK}"])))
+    assert [(row.text, row.n_sentences) for row in sorted(found.collect())] == [(BLOCK, 4), ("New.\n", 5)]
+    assert splits.value == 2 * 2
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError, match="at least one line"):
         remove_repeated_lines(corpus(spark, []), 0)
