@@ -4,9 +4,17 @@ import dataclasses
 from pathlib import Path
 from urllib.parse import urlparse
 
-from swipewatch.models import experiments
-from swipewatch.models.learners import Forest
+import numpy as np
+import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
+
+from swipewatch.models import experiments, learners
+from swipewatch.models.dataset import ClassCounts, Dataset
+from swipewatch.models.learners import Boosting, Forest, Weights
+from swipewatch.models.scaling import Scaling
 from swipewatch.plans import training
+from swipewatch.sources.tables import small_table
 
 
 def test_feature_forms_are_kept_as_parquet_and_only_while_they_are_compared(spark, small_dir, tmp_path, monkeypatch):
@@ -21,3 +29,46 @@ def test_feature_forms_are_kept_as_parquet_and_only_while_they_are_compared(spar
     assert [{path.suffix for path in paths} for paths in stored.values()] == [{".parquet"}] * 3
     assert not any(path.exists() for paths in stored.values() for path in paths)
     assert dict(scores.groupBy("feature_form").count().collect()) == dict.fromkeys(stored, 200)
+
+
+@pytest.mark.parametrize(
+    "rows, sizes", [(1, [200]), (2_000_000, [200]), (5_000_000, [66, 67, 67]), (8_000_000, [50] * 4), (10**9, [25] * 8)]
+)
+def test_a_forest_on_many_rows_grows_few_trees_at_once(rows, sizes):
+    parts = Forest().parts(rows)
+    assert [part.trees for part in parts] == sizes
+    assert len({part.seed for part in parts}) == len(parts)
+    assert dataclasses.replace(parts[0], trees=200) == Forest()
+
+
+def test_every_tree_of_a_forest_grown_in_turns_has_one_vote_after_loading(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(learners, "_MAX_ROW_TREE_PAIRS", 1)
+    monkeypatch.setattr(learners, "_MIN_TREES_AT_ONCE", 2)
+    x, y, noise = np.random.default_rng(1).normal(size=(3, 100))
+    labels = {"class": (x + y + noise > 1).astype(int)}
+    rows = small_table(spark, id=range(100), time_seconds=np.arange(100.0), x=x, y=y, **labels)
+    data = Dataset.from_features(rows, ["x", "y"])
+    fitted = experiments.fit(dataclasses.replace(experiments.FOREST, learner=Forest(trees=5, max_depth=2)), data)
+    assert [part.getNumTrees for part, _ in learners.voters(fitted.model)] == [2, 3]
+
+    trees = [tree for part, _ in learners.voters(fitted.model) for tree in part.trees]
+    for row in learners.with_probability(data.test, experiments.save(fitted.model, f"{tmp_path}/forest")).collect():
+        votes = [tree.predictProbability(Vectors.dense(row.x, row.y))[1] for tree in trees]
+        assert row.fraud_prob == pytest.approx(np.mean(votes))
+    expected = np.mean([tree.featureImportances.toArray() for tree in trees], axis=0)
+    assert [row.importance for row in sorted(experiments.importances(fitted).collect())] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("learner", [Forest(trees=2, max_depth=1), Boosting(trees=2, max_depth=1)])
+def test_a_tree_fit_shuffles_its_rows_once_and_its_model_lets_go_of_them(spark, learner):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def counted(number):
+        reads.add(1)
+        return [float(number)]
+
+    points = spark.range(20).select("id", (F.col("id") % 2).alias("class"), counted("id").alias("vector"))
+    model = learners.fit(learner, points, ClassCounts(10, 10), Weights(), Scaling.identity(["x"]))
+    assert reads.value == 20
+    assert not getattr(model.stages[-1], "hasSummary", False)
