@@ -6,8 +6,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.models import experiments
+from swipewatch.models import experiments, tuning
 from swipewatch.models.dataset import ClassCounts, Dataset
+from swipewatch.models.learners import Boosting
 from swipewatch.sources.results import Results
 
 
@@ -45,3 +46,25 @@ def test_fits_take_turns_when_their_rows_do_not_fit_side_by_side(in_time_order,
     huge = replace(in_time_order, train_counts=ClassCounts(10**7, 10**9))
     threads = _compared(huge, tmp_path, monkeypatch, lambda *_: threading.current_thread())
     assert threads == (threading.current_thread(),) * 6
+
+
+def _watch_task_rows(monkeypatch, module, scorer: str) -> list[list[int]]:
+    """For each call of a scoring function from now on, how many held-out rows each of its tasks gets."""
+    score, calls = getattr(module, scorer), []
+
+    def watched(rows, *arguments):
+        tasks = rows.withColumn("task", F.spark_partition_id()).where("split = 'test'").groupBy("task").count()
+        calls.append([size for _, size in tasks.collect()])
+        return score(rows, *arguments)
+
+    monkeypatch.setattr(module, scorer, watched)
+    return calls
+
+
+def test_tuning_shares_out_the_latest_train_rows_before_scoring_them(spark, in_time_order, tmp_path, monkeypatch):
+    calls = _watch_task_rows(monkeypatch, tuning, "staged_scores")
+    trials = tuning.tune_boosting(in_time_order, Results(spark, str(tmp_path)), [Boosting(trees=1, max_depth=1)])
+    (sizes,) = calls
+    assert sum(sizes) == 16_000
+    assert max(sizes) < sum(sizes) / 3
+    assert trials.first().validation_pr_auc == 1
