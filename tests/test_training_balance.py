@@ -6,10 +6,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.models import experiments, tuning
+from swipewatch.models import experiments, learners, tuning
 from swipewatch.models.dataset import ClassCounts, Dataset
-from swipewatch.models.learners import Boosting
+from swipewatch.models.learners import Boosting, Forest
 from swipewatch.sources.results import Results
+from tests import support
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +69,14 @@ def test_tuning_shares_out_the_latest_train_rows_before_scoring_them(spark, in_t
     assert sum(sizes) == 16_000
     assert max(sizes) < sum(sizes) / 3
     assert trials.first().validation_pr_auc == 1
+
+
+@pytest.mark.parametrize("learner", [Boosting(trees=2, max_depth=1), Forest(trees=2, max_depth=1)])
+def test_trees_score_the_latest_rows_in_even_tasks(spark, in_time_order, tmp_path, monkeypatch, learner):
+    fitted = experiments.fit(replace(experiments.BOOSTED, learner=learner), in_time_order)
+    in_place = learners.with_probability(in_time_order.test, fitted.model).selectExpr("id AS txn_id", "fraud_prob")
+    calls = _watch_task_rows(monkeypatch, learners, "with_probability")
+    scores = experiments.log_scores([fitted], Results(spark, str(tmp_path)))
+    (sizes,) = calls
+    assert max(sizes) < sum(sizes) / 6
+    support.assert_same_table(scores.select(in_place.columns), in_place)
