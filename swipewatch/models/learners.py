@@ -28,7 +28,7 @@ _MIN_LOGISTIC_TASK_ROWS = 32_000
 _MIN_TREE_TASK_ROWS, _MAX_TREE_TASK_ROWS = 2_000, 500_000
 # Large tree fits take their tasks in sets of this many, which most numbers of cores work off without a remainder.
 _TREE_TASK_SET = 24
-# MLlib caches about 16 bytes per row for each tree that it grows at once. This many such pairs take about 6 GB.
+# Beside the rows, MLlib caches 4 bytes per row for each tree that it grows at once. This many such pairs take 1.6 GB.
 _MAX_ROW_TREE_PAIRS = 400_000_000
 # With fewer trees than this the cache is mostly the rows themselves, and reading them again saves little of it.
 _MIN_TREES_AT_ONCE = 25
@@ -125,13 +125,17 @@ class Forest(_Trees):
     seed: int = SEED
 
     def estimator(self, total_weight: float) -> Estimator:
-        """An unfitted MLlib forest."""
+        """An unfitted MLlib forest.
+
+        Rows walk down from the root in every pass. Caching the node they have reached in each tree takes as much
+        memory again as the rows themselves, which drives a large fit to disk.
+        """
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
             impurity="gini",
-            cacheNodeIds=True,
+            cacheNodeIds=False,
             seed=self.seed,
         )
 

@@ -72,3 +72,15 @@ def test_a_tree_fit_shuffles_its_rows_once_and_its_model_lets_go_of_them(spark,
     model = learners.fit(learner, points, ClassCounts(10, 10), Weights(), Scaling.identity(["x"]))
     assert reads.value == 20
     assert not getattr(model.stages[-1], "hasSummary", False)
+
+
+def test_a_forest_grows_the_same_trees_without_caching_a_node_per_row_and_tree(spark):
+    points = np.random.default_rng(2).normal(size=(300, 5))
+    examples = spark.createDataFrame(
+        [(Vectors.dense(point[:4]), float(point.sum() > 1)) for point in points], ["features", "label"]
+    )
+    estimator = Forest(trees=4, max_depth=4).estimator(1.0)
+    lean, cached = estimator.fit(examples), estimator.fit(examples, {estimator.cacheNodeIds: True})
+    assert not lean.getCacheNodeIds()
+    assert lean.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
+    assert lean.featureImportances == cached.featureImportances
