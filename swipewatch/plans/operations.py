@@ -59,7 +59,7 @@ def score_new_transactions(
     if model_dir is None:
         results, fitted = Results(spark, folder), [experiments.fit(experiment, read_dataset(spark, data_dir))]
         experiments.deploy_best(fitted, experiments.log_scores(fitted, results, SCORE_PLACES), results)
-        rows = rows.unionByName(fitted[0].data.test, allowMissingColumns=True)
+        rows = rows.unionByName(fitted[0].test_rows(), allowMissingColumns=True)
 
     deployed = experiments.load_best(Results(spark, model_dir or folder))
     if deployed.feature_form != features.DOCUMENTED:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from swipewatch.models import experiments, learners, tuning
 from swipewatch.models.dataset import ClassCounts, Dataset
 from swipewatch.models.learners import Boosting, Forest
+from swipewatch.plans import operations
 from swipewatch.sources.results import Results
 from tests import support
 
@@ -80,3 +81,12 @@ def test_trees_score_the_latest_rows_in_even_tasks(spark, in_time_order, tmp_pat
     (sizes,) = calls
     assert max(sizes) < sum(sizes) / 6
     support.assert_same_table(scores.select(in_place.columns), in_place)
+
+
+def test_the_deployed_forest_scores_the_test_rows_in_even_tasks_too(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(experiments, "_MIN_TREE_SCORING_ROWS", 1)
+    calls = _watch_task_rows(monkeypatch, learners, "with_probability")
+    stump = replace(experiments.FOREST, learner=Forest(trees=1, max_depth=1))
+    scored = operations.score_new_transactions(spark, awkward_dir, str(tmp_path), experiment=stump)
+    assert [sum(sizes) for sizes in calls] == [scored.where("split = 'test'").count()] * 2
+    assert all(max(sizes) < sum(sizes) / 3 for sizes in calls)
