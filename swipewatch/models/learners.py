@@ -28,10 +28,12 @@ _MIN_LOGISTIC_TASK_ROWS = 32_000
 _MIN_TREE_TASK_ROWS, _MAX_TREE_TASK_ROWS = 2_000, 500_000
 # Large tree fits take their tasks in sets of this many, which most numbers of cores work off without a remainder.
 _TREE_TASK_SET = 24
-# Beside the rows, MLlib caches 4 bytes per row for each tree that it grows at once. This many such pairs take 1.6 GB.
+# MLlib caches up to 16 bytes per row for each tree that it grows at once. This many such pairs take about 6 GB.
 _MAX_ROW_TREE_PAIRS = 400_000_000
 # With fewer trees than this the cache is mostly the rows themselves, and reading them again saves little of it.
 _MIN_TREES_AT_ONCE = 25
+# A row walks down this many trees about as fast as it looks up its cached nodes. With more, walking is much slower.
+_MAX_WALKED_TREES = 50
 # MLlib adds the partition number to the seed, so the seeds of a forest's parts must lie further apart than that.
 _SEED_STEP = 1_000_003
 # The share by which a round of boosting must lower the validation loss for another to follow.
@@ -127,15 +129,15 @@ class Forest(_Trees):
     def estimator(self, total_weight: float) -> Estimator:
         """An unfitted MLlib forest.
 
-        Rows walk down from the root in every pass. Caching the node they have reached in each tree takes as much
-        memory again as the rows themselves, which drives a large fit to disk.
+        Caching the node that a row has reached in each tree takes memory from the rows themselves. So the small turns
+        of a large fit do without it, and walk their rows down from the root in every pass.
         """
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
             impurity="gini",
-            cacheNodeIds=False,
+            cacheNodeIds=self.trees > _MAX_WALKED_TREES,
             seed=self.seed,
         )
 

@@ -84,3 +84,8 @@ def test_a_forest_grows_the_same_trees_without_caching_a_node_per_row_and_tree(s
     assert not lean.getCacheNodeIds()
     assert lean.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
     assert lean.featureImportances == cached.featureImportances
+
+
+@pytest.mark.parametrize("rows, cached", [(80_000, True), (5_000_000, True), (8_000_000, False), (10**9, False)])
+def test_a_forest_caches_nodes_only_while_it_grows_many_trees_at_once(spark, rows, cached):
+    assert {part.estimator(rows).getCacheNodeIds() for part in Forest().parts(rows)} == {cached}
