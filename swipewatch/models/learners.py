@@ -16,7 +16,7 @@ from swipewatch.functions.outcomes import is_fraud
 from swipewatch.models.dataset import ClassCounts, Dataset
 from swipewatch.models.scaling import Scaling
 from swipewatch.policy import SEED
-from swipewatch.session import task_count
+from swipewatch.session import free_cache_bytes, task_count
 from swipewatch.sources.workspace import materialize, release_shuffles, shared_dir
 
 # Declares both classes, so that trees need not scan for them and still fit a train set that lacks one.
@@ -28,12 +28,16 @@ _MIN_LOGISTIC_TASK_ROWS = 32_000
 _MIN_TREE_TASK_ROWS, _MAX_TREE_TASK_ROWS = 2_000, 500_000
 # Large tree fits take their tasks in sets of this many, which most numbers of cores work off without a remainder.
 _TREE_TASK_SET = 24
-# MLlib caches up to 16 bytes per row for each tree that it grows at once. This many such pairs take about 6 GB.
+# MLlib caches up to this much per row, and per row for each tree that it grows at once.
+_CACHED_ROW_BYTES, _CACHED_ROW_TREE_BYTES = 320, 16
+# This many pairs of a row and a tree take about 6 GB.
 _MAX_ROW_TREE_PAIRS = 400_000_000
 # With fewer trees than this the cache is mostly the rows themselves, and reading them again saves little of it.
 _MIN_TREES_AT_ONCE = 25
-# A row walks down this many trees about as fast as it looks up its cached nodes. With more, walking is much slower.
+# Walking a row down this many trees takes about 30% longer than looking up its cached nodes. The gap widens with more.
 _MAX_WALKED_TREES = 50
+# The share of the free memory that a forest may fill to gain speed. Its histograms need some of the rest.
+_MAX_CACHE_SHARE = 2 / 3
 # MLlib adds the partition number to the seed, so the seeds of a forest's parts must lie further apart than that.
 _SEED_STEP = 1_000_003
 # The share by which a round of boosting must lower the validation loss for another to follow.
@@ -62,8 +66,8 @@ class Learner(ABC):
     def arrange(self, examples: DataFrame, row_count: int) -> DataFrame:
         """The examples in the partitions to fit on."""
 
-    def parts(self, row_count: int) -> list["Learner"]:
-        """The learners that make up this one. They are fitted one after another, each on all rows."""
+    def parts(self, row_count: int, free_bytes: int = 0) -> list["Learner"]:
+        """The learners that make up this one. Each in turn is fitted on all rows, with ``free_bytes`` to cache in."""
         return [self]
 
     def class_weights(self, counts: ClassCounts) -> Weights:
@@ -119,34 +123,38 @@ class _Trees(Learner):
 class Forest(_Trees):
     """A random forest: bootstrap samples, Gini impurity, and the square root of the inputs tried per split.
 
-    Its only limit is the depth, every level of which is a pass over the data.
+    Its only limit is the depth, every level of which is a pass over the data. ``cache_fits`` says that memory has room
+    for a cache of nodes, which affects the speed but never the trees.
     """
 
     trees: int = 200
     max_depth: int = 8
     seed: int = SEED
+    cache_fits: bool = False
 
     def estimator(self, total_weight: float) -> Estimator:
         """An unfitted MLlib forest.
 
-        Caching the node that a row has reached in each tree takes memory from the rows themselves. So the small turns
-        of a large fit do without it, and walk their rows down from the root in every pass.
+        Caching the node that a row has reached in each tree takes memory from the rows themselves. So unless both
+        fit, the small turns of a large fit do without it, and walk their rows down from the root in every pass.
         """
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="sqrt",
             impurity="gini",
-            cacheNodeIds=self.trees > _MAX_WALKED_TREES,
+            cacheNodeIds=self.cache_fits or self.trees > _MAX_WALKED_TREES,
             seed=self.seed,
         )
 
-    def parts(self, row_count: int) -> list[Learner]:
+    def parts(self, row_count: int, free_bytes: int = 0) -> list[Learner]:
         """On many rows, smaller forests that share out the trees, so that their caches never exist side by side."""
         wanted = math.ceil(row_count * self.trees / _MAX_ROW_TREE_PAIRS)
         turns = max(1, min(wanted, self.trees // _MIN_TREES_AT_ONCE))
         sizes = [(self.trees + turn) // turns for turn in range(turns)]
-        return [replace(self, trees=size, seed=self.seed + turn * _SEED_STEP) for turn, size in enumerate(sizes)]
+        cached_bytes = row_count * (_CACHED_ROW_BYTES + max(sizes) * _CACHED_ROW_TREE_BYTES)
+        whole = replace(self, cache_fits=self.cache_fits or cached_bytes <= _MAX_CACHE_SHARE * free_bytes)
+        return [replace(whole, trees=size, seed=self.seed + turn * _SEED_STEP) for turn, size in enumerate(sizes)]
 
 
 @dataclass(frozen=True)
@@ -211,7 +219,8 @@ def fit(
     # MLlib cuts the lineage of a long fit with checkpoints, if a folder for them is set.
     shared_dir(points.sparkSession)
     total_weight = counts.fraud * weights.fraud + counts.legit * weights.legit
-    estimators = [part.estimator(total_weight).setWeightCol("weight") for part in learner.parts(counts.total)]
+    parts = learner.parts(counts.total, free_cache_bytes(points.sparkSession))
+    estimators = [part.estimator(total_weight).setWeightCol("weight") for part in parts]
     examples = _examples(points, weights)
     if validation is not None:
         for estimator in estimators:

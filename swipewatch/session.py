@@ -91,6 +91,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 
 
+def free_cache_bytes(spark: SparkSession) -> int:
+    """How much more the executors can cache in memory, all together."""
+    context = spark._jsc.sc()
+    status = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(context.getExecutorMemoryStatus())
+    # On a cluster, the process that submits the jobs is listed too but caches no rows.
+    submitter = None if context.isLocal() else context.env().blockManager().blockManagerId().hostPort()
+    return sum(memory._2() for address, memory in status.items() if address != submitter)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that the Spark jobs of one fill the idle cores of another."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:

@@ -14,6 +14,7 @@ from swipewatch.models.dataset import ClassCounts, Dataset
 from swipewatch.models.learners import Boosting, Forest, Weights
 from swipewatch.models.scaling import Scaling
 from swipewatch.plans import training
+from swipewatch.session import free_cache_bytes
 from swipewatch.sources.tables import small_table
 
 
@@ -89,3 +90,23 @@ def test_a_forest_grows_the_same_trees_without_caching_a_node_per_row_and_tree(s
 @pytest.mark.parametrize("rows, cached", [(80_000, True), (5_000_000, True), (8_000_000, False), (10**9, False)])
 def test_a_forest_caches_nodes_only_while_it_grows_many_trees_at_once(spark, rows, cached):
     assert {part.estimator(rows).getCacheNodeIds() for part in Forest().parts(rows)} == {cached}
+
+
+@pytest.mark.parametrize(
+    "rows, free_gb, cached", [(8_000_000, 17, True), (9_000_000, 17, True), (8_000_000, 9, False), (10**8, 17, False)]
+)
+def test_small_turns_cache_nodes_too_if_memory_has_room(spark, rows, free_gb, cached):
+    parts = Forest().parts(rows, free_gb * 10**9)
+    assert {part.estimator(rows).getCacheNodeIds() for part in parts} == {cached}
+    assert [dataclasses.replace(part, cache_fits=False) for part in parts] == Forest().parts(rows)
+
+
+def test_a_forest_uses_free_memory_for_nodes_and_grows_the_same_trees_without_any(spark, monkeypatch):
+    points = spark.range(200).selectExpr("id", "id % 2 AS class", "array(sin(id), cos(3 * id) + id % 2) AS vector")
+    problem = (Forest(trees=3, max_depth=3), points, ClassCounts(100, 100), Weights(), Scaling.identity(["x", "y"]))
+    assert 0 < free_cache_bytes(spark) < spark._jvm.Runtime.getRuntime().maxMemory()
+    roomy = learners.fit(*problem).stages[-1]
+    monkeypatch.setattr(learners, "free_cache_bytes", lambda _: 0)
+    lean = learners.fit(*problem).stages[-1]
+    assert (roomy.getCacheNodeIds(), lean.getCacheNodeIds()) == (True, False)
+    assert roomy.toDebugString.splitlines()[1:] == lean.toDebugString.splitlines()[1:]
