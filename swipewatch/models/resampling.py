@@ -29,8 +29,11 @@ def synthetic_count(counts: ClassCounts) -> int:
     return max(counts.legit - counts.fraud, 0) if counts.fraud >= 2 else 0
 
 
-def _segments(frauds: DataFrame, fraud_count: int, k: int, approximate: bool) -> Lookup:
-    """The lines from each fraud to each of its nearest frauds, with ``segment`` numbers from 1 without gaps."""
+def _segments(frauds: DataFrame, fraud_count: int, k: int, approximate: bool) -> tuple[Lookup, int]:
+    """The lines from each fraud to each of its nearest frauds, and the number of dimensions that they lie in.
+
+    Their ``segment`` numbers run from 1 without gaps.
+    """
     frauds = materialize(frauds.select("id", "vector"))
     neighbors, numbered, sample = concurrently(
         frauds.sparkSession,
@@ -39,7 +42,8 @@ def _segments(frauds: DataFrame, fraud_count: int, k: int, approximate: bool) ->
         frauds.first,
     )
     per_fraud = max(min(k, fraud_count - 1), 0)
-    vector_bytes = 8 * len(sample["vector"]) + 32 if sample else 0
+    dimensions = len(sample["vector"]) if sample else 0
+    vector_bytes = 8 * dimensions + 32
     # All copies of a fraud name the same few neighbours, so this key can be hot.
     ends = Lookup(frauds.toDF("neighbor_id", "end"), ["neighbor_id"], fraud_count, vector_bytes)
     segments = (
@@ -53,7 +57,7 @@ def _segments(frauds: DataFrame, fraud_count: int, k: int, approximate: bool) ->
             "end",
         )
     )
-    return Lookup(segments, ["segment"], fraud_count * per_fraud, 2 * vector_bytes)
+    return Lookup(segments, ["segment"], fraud_count * per_fraud, 2 * vector_bytes), dimensions
 
 
 def synthetic_frauds(
@@ -67,14 +71,16 @@ def synthetic_frauds(
     search when there are too many frauds for an exact one.
     """
     spark, wanted = points.sparkSession, synthetic_count(counts)
-    segments = _segments(points.where(is_fraud()), counts.fraud, k, approximate)
+    segments, dimensions = _segments(points.where(is_fraud()), counts.fraud, k, approximate)
     drawn = (
         spark.range(1, wanted + 1, numPartitions=task_count(spark, wanted))
         .toDF("synthetic_no")
         .withColumn("segment", draws.choice("synthetic_no", seed, "segment", max(segments.row_count, 1)))
         .withColumn("gap", draws.uniform("synthetic_no", seed, "gap"))
     )
-    between = F.zip_with("start", "end", lambda start, end: start + F.col("gap") * (end - start))
+    # Spark compiles these terms, but would interpret a function over the arrays. Without frauds only the type matters.
+    terms = [f"start[{index}] + gap * (`end`[{index}] - start[{index}])" for index in range(dimensions)]
+    between = F.expr(f"array({', '.join(terms)})") if terms else F.col("start")
     return segments.attach(drawn, spread_by="synthetic_no", how="inner").select(
         "synthetic_no", F.lit(FRAUD).alias("class"), "base_id", "neighbor_id", "gap", between.alias("vector")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from swipewatch.models import resampling
 from swipewatch.models.dataset import MODEL_INPUTS, ClassCounts
 from swipewatch.plans import common_sql, preparation, preparation_sql
-from tests.support import assert_even_over_time, assert_same_table, distance_matrix, run_sql
+from tests.support import assert_even_over_time, assert_same_table, distance_matrix, plan_of, run_sql
 
 INPUTS = list(MODEL_INPUTS)
 
@@ -92,3 +92,19 @@ def test_approximate_fraud_neighbours_are_mostly_the_true_ones(spark, data, requ
     assert len(found) == resampling.NEIGHBORS * len(frauds)
     assert found["distance"].to_numpy() == pytest.approx(distances[own, other])
     assert np.mean(distances[own, other] <= np.sort(distances, axis=1)[own, resampling.NEIGHBORS - 1]) >= 0.85
+
+
+def test_synthetic_frauds_are_interpolated_without_an_interpreted_function(spark):
+    made = resampling.synthetic_frauds(line_points(spark, 3, 10), ClassCounts(3, 10))
+    assert "lambdafunction" not in plan_of(made)
+    rows = made.collect()
+    assert len(rows) == 7
+    for row in rows:
+        start, end = (np.array([math.sqrt(number), number * 2.0]) for number in (row.base_id, row.neighbor_id))
+        assert row.vector == (start + row.gap * (end - start)).tolist()
+
+
+def test_without_frauds_the_synthetic_inputs_are_still_doubles(spark):
+    made = resampling.synthetic_frauds(line_points(spark, 0, 5), ClassCounts(0, 5))
+    inputs = resampling.as_columns(made, ("x", "y")).select("x", "y")
+    assert (inputs.dtypes, inputs.collect()) == ([("x", "double"), ("y", "double")], [])
